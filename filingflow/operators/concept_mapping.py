@@ -1,0 +1,115 @@
+"""Map company-specific concepts to standard ones, so that custom facts can be compared."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filingflow.functions.concepts import PUBLIC_VOCABULARIES, is_custom, local_name, prefix
+from filingflow.operators.contexts import resolve_contexts
+from filingflow.operators.keyed import attach, latest_per_key
+from filingflow.storage.scratch import materialize
+
+# Words of concept names, in the singular, that accountants use for the same thing.
+SYNONYMS = {
+    "accrual": "accrued",
+    "allowance": "reserve",
+    "charge": "expense",
+    "cost": "expense",
+    "earning": "income",
+    "licence": "license",
+    "owed": "payable",
+    "proceed": "income",
+    "provision": "reserve",
+    "rent": "lease",
+    "rental": "lease",
+    "sale": "revenue",
+    "unearned": "deferred",
+}
+
+_CAMEL_CASE_WORD = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|\p{Lo}+|\p{Nd}+"
+
+_USAGE = ["period_kind", "unit"]
+
+
+def map_concepts(elements: DataFrame, contexts: DataFrame) -> DataFrame:
+    """For each company-specific concept, the closest standard concept and their ``similarity``.
+
+    Candidates are the standard concepts that are mostly reported the same way, in the same unit
+    and kind of period, since only such amounts can be compared. The closest has the highest cosine
+    between the words of the two names, rare words weighing more; the more widely used wins a tie.
+    A concept that shares no word with any candidate keeps its row, with nulls.
+
+    Each distinct name is matched once, however many companies use it, and only against standard
+    concepts, whose number the public vocabularies bound.
+    """
+    concepts = materialize(_usual_usage(elements, contexts))
+    vectors = materialize(_word_vectors(concepts.select("name").distinct()))
+    custom = concepts.where(~F.col("is_standard"))
+    standard_words = (
+        concepts.where("is_standard")
+        .join(vectors, "name")
+        .select("word", *_USAGE, "concept", "facts", F.col("weight").alias("standard_weight"))
+    )
+    subject = ["name", *_USAGE]
+    cosine = F.round(F.sum(F.col("weight") * F.col("standard_weight")), 9)
+    scored = (
+        custom.select(subject)
+        .distinct()
+        .join(vectors, "name")
+        .join(standard_words, ["word", *_USAGE])
+        .groupBy(*subject, F.col("concept").alias("standard_concept"), "facts")
+        .agg(cosine.alias("similarity"))
+    )
+    best = latest_per_key(scored, subject, ["similarity", "facts", "standard_concept"]).drop("facts")
+    return attach(custom, best, subject, "left").select(
+        F.col("concept").alias("custom_concept"),
+        "standard_concept",
+        "similarity",
+        "period_kind",
+        F.nullif("unit", F.lit("")).alias("unit"),
+        "facts",
+    )
+
+
+def _usual_usage(elements: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each concept's number of facts, and its most frequent spelling, unit and kind of period."""
+    is_standard = prefix("elem_name").isin(*PUBLIC_VOCABULARIES)
+    facts = (
+        elements.where(F.col("context_ref").isNotNull() & (is_standard | is_custom("elem_name")))
+        .select("filing_id", "pos", "context_ref", "elem_name", "unit_ref")
+        .distinct()
+    )
+    variant = ["concept", "name", "is_standard", *_USAGE]
+    return (
+        resolve_contexts(facts, contexts.select("filing_id", "context_id", "period_kind"))
+        .groupBy(
+            F.col("elem_name").alias("concept"),
+            local_name("elem_name").alias("name"),
+            is_standard.alias("is_standard"),
+            F.coalesce("period_kind", F.lit("other")).alias("period_kind"),
+            F.coalesce(F.lower("unit_ref"), F.lit("")).alias("unit"),
+        )
+        .count()
+        .groupBy(F.lower("concept"))
+        .agg(F.max(F.struct("count", *variant)).alias("usual"), F.sum("count").alias("facts"))
+        .select(*(f"usual.{name}" for name in variant), "facts")
+    )
+
+
+def _word_vectors(names: DataFrame) -> DataFrame:
+    """The words of each name, weighted by rarity and scaled to a vector of length one."""
+    written = F.explode(F.regexp_extract_all("name", F.lit(_CAMEL_CASE_WORD), 0))
+    singular = F.regexp_replace(F.regexp_replace(F.lower("word"), "ies$", "y"), "(?<=..[^s])s$", "")
+    words = (
+        names.withColumn("word", written)
+        .withColumn("word", singular)
+        .replace(SYNONYMS, subset=["word"])
+        .distinct()
+    )
+    rarity = F.log1p(F.lit(names.count()) / F.count("*")).alias("weight")
+    weighted = attach(words, words.groupBy("word").agg(rarity), ["word"])
+    lengths = weighted.groupBy("name").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    return weighted.join(lengths, "name").select(
+        "name", "word", (F.col("weight") / F.col("length")).alias("weight")
+    )
