@@ -17,7 +17,7 @@ def company_name_search(spark: SparkSession, folder: str) -> DataFrame:
 def company_filings_by_form(spark: SparkSession, folder: str) -> DataFrame:
     """All filings of the requested forms by the requested companies."""
     inputs = Inputs(spark, folder)
-    return lookups.company_filings(inputs.filings(), inputs.table("lookups"))
+    return lookups.company_filings(inputs.filings().drop("sic"), inputs.table("lookups"))
 
 
 def browse_company_filings(spark: SparkSession, folder: str) -> DataFrame:
