@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingflow.functions.text import SPACE
+from filingflow.functions.text import SPACE, captured
 
 # The zones of publication times. They are fixed offsets: EST stays UTC-5 in summer.
 ZONE_OFFSETS = {"EST": "-0500", "EDT": "-0400", "GMT": "+0000"}
@@ -19,34 +19,33 @@ _DAY = rf"\d\d [A-Z][a-z][a-z] {_YEAR}"
 _TIME = rf"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d (?:{'|'.join(ZONE_OFFSETS)})"
 
 
-def _captured(text: Column | str, shape: str) -> Column:
-    """The first group of ``shape`` if the whole trimmed text has that shape, else empty."""
-    return F.regexp_extract(text, rf"\A{SPACE}*{shape}{SPACE}*\z", 1)
+def _shaped(text: Column | str, shape: str) -> Column:
+    return captured(text, f"{SPACE}*{shape}{SPACE}*")
 
 
 def iso_date(text: Column | str) -> Column:
     """Read ``yyyy-MM-dd``."""
-    return _captured(text, rf"({_YEAR}-\d\d-\d\d)").try_cast("date")
+    return _shaped(text, rf"({_YEAR}-\d\d-\d\d)").try_cast("date")
 
 
 def us_date(text: Column | str) -> Column:
     """Read ``MM/dd/yyyy``."""
-    return F.try_to_date(_captured(text, rf"(\d\d/\d\d/{_YEAR})"), "MM/dd/yyyy")
+    return F.try_to_date(_shaped(text, rf"(\d\d/\d\d/{_YEAR})"), "MM/dd/yyyy")
 
 
 def compact_date(text: Column | str) -> Column:
     """Read ``yyyyMMdd``."""
-    return F.try_to_date(_captured(text, rf"({_YEAR}\d{{4}})"), "yyyyMMdd")
+    return F.try_to_date(_shaped(text, rf"({_YEAR}\d{{4}})"), "yyyyMMdd")
 
 
 def publication_date(text: Column | str) -> Column:
     """The date as written in a time like ``Tue, 06 Mar 2018 21:05:00 EST``, not the UTC date."""
-    return F.try_to_date(_captured(text, f"{_WEEKDAY}, ({_DAY}) {_TIME}"), "dd MMM yyyy")
+    return F.try_to_date(_shaped(text, f"{_WEEKDAY}, ({_DAY}) {_TIME}"), "dd MMM yyyy")
 
 
 def publication_instant(text: Column | str) -> Column:
     """The instant that a time like ``Tue, 06 Mar 2018 21:05:00 EST`` states."""
-    stated = _captured(text, f"{_WEEKDAY}, ({_DAY} {_TIME})")
+    stated = _shaped(text, f"{_WEEKDAY}, ({_DAY} {_TIME})")
     for zone, offset in ZONE_OFFSETS.items():
         stated = F.replace(stated, F.lit(zone), F.lit(offset))
     return F.try_to_timestamp(stated, F.lit("dd MMM yyyy HH:mm:ss xx"))

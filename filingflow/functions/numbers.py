@@ -12,6 +12,10 @@ AMOUNT_TYPE = "decimal(38,6)"
 
 # Figures this large are typing errors, and sums of them would overflow.
 AMOUNT_LIMIT = 1e18
+_BELOW_LIMIT_TYPE = "decimal(38,20)"
+
+# Nearly all amounts look like this, which shows them to be below the limit without parsing.
+_PLAIN_AMOUNT = r"\A[+-]?[0-9]{1,18}+(?:[.][0-9]*+)?\z"
 
 # Beyond these sizes a decimal is zero or null. Casting an extreme exponent could take hours.
 _NEGLIGIBLE = 1e-40
@@ -23,19 +27,22 @@ def is_number(text: Column) -> Column:
     return text.rlike(rf"\A{NUMBER}\z")
 
 
-def exact_number(text: Column) -> Column:
-    """Trimmed text as a decimal of ten places; null if it is no number or does not fit."""
-    size = F.abs(text.try_cast("double"))
-    castable = F.when(size < _NEGLIGIBLE, "0").when(size < _OVERFLOWING, text)
-    return F.when(is_number(text), castable).try_cast(EXACT_TYPE)
+def exact_number(text: Column, value: Column) -> Column:
+    """A number, given as text and as a double, as a decimal of ten places; null if it does not fit."""
+    size = F.abs(value)
+    return F.when(size < _NEGLIGIBLE, "0").when(size < _OVERFLOWING, text).try_cast(EXACT_TYPE)
 
 
 def amount(text: Column, decimal_type: str = AMOUNT_TYPE) -> Column:
     """Trimmed text as an amount; null unless it is a number below 10^18 in absolute value."""
     size = F.abs(text.try_cast("double"))
-    just_below_limit = (size == AMOUNT_LIMIT) & text.try_cast("decimal(38,20)").isNotNull()
-    castable = F.when(size < _NEGLIGIBLE, "0").when((size < AMOUNT_LIMIT) | just_below_limit, text)
-    return F.when(is_number(text), castable).try_cast(decimal_type)
+    return (
+        F.when(text.rlike(_PLAIN_AMOUNT), text)
+        .when(~is_number(text), None)
+        .when(size < _NEGLIGIBLE, "0")
+        .when((size <= AMOUNT_LIMIT) & text.try_cast(_BELOW_LIMIT_TYPE).isNotNull(), text)
+        .try_cast(decimal_type)
+    )
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -25,6 +25,14 @@ def folded(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
+def captured(text: Column | str, shape: str) -> Column:
+    """The first group of ``shape`` if the whole text has that shape, else null.
+
+    Null matters: a ``try_cast`` of the empty text would raise and catch an exception on each row.
+    """
+    return F.nullif(F.regexp_extract(text, rf"\A{shape}\z", 1), F.lit(""))
+
+
 def terms(text: Column | str) -> Column:
     """The stretches of the text that lie between white space."""
     return F.regexp_extract_all(text, F.lit(r"[^ \t\r\n]+"), 0)

@@ -10,9 +10,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingflow.functions.concepts import is_custom
 from filingflow.functions.forms import ANNUAL_REPORT, QUARTERLY_REPORT, is_amendment
+from filingflow.functions.numbers import ratio
 from filingflow.models.holdout import DEFAULT_CUTOFF, data_split, held_out_rows, training_rows
+from filingflow.operators.concepts import fact_counts
 from filingflow.operators.filings import amended_originals
 from filingflow.operators.keyed import attach
 from filingflow.storage.scratch import materialize
@@ -63,12 +64,8 @@ def _examples(filings: DataFrame, elements: DataFrame, cutoff: date) -> DataFram
         .groupBy(F.col("original_id").alias("filing_id"))
         .agg(F.min("filed").alias("first_amended"))
     )
-    custom_shares = (
-        elements.where(F.col("context_ref").isNotNull())
-        .select("filing_id", "pos", is_custom("elem_name").cast("double").alias("is_custom"))
-        .distinct()
-        .groupBy("filing_id")
-        .agg(F.avg("is_custom").alias("custom_share"))
+    custom_shares = fact_counts(elements, "filing_id").select(
+        "filing_id", ratio("custom_facts", "facts").alias("custom_share")
     )
     reports = filings.where(F.col("form_type").isin(ANNUAL_REPORT, QUARTERLY_REPORT))
     return (

@@ -11,8 +11,9 @@ from filingflow.functions.forms import is_amendment
 from filingflow.functions.numbers import amount, ratio, relative_change
 from filingflow.functions.text import trimmed
 from filingflow.operators.filings import FILING_ORDER
-from filingflow.operators.keyed import attach
+from filingflow.operators.keyed import attach, narrow_to_groups
 from filingflow.operators.ordered import with_neighbours
+from filingflow.storage.scratch import materialize
 
 # What an amount measures. With a filing this names one report, with a company one figure.
 MEASURE = ["concept", "unit", "period_end", "span_days"]
@@ -87,9 +88,13 @@ def combine_latest(rows: DataFrame) -> DataFrame:
 
 
 def restated_amounts(reports: DataFrame) -> DataFrame:
-    """Every report of a figure that differs from the report just before it."""
+    """Every report of a figure that differs from the report just before it.
+
+    Most figures never change, and their reports are not sorted.
+    """
+    changing = narrow_to_groups(materialize(reports), FIGURE, F.min("amount") != F.max("amount"))
     return (
-        with_neighbours(reports, FIGURE, FILING_ORDER, ["filing_id", "amount"])
+        with_neighbours(changing, FIGURE, FILING_ORDER, ["filing_id", "amount"])
         .where(F.col("amount") != F.col("previous.amount"))
         .select(
             "filing_id",

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from filingflow.functions.numbers import AMOUNT_TYPE, amount
 from filingflow.operators.keyed import attach
-from filingflow.sources.linkbases import ARC_SCHEMA, read_arcs
+from filingflow.sources.linkbases import read_sums
 from filingflow.sources.rowwise import expand_rows
 
 _FINE_AMOUNT_TYPE = "decimal(37,18)"
 _WEIGHT_TYPE = "decimal(18,10)"
 
 
-def calculation_arcs(archives: DataFrame) -> DataFrame:
-    """One row per arc of each archive, from a total to one of its summands, with the weight text."""
-    return expand_rows(archives, ["payload"], read_arcs, ARC_SCHEMA)
+def declared_sums(archives: DataFrame) -> DataFrame:
+    """One row per total of each archive, with its direct summands and their weights as written."""
+    return expand_rows(
+        archives,
+        ["payload"],
+        lambda payload: read_sums(payload).items(),
+        "total_concept string, terms array<struct<concept: string, weight: string>>",
+    )
 
 
 def calculation_closure(archives: DataFrame) -> DataFrame:
@@ -37,10 +42,10 @@ def calculation_closure(archives: DataFrame) -> DataFrame:
     )
 
 
-def check_totals(facts: DataFrame, arcs: DataFrame) -> DataFrame:
+def check_totals(facts: DataFrame, sums: DataFrame) -> DataFrame:
     """Compare each reported total with the weighted sum of its direct summands.
 
-    ``facts`` and ``arcs`` name their archive by ``url``. A total is checked in every context and
+    ``facts`` and ``sums`` name their archive by ``url``. A total is checked in every context and
     unit in which it and all its summands are stated; of repeated facts the first counts.
     """
     setting = ["context_ref", "unit_ref"]
@@ -56,26 +61,20 @@ def check_totals(facts: DataFrame, arcs: DataFrame) -> DataFrame:
         .groupBy("url", "concept", *setting)
         .agg(F.min_by("amount", "fact_no").alias("amount"))
     )
+    # A total joins its own group as a term without a weight.
+    itself = F.struct(F.col("total_concept").alias("concept"), F.lit(None).alias("weight"))
     total = ["url", "total_concept"]
-    as_summand = arcs.select(
-        *total,
-        F.col("summand_concept").alias("concept"),
-        amount(F.col("weight"), _WEIGHT_TYPE).alias("weight"),
-    )
-    as_total = (
-        arcs.groupBy(*total)
-        .agg(F.count("*").cast("int").alias("summands"))
-        .withColumn("concept", F.col("total_concept"))
-    )
-    roles = as_summand.unionByName(as_total, allowMissingColumns=True)
-    is_total = F.col("summands").isNotNull()
+    roles = sums.select(
+        *total, F.size("terms").alias("summands"), F.inline(F.concat("terms", F.array(itself)))
+    ).withColumns({"is_total": F.isnull("weight"), "weight": amount(F.col("weight"), _WEIGHT_TYPE)})
+    is_total = F.col("is_total")
     return (
         attach(stated, roles, ["url", "concept"])
         .groupBy(*total, *setting)
         .agg(
             F.max(F.when(is_total, F.col("amount"))).cast(AMOUNT_TYPE).alias("reported"),
             _weighted_sum(F.col("amount"), F.col("weight")).alias("computed"),
-            F.max("summands").alias("summands"),
+            F.max(F.when(is_total, F.col("summands"))).alias("summands"),
             F.count_if(~is_total).alias("found"),
         )
         .where(F.col("found") == F.col("summands"))
@@ -92,9 +91,7 @@ def _weighted_sum(value: Column, weight: Column) -> Column:
 
 
 def _closure(payload: bytes) -> Iterator[tuple]:
-    summands = defaultdict(list)
-    for total, summand, weight in read_arcs(payload):
-        summands[total].append((summand, float(weight)))
+    summands = read_sums(payload)
     for total in summands:
         seen, level, depth = {total}, {total: 1.0}, 0
         while level:
@@ -102,7 +99,7 @@ def _closure(payload: bytes) -> Iterator[tuple]:
             for concept, factor in level.items():
                 for summand, weight in summands.get(concept, ()):
                     if summand not in seen:
-                        below[summand] += factor * weight
+                        below[summand] += factor * float(weight)
             seen.update(below)
             level, depth = below, depth + 1
             for summand, weight in level.items():

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.functions.concepts import is_custom, local_name
 from filingflow.functions.numbers import is_number, ratio
+from filingflow.functions.positions import count_positions, position_block
 from filingflow.functions.text import trimmed
 from filingflow.operators.facts import custom_facts
 from filingflow.operators.filings import both_reports, successive_annual_reports
@@ -28,44 +29,57 @@ def own_names(elements: DataFrame, *owner: str) -> DataFrame:
     return custom_facts(elements).select(*owner, name).distinct()
 
 
+def fact_counts(elements: DataFrame, *group: str) -> DataFrame:
+    """Per group, which includes ``filing_id``, the number of ``facts`` and of ``custom_facts``."""
+    return (
+        _facts(elements)
+        .groupBy(*group, position_block())
+        .agg(count_positions().alias("all"), count_positions(is_custom("elem_name")).alias("own"))
+        .groupBy(*group)
+        .agg(F.sum("all").alias("facts"), F.sum("own").alias("custom_facts"))
+    )
+
+
 def custom_fact_share(elements: DataFrame) -> DataFrame:
     """Per company, its facts and how many of them, under how many names, are its own."""
-    own_concept = F.when(is_custom("elem_name"), F.lower("elem_name")).alias("own_concept")
+    own_concepts = F.count_distinct("xbrl").alias("custom_concepts")
+    names = custom_facts(elements).groupBy("cik").agg(own_concepts)
     return (
-        _distinct_facts(elements, own_concept)
+        fact_counts(elements, "cik", "filing_id")
         .groupBy("cik")
         .agg(
-            F.count_distinct("filing_id").alias("filings"),
-            F.count("*").alias("facts"),
-            F.count("own_concept").alias("custom_facts"),
-            F.count_distinct("own_concept").alias("custom_concepts"),
+            F.count("*").alias("filings"),
+            F.sum("facts").alias("facts"),
+            F.sum("custom_facts").alias("custom_facts"),
         )
+        .join(names, "cik", "left")
+        .fillna({"custom_concepts": 0})
         .withColumn("custom_share", ratio("custom_facts", "facts"))
     )
 
 
 def concept_dictionary(elements: DataFrame) -> DataFrame:
     """Every concept in use, with exact counts of its users and its most frequent unit."""
-    facts = _distinct_facts(
-        elements,
-        F.lower("elem_name").alias("concept"),
-        F.lower("unit_ref").alias("unit"),
-        is_number(trimmed("elem_text")).alias("is_numeric"),
+    facts = _facts(elements).withColumns(
+        {"concept": F.lower("elem_name"), "unit": F.lower("unit_ref")}
     )
-    aspects = ["filing_id", "cik", "unit"]
-    # One pass tallies a concept by filing, by company and by unit; the other two columns are null.
-    tallies = facts.groupingSets([["concept", name] for name in aspects], "concept", *aspects).agg(
-        F.count("*").alias("facts"), F.count_if("is_numeric").alias("numeric_facts")
+    is_numeric = is_number(trimmed("elem_text"))
+    commonest_unit = F.min(F.when(F.isnotnull("unit"), F.struct(-F.col("facts"), "unit")))["unit"]
+    totals = [F.sum(name).alias(name) for name in ("facts", "numeric_facts")]
+    dictionary = (
+        facts.groupBy("concept", "unit", "filing_id", position_block())
+        .agg(count_positions().alias("facts"), count_positions(is_numeric).alias("numeric_facts"))
+        .groupBy("concept", "unit")
+        .agg(*totals)
+        .groupBy("concept")
+        .agg(*totals, commonest_unit.alias("usual_unit"))
     )
-    by_filing, by_unit = F.isnotnull("filing_id"), F.isnotnull("unit")
-    commonest_unit = F.min(F.when(by_unit, F.struct(-F.col("facts"), "unit")))["unit"]
-    return tallies.groupBy("concept").agg(
-        is_custom("concept").alias("is_custom"),
-        F.sum(F.when(by_filing, F.col("facts"))).alias("facts"),
-        F.count("filing_id").alias("filings"),
-        F.count("cik").alias("companies"),
-        F.sum(F.when(by_filing, F.col("numeric_facts"))).alias("numeric_facts"),
-        commonest_unit.alias("usual_unit"),
+    # Two narrow scans cost less than the copy of each row that two distinct counts would take.
+    for user, name in (("filing_id", "filings"), ("cik", "companies")):
+        users = facts.groupBy("concept").agg(F.count_distinct(user).alias(name))
+        dictionary = dictionary.join(users, "concept")
+    return dictionary.withColumn("is_custom", is_custom("concept")).select(
+        "concept", "is_custom", "facts", "filings", "companies", "numeric_facts", "usual_unit"
     )
 
 
@@ -139,7 +153,5 @@ def amount_quantile_estimates(reports: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_facts(elements: DataFrame, *columns: Column) -> DataFrame:
-    """One row per fact, however often its filing was loaded, narrowed before the shuffle."""
-    facts = elements.where(F.col("context_ref").isNotNull())
-    return facts.select("filing_id", "pos", "cik", *columns).distinct()
+def _facts(elements: DataFrame) -> DataFrame:
+    return elements.where(F.col("context_ref").isNotNull())

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.functions.dates import iso_date
-from filingflow.operators.keyed import attach, first_per_key
+from filingflow.operators.keyed import attach
 
-DATE_TEXTS = ("instant_text", "start_text", "end_text")
+_DATES = {"_instant": "instant_text", "context_start": "start_text", "_end": "end_text"}
+
+DATE_TEXTS = tuple(_DATES.values())
 
 
 def with_period(rows: DataFrame) -> DataFrame:
@@ -17,26 +19,25 @@ def with_period(rows: DataFrame) -> DataFrame:
     ``period_date`` is the instant or else the start, ``context_end`` the instant or else the end,
     and ``context_start`` the start. ``period_kind`` is ``instant``, ``duration`` or ``other``.
     """
-    instant, start, end = F.col("_instant"), F.col("context_start"), F.col("_end")
-    kind = F.when(instant.isNotNull(), "instant").when(start <= end, "duration").otherwise("other")
-    return (
-        rows.withColumns(dict(zip(("_instant", "context_start", "_end"), map(iso_date, DATE_TEXTS))))
-        .withColumns(
-            {
-                "period_kind": kind,
-                "period_date": F.coalesce(instant, start),
-                "context_end": F.coalesce(instant, end),
-            }
-        )
-        .drop(*DATE_TEXTS, "_instant", "_end")
-    )
+    dates = {name: iso_date(text) for name, text in _DATES.items()}
+    return _period_from_dates(rows.withColumns(dates).drop(*DATE_TEXTS))
 
 
 def filing_contexts(contexts: DataFrame) -> DataFrame:
     """One row per filing and context id, with its typed period. Of a repeated id the first wins."""
-    named = contexts.dropna(subset=["context_id"])
-    first = first_per_key(named, ["filing_id", "context_id"], ["pos"]).drop("pos")
-    return with_period(first).withColumn("dim_count", F.coalesce(F.array_size("dims"), F.lit(0)))
+    described = {name: iso_date(text) for name, text in _DATES.items()} | {
+        "dim_count": F.coalesce(F.array_size("dims"), F.lit(0)),
+        "dims": F.col("dims"),
+    }
+    # One aggregate per column lets Spark leave out those that a query does not use.
+    first = (
+        contexts.dropna(subset=["context_id"])
+        .groupBy("filing_id", "context_id")
+        .agg(*(F.min_by(value, "pos").alias(name) for name, value in described.items()))
+    )
+    return _period_from_dates(first).select(
+        "filing_id", "context_id", "period_kind", "period_date", "context_end", "dim_count", "dims"
+    )
 
 
 def resolve_contexts(facts: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -47,3 +48,15 @@ def resolve_contexts(facts: DataFrame, contexts: DataFrame) -> DataFrame:
         .withColumn("reason", F.when(F.col("_found").isNull(), "no_context"))
         .drop("_found")
     )
+
+
+def _period_from_dates(rows: DataFrame) -> DataFrame:
+    instant, start, end = map(F.col, _DATES)
+    kind = F.when(instant.isNotNull(), "instant").when(start <= end, "duration").otherwise("other")
+    return rows.withColumns(
+        {
+            "period_kind": kind,
+            "period_date": F.coalesce(instant, start),
+            "context_end": F.coalesce(instant, end),
+        }
+    ).drop("_instant", "_end")

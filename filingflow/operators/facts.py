@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingflow.functions.concepts import STANDARD_MARKS, is_custom
 from filingflow.functions.numbers import exact_number, is_number
-from filingflow.functions.text import trimmed
+from filingflow.functions.text import captured, trimmed
 from filingflow.operators.contexts import with_period
 from filingflow.operators.headers import HEADER_PATTERNS, with_headers
 from filingflow.operators.keyed import attach
@@ -38,20 +38,20 @@ def classify_values(facts: DataFrame) -> DataFrame:
 
     ``value_exact`` is the number as reported, and the column to compute with.
     """
-    text, kind = F.col("elem_text"), F.col("value_kind")
+    text, number = F.col("elem_text"), F.col("_number")
+    kind = F.when(text == "", "empty").when(number.isNull(), "text").otherwise("number")
     return (
         facts.withColumn("elem_text", F.coalesce(trimmed(text), F.lit("")))
-        .withColumn(
-            "value_kind",
-            F.when(text == "", "empty").when(is_number(text), "number").otherwise("text"),
-        )
+        .withColumn("_number", F.when(is_number(text), text).cast("double"))
         .withColumns(
             {
-                "value": F.when(kind == "empty", 0.0).when(kind == "number", text.cast("double")),
-                "value_text": F.when(kind == "text", text),
-                "value_exact": exact_number(text),
+                "value_kind": kind,
+                "value": F.when(text == "", 0.0).otherwise(number),
+                "value_text": F.when(number.isNull() & (text != ""), text),
+                "value_exact": exact_number(text, number),
             }
         )
+        .drop("_number")
     )
 
 
@@ -63,7 +63,7 @@ def scale_values(facts: DataFrame) -> DataFrame:
     CSV delivery. In XBRL ``decimals`` states accuracy, not scale, so never add up scaled values.
     """
     text = F.col("elem_text")
-    places = F.regexp_extract("decimals", r"\A[+-]?(\d+)\z", 1).try_cast("int")
+    places = captured("decimals", r"[+-]?(\d+)").try_cast("int")
     shifts = text.rlike(r"\A[+-]?\d+\z") & (F.length(text) > places)
     shifted = F.concat_ws("E-", text, places).cast("double")
     return facts.withColumn("value", F.when(shifts, shifted).otherwise(F.col("value")))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.functions.dates import iso_date
-from filingflow.functions.text import non_blank
+from filingflow.functions.evaluation import once
+from filingflow.functions.text import captured, non_blank
 from filingflow.operators.keyed import attach
 
 # Each field takes the first element whose name contains its pattern, ignoring case.
@@ -22,14 +26,15 @@ HEADER_PATTERNS = {
 
 def filing_headers(elements: DataFrame) -> DataFrame:
     """One typed header row per filing. An empty or unreadable field is null; none fills in."""
-    stated = elements.where(_names(F.col("elem_name"), "|".join(HEADER_PATTERNS.values())))
+    lowered = elements.select("filing_id", "pos", "elem_text", once(name=F.lower("elem_name")))
+    matches = {field: F.col("name").contains(p.lower()) for field, p in HEADER_PATTERNS.items()}
     # Only header elements are sorted by filing. A bare row per filing keeps those without any.
-    candidates = stated.select("filing_id", "pos", "elem_name", "elem_text").unionByName(
+    candidates = lowered.where(reduce(or_, matches.values())).unionByName(
         elements.select("filing_id").distinct(), allowMissingColumns=True
     )
     first_texts = (
-        F.min_by("elem_text", F.when(_names(F.col("elem_name"), pattern), F.col("pos"))).alias(name)
-        for name, pattern in HEADER_PATTERNS.items()
+        F.min_by("elem_text", F.when(match, F.col("pos"))).alias(field)
+        for field, match in matches.items()
     )
     return _typed(candidates.groupBy("filing_id").agg(*first_texts))
 
@@ -38,7 +43,7 @@ def with_headers(shredded: DataFrame) -> DataFrame:
     """Add the header fields to shredded instances, without a shuffle."""
 
     def first_text(pattern: str) -> Column:
-        matching = F.filter("elements", lambda element: _names(element["elem_name"], pattern))
+        matching = F.filter("elements", lambda e: F.lower(e["elem_name"]).contains(pattern.lower()))
         return F.get(matching, 0)["elem_text"]
 
     texts = {name: first_text(pattern) for name, pattern in HEADER_PATTERNS.items()}
@@ -50,10 +55,6 @@ def attach_headers(facts: DataFrame, headers: DataFrame) -> DataFrame:
     return attach(facts, headers, ["filing_id"], "left")
 
 
-def _names(elem_name: Column, pattern: str) -> Column:
-    return F.lower(elem_name).rlike(pattern.lower())
-
-
 def _typed(texts: DataFrame) -> DataFrame:
     flag = F.lower("amendment_flag")
     return texts.withColumns({name: non_blank(name) for name in HEADER_PATTERNS}).withColumns(
@@ -61,7 +62,7 @@ def _typed(texts: DataFrame) -> DataFrame:
             "amendment_flag": F.when(flag.isin("true", "1"), True).when(
                 flag.isin("false", "0"), False
             ),
-            "fiscal_year": F.regexp_extract("fiscal_year", r"\A\d{4}\z", 0).try_cast("int"),
+            "fiscal_year": captured("fiscal_year", r"(\d{4})").cast("int"),
             "period_end": iso_date("period_end"),
         }
     )

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingflow.storage.scratch import materialize
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the highest ``order``, nulls counting as lowest.
@@ -35,6 +37,17 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def narrow_to_groups(rows: DataFrame, key: Sequence[str], having: Column) -> DataFrame:
+    """Keep at least the rows of all groups that meet ``having``, ahead of costlier work on them.
+
+    Only a hash of each key is shuffled. Two groups may share a hash, so ``having`` must be an
+    aggregate test that more rows cannot make false. The rows are read twice.
+    """
+    digest = F.xxhash64(*key)
+    groups = rows.groupBy(digest.alias("_digest")).agg(having.alias("_wanted")).where("_wanted")
+    return rows.join(materialize(groups), digest == F.col("_digest"), "left_semi")
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -64,6 +64,11 @@ def archive_targets(routed: DataFrame) -> DataFrame:
     )
 
 
+def loose_targets(items: DataFrame) -> DataFrame:
+    """The targets of the items that have no enclosure."""
+    return archive_targets(route_items(items)).where(F.col("route") == LOOSE)
+
+
 def pending_archives(targets: DataFrame, held: DataFrame) -> DataFrame:
     """The first item of every path that is not among the ``held`` ones."""
     first = first_per_key(targets, ["target_path"], ITEM)
@@ -87,20 +92,23 @@ def loose_files(targets: DataFrame) -> DataFrame:
     )
 
 
-def first_obtainable(targets: DataFrame, downloads: Downloads) -> DataFrame:
-    """For each path, its first item whose URLs have all been landed. No payload is read."""
+def first_obtainable(
+    targets: DataFrame, downloads: Downloads, per: str = "target_path"
+) -> DataFrame:
+    """Per path, or other column, the first item whose URLs are all landed. No payload is read."""
     landed = downloads.archives.select(F.lit(ENCLOSURE).alias("route"), "url").union(
         downloads.single_files.select(F.lit(LOOSE), "url")
     )
     needed = targets.select(*ITEM, "route", F.explode("urls").alias("url"))
     lacking = needed.join(landed, ["route", "url"], "left_anti")
-    return first_per_key(targets.join(lacking, ITEM, "left_anti"), ["target_path"], ITEM)
+    return first_per_key(targets.join(lacking, ITEM, "left_anti"), [per], ITEM)
 
 
-def enclosed_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
-    """The chosen targets that have an enclosure, each with its unchanged bytes as ``payload``."""
+def with_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
+    """Obtainable targets with their ``payload``: the enclosure unchanged, or a new ZIP if loose."""
     landed = downloads.archives.select(F.col("url").alias("source_url"), "payload")
-    return chosen.drop("urls").join(landed, "source_url")
+    enclosed = chosen.drop("urls").join(landed, "source_url")
+    return enclosed.unionByName(packed_archives(chosen, downloads))
 
 
 def packed_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
@@ -112,12 +120,6 @@ def packed_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
     return pack_archives(filled.unionByName(empty, allowMissingColumns=True).drop("url"))
 
 
-def pack_loose_filings(targets: DataFrame, downloads: Downloads) -> DataFrame:
-    """A ZIP for every loose path that has an item with all its files landed."""
-    chosen = first_obtainable(targets.where(F.col("route") == LOOSE), downloads)
-    return packed_archives(chosen.select("target_path", "route", "urls"), downloads)
-
-
 def unstored_paths(targets: DataFrame, stored: DataFrame) -> DataFrame:
     """A reject for each of the targets' paths that is not among the ``stored`` ones."""
     reason = (
@@ -129,11 +131,9 @@ def unstored_paths(targets: DataFrame, stored: DataFrame) -> DataFrame:
     return rejected(failed.withColumn("reason", reason), "mirror", F.col("target_path"))
 
 
-def incomplete_filings(targets: DataFrame, downloads: Downloads) -> DataFrame:
-    """A reject for every loose path that ``pack_loose_filings`` makes no ZIP for."""
-    loose = targets.where(F.col("route") == LOOSE)
-    failed = unstored_paths(loose, first_obtainable(loose, downloads))
-    return failed.withColumn("reason", F.lit("incomplete_archive"))
+def incomplete_filings(loose: DataFrame, packed: DataFrame) -> DataFrame:
+    """A reject for each of the loose targets' paths that is not among the ``packed`` ones."""
+    return unstored_paths(loose, packed).withColumn("reason", F.lit("incomplete_archive"))
 
 
 def audit_mirror(targets: DataFrame, archives: DataFrame, files: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from filingflow.functions.concepts import BALANCE_SHEET
 from filingflow.functions.dates import iso_date
 from filingflow.functions.numbers import is_number
+from filingflow.functions.positions import count_positions, position_block
 from filingflow.functions.text import folded, non_blank
 from filingflow.operators.amounts import MEASURE, balance_sheet_amounts, numeric_facts
 from filingflow.operators.contexts import DATE_TEXTS
-from filingflow.operators.keyed import attach
+from filingflow.operators.keyed import attach, narrow_to_groups
 from filingflow.operators.ordered import holds_place, value_ranks
 from filingflow.storage.scratch import materialize
 
@@ -35,25 +36,28 @@ def instance_quality(elements: DataFrame, contexts: DataFrame) -> DataFrame:
         bad_number.alias("is_bad"),
     ).union(contexts.select("filing_id", "context_id", F.lit(True), "pos", bad_date))
 
-    is_context, is_bad, named = F.col("is_context"), F.col("is_bad"), F.isnotnull("context_id")
-    is_fact = ~is_context & named
+    is_context, named = F.col("is_context"), F.isnotnull("context_id")
     uses, definitions = F.col("uses"), F.col("definitions")
     return (
-        stacked.groupBy(*stacked.columns)
-        .count()
+        stacked.groupBy("filing_id", "context_id", "is_context", position_block())
+        .agg(
+            F.count("*").alias("loaded"),
+            count_positions().alias("distinct"),
+            count_positions(F.col("is_bad")).alias("bad"),
+        )
         .groupBy("filing_id", "context_id")
         .agg(
-            F.sum(F.col("count") - 1).alias("repeated_rows"),
-            F.count_if(is_fact).alias("uses"),
-            F.count_if(is_context & named).alias("definitions"),
-            F.count_if(is_fact & is_bad).alias("bad_numbers"),
-            F.count_if(is_context & is_bad).alias("bad_dates"),
+            F.sum(F.col("loaded") - F.col("distinct")).alias("repeated_rows"),
+            _sum_if(~is_context & named, "distinct").alias("uses"),
+            _sum_if(is_context & named, "distinct").alias("definitions"),
+            _sum_if(~is_context & named, "bad").alias("bad_numbers"),
+            _sum_if(is_context, "bad").alias("bad_dates"),
         )
         .groupBy("filing_id")
         .agg(
             F.sum("repeated_rows").alias("repeated_rows"),
             F.sum(uses).alias("facts"),
-            F.sum(F.when(definitions == 0, uses).otherwise(0)).alias("dangling_facts"),
+            _sum_if(definitions == 0, "uses").alias("dangling_facts"),
             F.sum("bad_numbers").alias("bad_numbers"),
             F.count_if((definitions > 0) & (uses == 0)).alias("unused_contexts"),
             F.count_if(definitions > 1).alias("repeated_ids"),
@@ -65,8 +69,12 @@ def instance_quality(elements: DataFrame, contexts: DataFrame) -> DataFrame:
 def conflicting_facts(elements: DataFrame) -> DataFrame:
     """Facts that one filing states more than once with different numbers."""
     fact = ["filing_id", "elem_name", "context_ref", "unit_ref"]
+    spelling = F.xxhash64("elem_text")
+    restated = narrow_to_groups(
+        elements.dropna(subset=fact), fact, F.min(spelling) != F.max(spelling)
+    )
     return (
-        numeric_facts(elements)
+        numeric_facts(restated)
         .groupBy(*fact, "amount")
         .agg(F.count_distinct("pos").alias("facts"), F.min("pos").alias("pos"))
         .groupBy(*fact)
@@ -142,20 +150,20 @@ def scale_error_suspects(reports: DataFrame, factor: int = 500, history: int = 5
         reports.where(F.col("amount") != 0).select("filing_id", *MEASURE, "cik", "amount")
     ).withColumns({"is_instant": F.col("span_days") == 0, "size": F.abs("amount")})
     size, typical = F.col("size"), F.col("typical")
-    wide_series = (
-        sized.groupBy(*series)
-        .agg(((F.count("*") >= history) & (F.max(size) >= F.min(size) * factor)).alias("is_wide"))
-        .where("is_wide")
-    )
-    candidates = attach(sized, wide_series, series, "left_semi")
+    is_wide = (F.count("*") >= history) & (F.max(size) >= F.min(size) * factor)
+    candidates = materialize(narrow_to_groups(sized, series, is_wide))
     medians = (
         value_ranks(candidates, series, "size")
-        .where(holds_place(F.ceil(F.col("total") / 2)))
+        .where((F.col("total") >= history) & holds_place(F.ceil(F.col("total") / 2)))
         .select(*series, size.alias("typical"))
     )
     direction = F.when(size >= typical * factor, "high").when(size * factor <= typical, "low")
     return (
-        attach(sized, medians, series)
+        attach(candidates, medians, series)
         .select("filing_id", *MEASURE, "cik", "amount", typical, direction.alias("direction"))
         .dropna(subset=["direction"])
     )
+
+
+def _sum_if(condition: Column, name: str) -> Column:
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))

@@ -47,18 +47,27 @@ def quarterly_revenues(latest: DataFrame) -> DataFrame:
     """Each company's dollar revenue by quarter, with the total of the last four if they adjoin.
 
     Companies report no fourth quarter, so it is ``derived`` as the year minus the nine months
-    that start on the same day.
+    that start on the same day. Of several periods of one kind that end together, the longest counts.
     """
-    span = F.col("span_days")
+    span, months = F.col("span_days"), F.col("months")
+    length = (
+        F.when(span.between(*QUARTER_DAYS), 3)
+        .when(span.between(*NINE_MONTH_DAYS), 9)
+        .when(span.between(*YEAR_DAYS), 12)
+    )
     same_start = Window.partitionBy("cik", F.date_sub("period_end", span))
-    nine_months = _longest("amount", span.between(*NINE_MONTH_DAYS)).over(same_start)
     quarters = (
         latest.where((F.col("concept") == REVENUES) & (F.col("unit") == DOLLARS))
-        .withColumn("remainder", F.col("amount") - nine_months)
+        .withColumn("months", length)
+        .where(months.isNotNull())
+        .repartition("cik")
+        .groupBy("cik", "period_end", "months")
+        .agg(F.max_by("amount", span).alias("amount"), F.max(span).alias("span_days"))
+        .withColumn("remainder", F.col("amount") - _longest("amount", months == 9).over(same_start))
         .groupBy("cik", "period_end")
         .agg(
-            _longest("amount", span.between(*QUARTER_DAYS)).alias("reported"),
-            _longest("remainder", span.between(*YEAR_DAYS)).alias("remainder"),
+            _longest("amount", months == 3).alias("reported"),
+            _longest("remainder", months == 12).alias("remainder"),
         )
         .select(
             "cik",

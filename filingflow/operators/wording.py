@@ -64,19 +64,21 @@ def text_change(filings: DataFrame, documents: DataFrame) -> DataFrame:
     The two documents of a pair are brought together first, so no row per word is ever shuffled.
     """
     present = documents.dropna(subset=["html"])
-    pairs = successive_annual_reports(filings, present)
-    texts = present.select(F.col("filing_id").alias("report_id"), "html")
-    paired = both_reports(pairs).join(texts, "report_id")
+    pairs = materialize(successive_annual_reports(filings, present))
+    sides = both_reports(pairs).select("filing_id", "report_id", "is_new")
+    pages = present.select(F.col("filing_id").alias("report_id"), "html")
     is_word, new, old = F.col("word").isNotNull(), F.col("new"), F.col("old")
-    return (
-        html_documents(paired.repartition(task_count(documents.sparkSession), "filing_id"))
-        .select(*pairs.columns, "is_new", F.explode_outer(words("visible_text")).alias("word"))
-        .groupBy(*pairs.columns, F.lower("word"))
+    changes = (
+        html_documents(pages.join(sides, "report_id", "left_semi"))
+        .join(sides, "report_id")
+        .repartition(task_count(documents.sparkSession), "filing_id")
+        .select("filing_id", "is_new", F.explode_outer(words("visible_text")).alias("word"))
+        .groupBy("filing_id", F.lower("word"))
         .agg(
             F.count_if(is_word & F.col("is_new")).alias("new"),
             F.count_if(is_word & ~F.col("is_new")).alias("old"),
         )
-        .groupBy(*pairs.columns)
+        .groupBy("filing_id")
         .agg(
             F.try_divide(F.sum(new * old), _norm(new) * _norm(old)).alias("cosine"),
             F.sum(new).alias("word_count"),
@@ -84,6 +86,7 @@ def text_change(filings: DataFrame, documents: DataFrame) -> DataFrame:
             F.count_if((new == 0) & (old > 0)).alias("dropped_words"),
         )
     )
+    return pairs.join(changes, "filing_id")
 
 
 def _norm(count: Column) -> Column:

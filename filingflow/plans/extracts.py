@@ -20,10 +20,10 @@ from filingflow.operators.index import (
 from filingflow.operators.keyed import attach
 from filingflow.operators.mirror import (
     Downloads,
-    archive_targets,
+    first_obtainable,
     incomplete_filings,
-    pack_loose_filings,
-    route_items,
+    loose_targets,
+    packed_archives,
 )
 from filingflow.operators.rejects import REJECT_SCHEMA, accepted, collect_rejects, rejected
 from filingflow.sources.archives import archive_members
@@ -79,22 +79,16 @@ def extract_raw_facts(archives: DataFrame, output: str) -> DataFrame:
 
 def pack_loose(items: DataFrame, downloads: Downloads, output: str) -> DataFrame:
     """A ZIP for each loose filing, landed at ``<output>/archives``. Incomplete ones are set aside."""
-    path = f"{output}/archives"
-    with cached(archive_targets(route_items(items))) as targets:
-        packed = pack_loose_filings(targets, downloads).select("target_path", "payload")
-        packed.write.parquet(path)
-        save_rejects(output, incomplete_filings(targets, downloads))
-    return items.sparkSession.read.schema(packed.schema).parquet(path)
+    packed, incomplete = _pack(items, downloads, output)
+    save_rejects(output, incomplete)
+    return packed
 
 
 def extract_loose_facts(items: DataFrame, downloads: Downloads, output: str) -> DataFrame:
     """The custom facts of loose filings, which have no archive for the main job to open."""
-    with cached(archive_targets(route_items(items))) as targets:
-        packed = pack_loose_filings(targets, downloads).select("target_path", "payload")
-        judged = materialize(facts.judge_facts(shred_archives(packed)))
-        save_rejects(
-            output, incomplete_filings(targets, downloads), facts.fact_rejects(judged, "target_path")
-        )
+    packed, incomplete = _pack(items, downloads, output)
+    judged = materialize(facts.judge_facts(shred_archives(packed)))
+    save_rejects(output, incomplete, facts.fact_rejects(judged, "target_path"))
     return facts.typed_facts(judged).select(
         "target_path", "fact_no", "xbrl", "period_date", *facts.VALUE_COLUMNS
     )
@@ -103,12 +97,20 @@ def extract_loose_facts(items: DataFrame, downloads: Downloads, output: str) ->
 def gather_rejects(feeds: DataFrame, downloads: Downloads, output: str) -> DataFrame:
     """All that the index, fact and mirror jobs would set aside, without writing their results."""
     with cached(feed_items(feeds).drop("raw_xml")) as items:
-        fields = index_fields(items)
+        fields, loose = index_fields(items), loose_targets(items)
         judged = facts.judge_archives(facts.indexed_urls(filing_index(fields)), downloads.archives)
         return save_rejects(
             output,
             feed_rejects(feeds),
             item_rejects(requiring_archive(fields)),
             facts.fact_rejects(judged),
-            incomplete_filings(archive_targets(route_items(items)), downloads),
+            incomplete_filings(loose, first_obtainable(loose, downloads)),
         )
+
+
+def _pack(items: DataFrame, downloads: Downloads, output: str) -> tuple[DataFrame, DataFrame]:
+    """The landed ZIPs of the loose filings, and the rejects of the incomplete ones."""
+    loose = materialize(loose_targets(items))
+    chosen = first_obtainable(loose, downloads).select("target_path", "route", "urls")
+    packed = materialize(packed_archives(chosen, downloads).drop("route"), f"{output}/archives")
+    return packed, incomplete_filings(loose, packed)

@@ -13,11 +13,10 @@ from filingflow.operators.mirror import (
     LOOSE,
     Downloads,
     archive_targets,
-    enclosed_archives,
     first_obtainable,
-    packed_archives,
     route_items,
     unstored_paths,
+    with_archives,
 )
 from filingflow.operators.rejects import REJECT_SCHEMA, collect_rejects
 from filingflow.sources.feeds import feed_items
@@ -99,10 +98,10 @@ def mirror_filings(
     if also_held is not None:
         held = held.union(also_held.select("target_path"))
     lacking = archive_targets(routed).join(held, "target_path", "left_anti")
-    chosen = first_obtainable(lacking, downloads)
-    archives = enclosed_archives(chosen, downloads).unionByName(packed_archives(chosen, downloads))
     with OwnFolder(items.sparkSession, mirror.path, "staging") as staging:
-        stored = mirror.manifest.append(write_mirror(archives, mirror.folder, staging))
+        chosen = materialize(first_obtainable(lacking, downloads), f"{staging}/chosen")
+        written = write_mirror(with_archives(chosen, downloads), mirror.folder, staging)
+        stored = mirror.manifest.append(written)
     return MirrorRun(routed, held, stored)
 
 

@@ -3,3 +3,39 @@
 Queries that run a job with outputs write them to scratch space and return what they read back.
 A module named ``<topic>_sql`` states the same results in DuckDB SQL, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "feeds",
+    "archives",
+    "mirror",
+    "catalog",
+    "filings",
+    "lookups",
+    "facts",
+    "financials",
+    "concepts",
+    "documents",
+    "downloads",
+    "relations",
+    "models",
+    "streams",
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from filingflow.operators import calculations, facts
 from filingflow.operators.index import filing_index, index_fields
-from filingflow.operators.mirror import Downloads
 from filingflow.plans import extracts
 from filingflow.plans.export import export_facts
 from filingflow.plans.fact_store import FactStore
+from filingflow.plans.row_tables import build_row_tables
 from filingflow.queries.inputs import REPORTING_YEARS, Inputs
 from filingflow.sources.archives import select_instance
 from filingflow.sources.instances import shred_archives
@@ -49,6 +49,13 @@ def fact_store_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.facts.read()
 
 
+def archive_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The reported amounts of the filings that lie in raw bytes, after splitting those into rows."""
+    inputs, tables = Inputs(spark, folder), scratch_folder(spark, "row-tables")
+    build_row_tables(inputs.to_parse("feeds"), inputs.downloads(), tables)
+    return Inputs(spark, tables).reports()
+
+
 def archive_member_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every member of every readable archive, with size, checksum and number of copies."""
     archives = Inputs(spark, folder).to_parse("archives")
@@ -76,9 +83,8 @@ def malformed_instance_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def run_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that the index, fact and mirror jobs set aside, with stage and reason."""
     inputs = Inputs(spark, folder)
-    downloads = Downloads(inputs.to_parse("archives"), inputs.table("single_files"))
     output = scratch_folder(spark, "rejects")
-    return extracts.gather_rejects(inputs.to_parse("feeds"), downloads, output)
+    return extracts.gather_rejects(inputs.to_parse("feeds"), inputs.downloads(), output)
 
 
 def calculation_tree_closure(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,5 +97,5 @@ def calculation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each filing's totals equal the weighted sums that it declares for them."""
     archives = Inputs(spark, folder).to_parse("archives").select("url", "payload")
     return calculations.check_totals(
-        facts.instance_elements(shred_archives(archives)), calculations.calculation_arcs(archives)
+        facts.instance_elements(shred_archives(archives)), calculations.declared_sums(archives)
     )

@@ -33,4 +33,4 @@ def document_text_search(spark: SparkSession, folder: str) -> DataFrame:
 def annual_report_text_change(spark: SparkSession, folder: str) -> DataFrame:
     """How much the wording of each annual report changed since the company's previous one."""
     inputs = Inputs(spark, folder)
-    return wording.text_change(inputs.filings(), inputs.table("filing_docs"))
+    return wording.text_change(inputs.filings(), inputs.to_parse("filing_docs"))

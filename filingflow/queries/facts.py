@@ -17,7 +17,7 @@ def filing_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def filing_contexts(spark: SparkSession, folder: str) -> DataFrame:
     """Every context of every filing with its typed reporting period."""
-    return Inputs(spark, folder).contexts().drop("dims", "context_start")
+    return Inputs(spark, folder).contexts().drop("dims")
 
 
 def custom_fact_rows(spark: SparkSession, folder: str) -> DataFrame:

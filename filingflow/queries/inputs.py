@@ -46,7 +46,7 @@ class Inputs:
 
     def downloads(self) -> Downloads:
         """The landed archives and loose files."""
-        return Downloads(self.table("archives"), self.table("single_files"))
+        return Downloads(self.to_parse("archives"), self.table("single_files"))
 
     def searches(self, kind: str) -> DataFrame:
         """The searches for a company ``name``, or for ``text`` in documents."""

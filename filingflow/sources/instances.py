@@ -33,7 +33,7 @@ SHREDDED_SCHEMA = """
 Shredded = tuple[list[tuple], list[tuple], str | None]
 
 _CONTEXT = ("context", "xbrli:context")
-_UNIT = ("unit", "xbrli:unit")
+_CONTEXT_OR_UNIT = frozenset({*_CONTEXT, "unit", "xbrli:unit"})
 _PERIOD = ("period", "xbrli:period")
 _DATES = ("instant", "startDate", "endDate")
 _DIMENSIONS = ("xbrldi:explicitMember", "xbrldi:typedMember")
@@ -82,20 +82,17 @@ def _shred(content: bytes, forgiving: bool) -> Shredded:
 
 
 def _flatten(root: Element) -> tuple[list[tuple], list[tuple]]:
-    contexts, periods, scaffolding, reported = [], {}, {root}, []
-    for element in root.iter():
+    everything = list(root.iter())
+    contexts, periods, scaffolding = [], {}, {root}
+    for element in [element for element in everything if element.tag in _CONTEXT_OR_UNIT]:
+        scaffolding.update(element.iter())
         if element.tag in _CONTEXT:
-            parts = list(element.iter())
-            dates = _period_dates(parts)
-            dims = [(p.get("dimension"), _text(p)) for p in parts if p.tag in _DIMENSIONS]
+            dates = _period_dates(element)
+            dims = [(d.get("dimension"), _text(d)) for n in _DIMENSIONS for d in element.iter(n)]
             contexts.append((len(contexts), element.get("id"), *dates, dims))
             periods.setdefault(element.get("id"), (True, *dates))
-            scaffolding.update(parts)
-        elif element.tag in _UNIT:
-            scaffolding.update(element.iter())
-        if element not in scaffolding or element.get("contextRef") is not None:
-            reported.append(element)
     periods.pop(None, None)
+    reported = [e for e in everything if e not in scaffolding or e.get("contextRef") is not None]
     return list(_element_records(reported, periods)), contexts
 
 
@@ -116,11 +113,11 @@ def _element_records(elements: Iterable[Element], periods: dict[str, tuple]) ->
         )
 
 
-def _period_dates(parts: Iterable[Element]) -> list[str | None]:
+def _period_dates(context: Element) -> list[str | None]:
     dates: dict[str, str] = {}
-    for part in parts:
-        if part.tag in _PERIOD:
-            for date in part:
+    for name in _PERIOD:
+        for period in context.iter(name):
+            for date in period:
                 dates.setdefault(date.tag.removeprefix("xbrli:"), _text(date))
     return [dates.get(name) for name in _DATES]
 

@@ -9,20 +9,18 @@ from filingflow.functions.text import WHITE_SPACE
 from filingflow.sources.archives import read_member
 from filingflow.sources.xml_trees import parse_strictly
 
-ARC_SCHEMA = "total_concept string, summand_concept string, weight string"
-
 _NUMBER = re.compile(NUMBER)
 
 
-def read_arcs(payload: bytes) -> list[tuple[str, str, str]]:
-    """The ``(total, summand, weight)`` arcs of an archive's first calculation linkbase.
+def read_sums(payload: bytes) -> dict[str, list[tuple[str, str]]]:
+    """Each total's ``(summand, weight)`` arcs in an archive's first calculation linkbase.
 
     Arcs with an unknown label or a weight that is no number are passed over. Of repeated labels
     and arcs the first counts. An absent or unreadable linkbase has no arcs.
     """
     root = parse_strictly(read_member(payload, "_cal.xml") or b"")
     if root is None:
-        return []
+        return {}
     concepts = {}
     for locator in root.iter("link:loc"):
         _, separator, fragment = locator.get("xlink:href", "").partition("#")
@@ -35,4 +33,7 @@ def read_arcs(payload: bytes) -> list[tuple[str, str, str]]:
         weight = arc.get("weight", "").strip(WHITE_SPACE)
         if None not in ends and _NUMBER.fullmatch(weight):
             weights.setdefault(ends, weight)
-    return [(*ends, weight) for ends, weight in weights.items()]
+    sums = {}
+    for (total, summand), weight in weights.items():
+        sums.setdefault(total, []).append((summand, weight))
+    return sums

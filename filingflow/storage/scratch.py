@@ -28,12 +28,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(OwnFolder(spark, scratch_root(spark), label))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, into a scratch table, and return a scan of that table.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows now, into a new table at ``path`` or in scratch space, and return its scan.
 
     This cuts the lineage, and Spark plans later joins with the table's measured size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    path = path or f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filingflow.storage.paths import SharedPath
-from filingflow.storage.scratch import cached
 
 Partition = tuple[int | str, ...]
 
@@ -65,7 +64,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         current = self._current()
-        self._commit(current, self._write(rows))
+        self._commit(current, self._write(self._clustered(rows)))
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add rows and return them as stored. Repeating the last ``token`` adds nothing.
@@ -73,7 +72,7 @@ class StoredTable:
         The rows are computed even then, since a replayed micro-batch must still update its state.
         """
         current = self._current()
-        added = self._write(rows)
+        added = self._write(self._clustered(rows))
         if not added or (token is not None and token == current.token):
             return self._scan({})
         grown = {folder: current.loads.get(folder, []) + new for folder, new in added.items()}
@@ -84,18 +83,19 @@ class StoredTable:
         """Make the rows the content of the given partitions and leave all others alone."""
         current = self._current()
         emptied = {self._folder(partition): [] for partition in partitions}
-        self._commit(current, current.loads | emptied | self._write(rows))
+        self._commit(current, current.loads | emptied | self._write(self._clustered(rows)))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the rows touch as ``combine`` of stored and new rows.
 
-        Rows that ``combine`` reduces to one must lie in the same partition.
+        Rows that ``combine`` reduces to one must lie in the same partition. The partition columns
+        are read first, so cache rows that are costly to compute.
         """
         current = self._current()
-        with cached(rows.select(self._columns)) as batch:
-            touched = map(self._folder, batch.select(self._partition_by).distinct().collect())
-            stored = self._scan({folder: current.loads.get(folder, []) for folder in touched})
-            self._commit(current, current.loads | self._write(combine(stored.union(batch))))
+        touched = map(self._folder, rows.select(self._partition_by).distinct().collect())
+        stored = self._scan({folder: current.loads.get(folder, []) for folder in touched})
+        merged = combine(stored.union(rows.select(self._columns)))
+        self._commit(current, current.loads | self._write(merged))
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few large ones."""
@@ -124,12 +124,15 @@ class StoredTable:
         reader = self._spark.read.schema(f"{self._schema}, load string")
         return reader.option("basePath", str(self._data)).parquet(*paths).select(self._columns)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into files of a good size, splitting a large one over many tasks."""
+        return rows.hint("rebalance", *self._partition_by)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         load = uuid.uuid4().hex
         target = self._data / f"load={load}"
         (
             rows.select(self._columns)
-            .hint("rebalance", *self._partition_by)
             .sortWithinPartitions(*self._partition_by, *self._sort_by)
             .write.partitionBy(*self._partition_by)
             .parquet(str(target))

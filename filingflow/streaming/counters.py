@@ -16,6 +16,7 @@ from filingflow.functions.dates import publication_date, publication_instant, ut
 from filingflow.functions.urls import host_name
 from filingflow.operators.downloads import request_class
 from filingflow.operators.keyed import latest_per_key
+from filingflow.storage.scratch import cached
 from filingflow.storage.stored_table import StoredTable
 from filingflow.streaming.running import start
 
@@ -108,6 +109,7 @@ def _maintain(
     """Keep in the table each group's row with the highest ``counter``. Groups start with a day."""
 
     def store(changed: DataFrame, _: str) -> None:
-        table.merge(changed, lambda rows: latest_per_key(rows, group, [counter]))
+        with cached(changed):
+            table.merge(changed, lambda rows: latest_per_key(rows, group, [counter]))
 
     return start(figures.withColumn("year", F.year(group[0])), store, checkpoint, every, "update")

@@ -21,6 +21,7 @@ from filingflow.plans.catalog import Catalog, upsert_catalog
 from filingflow.plans.mirror import Mirror, mirror_filings
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.instances import shred_archives
+from filingflow.sources.rowwise import task_count
 from filingflow.storage.scratch import cached
 from filingflow.storage.stored_table import StoredTable
 from filingflow.streaming.running import start
@@ -57,7 +58,8 @@ def stream_new_filings(
             run = mirror_filings(items, downloads_for(items), mirror)
             mirror.rejects.append(run.rejects(), token)
 
-    return start(feed_items(feeds).drop("raw_xml"), store, checkpoint, every)
+    spread = feeds.repartition(task_count(feeds.sparkSession), "feed_id")
+    return start(feed_items(spread).drop("raw_xml"), store, checkpoint, every)
 
 
 def stream_catalog(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingflow.operators.slices import slice_number
-from filingflow.sources.tables import read_table
-from filingflow.storage.paths import OwnFolder
+from filingflow.session import configured
+from filingflow.sources.tables import read_table, table_path
+from filingflow.storage.paths import OwnFolder, SharedPath
 from filingflow.storage.scratch import scratch_root
 from filingflow.streaming.running import read_stream
 
@@ -23,6 +24,10 @@ ARRIVAL = {
     "request_log": "unix_micros(requested_at)",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STORED_BYTES_PER_PARTITION = 8 << 20
+_FEWEST_PARTITIONS = 4
+
 
 def replay(
     spark: SparkSession,
@@ -36,7 +41,8 @@ def replay(
     ``job`` gets one stream per table and a ``checkpoint``. It stops after every slice and is
     restarted from that checkpoint for the next.
     """
-    with OwnFolder(spark, scratch_root(spark), "replay") as work:
+    sizing = {_PARTITIONS: str(_state_partitions(spark, folder, names))}
+    with OwnFolder(spark, scratch_root(spark), "replay") as work, configured(spark, sizing):
         for name in names:
             rows = read_table(spark, folder, name)
             sliced = rows.withColumn("slice", slice_number(rows, F.expr(ARRIVAL[name]), batches))
@@ -49,3 +55,10 @@ def replay(
                 if waiting.exists():
                     waiting.move_to(work / f"landing/{name}/{number}")
             job(*streams, checkpoint=f"{work}/checkpoint").awaitTermination()
+
+
+def _state_partitions(spark: SparkSession, folder: str, names: Sequence[str]) -> int:
+    """No more partitions than the history fills: a stream commits each one in every batch."""
+    size = sum(SharedPath(spark, table_path(folder, name)).size() for name in names)
+    filled = max(_FEWEST_PARTITIONS, size // _STORED_BYTES_PER_PARTITION)
+    return min(filled, int(spark.conf.get(_PARTITIONS)))
