@@ -61,9 +61,11 @@ def _parser() -> ArgumentParser:
 
     add(commands.index, _months, _raw_input, _job_output)
     add(commands.facts, _months, _raw_input, _job_output)
-    add(commands.mirror, _months, _raw_input, _job_output)
     add(commands.rows, _months, _raw_input, _job_output)
 
+    mirror = add(commands.mirror, _months, _raw_input, _job_output)
+    mirror.add_argument("--adopt", action="store_true", help="also skip files not in the manifest")
+
     store = add(commands.store, _months, _tables, _job_output)
     store.add_argument("--reload", action="store_true", help="load finished months again")
     store.add_argument("--months-per-step", type=int, help="save progress this often")

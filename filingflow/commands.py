@@ -25,6 +25,7 @@ from filingflow.queries.inputs import Inputs
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.fetch import FetchPolicy
 from filingflow.sources.tables import SCHEMAS, table_path
+from filingflow.storage.mirror_folder import list_mirror
 from filingflow.storage.scratch import materialize
 from filingflow.streaming import alerts, arrivals, counters, ingest
 from filingflow.streaming.running import read_stream
@@ -47,8 +48,12 @@ def facts(spark: SparkSession, options: Namespace) -> None:
 def mirror(spark: SparkSession, options: Namespace) -> None:
     """Add the archives of some months that a mirror lacks."""
     feeds, target = _feeds(spark, options), Mirror(spark, options.output)
-    urls = download.mirror_urls(feed_items(feeds), target.manifest.read())
-    mirror_months(feeds, _downloads(spark, options, urls), target, options.months)
+    held, adopted = target.manifest.read().select("target_path"), None
+    if options.adopt:
+        adopted = materialize(list_mirror(spark, target.folder).select("target_path"))
+        held = held.union(adopted)
+    downloads = _downloads(spark, options, download.mirror_urls(feed_items(feeds), held))
+    mirror_months(feeds, downloads, target, options.months, adopted)
 
 
 def rows(spark: SparkSession, options: Namespace) -> None:

@@ -14,6 +14,9 @@ from filingflow.storage.scratch import materialize
 
 AXES = ["size_rank", "turnover_rank", "debt_rank"]
 
+# Now and then k-means ends with an empty cluster. It is then started again, this often at most.
+_ATTEMPTS = 5
+
 
 def cluster_filers(statements: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Group companies with k-means, and give each its ``distance`` from its group's mean.
@@ -25,9 +28,13 @@ def cluster_filers(statements: DataFrame, clusters: int = 8, seed: int = 1) -> D
     if points.isEmpty():
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
-    learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster_id")
-    assigned = learner.fit(vectors).transform(vectors)
-    means = assigned.groupBy("cluster_id").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in AXES))
+    learner = KMeans(k=clusters, maxIter=50, tol=2e-3, predictionCol="cluster_id")
+    for attempt in range(_ATTEMPTS):
+        model = learner.setSeed(seed + attempt).fit(vectors)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    assigned = model.transform(vectors)
+    means = assigned.groupBy("cluster_id").agg(*(F.avg(a).alias(f"mean_{a}") for a in AXES))
     distance = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"mean_{axis}"), 2) for axis in AXES))
     return attach(assigned, means, ["cluster_id"]).select(
         "cik", *AXES, "cluster_id", distance.alias("distance")

@@ -63,28 +63,34 @@ def key_collisions(listings: DataFrame) -> DataFrame:
 def catalog_range(catalog: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each lookup, its company's rows from ``date_from`` to ``date_to``, oldest first.
 
-    Both bounds are included, and a null one is open. A lookup is split into the years that it
-    covers, so it never meets rows far outside its range. The key allows a company one row per
-    day, so the calendar bounds each answer.
+    Both bounds are included, and a null one is open. A lookup is split into the quarters that it
+    covers, which spreads a much-asked company over many tasks and keeps a lookup from meeting rows
+    far outside its range. The key allows a company one row per day, so the calendar bounds each
+    answer.
     """
-    years = catalog.groupBy("company").agg(
-        F.min(F.year("published")).alias("first_year"), F.max(F.year("published")).alias("last_year")
+    by_quarter = catalog.withColumn("quarter", _quarter_number("published"))
+    extents = by_quarter.groupBy("company").agg(
+        F.min("quarter").alias("first_quarter"), F.max("quarter").alias("last_quarter")
     )
-    first = F.greatest(F.year("date_from"), "first_year")
-    last = F.least(F.year("date_to"), "last_year")
+    first = F.greatest(_quarter_number("date_from"), "first_quarter")
+    last = F.least(_quarter_number("date_to"), "last_quarter")
     requests = lookups.select(
         "lookup_id", F.col("company_name").alias("company"), "date_from", "date_to"
     )
-    request_years = attach(requests, years, ["company"]).withColumn(
-        "year", F.explode(F.when(first <= last, F.sequence(first, last)))
+    wanted = attach(requests, extents, ["company"]).withColumn(
+        "quarter", F.explode(F.when(first <= last, F.sequence(first, last)))
     )
     place = F.row_number().over(Window.partitionBy("lookup_id").orderBy("published"))
     return (
-        attach(request_years, catalog.withColumn("year", F.year("published")), ["company", "year"])
+        attach(wanted, by_quarter, ["company", "quarter"])
         .where(_within(F.col("published"), "date_from", "date_to"))
         .select("lookup_id", place.alias("place"), *catalog.columns)
     )
 
 
+def _quarter_number(day: str) -> Column:
+    return F.year(day) * 4 + F.quarter(day)
+
+
 def _within(day: Column, start: str, end: str) -> Column:
     return day.between(F.coalesce(start, day), F.coalesce(end, day))

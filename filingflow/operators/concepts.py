@@ -12,6 +12,7 @@ from filingflow.functions.text import trimmed
 from filingflow.operators.facts import custom_facts
 from filingflow.operators.filings import both_reports, successive_annual_reports
 from filingflow.operators.keyed import attach
+from filingflow.storage.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -21,12 +22,12 @@ _QUANTILE_ACCURACY = 1000
 
 
 def own_names(elements: DataFrame, *owner: str) -> DataFrame:
-    """The distinct ``owner`` columns and lower-cased ``local_name`` of company-specific facts.
+    """The ``owner`` columns and the lower-cased ``local_name`` of each company-specific fact.
 
     The prefix is left out because it differs between companies and changes with a renaming.
     """
     name = F.lower(local_name("elem_name")).alias("local_name")
-    return custom_facts(elements).select(*owner, name).distinct()
+    return custom_facts(elements).select(*owner, name)
 
 
 def fact_counts(elements: DataFrame, *group: str) -> DataFrame:
@@ -85,24 +86,25 @@ def concept_dictionary(elements: DataFrame) -> DataFrame:
 
 def concept_churn(elements: DataFrame, filings: DataFrame) -> DataFrame:
     """How many names of its own a company adds, drops and keeps between two annual reports."""
-    pairs = successive_annual_reports(filings, elements)
+    pairs = materialize(successive_annual_reports(filings, elements))
+    sides = both_reports(pairs)
     names = own_names(elements, "filing_id").withColumnRenamed("filing_id", "report_id")
-    named, new, old = F.isnotnull("local_name"), F.col("new"), F.col("old")
-    changed = F.col("added") + F.col("dropped")
-    return (
-        both_reports(pairs)
-        .join(names, "report_id", "left")
-        .groupBy(*pairs.columns, "local_name")
-        .agg(
-            F.bool_or(named & F.col("is_new")).alias("new"),
-            F.bool_or(named & ~F.col("is_new")).alias("old"),
-        )
-        .groupBy(*pairs.columns)
+    new, old = F.col("new"), F.col("old")
+    changes = (
+        attach(names, sides, ["report_id"])
+        .groupBy("filing_id", "local_name")
+        .agg(F.bool_or("is_new").alias("new"), F.bool_or(~F.col("is_new")).alias("old"))
+        .groupBy("filing_id")
         .agg(
             F.count_if(new & ~old).alias("added"),
             F.count_if(old & ~new).alias("dropped"),
             F.count_if(old & new).alias("kept"),
         )
+    )
+    changed = F.col("added") + F.col("dropped")
+    return (
+        pairs.join(changes, "filing_id", "left")
+        .fillna(0)
         .withColumn("churn", ratio(changed, changed + F.col("kept")))
     )
 
@@ -110,7 +112,11 @@ def concept_churn(elements: DataFrame, filings: DataFrame) -> DataFrame:
 def frequent_custom_concepts(elements: DataFrame, share: float = 0.005) -> DataFrame:
     """The names on at least ``share`` of all company-specific facts: candidates for a standard."""
     counts = (
-        own_names(elements, "filing_id", "pos").groupBy("local_name").agg(F.count("*").alias("facts"))
+        own_names(elements, "filing_id", "pos")
+        .groupBy("local_name", "filing_id", position_block())
+        .agg(count_positions().alias("facts"))
+        .groupBy("local_name")
+        .agg(F.sum("facts").alias("facts"))
     )
     return counts.where(F.col("facts") / counts.agg(F.sum("facts")).scalar() >= share)
 
@@ -120,7 +126,7 @@ def distinct_concept_estimates(elements: DataFrame, filings: DataFrame) -> DataF
 
     The facts are sketched once, by month. Years and the total are unions of those sketches.
     """
-    months = filings.select("filing_id", F.substring(F.col("filed").cast("string"), 1, 7).alias("month"))
+    months = filings.select("filing_id", F.date_format("filed", "yyyy-MM").alias("month"))
     counted = {"concepts": "xbrl", "companies": "cik"}
     buckets = F.array("month", F.substring("month", 1, 4), F.lit("all"))
     return (

@@ -183,9 +183,9 @@ def successive_annual_reports(filings: DataFrame, available: DataFrame) -> DataF
 
 
 def both_reports(pairs: DataFrame) -> DataFrame:
-    """Two rows per pair of successive reports: each one's ``report_id`` and whether it ``is_new``."""
+    """Two rows per pair's ``filing_id``: each report's ``report_id`` and whether it ``is_new``."""
     sides = F.array("previous_filing_id", "filing_id")
-    both = pairs.select("*", F.posexplode(sides).alias("is_new", "report_id"))
+    both = pairs.select("filing_id", F.posexplode(sides).alias("is_new", "report_id"))
     return both.withColumn("is_new", F.col("is_new") == 1)
 
 

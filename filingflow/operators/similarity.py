@@ -28,7 +28,7 @@ def similar_filers(elements: DataFrame) -> DataFrame:
     Companies with equal sets are searched as one. Two sets are compared only if they have three of
     their rarest names in common, which every similar pair has, so no pair is missed.
     """
-    names = materialize(own_names(elements, "cik"))
+    names = materialize(own_names(elements, "cik").distinct())
     companies = materialize(_group_equal_sets(names))
     sets = companies.where(F.col("cik") == F.col("set_id"))
     members = attach(names, sets, ["cik"]).select("set_id", "size", "local_name")

@@ -65,7 +65,7 @@ def text_change(filings: DataFrame, documents: DataFrame) -> DataFrame:
     """
     present = documents.dropna(subset=["html"])
     pairs = materialize(successive_annual_reports(filings, present))
-    sides = both_reports(pairs).select("filing_id", "report_id", "is_new")
+    sides = both_reports(pairs)
     pages = present.select(F.col("filing_id").alias("report_id"), "html")
     is_word, new, old = F.col("word").isNotNull(), F.col("new"), F.col("old")
     changes = (

@@ -22,12 +22,15 @@ Partition = tuple[int | str, ...]
 
 @dataclass(frozen=True)
 class _Commit:
-    """The loads that make up each partition, and the token of the last append that had one."""
+    """The loads that make up each partition, and the token of the last write that had one."""
 
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
     token: str | None = None
 
+    def repeats(self, token: str | None) -> bool:
+        return token is not None and token == self.token
+
 
 class StoredTable:
     """A table at ``path``, which reads as empty until it is first written.
@@ -73,7 +76,7 @@ class StoredTable:
         """
         current = self._current()
         added = self._write(self._clustered(rows))
-        if not added or (token is not None and token == current.token):
+        if not added or current.repeats(token):
             return self._scan({})
         grown = {folder: current.loads.get(folder, []) + new for folder, new in added.items()}
         self._commit(current, current.loads | grown, token)
@@ -85,17 +88,21 @@ class StoredTable:
         emptied = {self._folder(partition): [] for partition in partitions}
         self._commit(current, current.loads | emptied | self._write(self._clustered(rows)))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str | None = None
+    ) -> None:
         """Rewrite the partitions that the rows touch as ``combine`` of stored and new rows.
 
         Rows that ``combine`` reduces to one must lie in the same partition. The partition columns
-        are read first, so cache rows that are costly to compute.
+        are read first, so cache rows that are costly to compute. ``token`` is as for ``append``.
         """
         current = self._current()
         touched = map(self._folder, rows.select(self._partition_by).distinct().collect())
+        if current.repeats(token):
+            return
         stored = self._scan({folder: current.loads.get(folder, []) for folder in touched})
         merged = combine(stored.union(rows.select(self._columns)))
-        self._commit(current, current.loads | self._write(merged))
+        self._commit(current, current.loads | self._write(merged), token)
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few large ones."""

@@ -12,6 +12,7 @@ from filingflow.operators.filings import ARRIVAL_ORDER
 from filingflow.operators.lookups import matching_forms
 from filingflow.storage.stored_table import StoredTable
 from filingflow.streaming.running import start
+from filingflow.streaming.sightings import first_sightings
 
 
 def alert_table(spark: SparkSession, path: str) -> StoredTable:
@@ -30,23 +31,10 @@ def stream_alerts(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append one alert per filing and watched ``(cik, form prefix)``, from its first listing.
-
-    ``dropDuplicates`` would keep an arbitrary listing of a micro-batch, so an aggregate keeps the
-    first. It also keeps the times of the first and last micro-batch that saw the key. They are
-    equal only in the batch that raises the alert, so no batch has to read the alerts so far.
-    """
+    """Append one alert per filing and watched ``(cik, form prefix)``, from its first listing."""
     watchlist = lookups.select("cik", requested_form("form_type").alias("form_prefix")).distinct()
-    alerts = (
-        matching_forms(listings.select("cik", "filing_id", "form_type", *ARRIVAL_ORDER), watchlist)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("cik", F.col("form_prefix").alias("watched_form"), "filing_id")
-        .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, "form_type")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("cik", "watched_form", "filing_id", "first.*")
-        .withColumn("year", F.year(utc_date("received_at")))
-    )
+    matches = matching_forms(listings, watchlist).withColumnRenamed("form_prefix", "watched_form")
+    alerts = first_sightings(
+        matches, ["cik", "watched_form", "filing_id"], [*ARRIVAL_ORDER, "form_type"]
+    ).withColumn("year", F.year(utc_date("received_at")))
     return start(alerts, table.append, checkpoint, every, "update")

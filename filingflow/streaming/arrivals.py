@@ -14,6 +14,9 @@ from filingflow.streaming.running import start
 # A document counts as arrived if it is fetched this long before or after its listing.
 GRACE = "INTERVAL 24 HOURS"
 
+# A streaming join splits no hot key by itself, so a filing's listings are dealt to this many tasks.
+_SALTS = 4
+
 
 def arrival_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that ``stream_arrivals`` and ``settle_arrivals`` append to."""
@@ -27,15 +30,19 @@ def arrival_table(spark: SparkSession, path: str) -> StoredTable:
 def match_arrivals(listings: DataFrame, documents: DataFrame) -> DataFrame:
     """The outcome of each annual report's listing. The inputs are both tables or both streams."""
     announced = listings.where(is_annual("form_type")).select(
-        "listing_id", "filing_id", "received_at"
+        "listing_id", "filing_id", "received_at", F.pmod("listing_id", _SALTS).alias("salt")
     )
     fetched = documents.where(F.col("html").isNotNull()).select(
-        F.col("filing_id").alias("document_id"), "url", "fetched_at"
+        F.col("filing_id").alias("document_id"),
+        "url",
+        "fetched_at",
+        F.explode(F.lit(list(range(_SALTS)))).alias("document_salt"),
     )
     received, grace = F.col("received_at"), F.expr(GRACE)
     in_time = F.col("fetched_at").between(received - grace, received + grace)
-    matches = (F.col("filing_id") == F.col("document_id")) & in_time
-    return announced.join(fetched, matches, "left").select(
+    same_filing = F.col("filing_id") == F.col("document_id")
+    same_salt = F.col("salt") == F.col("document_salt")
+    return announced.join(fetched, same_filing & same_salt & in_time, "left").select(
         "listing_id",
         "filing_id",
         F.isnotnull("document_id").alias("arrived"),

@@ -1,24 +1,24 @@
 """Live figures on listings and downloads, exact however late or often a row comes.
 
-Exactness rules out a watermark, so the state remembers every id. Each micro-batch merges just the
-groups that it changed into a stored table. Counts only grow, so the larger one is the newer.
+Exactness rules out a watermark, so the state remembers every id. Each micro-batch adds what is new
+in it to a stored table, exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingflow.functions.dates import publication_date, publication_instant, utc_date
 from filingflow.functions.urls import host_name
 from filingflow.operators.downloads import request_class
-from filingflow.operators.keyed import latest_per_key
 from filingflow.storage.scratch import cached
 from filingflow.storage.stored_table import StoredTable
 from filingflow.streaming.running import start
+from filingflow.streaming.sightings import first_sightings
 
 # A listing that is received later than this after its publication counts as late.
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -47,69 +47,66 @@ def download_health_table(spark: SparkSession, path: str) -> StoredTable:
 def stream_filing_counts(
     listings: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Count listings, distinct filings and late listings per day of publication and form.
-
-    A stream cannot count distinct values, so each filing's first listing adds a marker row.
-    """
+    """Count listings, distinct filings and late listings per day of publication and form."""
     group = ["published", "form_type"]
     is_late = F.col("received_at") > publication_instant("pub_date") + F.expr(LATE_AFTER)
-    dated = listings.select(
-        publication_date("pub_date").alias("published"),
-        "form_type",
-        "filing_id",
-        is_late.alias("is_late"),
-    ).dropna()
-    markers = dated.drop("is_late").dropDuplicates().withColumn("is_marker", F.lit(True))
-    counts = (
-        dated.unionByName(markers, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.count("is_late").alias("listing_count"),
-            F.count("is_marker").alias("filings"),
-            F.count_if("is_late").alias("late_listings"),
-        )
+    dated = listings.withColumn("published", publication_date("pub_date")).dropna(subset=group)
+    per_listing = dated.select(
+        *group,
+        F.lit(1).alias("listing_count"),
+        F.lit(0).alias("filings"),
+        is_late.cast("int").alias("late_listings"),
+    )
+    per_filing = first_sightings(dated, [*group, "filing_id"]).select(
+        *group, F.lit(1).alias("filings")
     )
-    return _maintain(counts, table, group, "listing_count", checkpoint, every)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group, "year").agg(*_sums("listing_count", "filings", "late_listings"))
+
+    increments = per_listing.unionByName(per_filing, allowMissingColumns=True)
+    return _accumulate(increments, "published", add_up, table, checkpoint, every)
 
 
 def stream_download_health(
     requests: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Count requests and each class of failure per UTC day and host. A request counts once."""
-    group = ["request_day", "host_name"]
     classed = requests.select(
         "request_id",
         utc_date("requested_at").alias("request_day"),
         host_name("url").alias("host_name"),
         request_class().alias("status"),
-        "elapsed_ms",
+        F.col("elapsed_ms").alias("max_elapsed_ms"),
     )
-    status = F.col("status")
-    health = (
-        classed.dropDuplicates(["request_id"])
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("requests"),
-            *(F.count_if(status == kind).alias(name) for name, kind in FAILURE_CLASSES.items()),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
+    failed = {name: (F.col("status") == kind).cast("int") for name, kind in FAILURE_CLASSES.items()}
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("request_day", "host_name", "year")
+            .agg(*_sums("requests", *failed), F.max("max_elapsed_ms").alias("max_elapsed_ms"))
+            .withColumn("failure_rate", sum(map(F.col, failed)) / F.col("requests"))
         )
-        .withColumn("failure_rate", sum(map(F.col, FAILURE_CLASSES)) / F.col("requests"))
-    )
-    return _maintain(health, table, group, "requests", checkpoint, every)
 
+    new_requests = first_sightings(classed, classed.columns)
+    increments = new_requests.withColumns({"requests": F.lit(1), **failed})
+    return _accumulate(increments, "request_day", add_up, table, checkpoint, every)
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-def _maintain(
-    figures: DataFrame,
+
+def _accumulate(
+    increments: DataFrame,
+    day: str,
+    add_up: Callable[[DataFrame], DataFrame],
     table: StoredTable,
-    group: Sequence[str],
-    counter: str,
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Keep in the table each group's row with the highest ``counter``. Groups start with a day."""
-
-    def store(changed: DataFrame, _: str) -> None:
-        with cached(changed):
-            table.merge(changed, lambda rows: latest_per_key(rows, group, [counter]))
+    def store(batch: DataFrame, token: str) -> None:
+        with cached(add_up(batch)) as totals:
+            table.merge(totals, add_up, token)
 
-    return start(figures.withColumn("year", F.year(group[0])), store, checkpoint, every, "update")
+    return start(increments.withColumn("year", F.year(day)), store, checkpoint, every, "update")

@@ -7,6 +7,7 @@ import pytest
 from filingflow.cli import main, parse_arguments
 from filingflow.plans.catalog import Catalog
 from filingflow.plans.fact_store import FactStore
+from filingflow.plans.mirror import Mirror
 from filingflow.sources.months import Months
 from filingflow.storage.csv_files import read_facts, read_index
 from tests.builders import archive, document, fact, feed, item, listing, write_table
@@ -60,6 +61,14 @@ def test_mirror(run, tmp_path):
     assert [path.name for path in tmp_path.rglob("*.zip")] == ["0000000007-2-xbrl.zip"]
 
 
+def test_mirror_adopts_the_files_of_another_tool(spark, run, tmp_path):
+    left_behind = tmp_path / "output/archives/2013/01/0000000007-2-xbrl.zip"
+    left_behind.parent.mkdir(parents=True)
+    left_behind.write_bytes(b"old")
+    assert rows(Mirror(spark, run("mirror", "--adopt")).manifest.read()) == []
+    assert left_behind.read_bytes() == b"old"
+
+
 def test_store(spark, run):
     assert rows(FactStore(spark, run("store")).facts.read(), "concept") == [("acme:Old",)]
 
