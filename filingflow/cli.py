@@ -110,7 +110,9 @@ def _raw_input(parser: ArgumentParser) -> None:
     source.add_argument("--download-to", help="ask the live host, and land its replies here")
     parser.add_argument("--base-url", default=FEED_BASE_URL, help="where the monthly feeds are")
     parser.add_argument("--user-agent", default=HOST_POLICY.user_agent, help="name and contact")
-    parser.add_argument("--requests-per-second", type=float, default=HOST_POLICY.requests_per_second)
+    parser.add_argument(
+        "--requests-per-second", type=float, default=HOST_POLICY.requests_per_second
+    )
 
 
 def _company(parser: ArgumentParser) -> None:

@@ -172,7 +172,9 @@ def _downloads(spark: SparkSession, options: Namespace, urls: DataFrame) -> Down
 
 
 def _policy(options: Namespace) -> FetchPolicy:
-    return FetchPolicy(user_agent=options.user_agent, requests_per_second=options.requests_per_second)
+    return FetchPolicy(
+        user_agent=options.user_agent, requests_per_second=options.requests_per_second
+    )
 
 
 def _request(spark: SparkSession, name: str, **columns: object) -> DataFrame:

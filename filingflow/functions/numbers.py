@@ -28,7 +28,7 @@ def is_number(text: Column) -> Column:
 
 
 def exact_number(text: Column, value: Column) -> Column:
-    """A number, given as text and as a double, as a decimal of ten places; null if it does not fit."""
+    """A number, given as text and as a double, to ten exact places; null if it does not fit."""
     size = F.abs(value)
     return F.when(size < _NEGLIGIBLE, "0").when(size < _OVERFLOWING, text).try_cast(EXACT_TYPE)
 

@@ -16,7 +16,7 @@ def position_block() -> Column:
 
 
 def count_positions(condition: Column | None = None) -> Column:
-    """An aggregate: the number of distinct ``pos`` in a block, among rows that meet the condition."""
+    """An aggregate: a block's distinct ``pos`` among the rows that meet the condition."""
     bit = F.expr("shiftleft(1L, pos & 63)")
     if condition is not None:
         bit = F.when(condition, bit).otherwise(0)

@@ -1 +1 @@
-"""Models learned from the filings with Spark MLlib, each judged on later, held-out rows."""
+"""Models learned from the filings with Spark MLlib, each measured on later, held-out rows."""

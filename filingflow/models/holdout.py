@@ -1,4 +1,4 @@
-"""The split in time that all models share: learn from the past, be judged on what came later."""
+"""The split in time that all models share: learn from the past, be measured on what came later."""
 
 from __future__ import annotations
 
@@ -21,5 +21,5 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 
 def held_out_rows(rows: DataFrame) -> DataFrame:
-    """The rows that a model is judged on."""
+    """The rows that a model is measured on."""
     return rows.where(F.col("data_split") == "test")

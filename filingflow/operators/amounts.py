@@ -76,7 +76,7 @@ def as_latest(reports: DataFrame) -> DataFrame:
 
 
 def combine_latest(rows: DataFrame) -> DataFrame:
-    """Reduce ``latest_amounts`` rows to one per figure. Order, grouping and repeats don't matter."""
+    """Reduce ``latest_amounts`` rows to one per figure, whatever their order or repeats."""
     return (
         rows.groupBy(*FIGURE)
         .agg(

@@ -140,7 +140,7 @@ def distinct_concept_estimates(elements: DataFrame, filings: DataFrame) -> DataF
 
 
 def amount_quantile_estimates(reports: DataFrame) -> DataFrame:
-    """Estimate how each standard concept's amounts are spread, per unit, year and length of period."""
+    """Estimate the spread of each standard concept's amounts, per unit, year and period length."""
     group = ["concept", "unit", "report_year", "span_months"]
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     estimates = F.percentile_approx(

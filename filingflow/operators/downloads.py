@@ -13,7 +13,7 @@ REQUEST_ORDER = ["requested_at", "request_id"]
 
 
 def request_class(policy: FetchPolicy = FetchPolicy()) -> Column:
-    """A logged request's class: ``timeout``, ``url_error``, ``ok``, ``redirect`` or ``http_error``."""
+    """A request's class: ``timeout``, ``url_error``, ``ok``, ``redirect`` or ``http_error``."""
     return (
         F.when(F.col("elapsed_ms") > policy.timeout * 1000, "timeout")
         .when(F.col("http_code").isNull(), "url_error")

@@ -74,7 +74,7 @@ def instance_elements(shredded: DataFrame) -> DataFrame:
     return shredded.select("*", F.inline_outer("elements")).drop("elements", "contexts")
 
 
-def judge_facts(shredded: DataFrame, exclude: Sequence[str] = STANDARD_MARKS) -> DataFrame:
+def vet_facts(shredded: DataFrame, exclude: Sequence[str] = STANDARD_MARKS) -> DataFrame:
     """The custom facts of shredded instances together with all that has to be set aside.
 
     A row with a ``reason`` is a fact without its context or, if ``fact_no`` is null, a whole
@@ -89,25 +89,25 @@ def judge_facts(shredded: DataFrame, exclude: Sequence[str] = STANDARD_MARKS) ->
     )
 
 
-def typed_facts(judged: DataFrame) -> DataFrame:
-    """The accepted rows of ``judge_facts`` with ``xbrl``, their period and their values."""
-    facts = with_period(accepted(judged)).withColumn("xbrl", F.lower("elem_name"))
+def typed_facts(vetted: DataFrame) -> DataFrame:
+    """The accepted rows of ``vet_facts`` with ``xbrl``, their period and their values."""
+    facts = with_period(accepted(vetted)).withColumn("xbrl", F.lower("elem_name"))
     return scale_values(classify_values(facts))
 
 
-def fact_rejects(judged: DataFrame, archive: str = "url", keep: Sequence[str] = ()) -> DataFrame:
-    """The rejected rows of ``judge_facts``, named ``archive`` or ``archive#fact_no``."""
+def fact_rejects(vetted: DataFrame, archive: str = "url", keep: Sequence[str] = ()) -> DataFrame:
+    """The rejected rows of ``vet_facts``, named ``archive`` or ``archive#fact_no``."""
     stage = F.when(F.col("fact_no").isNull(), "archive").otherwise("fact")
-    return rejected(judged, stage, F.concat_ws("#", archive, "fact_no"), keep)
+    return rejected(vetted, stage, F.concat_ws("#", archive, "fact_no"), keep)
 
 
-def judge_archives(
+def vet_archives(
     wanted: DataFrame,
     archives: DataFrame,
     exclude: Sequence[str] = STANDARD_MARKS,
     headers: bool = True,
 ) -> DataFrame:
-    """``judge_facts``, with ``headers``, for the archive at each distinct ``url`` of ``wanted``.
+    """``vet_facts``, with ``headers``, for the archive at each distinct ``url`` of ``wanted``.
 
     Other columns of ``wanted`` are carried along. A URL that was never landed has the reason
     ``fetch_failed``. It is found by a join of its own, since an outer join to the archives would
@@ -115,7 +115,7 @@ def judge_archives(
     """
     shredded = shred_archives(archives.select("url", "payload").join(wanted, "url"))
     absent = wanted.join(archives.select("url"), "url", "left_anti")
-    return judge_facts(with_headers(shredded) if headers else shredded, exclude).unionByName(
+    return vet_facts(with_headers(shredded) if headers else shredded, exclude).unionByName(
         absent.withColumn("reason", F.lit("fetch_failed")), allowMissingColumns=True
     )
 
@@ -125,10 +125,10 @@ def indexed_urls(index: DataFrame) -> DataFrame:
     return index.select(F.col("id").alias("url")).dropna().distinct()
 
 
-def facts_per_listing(index: DataFrame, judged: DataFrame) -> DataFrame:
+def facts_per_listing(index: DataFrame, vetted: DataFrame) -> DataFrame:
     """The accepted facts of each archive, once for every index row that lists it."""
     listed = index.select(F.col("id").alias("url"), "filing_id", "cik", *MONTH)
-    return attach(typed_facts(judged), listed, ["url"]).select(
+    return attach(typed_facts(vetted), listed, ["url"]).select(
         "filing_id",
         "cik",
         *MONTH,
@@ -148,7 +148,7 @@ def extract_facts(
     index: DataFrame, archives: DataFrame, exclude: Sequence[str] = STANDARD_MARKS
 ) -> DataFrame:
     """For each index row, the company-specific facts of its archive with header and period."""
-    return facts_per_listing(index, judge_archives(indexed_urls(index), archives, exclude))
+    return facts_per_listing(index, vet_archives(indexed_urls(index), archives, exclude))
 
 
 def recover_facts(archives: DataFrame) -> DataFrame:

@@ -19,21 +19,21 @@ ARRIVAL_ORDER = ["received_at", "listing_id"]
 CORRECTABLE_FIELDS = ["cik", "company_name", "form_type", "filing_date", "period_text", "sic"]
 
 
-def judge_listings(listings: DataFrame) -> DataFrame:
+def vet_listings(listings: DataFrame) -> DataFrame:
     """Add the typed filing date, ``filed``, and the ``reason`` why a listing is invalid."""
     incomplete = F.concat("cik", "company_name", "form_type", "filing_date").isNull()
     reason = F.when(incomplete, "missing_field").when(F.col("filed").isNull(), "bad_filing_date")
     return listings.withColumn("filed", us_date("filing_date")).withColumn("reason", reason)
 
 
-def listing_rejects(judged: DataFrame) -> DataFrame:
+def listing_rejects(vetted: DataFrame) -> DataFrame:
     """The listings that have a reason, as rejects."""
-    return rejected(judged, "listing", F.col("listing_id"))
+    return rejected(vetted, "listing", F.col("listing_id"))
 
 
 def current_filings(listings: DataFrame) -> DataFrame:
     """One typed row per filing, from the last valid listing received for it."""
-    valid = accepted(judge_listings(listings)).select(
+    valid = accepted(vet_listings(listings)).select(
         "filing_id",
         "cik",
         "company_name",

@@ -83,7 +83,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
     known, unfinished = 1, True
     while unfinished:
-        frontier = paths.where(F.col("depth") == known).select("source", F.col("target").alias("via"))
+        frontier = paths.where(F.col("depth") == known).drop("depth").toDF("source", "via")
         extended = frontier.join(paths.withColumnRenamed("source", "via"), "via").select(
             "source", "target", F.col("depth") + known
         )

@@ -59,9 +59,9 @@ def requiring_archive(fields: DataFrame) -> DataFrame:
     return fields.withColumn("reason", F.coalesce("reason", unreachable))
 
 
-def item_rejects(judged_items: DataFrame) -> DataFrame:
+def item_rejects(vetted_items: DataFrame) -> DataFrame:
     """The items that have a reason, as rejects."""
-    return rejected(judged_items, "item", item_key())
+    return rejected(vetted_items, "item", item_key())
 
 
 def feed_rejects(feeds: DataFrame, months: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,8 @@ def search_companies(companies: DataFrame, searches: DataFrame) -> DataFrame:
     """
     name = F.lower("company_name")
     longest = F.array_max(F.transform("terms", lambda t: F.struct(F.length(t), t.alias("term"))))
-    anchored = searches.select("search_id", terms(F.lower("search_text")).alias("terms")).withColumn(
-        "anchor", F.left(longest["term"], F.lit(_ANCHOR_LENGTH))
-    )
+    split = searches.select("search_id", terms(F.lower("search_text")).alias("terms"))
+    anchored = split.withColumn("anchor", F.left(longest["term"], F.lit(_ANCHOR_LENGTH)))
     substrings = [
         F.regexp_extract_all(name, F.lit(rf"(?=([^ \t\r\n]{{{length}}}))"), 1)
         for length in range(1, _ANCHOR_LENGTH + 1)
@@ -51,10 +52,10 @@ def company_filings(filings: DataFrame, lookups: DataFrame) -> DataFrame:
     return matching_forms(filings, wanted).drop("form_prefix").distinct()
 
 
-def matching_forms(filings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Pair filings with the distinct ``wanted`` rows of their ``cik`` whose ``form_prefix`` fits."""
+def matching_forms(filings: DataFrame, wanted: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Pair filings with the ``wanted`` rows of their ``cik`` whose ``form_prefix`` fits."""
     prefixed = filings.withColumn("form_prefix", F.explode(form_prefixes("form_type")))
-    return attach(prefixed, wanted, ["cik", "form_prefix"])
+    return attach(prefixed, wanted, ["cik", "form_prefix", *also_on])
 
 
 def browse_filings(filings: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -29,7 +29,10 @@ def with_neighbours(
     """
     shifts = {
         name: shift(F.struct(*columns))
-        for name, shift, columns in (("previous", F.lag, previous), ("following", F.lead, following))
+        for name, shift, columns in (
+            ("previous", F.lag, previous),
+            ("following", F.lead, following),
+        )
         if columns
     }
     within = _within_block(key, order)
@@ -81,7 +84,7 @@ def with_running_total(
 
 
 def value_ranks(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """For each distinct non-null value of a key: the rows ``below`` it, ``equal``, and in ``total``."""
+    """Per key and distinct non-null value: the rows ``below`` it, ``equal`` and in ``total``."""
     counts = rows.dropna(subset=[value]).groupBy(*key, value).agg(F.count("*").alias("equal"))
     ranked = with_running_total(counts, key, [value], F.col("equal"))
     below = F.col("running") - F.col("equal")

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 REJECT_SCHEMA = "stage string, record_key string, reason string"
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(vetted: DataFrame) -> DataFrame:
     """The rows without a reason."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return vetted.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(
-    judged: DataFrame, stage: Column | str, record_key: Column, keep: Sequence[str] = ()
+    vetted: DataFrame, stage: Column | str, record_key: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The rows with a reason, as records of the given stage, plus any columns to ``keep``."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return vetted.where(F.col("reason").isNotNull()).select(
         F.lit(stage).alias("stage"), record_key.cast("string").alias("record_key"), "reason", *keep
     )
 

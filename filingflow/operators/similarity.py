@@ -85,10 +85,9 @@ def _signatures(members: DataFrame) -> DataFrame:
     ranked = with_running_total(
         attach(members, users, ["local_name"]), ["set_id"], ["users", "local_name"], F.lit(1)
     )
+    as_larger_or_smaller = F.array_distinct(F.array(lane_count(least_shared), lane_count(size)))
     return (
-        ranked.withColumn(
-            "lanes", F.explode(F.array_distinct(F.array(lane_count(least_shared), lane_count(size))))
-        )
+        ranked.withColumn("lanes", F.explode(as_larger_or_smaller))
         .where((F.col("running") <= size - least_shared + 2 * lanes + 1) & (F.col("users") > 1))
         .groupBy("set_id", "size", "lanes", F.pmod(F.hash("local_name"), lanes))
         .agg(F.sort_array(F.collect_list(F.xxhash64("local_name"))).alias("names"))

@@ -47,7 +47,7 @@ def quarterly_revenues(latest: DataFrame) -> DataFrame:
     """Each company's dollar revenue by quarter, with the total of the last four if they adjoin.
 
     Companies report no fourth quarter, so it is ``derived`` as the year minus the nine months
-    that start on the same day. Of several periods of one kind that end together, the longest counts.
+    that start on the same day. Of periods of one kind that end together, the longest counts.
     """
     span, months = F.col("span_days"), F.col("months")
     length = (

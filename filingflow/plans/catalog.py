@@ -31,11 +31,13 @@ CATALOG_SCHEMA = (
 
 
 class Catalog:
-    """The tables ``entries`` and ``rejects`` under ``path``. A catalog keeps one ``key`` for life."""
+    """The tables ``entries`` and ``rejects`` under ``path``. Always open it with the same key."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = CATALOG_KEY) -> None:
         self.key = key
-        self.entries = StoredTable(spark, f"{path}/entries", CATALOG_SCHEMA, ["published_year"], key)
+        self.entries = StoredTable(
+            spark, f"{path}/entries", CATALOG_SCHEMA, ["published_year"], sort_by=key
+        )
         self.rejects = StoredTable(spark, f"{path}/rejects", REJECT_SCHEMA, ["stage"])
 
     def read(self) -> DataFrame:
@@ -48,13 +50,13 @@ def rebuild_catalog(items: DataFrame, catalog: Catalog) -> None:
 
     Readers see the old catalog until the new one is whole. Any later batch outranks these rows.
     """
-    judged = catalog_rows(items, [*FEED_ORDER, "well_formed"]).withColumn(
+    vetted = catalog_rows(items, [*FEED_ORDER, "well_formed"]).withColumn(
         "reason", F.when(F.col("well_formed"), F.col("reason")).otherwise("bad_xml")
     )
     no_batch = {name: F.lit(None).cast("long") for name in ("batch_seq", "listing_id")}
-    with cached(judged):
-        winners = latest_per_key(_entries(judged), catalog.key, FEED_ORDER)
-        catalog.rejects.overwrite(item_rejects(judged))
+    with cached(vetted):
+        winners = latest_per_key(_entries(vetted), catalog.key, FEED_ORDER)
+        catalog.rejects.overwrite(item_rejects(vetted))
         catalog.entries.overwrite(winners.withColumns(no_batch))
 
 
@@ -68,14 +70,14 @@ def upsert_catalog(listings: DataFrame, catalog: Catalog, reset: bool = False) -
     def last_writes(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, catalog.key, LISTING_ORDER)
 
-    judged = catalog_rows(listings)
+    vetted = catalog_rows(listings)
     if reset:
-        catalog.rejects.overwrite(listing_rejects(judged))
-        catalog.entries.overwrite(last_writes(_entries(judged)))
+        catalog.rejects.overwrite(listing_rejects(vetted))
+        catalog.entries.overwrite(last_writes(_entries(vetted)))
     else:
-        catalog.rejects.append(listing_rejects(judged).subtract(catalog.rejects.read()))
-        catalog.entries.merge(_entries(judged), last_writes)
+        catalog.rejects.append(listing_rejects(vetted).subtract(catalog.rejects.read()))
+        catalog.entries.merge(_entries(vetted), last_writes)
 
 
-def _entries(judged: DataFrame) -> DataFrame:
-    return accepted(judged).withColumn("published_year", F.year("published"))
+def _entries(vetted: DataFrame) -> DataFrame:
+    return accepted(vetted).withColumn("published_year", F.year("published"))

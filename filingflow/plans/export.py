@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from filingflow.operators.facts import fact_rejects, facts_per_listing, indexed_urls, judge_archives
+from filingflow.operators.facts import fact_rejects, facts_per_listing, indexed_urls, vet_archives
 from filingflow.operators.index import filing_index, index_fields, item_rejects, requiring_archive
 from filingflow.plans.extracts import save_rejects
 from filingflow.sources.feeds import feed_items
@@ -32,9 +32,9 @@ def export_facts(feeds: DataFrame, archives: DataFrame, months: Months, output:
     with cached(index_fields(feed_items(feeds.where(months.covers())))) as fields:
         index = filing_index(fields)
         write_index(index, f"{output}/index")
-        with cached(judge_archives(indexed_urls(index), archives)) as judged:
-            write_facts(facts_per_listing(index, judged), f"{output}/facts")
-            save_rejects(output, item_rejects(requiring_archive(fields)), fact_rejects(judged))
+        with cached(vet_archives(indexed_urls(index), archives)) as vetted:
+            write_facts(facts_per_listing(index, vetted), f"{output}/facts")
+            save_rejects(output, item_rejects(requiring_archive(fields)), fact_rejects(vetted))
     return read_facts(feeds.sparkSession, f"{output}/facts")
 
 

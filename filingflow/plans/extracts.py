@@ -1,4 +1,4 @@
-"""One-step jobs that return their good rows and write what they set aside to ``<output>/rejects``."""
+"""One-step jobs that return their good rows and write the others to ``<output>/rejects``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingflow.operators import facts
 from filingflow.operators.contexts import filing_contexts, resolve_contexts
-from filingflow.operators.filings import current_filings, judge_listings, listing_rejects
+from filingflow.operators.filings import current_filings, vet_listings, listing_rejects
 from filingflow.operators.index import (
     feed_rejects,
     filing_index,
@@ -45,26 +45,26 @@ def save_rejects(output: str, *stages: DataFrame) -> DataFrame:
 
 def extract_current_filings(listings: DataFrame, output: str) -> DataFrame:
     """The current filings. Invalid listings are set aside."""
-    save_rejects(output, listing_rejects(judge_listings(listings)))
+    save_rejects(output, listing_rejects(vet_listings(listings)))
     return current_filings(listings)
 
 
 def extract_custom_facts(elements: DataFrame, contexts: DataFrame, output: str) -> DataFrame:
     """The typed and scaled custom facts of element rows. Those without a context are set aside."""
-    needed = elements.select("filing_id", "pos", "elem_name", "context_ref", "decimals", "elem_text")
+    needed = elements.drop("cik", "unit_ref", "is_nil")
     periods = filing_contexts(contexts).select("filing_id", "context_id", "period_date")
-    judged = materialize(resolve_contexts(facts.custom_facts(needed.distinct()), periods))
-    save_rejects(output, rejected(judged, "fact", F.concat_ws("#", "filing_id", "pos")))
-    return facts.scale_values(facts.classify_values(accepted(judged))).select(
+    vetted = materialize(resolve_contexts(facts.custom_facts(needed.distinct()), periods))
+    save_rejects(output, rejected(vetted, "fact", F.concat_ws("#", "filing_id", "pos")))
+    return facts.scale_values(facts.classify_values(accepted(vetted))).select(
         "filing_id", "pos", "xbrl", "period_date", *facts.VALUE_COLUMNS
     )
 
 
 def inventory_archives(archives: DataFrame, output: str) -> DataFrame:
     """Every member of every archive, and how many ``copies`` of its bytes there are in all."""
-    judged = materialize(archive_members(archives.select("url", "payload")).drop("content"))
-    save_rejects(output, rejected(judged, "archive", F.col("url")))
-    members = accepted(judged)
+    vetted = materialize(archive_members(archives.select("url", "payload")).drop("content"))
+    save_rejects(output, rejected(vetted, "archive", F.col("url")))
+    members = accepted(vetted)
     copies = members.groupBy("sha256").agg(F.count("*").alias("copies"))
     return attach(members, copies, ["sha256"])
 
@@ -72,13 +72,13 @@ def inventory_archives(archives: DataFrame, output: str) -> DataFrame:
 def extract_raw_facts(archives: DataFrame, output: str) -> DataFrame:
     """All facts of all archives as untyped rows. Bad archives and instances are set aside."""
     shredded = shred_archives(archives.select("url", "payload"))
-    judged = materialize(facts.instance_elements(shredded).drop("pos"))
-    save_rejects(output, facts.fact_rejects(judged))
-    return accepted(judged).dropna(subset=["fact_no"])
+    vetted = materialize(facts.instance_elements(shredded).drop("pos"))
+    save_rejects(output, facts.fact_rejects(vetted))
+    return accepted(vetted).dropna(subset=["fact_no"])
 
 
 def pack_loose(items: DataFrame, downloads: Downloads, output: str) -> DataFrame:
-    """A ZIP for each loose filing, landed at ``<output>/archives``. Incomplete ones are set aside."""
+    """A ZIP per loose filing, landed at ``<output>/archives``. Incomplete ones are set aside."""
     packed, incomplete = _pack(items, downloads, output)
     save_rejects(output, incomplete)
     return packed
@@ -87,9 +87,9 @@ def pack_loose(items: DataFrame, downloads: Downloads, output: str) -> DataFrame
 def extract_loose_facts(items: DataFrame, downloads: Downloads, output: str) -> DataFrame:
     """The custom facts of loose filings, which have no archive for the main job to open."""
     packed, incomplete = _pack(items, downloads, output)
-    judged = materialize(facts.judge_facts(shred_archives(packed)))
-    save_rejects(output, incomplete, facts.fact_rejects(judged, "target_path"))
-    return facts.typed_facts(judged).select(
+    vetted = materialize(facts.vet_facts(shred_archives(packed)))
+    save_rejects(output, incomplete, facts.fact_rejects(vetted, "target_path"))
+    return facts.typed_facts(vetted).select(
         "target_path", "fact_no", "xbrl", "period_date", *facts.VALUE_COLUMNS
     )
 
@@ -98,12 +98,12 @@ def gather_rejects(feeds: DataFrame, downloads: Downloads, output: str) -> DataF
     """All that the index, fact and mirror jobs would set aside, without writing their results."""
     with cached(feed_items(feeds).drop("raw_xml")) as items:
         fields, loose = index_fields(items), loose_targets(items)
-        judged = facts.judge_archives(facts.indexed_urls(filing_index(fields)), downloads.archives)
+        vetted = facts.vet_archives(facts.indexed_urls(filing_index(fields)), downloads.archives)
         return save_rejects(
             output,
             feed_rejects(feeds),
             item_rejects(requiring_archive(fields)),
-            facts.fact_rejects(judged),
+            facts.fact_rejects(vetted),
             incomplete_filings(loose, first_obtainable(loose, downloads)),
         )
 

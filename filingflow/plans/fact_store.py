@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.operators.facts import fact_rejects, judge_archives, typed_facts
+from filingflow.operators.facts import fact_rejects, vet_archives, typed_facts
 from filingflow.operators.index import ITEM, item_key, requiring_archive
 from filingflow.operators.keyed import first_per_key
 from filingflow.operators.rejects import REJECT_SCHEMA, accepted, collect_rejects, rejected
@@ -62,12 +62,13 @@ class FactStore:
         items = requiring_archive(fields)
         listed = accepted(items).select(F.col("guid").alias("url"), "cik", *MONTH, *ITEM)
         owned = first_per_key(listed, ["url"], [*MONTH, *ITEM]).where(in_step).drop(*ITEM)
-        with cached(judge_archives(owned, archives, exclude=(), headers=False)) as judged:
+        with cached(vet_archives(owned, archives, exclude=(), headers=False)) as vetted:
             rejects = collect_rejects(
                 rejected(items.where(in_step), "item", item_key(), MONTH),
-                fact_rejects(judged, keep=MONTH),
+                fact_rejects(vetted, keep=MONTH),
             )
             self.rejects.replace(rejects, months)
             # Facts go last, since a month counts as finished once it has its facts.
-            self.facts.replace(typed_facts(judged).withColumnRenamed("elem_name", "concept"), months)
+            facts = typed_facts(vetted).withColumnRenamed("elem_name", "concept")
+            self.facts.replace(facts, months)
         logger.info("loaded %d months, up to %d-%02d", len(months), *months[-1])

@@ -31,10 +31,10 @@ def build_row_tables(feeds: DataFrame, downloads: Downloads, output: str) -> Non
     first item whose archive or loose files have been landed.
     """
     nameless = F.when(F.isnull("filing_id"), "missing_field")
-    judged = materialize(feed_items(feeds)).withColumn(
+    vetted = materialize(feed_items(feeds)).withColumn(
         "reason", F.when(F.col("well_formed"), nameless).otherwise("bad_xml")
     )
-    items = accepted(judged)
+    items = accepted(vetted)
     _write(_as_listings(items), output, "listings")
 
     obtainable = first_obtainable(archive_targets(route_items(items)), downloads, per="filing_id")
@@ -49,7 +49,7 @@ def build_row_tables(feeds: DataFrame, downloads: Downloads, output: str) -> Non
         unfetched.withColumn("reason", F.lit("fetch_failed"))
     )
     save_rejects(
-        output, item_rejects(judged), rejected(without_instance, "archive", F.col("filing_id"))
+        output, item_rejects(vetted), rejected(without_instance, "archive", F.col("filing_id"))
     )
 
 

@@ -50,7 +50,7 @@ def fact_store_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The reported amounts of the filings that lie in raw bytes, after splitting those into rows."""
+    """The reported amounts of the filings in raw bytes, after splitting those into rows."""
     inputs, tables = Inputs(spark, folder), scratch_folder(spark, "row-tables")
     build_row_tables(inputs.to_parse("feeds"), inputs.downloads(), tables)
     return Inputs(spark, tables).reports()

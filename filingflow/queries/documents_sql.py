@@ -9,7 +9,7 @@ from filingflow.queries.inputs_sql import CURRENT_FILINGS
 TAG = "<[A-Za-z/!?][^>]*>"
 
 SHOWN_MARKUP = r"""
-SELECT filing_id, url, regexp_replace(
+SELECT filing_id, regexp_replace(
     html,
     '(?is)<!--.*?(-->|$)|<script[\s/>].*?(</script\b[^>]*>|$)|<style[\s/>].*?(</style\b[^>]*>|$)',
     ' ', 'g'
@@ -36,7 +36,7 @@ SELECT filing_id,
        {_cleaned("markup")} AS visible_text
 FROM (
     SELECT *,
-           list_filter(regexp_extract_all(markup, '{TAG}'), lambda tag: tag[2] NOT IN ('/', '!', '?'))
+           list_filter(regexp_extract_all(markup, '{TAG}'), lambda t: t[2] NOT IN ('/', '!', '?'))
                AS start_tags,
            regexp_extract_all(markup, '(?is)<title\b[^>]*>(.*?)</title\b[^>]*>', 1) AS titles
     FROM ({SHOWN_MARKUP})

@@ -13,7 +13,8 @@ FROM request_log
 
 DOWNLOAD_OUTCOMES = f"""
 WITH tries AS (
-    SELECT *, (row_number() OVER (PARTITION BY url ORDER BY requested_at, request_id))::INT AS attempts
+    SELECT *,
+           (row_number() OVER (PARTITION BY url ORDER BY requested_at, request_id))::INT AS attempts
     FROM ({CLASSED_REQUESTS})
 ),
 ends AS (

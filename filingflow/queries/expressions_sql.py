@@ -1,4 +1,4 @@
-"""DuckDB expressions for the rules of reading values, shared by the SQL statements of the queries."""
+"""DuckDB expressions for the rules of reading values, shared by the SQL statements."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """The queries on current filings, stated in DuckDB SQL."""
 
-from filingflow.queries.expressions_sql import date, trimmed
+from filingflow.queries.expressions_sql import trimmed
 from filingflow.queries.inputs_sql import CURRENT_FILINGS, FILING_HEADERS
 
 COMPANY_DIRECTORY = f"""

@@ -109,7 +109,9 @@ WITH spans AS (
     FROM ({LATEST_AMOUNTS}) WHERE concept = 'us-gaap:Revenues' AND unit = 'usd'
     QUALIFY row_number() OVER (PARTITION BY cik, period_end, months ORDER BY span_days DESC) = 1
 ),
-reported AS (SELECT cik, period_end, amount AS revenue, false AS derived FROM spans WHERE months = 3),
+reported AS (
+    SELECT cik, period_end, amount AS revenue, false AS derived FROM spans WHERE months = 3
+),
 remainders AS (
     SELECT y.cik, y.period_end, y.amount - n.amount AS revenue, true AS derived
     FROM spans y JOIN spans n USING (cik, day_before)

@@ -28,7 +28,8 @@ WHERE EXISTS (
 
 BROWSE_COMPANY_FILINGS = f"""
 SELECT lookup_id,
-       (row_number() OVER (PARTITION BY lookup_id ORDER BY filed DESC, filing_id DESC))::INT AS place,
+       (row_number() OVER (PARTITION BY lookup_id ORDER BY filed DESC, filing_id DESC))::INT
+           AS place,
        filing_id, cik, f.company_name, f.form_type, filed
 FROM lookups l JOIN ({CURRENT_FILINGS}) f USING (cik)
 WHERE starts_with(f.form_type, coalesce(l.form_type, '10-K'))
@@ -41,7 +42,8 @@ QUALIFY place <= coalesce(max_count, 10)
 
 ANNUAL_REPORT_LOOKUP = f"""
 WITH reports AS (
-    SELECT *, (row_number() OVER (PARTITION BY cik ORDER BY filed DESC, filing_id DESC))::INT AS place
+    SELECT *,
+           (row_number() OVER (PARTITION BY cik ORDER BY filed DESC, filing_id DESC))::INT AS place
     FROM ({CURRENT_FILINGS})
     WHERE starts_with(form_type, '10-K') AND cik IN (SELECT cik FROM lookups)
 )

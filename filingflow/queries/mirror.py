@@ -60,7 +60,8 @@ def mirror_audit(spark: SparkSession, folder: str) -> DataFrame:
 def loose_file_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the files of each filing without an enclosure into a ZIP, and list its members."""
     inputs = Inputs(spark, folder)
-    packed = extracts.pack_loose(inputs.items(), inputs.downloads(), scratch_folder(spark, "packed"))
+    output = scratch_folder(spark, "packed")
+    packed = extracts.pack_loose(inputs.items(), inputs.downloads(), output)
     return accepted(archive_members(packed)).drop("content")
 
 

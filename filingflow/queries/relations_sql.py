@@ -4,7 +4,8 @@ from filingflow.queries.documents_sql import SHOWN_MARKUP, TAG
 
 COMPANY_FAMILIES = r"""
 WITH RECURSIVE held AS (
-    SELECT DISTINCT cik, trim(regexp_replace(lower(company_name), '[ \t\r\n]+', ' ', 'g'), ' ') AS name
+    SELECT DISTINCT cik,
+           trim(regexp_replace(lower(company_name), '[ \t\r\n]+', ' ', 'g'), ' ') AS name
     FROM company_names
 ),
 ties AS (SELECT a.cik, b.cik AS other FROM held a JOIN held b USING (name) WHERE name <> ''),
@@ -21,7 +22,7 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT filing_id,
            split_part(regexp_extract(tag, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*'')', 1)[2:-2], '#', 1)
                AS url
-    FROM (SELECT filing_id, unnest(regexp_extract_all(markup, '{TAG}')) AS tag FROM ({SHOWN_MARKUP}))
+    FROM (SELECT *, unnest(regexp_extract_all(markup, '{TAG}')) AS tag FROM ({SHOWN_MARKUP}))
     WHERE regexp_matches(tag, '(?i)^<a\s') AND url <> ''
 ),
 edges AS (

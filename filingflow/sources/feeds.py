@@ -80,7 +80,7 @@ def feed_items(feeds: DataFrame) -> DataFrame:
 
 
 def feed_documents(feeds: DataFrame) -> DataFrame:
-    """Judge each feed document as a whole: its ``channel_title``, or the ``reason`` it is bad.
+    """Vet each feed document as a whole: its ``channel_title``, or the ``reason`` it is bad.
 
     A good document is well-formed and has a channel directly under its root. The second test
     catches error pages that happen to be well-formed.
@@ -88,13 +88,13 @@ def feed_documents(feeds: DataFrame) -> DataFrame:
     return expand_rows(
         feeds.select("feed_id", *MONTH, "fetched_at", _item_count().alias("item_count"), "payload"),
         ["payload"],
-        _judge_document,
+        _vet_document,
         "channel_title string, reason string",
     )
 
 
 def feed_status(months: DataFrame, feeds: DataFrame) -> DataFrame:
-    """For each of the months, whether its newest document is ``ok``, ``malformed`` or ``missing``."""
+    """For each month, whether its newest document is ``ok``, ``malformed`` or ``missing``."""
     good = F.col("reason").isNull()
     landed = F.struct("fetched_at", "feed_id")
     per_month = (
@@ -145,7 +145,7 @@ def _urls(attributes: Column) -> Column:
     return F.coalesce(present, F.array())
 
 
-def _judge_document(payload: bytes | None) -> Iterator[tuple[str | None, str | None]]:
+def _vet_document(payload: bytes | None) -> Iterator[tuple[str | None, str | None]]:
     root = None if payload is None else parse_strictly(payload, allow_entities=True)
     channel = None if root is None else root.find("channel")
     if channel is None:

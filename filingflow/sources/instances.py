@@ -55,7 +55,7 @@ def shred_instances(instances: DataFrame, forgiving: bool = False) -> DataFrame:
 def shred_archives(
     archives: DataFrame, side_files: Sequence[str] = SIDE_FILE_ENDINGS, forgiving: bool = False
 ) -> DataFrame:
-    """``select_instance`` and ``shred_instances`` in one step, so unpacked bytes stay in the task."""
+    """``select_instance`` and ``shred_instances`` in one, so unpacked bytes stay in the task."""
     return expand_rows(
         archives,
         ["payload"],

@@ -132,7 +132,7 @@ class StoredTable:
         return reader.option("basePath", str(self._data)).parquet(*paths).select(self._columns)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into files of a good size, splitting a large one over many tasks."""
+        """Gather each partition into files of a good size, a large one over many tasks."""
         return rows.hint("rebalance", *self._partition_by)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:

@@ -14,6 +14,12 @@ from filingflow.storage.stored_table import StoredTable
 from filingflow.streaming.running import start
 from filingflow.streaming.sightings import first_sightings
 
+# A watchlist of up to this many entries, some tens of megabytes, is sent to every task.
+BROADCAST_ENTRIES = 500_000
+
+# A streaming join splits no hot key by itself, so beyond that a company goes to this many tasks.
+_SALTS = 32
+
 
 def alert_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that ``stream_alerts`` appends to."""
@@ -33,8 +39,18 @@ def stream_alerts(
 ) -> StreamingQuery:
     """Append one alert per filing and watched ``(cik, form prefix)``, from its first listing."""
     watchlist = lookups.select("cik", requested_form("form_type").alias("form_prefix")).distinct()
-    matches = matching_forms(listings, watchlist).withColumnRenamed("form_prefix", "watched_form")
+    matches = _watched(listings, watchlist).withColumnRenamed("form_prefix", "watched_form")
     alerts = first_sightings(
         matches, ["cik", "watched_form", "filing_id"], [*ARRIVAL_ORDER, "form_type"]
     ).withColumn("year", F.year(utc_date("received_at")))
     return start(alerts, table.append, checkpoint, every, "update")
+
+
+def _watched(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
+    if watchlist.count() <= BROADCAST_ENTRIES:
+        return matching_forms(listings, F.broadcast(watchlist))
+    return matching_forms(
+        listings.withColumn("salt", F.pmod("listing_id", _SALTS).cast("int")),
+        watchlist.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))),
+        also_on=["salt"],
+    )

@@ -15,7 +15,7 @@ from filingflow.streaming.running import start
 GRACE = "INTERVAL 24 HOURS"
 
 # A streaming join splits no hot key by itself, so a filing's listings are dealt to this many tasks.
-_SALTS = 4
+_SALTS = 8
 
 
 def arrival_table(spark: SparkSession, path: str) -> StoredTable:

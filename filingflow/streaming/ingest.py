@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingflow.functions.dates import utc_date
-from filingflow.operators.facts import fact_rejects, judge_facts, typed_facts
+from filingflow.operators.facts import fact_rejects, vet_facts, typed_facts
 from filingflow.operators.headers import with_headers
 from filingflow.operators.mirror import Downloads
 from filingflow.operators.rejects import REJECT_SCHEMA
@@ -72,13 +72,13 @@ def stream_catalog(
 def stream_facts(
     archives: DataFrame, table: CustomFactTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the custom facts of each archive exactly once, and set bad archives and facts aside."""
+    """Append each archive's custom facts exactly once, and set bad archives and facts aside."""
     landed_year = F.year(utc_date("fetched_at")).alias("landed_year")
     shredded = shred_archives(archives.select("url", landed_year, "payload"))
 
     def store(batch: DataFrame, token: str) -> None:
-        with cached(batch) as judged:
-            table.facts.append(typed_facts(judged), token)
-            table.rejects.append(fact_rejects(judged), token)
+        with cached(batch) as vetted:
+            table.facts.append(typed_facts(vetted), token)
+            table.rejects.append(fact_rejects(vetted), token)
 
-    return start(judge_facts(with_headers(shredded)), store, checkpoint, every)
+    return start(vet_facts(with_headers(shredded)), store, checkpoint, every)

@@ -7,7 +7,7 @@ short lists, so that ties, repeats and hot keys are the rule.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -19,14 +19,18 @@ CIKS = ["0000000001"] * 4 + [f"{number:010d}" for number in range(2, 8)]
 NAMES = ["Acme", "ACME", " acme\t", "Café & Söhne", "ÉCLAIR 100%", "a_b (x)", "Ωmega 😀", "", None]
 FORMS = ["10-K"] * 5 + ["10-K/A"] * 3 + ["10-Q", "10-Q/A", "10-k", "4", "4/A", "424B2", "10-K/A/A"]
 DAYS = [date(2016, 3, 31), date(2017, 2, 1), date(2017, 2, 2), date(2018, 1, 1), date(2019, 12, 31)]
-NUMBERS = ["5", " 5.0\n", "0", "-500", "500", "1234000", "+7", ".5", "12.", "1e3", "2500000", "0.01"]
+NUMBERS = [
+    *["5", " 5.0\n", "0", "-500", "500", "1234000"],
+    *["+7", ".5", "12.", "1e3", "2500000", "0.01"],
+]
 ODD_VALUES = [None, "", " ", "1,000", "NaN", "½", "1f", "9" * 31, "1e18", "0.0000005", "-1.5E-11"]
 CONCEPTS = [
     *["us-gaap:Revenues"] * 6,
     *["us-gaap:Assets", "us-gaap:Liabilities", "us-gaap:StockholdersEquity"] * 2,
     *["us-gaap:NetIncomeLoss"] * 2,
     *["us-gaap:OperatingIncomeLoss", "US-GAAP:Assets", "Assets", "madein:Sales", "srt:Reserves"],
-    *["acme:Backlog", "ACME:backlog", "bolt:Backlog", "acme:TradeIn", "acme:A:B", ":Bare", "acme:É"],
+    *["acme:Backlog", "ACME:backlog", "bolt:Backlog", "acme:TradeIn"],
+    *["acme:A:B", ":Bare", "acme:É"],
 ]
 HEADERS = {
     "dei:DocumentType": ["10-K", " 10-k ", "", None],
@@ -53,12 +57,17 @@ PERIODS = [
     ("2017-1-5", "", None),
     (None, None, None),
 ]
-DIMS = [*[[]] * 7, None, [("geo", "EU")], [("geo", "US")], [("geo", None)], [("a", "x"), ("b", "y")]]
+DIMS = [
+    *[[]] * 7,
+    *[None, [("geo", "EU")], [("geo", "US")], [("geo", None)], [("a", "x"), ("b", "y")]],
+]
 MARKUP = [
     *["<p>", "</P>", "<br/>", "<HTML lang=en>", "<!DOCTYPE html>", "<title>", "</TITLE >", " < "],
-    *["<table>", "</table>", "<TR>", "</tr>", "<td>", "<td a='1'>", "<th>", "</td>", "<thead>", "<>"],
+    *["<table>", "</table>", "<TR>", "</tr>", "<td>", "<td a='1'>", "<th>", "</td>"],
+    *["<thead>", "<>"],
     *["<!-- <td>hidden -->", "<script>x='</p><td>'</script>", "<STYLE>b{}</STYLE>", "<track>"],
-    *[" Item 1. ", " ITEM 1a.", " item 7.", "Item 123. ", "xItem 2. ", "\n\t", "&nbsp;", "&amp;lt;"],
+    *[" Item 1. ", " ITEM 1a.", " item 7.", "Item 123. ", "xItem 2. "],
+    *["\n\t", "&nbsp;", "&amp;lt;"],
     *["&#233;", "&#x1F600;", "&nosuch;", " AT&T ", "$ 1,200.50", "(3)", "-4", "12%", "½"],
     *[" risk ", " Risk", " café ", " CAFÉ", " going concern ", " the "] * 2,
 ]
@@ -77,6 +86,10 @@ class _Maker(Random):
     def rarely(self, usual: object, *odd: object) -> object:
         return self.choice(odd) if self.random() < 0.15 else usual
 
+    def moment(self, first: int, end: int) -> datetime:
+        """A whole number of half days, or a few microseconds more."""
+        return at(hours=12 * self.randrange(first, end), microseconds=self.choice([0, 9]))
+
     def publication_time(self) -> str | None:
         time, zone = self.choice(["02:00:00", "23:30:00"]), self.choice(["EST", "EDT", "GMT"])
         usual = f"Mon, {self.choice(DAYS):%d %b %Y} {time} {zone}"
@@ -94,12 +107,14 @@ class _Maker(Random):
             yield builders.listing(
                 listing_id,
                 batch_seq=self.randrange(4),
-                received_at=at(hours=12 * self.randrange(-70, -50), microseconds=self.choice([0, 9])),
+                received_at=self.moment(-70, -50),
                 filing_id=f"F{self.rarely(self.randrange(150), 0)}",
                 cik=self.rarely(self.choice(CIKS), None, "0000000001"),
                 company_name=self.choice(NAMES),
                 form_type=self.rarely(self.choice(FORMS), None, "", "/A"),
-                filing_date=self.rarely(f"{self.choice(DAYS):%m/%d/%Y}", None, "02/30/2018", "1/2/2018"),
+                filing_date=self.rarely(
+                    f"{self.choice(DAYS):%m/%d/%Y}", None, "02/30/2018", "1/2/2018"
+                ),
                 period_text=self.choice(["20171231", " 20171231", "20160630", "20171340", None]),
                 pub_date=self.publication_time(),
                 sic=self.choice(["3559", "3559", "6726", None]),
@@ -129,7 +144,8 @@ class _Maker(Random):
     def filing_docs(self) -> Iterator[dict]:
         for number in range(130):
             target = f"{HOST}/F{self.choice([number + 1, number + 1, self.randrange(140)])}.htm"
-            links = [f'<a href="{target}#top">', f"<A class=x HREF = '{target}'>", '<a href="#top">']
+            links = [f'<a href="{target}#top">', f"<A class=x HREF = '{target}'>"]
+            links += ['<a href="#top">']
             links += [f'<a data-href="{HOST}/F1.htm">', f'<area href="{HOST}/F2.htm">']
             parts = self.choices(MARKUP, k=self.choice([0, 8, 40])) + self.sample(links, 2)
             ending = self.rarely("", "<!-- open", "<script>open", "<b open")
@@ -137,7 +153,7 @@ class _Maker(Random):
                 f"F{number}",
                 self.rarely("".join(parts) + ending, None, "", "plain risk"),
                 url=f"{HOST}/F{self.rarely(number, 3, number + 1)}.htm",
-                fetched_at=at(hours=12 * self.randrange(-66, -54), microseconds=self.choice([0, 9])),
+                fetched_at=self.moment(-66, -54),
             )
 
     def company_names(self) -> Iterator[tuple]:
@@ -192,7 +208,9 @@ class _Maker(Random):
         return builders.item(
             self.randrange(45),
             files=self.choice([None, None, self.choices(names, k=self.randrange(4))]),
-            extra=self.rarely("", '<enclosure url="second.zip"/>', "<title>2</title>", "<enclosure/>"),
+            extra=self.rarely(
+                "", '<enclosure url="second.zip"/>', "<title>2</title>", "<enclosure/>"
+            ),
             title=self.rarely("Filing", None, " ", "R & D", "<![CDATA[<a> & b]]> c"),
             companyName=self.rarely("Acme", None, "", ' “Café”, "€" \\ &amp;\r\nCo ', "#1", "ACME"),
             filingDate=self.rarely("01/31/2018", None, "02/30/2018", "\n12/31/2019 "),
@@ -235,10 +253,12 @@ class _Maker(Random):
         for _ in range(self.choice([0, 25, 25])):
             name = self.choice([*(f"acme:{letter}" for letter in "ABCDE" * 8), *CONCEPTS, *HEADERS])
             text = self.choice(HEADERS[name]) if name in HEADERS else self.value()
-            text = self.rarely((text or "").replace("&", "&amp;"), 'a "b",\\\n&#13;c\\', "\\N", "1e999")
+            escaped = (text or "").replace("&", "&amp;")
+            text = self.rarely(escaped, 'a "b",\\\n&#13;c\\', "\\N", "1e999")
             attributes = {"unitRef": self.rarely("usd", None), "decimals": self.decimals()}
             present = {key: value for key, value in attributes.items() if value}
-            parts.append(builders.fact(name, text, self.rarely("FY", "END", "fy", "LATE"), **present))
+            context = self.rarely("FY", "END", "fy", "LATE")
+            parts.append(builders.fact(name, text, context, **present))
         parts += [
             f"<!-- {builders.fact('acme:Hidden')} -->",
             builders.fact("acme:Outer", f"<![CDATA[<b>]]> {builders.fact('acme:Inner')} "),

@@ -217,7 +217,8 @@ def read_item(feed: Record, position: int, raw_xml: str) -> Record:
     item.indexed = all((item.companyName, item.formType, item.filingDate, item.cikNumber))
     item.source = next(iter(urls("enclosure", "url")), None)
     item.route = "enclosure" if item.source else "loose"
-    item.files = [url for url in urls("edgar:xbrlFile", "edgar:url") if url[-4:] in (".xml", ".xsd")]
+    listed = urls("edgar:xbrlFile", "edgar:url")
+    item.files = [url for url in listed if url[-4:] in (".xml", ".xsd")]
     if item.cikNumber and (item.source or item.link):
         name = (item.source or item.link).split("/")[-1]
         name = name if item.source else name.rsplit(".", 1)[0] + "-xbrl.zip"
@@ -238,7 +239,8 @@ class BruteForce:
         self.held = {row["target_path"]: row["size_bytes"] for row in read("mirror_files")}
         for feed in self.feeds:
             payload = feed.payload or b""
-            text = payload.decode("cp1252" if b"windows-1252" in payload[:60] else "utf-8", "replace")
+            encoding = "cp1252" if b"windows-1252" in payload[:60] else "utf-8"
+            text = payload.decode(encoding, "replace")
             stretches = re.findall("<item>.*?</item>", text, re.DOTALL)
             tree = parse(payload)
             feed.month = feed.feed_year, feed.feed_month
@@ -328,7 +330,8 @@ class BruteForce:
                 instant, start, end = map(read_date, f.dates)
                 if ":" in f.name and f.has_context:
                     yield (
-                        *(url, f.no, item.cikNumber, *item.feed.month, f.name, start, instant or end),
+                        *(url, f.no, item.cikNumber, *item.feed.month),
+                        *(f.name, start, instant or end),
                         *(f.unit, f.decimals, f.values[3], f.values[2]),
                     )
 
@@ -360,7 +363,8 @@ class BruteForce:
     def run_rejects(self) -> Iterator[tuple]:
         for feed in self.feeds:
             if not feed.channels:
-                yield "feed", str(feed.feed_id), "fetch_failed" if feed.payload is None else "bad_xml"
+                reason = "fetch_failed" if feed.payload is None else "bad_xml"
+                yield "feed", str(feed.feed_id), reason
         for item in self.items:
             if not (item.indexed and item.guid):
                 reason = "no_archive_url" if item.indexed else "missing_field"
@@ -396,7 +400,8 @@ class BruteForce:
                 if f.unit is not None and f.values[0] == "number" and abs(number(f.text)) < 10**18
             }
             for (total, *setting), stated in amounts.items():
-                terms = [(w, amounts.get((name, *setting))) for name, w in arcs.get(total, {}).items()]
+                summands = arcs.get(total, {}).items()
+                terms = [(weight, amounts.get((name, *setting))) for name, weight in summands]
                 if terms and all(amount is not None for _, amount in terms):
                     reported, computed = to_places(stated, 6), to_places(sum(map(prod, terms)), 6)
                     yield url, total, *setting, reported, computed, len(terms), reported == computed
@@ -440,7 +445,8 @@ class BruteForce:
             item, stored = self.first_targets.get(path), self.held.get(path)
             payload = self.archives.get(item.source) if item else None
             expected = None if payload is None else len(payload)
-            checked = "unchecked" if expected is None else "ok" if expected == stored else "wrong_size"
+            compared = "ok" if expected == stored else "wrong_size"
+            checked = "unchecked" if expected is None else compared
             status = "orphan" if not item else "missing" if stored is None else checked
             yield path, status, stored, expected
 
@@ -456,10 +462,12 @@ class BruteForce:
 
     def catalog_rebuild(self) -> Iterator[tuple]:
         def write_order(item: Record) -> tuple:
-            return item.feed.fetched_at, read_time(item.pubDate)[1], item.filing_id or "", item.place
+            published_at = read_time(item.pubDate)[1]
+            return item.feed.fetched_at, published_at, item.filing_id or "", item.place
 
         keyed = [item for item in self.items if item.companyName and read_time(item.pubDate)[0]]
-        catalog = {(i.companyName, read_time(i.pubDate)[0]): i for i in sorted(keyed, key=write_order)}
+        keyed.sort(key=write_order)
+        catalog = {(item.companyName, read_time(item.pubDate)[0]): item for item in keyed}
         for key, item in catalog.items():
             period = read_date(item.period, "%Y%m%d")
             yield *key, item.link, item.source or item.guid, item.formType, period, item.raw_xml

@@ -95,7 +95,7 @@ def instance(*parts: str) -> bytes:
 
 
 def linkbase(*arcs: tuple[str, str, str]) -> bytes:
-    """A calculation linkbase for arcs of ``(total, summand, weight)`` between ``acme:`` concepts."""
+    """A calculation linkbase with ``(total, summand, weight)`` arcs between ``acme:`` names."""
     names = sorted({name for arc in arcs for name in arc[:2]})
     parts = [f'<link:loc xlink:href="a.xsd#acme_{name}" xlink:label="{name}"/>' for name in names]
     parts += [

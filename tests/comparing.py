@@ -46,13 +46,15 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(table_path(folder, name))
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).to_view(name)
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str) -> None:
     """The result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), run_sql(statement, folder)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, folder)
     assert _layout(actual) == _layout(expected)
     assert_same_rows(rows(actual), rows(expected))
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from filingflow.session import build_session
+from filingflow.session import build_session, configured
 from tests.awkward_tables import write_awkward_tables
 
 SETTINGS = {
@@ -57,3 +58,23 @@ def awkward_folder(spark, tmp_path_factory, pytestconfig: pytest.Config) -> str:
 def folder(request: pytest.FixtureRequest) -> str:
     """Each of the two folders in turn."""
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The rows of each ``(query, folder)`` that a module's selected tests ask for.
+
+    They are computed side by side, since one query on small tables leaves most cores idle.
+    """
+    settings = {k: v for k, v in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
+
+    def run(query, tables):
+        session = spark.newSession()
+        with configured(session, settings):
+            return query(session, tables).toArrow()
+
+    selected = [t.callspec.params for t in request.session.items if t.module is request.module]
+    cases = [(p["query"], request.getfixturevalue(f"{p['folder']}_folder")) for p in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)

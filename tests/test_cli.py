@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from filingflow.cli import main, parse_arguments
+from filingflow.operators.catalog import PER_FILING_KEY
 from filingflow.plans.catalog import Catalog
 from filingflow.plans.fact_store import FactStore
 from filingflow.plans.mirror import Mirror
@@ -74,11 +75,13 @@ def test_store(spark, run):
 
 
 def test_catalog(spark, run):
-    assert rows(Catalog(spark, run("catalog", "--from-batch", "2")).read(), "company") == [("BOLT",)]
+    catalog = Catalog(spark, run("catalog", "--from-batch", "2"))
+    assert rows(catalog.read(), "company") == [("BOLT",)]
 
 
 def test_stream(spark, run):
-    assert rows(Catalog(spark, run("stream", "catalog")).read(), "company") == [("ACME",), ("BOLT",)]
+    catalog = Catalog(spark, run("stream", "catalog"), PER_FILING_KEY)
+    assert rows(catalog.read(), "company", "filing_id") == [("ACME", "F1"), ("BOLT", "F2")]
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zipfile
 from datetime import date
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from filingflow.operators.index import index_fields
 from filingflow.operators.mirror import Downloads
 from filingflow.plans import extracts
 from filingflow.plans.catalog import Catalog, rebuild_catalog, upsert_catalog
@@ -17,7 +19,6 @@ from filingflow.plans.fact_store import FactStore
 from filingflow.plans.latest_amounts import LATEST_SCHEMA, LatestAmounts
 from filingflow.plans.mirror import Mirror, mirror_months
 from filingflow.plans.row_tables import build_row_tables
-from filingflow.operators.index import index_fields
 from filingflow.queries.inputs import Inputs
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.months import Months
@@ -60,7 +61,8 @@ def files_in(folder):
 
 @pytest.fixture
 def feeds(spark):
-    january = [item(1), item(2), item(3, files=["b.xsd", "b.htm", "b.xml"]), item(4, cikNumber=None)]
+    loose = item(3, files=["b.xsd", "b.htm", "b.xml"])
+    january = [item(1), item(2), loose, item(4, cikNumber=None)]
     february = [item(1), item(5), item(6, files=["absent.xml"])]
     return table(spark, "feeds", [feed(1, *january), feed(2, *february, month=2)])
 
@@ -149,7 +151,7 @@ def test_mirror_stores_reports_and_adds_nothing_twice(spark, feeds, downloads, t
     incomplete = "2018/02/0000000007-6-index-xbrl.zip"
     files = files_in(mirror.folder)
     assert set(files) == set(stored)
-    assert {path.name for path in Path(mirror.path).iterdir()} == {"archives", "manifest", "rejects"}
+    assert sorted(os.listdir(mirror.path)) == ["archives", "manifest", "rejects"]
     with zipfile.ZipFile(f"{mirror.folder}/2018/01/0000000007-3-index-xbrl.zip") as packed:
         members = [(member.filename, member.compress_type) for member in packed.infolist()]
     assert members == [("b.xsd", zipfile.ZIP_DEFLATED), ("b.xml", zipfile.ZIP_DEFLATED)]
@@ -211,7 +213,8 @@ def test_catalog_merges_replays_resets_and_rebuilds(spark, feeds, tmp_path):
 
     rebuild_catalog(feed_items(feeds), catalog)
     assert rows(catalog.read(), "company", "rss_link") == [("ACME & SONS", f"{HOST}/6-index.htm")]
-    assert merged(listing(6, company_name="ACME & SONS", form_type="4")) == [("ACME & SONS", day, "4")]
+    after_rebuild = listing(6, company_name="ACME & SONS", form_type="4")
+    assert merged(after_rebuild) == [("ACME & SONS", day, "4")]
 
 
 def test_a_late_older_filing_never_replaces_a_newer_amount(spark, tmp_path):

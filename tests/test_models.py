@@ -38,7 +38,8 @@ def held_out(result, *columns):
 
 def test_industries_are_told_far_better_than_by_guessing(spark, large_folder):
     result = models.industry_classifier(spark, large_folder)
-    assert_matches_sql(result.drop("predicted", "confidence"), models_sql.INDUSTRY_LABELS, large_folder)
+    labels = result.drop("predicted", "confidence")
+    assert_matches_sql(labels, models_sql.INDUSTRY_LABELS, large_folder)
 
     seen = Counter(name for (name,) in rows(result.where("data_split = 'train'"), "industry"))
     actual, predicted = np.array(held_out(result, "industry", "predicted")).T

@@ -41,6 +41,6 @@ brute_force = cache(BruteForce)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_brute_force(spark, folder, query):
+def test_query_matches_brute_force(results, folder, query):
     expected = getattr(brute_force(folder), query.__name__)()
-    assert_same_rows(rows(query(spark, folder)), expected)
+    assert_same_rows(rows(results[query, folder].result()), expected)

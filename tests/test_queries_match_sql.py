@@ -88,5 +88,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+def test_query_matches_sql(results, folder, query):
+    assert_matches_sql(results[query, folder].result(), STATEMENTS[query], folder)

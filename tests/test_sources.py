@@ -34,7 +34,11 @@ from tests.builders import (
 )
 from tests.comparing import in_order, rows
 
-FACTS = [fact("acme:A", "1 &amp; 2"), fact("acme:B", "<![CDATA[<b>]]>", "END"), fact("acme:C", "300")]
+FACTS = [
+    fact("acme:A", "1 &amp; 2"),
+    fact("acme:B", "<![CDATA[<b>]]>", "END"),
+    fact("acme:C", "300"),
+]
 
 
 def facts_of(content: bytes, forgiving: bool = False) -> list[tuple]:
@@ -89,7 +93,8 @@ def test_feeds_are_read_in_their_declared_encoding(spark):
 def test_a_bad_item_and_a_cut_spoil_no_other_item(spark):
     payload = feed_bytes(item(1, title="R & D"), item(2), item(3))[:-50]
     items = feed_items(table(spark, "feeds", [feed(1, payload=payload)]))
-    assert rows(items, "item_pos", "well_formed", "filing_id") == [(0, False, None), (1, True, "F2")]
+    expected = [(0, False, None), (1, True, "F2")]
+    assert rows(items, "item_pos", "well_formed", "filing_id") == expected
 
 
 @pytest.mark.parametrize(

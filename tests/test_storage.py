@@ -115,6 +115,7 @@ def test_awkward_values_survive_the_csv_file(spark, tmp_path):
 
     write_facts(frame(spark, schema, facts).coalesce(1), str(tmp_path / "facts"))
 
-    assert rows(read_facts(spark, str(tmp_path / "facts")), "value", "value_text") == in_order(values)
+    read_back = read_facts(spark, str(tmp_path / "facts"))
+    assert rows(read_back, "value", "value_text") == in_order(values)
     with next(tmp_path.glob("facts/*.csv")).open(newline="", encoding="utf-8") as written:
         assert [record[7] for record in csv.reader(written)][: len(texts)] == texts

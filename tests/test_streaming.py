@@ -96,7 +96,8 @@ def test_mirror_stores_once_and_retries_what_failed(spark, rehearsal):
         ("2018/01/0000000007-1-xbrl.zip", 1),
         ("2018/01/0000000007-2-xbrl.zip", 2),
     ]
-    assert rows(mirror.rejects.read()) == [("mirror", "2018/01/0000000007-2-xbrl.zip", "fetch_failed")]
+    failed_once = "mirror", "2018/01/0000000007-2-xbrl.zip", "fetch_failed"
+    assert rows(mirror.rejects.read()) == [failed_once]
 
 
 def test_catalog_keeps_the_last_write_whenever_it_arrives(spark, rehearsal):
@@ -134,7 +135,9 @@ def test_a_request_shipped_twice_counts_once(spark, rehearsal):
     assert rows(health.read().drop("year")) == [expected]
 
 
-def test_an_alert_is_raised_once_by_the_first_listing(spark, rehearsal):
+@pytest.mark.parametrize("entries", [1, 0], ids=["broadcast", "salted"])
+def test_an_alert_is_raised_once_by_the_first_listing(spark, rehearsal, monkeypatch, entries):
+    monkeypatch.setattr(alerts, "BROADCAST_ENTRIES", entries)
     raised = alerts.alert_table(spark, rehearsal.output)
     lookups = table(spark, "lookups", [(1, "0000000007"), (2, "0000000007")])
     job = partial(alerts.stream_alerts, rehearsal.stream("listings"), lookups, raised)
