@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 _TAG_BODY = "[A-Za-z/!?][^>]*+"
+# What is left when no ``>`` follows. Taking it in one match keeps the search from being quadratic.
+_UNCLOSED_REST = f"(<{_TAG_BODY})"
 _NAME_END = r"(?=[ \t\r\n/>])"
 _HIDDEN = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
@@ -53,7 +55,7 @@ def without_hidden_parts(document: Column | str) -> Column:
 
 def visible_text(markup: Column | str) -> Column:
     """What a reader sees: no tags, entities decoded, and single spaces between words."""
-    decoded = decode_entities(F.regexp_replace(markup, f"<{_TAG_BODY}>", " "))
+    decoded = decode_entities(F.regexp_replace(markup, f"<{_TAG_BODY}>|{_UNCLOSED_REST}", "$1 "))
     return F.trim(F.regexp_replace(decoded, r"[ \t\r\n\xA0]{2,}|[\t\r\n\xA0]", " "))
 
 
@@ -77,13 +79,13 @@ def mark_tags(markup: Column | str, names: Sequence[str]) -> Column:
 
     The result can be split at a tag without mistaking the inside of another tag for it.
     """
-    pattern = f"(?i)<(?:(/?(?:{'|'.join(names)})){_NAME_END}[^>]*+|{_TAG_BODY})>"
-    return F.regexp_replace(markup, pattern, "<!$1>")
+    pattern = f"(?i)<(?:(/?(?:{'|'.join(names)})){_NAME_END}[^>]*+|{_TAG_BODY})>|{_UNCLOSED_REST}"
+    return F.regexp_replace(F.regexp_replace(markup, pattern, "$2<!$1>"), r"<!>\z", "")
 
 
 def links(markup: Column | str) -> Column:
     """The distinct quoted ``href`` values of ``a`` tags, without fragments or empty ones."""
-    anchors = _all_captures(markup, f"(?i)<(?:a{_NAME_END}([^>]*+)|{_TAG_BODY})>")
+    anchors = _all_captures(markup, f"(?i)<(?:a{_NAME_END}([^>]*+)|{_TAG_BODY})>|{_UNCLOSED_REST}")
     quoted = F.flatten(F.transform(anchors, lambda anchor: _all_captures(anchor, _ATTRIBUTE)))
     targets = F.transform(quoted, lambda value: F.regexp_extract(value, r"(?s)\A.([^#]*).", 1))
     return F.array_distinct(F.array_remove(targets, ""))

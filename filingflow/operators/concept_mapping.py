@@ -61,8 +61,8 @@ def map_concepts(elements: DataFrame, contexts: DataFrame) -> DataFrame:
         .groupBy(*subject, F.col("concept").alias("standard_concept"), "facts")
         .agg(cosine.alias("similarity"))
     )
-    preference = ["similarity", "facts", "standard_concept"]
-    best = latest_per_key(scored, subject, preference).drop("facts")
+    ranking = ["similarity", "facts", "standard_concept"]
+    best = latest_per_key(scored, subject, ranking).drop("facts")
     return attach(custom, best, subject, "left").select(
         F.col("concept").alias("custom_concept"),
         "standard_concept",

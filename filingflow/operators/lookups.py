@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from filingflow.functions.forms import OWNERSHIP_FORMS, form_prefixes, is_annual, requested_form
 from filingflow.functions.text import terms
 from filingflow.operators.documents import html_documents
-from filingflow.operators.filings import FILING_ORDER, company_profiles
-from filingflow.operators.keyed import attach, latest_per_key
+from filingflow.operators.filings import FILING_ORDER
+from filingflow.operators.keyed import attach
 from filingflow.operators.ordered import with_running_total
 from filingflow.storage.scratch import materialize
 
@@ -123,11 +123,11 @@ def latest_documents(
     task before the shuffle, so a very active filer does not end up whole in one of them.
     """
     newest_first = Window.partitionBy("cik").orderBy(*map(F.desc, FILING_ORDER))
-    return (
-        filings.withColumn("place", F.row_number().over(newest_first))
-        .where(F.col("place") <= count)
-        .join(documents.select("filing_id", "url", "html").dropna(subset=["html"]), "filing_id")
-    )
+    placed = filings.withColumn("place", F.row_number().over(newest_first))
+    # Knowing the size of this side, Spark can leave the documents unshuffled when it is small.
+    newest = materialize(placed.where(F.col("place") <= count))
+    pages = documents.where(F.isnotnull("html")).select("filing_id", "url", "html")
+    return newest.join(pages, "filing_id")
 
 
 def annual_reports(filings: DataFrame, documents: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -156,15 +156,14 @@ def latest_reports_by_name(
     """
     found = materialize(search_companies(filings, searches).select("search_id", "cik").distinct())
     theirs = attach(filings, found.select("cik").distinct(), ["cik"], "left_semi")
-    reports = theirs.where(is_annual("form_type")).select("cik", "filing_id", "filed")
-    latest = latest_per_key(reports, ["cik"], FILING_ORDER)
-    parsed = html_documents(documents.join(latest, "filing_id")).select(
-        "cik", "title", F.length("visible_text").alias("text_length")
+    annual = F.when(is_annual("form_type"), F.struct(*FILING_ORDER))
+    companies = materialize(
+        theirs.groupBy("cik").agg(
+            F.max_by("company_name", F.struct(*FILING_ORDER)).alias("company_name"),
+            *(F.max(annual)[name].alias(name) for name in ("filing_id", "filed")),
+        )
     )
-    companies = (
-        company_profiles(theirs)
-        .select("cik", F.col("current_name").alias("company_name"))
-        .join(latest, "cik", "left")
-        .join(parsed, "cik", "left")
+    parsed = html_documents(documents.join(companies, "filing_id")).select(
+        "cik", "title", F.length("visible_text").alias("text_length")
     )
-    return attach(found, companies, ["cik"])
+    return attach(found, companies.join(parsed, "cik", "left"), ["cik"])

@@ -11,11 +11,13 @@ def slice_number(rows: DataFrame, position: Column, count: int) -> Column:
 
     ``position`` is a non-null number. Slices follow its order, and equal positions share one.
     """
-    if count == 1:
-        return F.lit(0)
-    shares = [number / count for number in range(1, count)]
-    bounds = rows.agg(F.percentile_approx(position, shares)).first()[0] or []
-    return sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
+    shares = [number / count for number in range(1, count + 1)]
+    positions = rows.select(position.alias("position"))
+    ends = positions.agg(F.percentile_approx("position", shares)).first()[0] or []
+    if len(set(ends)) < len(ends):
+        # One position fills more than a slice, which would leave another slice empty.
+        ends = positions.distinct().agg(F.percentile_approx("position", shares)).first()[0]
+    return sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
 def slices(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:

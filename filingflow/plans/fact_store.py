@@ -47,6 +47,7 @@ class FactStore:
         ``fields`` are the ``index_fields`` of all feeds up to the last of the months, because an
         archive belongs to the month that lists it first. A stop loses at most the current step.
         Each step scans the archives once, so few large steps are cheaper than many small ones.
+        If a late feed document moves an archive to an earlier month, reload both months.
         """
         due = list(months) if reload else self.facts.missing(months)
         step = months_per_step or len(due) or 1

@@ -40,9 +40,14 @@ def build_row_tables(feeds: DataFrame, downloads: Downloads, output: str) -> Non
     obtainable = first_obtainable(archive_targets(route_items(items)), downloads, per="filing_id")
     chosen = materialize(obtainable.join(items.select(*ITEM, "cik"), ITEM))
     archives = with_archives(chosen, downloads).select("filing_id", "cik", "payload")
-    shredded = materialize(shred_archives(archives))
-    _write(shredded.select("filing_id", "cik", F.inline("elements")), output, "xbrl_elements")
-    _write(shredded.select("filing_id", F.inline("contexts")), output, "xbrl_contexts")
+    # Elements and contexts are unnested side by side, so that one parse fills both tables.
+    side_by_side = F.inline_outer(F.arrays_zip("elements", "contexts"))
+    shredded = materialize(
+        shred_archives(archives).select("filing_id", "cik", "reason", side_by_side)
+    )
+    for part in ("elements", "contexts"):
+        present = shredded.where(F.isnotnull(part))
+        _write(present.select("filing_id", "cik", f"{part}.*"), output, f"xbrl_{part}")
 
     unfetched = items.select("filing_id").subtract(chosen.select("filing_id"))
     without_instance = shredded.select("filing_id", "reason").union(

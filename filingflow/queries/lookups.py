@@ -38,5 +38,5 @@ def search_to_latest_report(spark: SparkSession, folder: str) -> DataFrame:
     """From each name search to the matching companies' latest annual reports."""
     inputs = Inputs(spark, folder)
     return lookups.latest_reports_by_name(
-        inputs.filings(), inputs.table("filing_docs"), inputs.searches("name")
+        inputs.filings(), inputs.to_parse("filing_docs"), inputs.searches("name")
     )

@@ -50,9 +50,9 @@ def parse_forgivingly(content: bytes) -> Element:
         if token["text"] or token["cdata"]:
             _add_text(path[-1], token["cdata"] or html.unescape(token["text"]))
         elif token["closing"]:
-            if any(element.tag == token["name"] for element in reversed(path)):
-                while path[-1].tag != token["name"]:
-                    _abandon(path)
+            depths = (n for n in range(len(path) - 1, 0, -1) if path[n].tag == token["name"])
+            if depth := next(depths, None):
+                _abandon_below(path, depth)
                 path.pop()
         elif token["name"]:
             attributes = {
@@ -65,8 +65,7 @@ def parse_forgivingly(content: bytes) -> Element:
     if len(path) > 1 and len(path[-1]) == 0:
         cut_off = path.pop()
         path[-1].remove(cut_off)
-    while len(path) > 1:
-        _abandon(path)
+    _abandon_below(path, 0)
     return root
 
 
@@ -108,8 +107,9 @@ def _add_text(parent: Element, text: str) -> None:
         parent.text = (parent.text or "") + text
 
 
-def _abandon(path: list[Element]) -> None:
-    """End the innermost open element where its first child starts."""
-    unclosed = path.pop()
-    path[-1].extend(list(unclosed))
-    del unclosed[:]
+def _abandon_below(path: list[Element], depth: int) -> None:
+    """End each open element below ``depth`` where its first child starts."""
+    for unclosed in path[depth + 1 :]:
+        path[depth].extend(list(unclosed))
+        del unclosed[:]
+    del path[depth + 1 :]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filingflow.operators.keyed import attach, narrow_to_groups
 from filingflow.operators.ordered import value_ranks, with_neighbours, with_running_total
+from filingflow.operators.slices import slices
 from filingflow.queries import filings, financials, lookups, lookups_sql
 from filingflow.session import configured
 from tests.builders import listing, write_table
@@ -91,6 +92,11 @@ def test_a_join_to_group_totals_splits_the_hot_key(skewed):
     assert largest_task(result) < ROWS / 8
 
 
+def test_no_slice_is_left_empty_by_a_hot_position(skewed):
+    position = F.least(F.col("id"), F.lit(5))
+    assert [part.count() for part in slices(skewed, position, 3)] == [2, 2, ROWS - 4]
+
+
 def test_narrowing_keeps_whole_groups(skewed):
     large = narrow_to_groups(skewed, ["key"], F.count("*") > 50)
     assert rows(large) == rows(skewed.where("key IS NULL OR key = 100"))

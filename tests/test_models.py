@@ -105,8 +105,9 @@ def test_a_forecast_ignores_its_own_quarter(spark, first_year):
     assert_same_rows(forecasts(10**15), usual)
 
 
-def test_clusters_are_tight_and_distances_right(spark, data_root):
-    folder = str(data_root / "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_clusters_are_tight_and_distances_right(spark, data_root, size):
+    folder = str(data_root / size)
     result = models.filer_profile_clusters(spark, folder)
     assert_matches_sql(result.select("cik", *profiles.AXES), models_sql.FILER_RANKS, folder)
 

@@ -64,7 +64,9 @@ def test_name_search_joins_on_equality(plan):
     [lookups.annual_report_lookup, downloads.download_outcomes, documents.document_text_search],
     ids=lambda query: query.__name__,
 )
-def test_top_rows_are_cut_before_the_shuffle(plan, query):
+def test_top_rows_are_cut_before_the_shuffle(plan, query, monkeypatch):
+    # A step that is written to scratch space would not show in the final plan.
+    monkeypatch.setattr("filingflow.operators.lookups.materialize", lambda rows: rows)
     assert re.search(r"row_number\(\), \d+, Partial", plan(query))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from filingflow.operators.facts import instance_elements, recover_facts
 from filingflow.sources.archives import (
@@ -14,10 +15,12 @@ from filingflow.sources.archives import (
     read_instance,
     select_instance,
 )
+from filingflow.sources.feed_files import read_feed_files
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.instances import shred_archive, shred_archives, shred_instances
 from filingflow.sources.linkbases import read_sums
 from filingflow.sources.months import Months, landed_months, month_range
+from filingflow.sources.rowwise import expand_rows
 from filingflow.sources.tables import register_views
 from tests.builders import (
     archive,
@@ -90,6 +93,18 @@ def test_feeds_are_read_in_their_declared_encoding(spark):
     assert rows(items, "feed_id", "company_name") == list(enumerate(names.values()))
 
 
+def test_a_folder_of_snapshots_is_read_as_feeds(spark, tmp_path):
+    for snapshot, count in (("monday", 1), ("tuesday", 2)):
+        (tmp_path / snapshot).mkdir()
+        (tmp_path / snapshot / "xbrlrss-2018-03.xml").write_bytes(feed_bytes(*[item(1)] * count))
+    (tmp_path / "notes.xml").write_bytes(feed_bytes(item(2)))
+    feeds = read_feed_files(spark, str(tmp_path))
+    assert feeds.dtypes == table(spark, "feeds").dtypes
+    counts = feed_items(feeds).groupBy("feed_id", "feed_year", "feed_month").count()
+    assert rows(counts.drop("feed_id")) == [(2018, 3, 1), (2018, 3, 2)]
+    assert read_feed_files(spark, str(tmp_path), stream=True).isStreaming
+
+
 def test_a_bad_item_and_a_cut_spoil_no_other_item(spark):
     payload = feed_bytes(item(1, title="R & D"), item(2), item(3))[:-50]
     items = feed_items(table(spark, "feeds", [feed(1, payload=payload)]))
@@ -134,6 +149,13 @@ def test_shredding_in_one_step_equals_two(spark):
     assert rows(instance_elements(shred_instances(picked))) == in_one_step
 
 
+def test_large_rows_pass_through_python_in_several_batches(spark):
+    sizes = frame(spark, "name string, megabytes int", [("a", 20), ("b", 0), ("c", 30)]).coalesce(1)
+    blocks = expand_rows(sizes, ["megabytes"], lambda n: [(bytes(1 << 20),)] * n, "block binary")
+    totals = blocks.groupBy("name").agg(F.sum(F.length("block")))
+    assert rows(totals) == [("a", 20 << 20), ("c", 30 << 20)]
+
+
 def test_indentation_changes_no_fact():
     compact = instance(*FACTS)
     assert facts_of(compact.replace(b"><", b">\r\n\t<")) == facts_of(compact)
