@@ -41,8 +41,12 @@ def index(spark: SparkSession, options: Namespace) -> None:
 def facts(spark: SparkSession, options: Namespace) -> None:
     """Write the index and all company-specific facts of some months as CSV."""
     feeds = _feeds(spark, options)
-    urls = indexed_urls(filing_index(index_fields(feed_items(feeds))))
-    export_facts(feeds, _downloads(spark, options, urls).archives, options.months, options.output)
+    if options.tables:
+        archives = Inputs(spark, options.tables).to_parse("archives")
+    else:
+        urls = indexed_urls(filing_index(index_fields(feed_items(feeds))))
+        archives = _downloads(spark, options, urls).archives
+    export_facts(feeds, archives, options.months, options.output)
 
 
 def mirror(spark: SparkSession, options: Namespace) -> None:

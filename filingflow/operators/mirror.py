@@ -13,7 +13,6 @@ from filingflow.operators.keyed import attach, first_per_key
 from filingflow.operators.rejects import accepted, rejected
 from filingflow.sources.archives import pack_archives
 from filingflow.sources.months import MONTH
-from filingflow.storage.mirror_folder import is_safe_path
 
 ENCLOSURE = "enclosure"
 LOOSE = "loose"
@@ -57,6 +56,7 @@ def archive_targets(routed: DataFrame) -> DataFrame:
         *ITEM,
         *MONTH,
         "filing_id",
+        "cik",
         "route",
         "source_url",
         F.format_string("%04d/%02d/%s-%s", *MONTH, "cik", file_name).alias("target_path"),
@@ -92,20 +92,32 @@ def loose_files(targets: DataFrame) -> DataFrame:
     )
 
 
-def first_obtainable(
-    targets: DataFrame, downloads: Downloads, per: str = "target_path"
-) -> DataFrame:
-    """Per path, or other column, the first item whose URLs are all landed. No payload is read."""
+def choose_sources(targets: DataFrame, downloads: Downloads, per: str = "target_path") -> DataFrame:
+    """Per path, or other column, the first item whose URLs are all landed. No payload is read.
+
+    Where there is no such item, the first one stands in, with the ``reason`` why it fails.
+    """
     landed = downloads.archives.select(F.lit(ENCLOSURE).alias("route"), "url").union(
         downloads.single_files.select(F.lit(LOOSE), "url")
     )
-    needed = targets.select(*ITEM, "route", F.explode("urls").alias("url"))
-    lacking = needed.join(landed, ["route", "url"], "left_anti")
-    return first_per_key(targets.join(lacking, ITEM, "left_anti"), [per], ITEM)
+    reason = F.when(F.col("route") == LOOSE, "incomplete_archive").otherwise("fetch_failed")
+    failures = (
+        targets.select(*ITEM, "route", F.explode("urls").alias("url"))
+        .join(landed, ["route", "url"], "left_anti")
+        .select(*ITEM, reason.alias("reason"))
+        .distinct()
+    )
+    vetted = targets.join(failures, ITEM, "left").withColumn("fails", F.isnotnull("reason"))
+    return first_per_key(vetted, [per], ["fails", *ITEM]).drop("fails")
+
+
+def path_rejects(vetted: DataFrame) -> DataFrame:
+    """The paths that have a reason, as rejects."""
+    return rejected(vetted, "mirror", F.col("target_path"))
 
 
 def with_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
-    """Obtainable targets with their ``payload``: the enclosure unchanged, or a new ZIP if loose."""
+    """Accepted sources with their ``payload``: the enclosure unchanged, or a new ZIP if loose."""
     landed = downloads.archives.select(F.col("url").alias("source_url"), "payload")
     enclosed = chosen.drop("urls").join(landed, "source_url")
     return enclosed.unionByName(packed_archives(chosen, downloads))
@@ -120,22 +132,6 @@ def packed_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
     return pack_archives(filled.unionByName(empty, allowMissingColumns=True).drop("url"))
 
 
-def unstored_paths(targets: DataFrame, stored: DataFrame) -> DataFrame:
-    """A reject for each of the targets' paths that is not among the ``stored`` ones."""
-    reason = (
-        F.when(~is_safe_path("target_path"), "unsafe_path")
-        .when(F.col("route") == LOOSE, "incomplete_archive")
-        .otherwise("fetch_failed")
-    )
-    failed = pending_archives(targets.select("target_path", "route", *ITEM), stored)
-    return rejected(failed.withColumn("reason", reason), "mirror", F.col("target_path"))
-
-
-def incomplete_filings(loose: DataFrame, packed: DataFrame) -> DataFrame:
-    """A reject for each of the loose targets' paths that is not among the ``packed`` ones."""
-    return unstored_paths(loose, packed).withColumn("reason", F.lit("incomplete_archive"))
-
-
 def audit_mirror(targets: DataFrame, archives: DataFrame, files: DataFrame) -> DataFrame:
     """Reconcile a listing of the mirror's ``files`` with the feeds and the landed archives.
 

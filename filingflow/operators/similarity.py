@@ -69,15 +69,18 @@ def _signatures(members: DataFrame) -> DataFrame:
     With names ordered by rarity, the first k that two similar sets share lie among each set's
     first ``size - least_shared + k``. Names are hashed into m lanes, m growing with the smaller
     set, and k is 2m + 1, so that some lane gets three of them. Triples are formed only within a
-    lane, which holds about a dozen names at most, however large the set.
+    lane, which holds about a dozen names, however large the set.
+
+    ``most_shared`` is how many names a set can share with another if this triple lies among their
+    first k shared ones.
     """
 
     def lane_count(size: Column) -> Column:
         doublings = F.length(F.bin(F.floor(size / _NAMES_PER_LANE))) - 1
         return F.pow(2, doublings).cast("long")
 
-    def each_name(position: str) -> Column:
-        return F.posexplode("names").alias(position, f"{position}_name")
+    def most_shared(place: Column) -> Column:
+        return size - place + 2 * lanes + 1
 
     size, lanes = F.col("size"), F.col("lanes")
     least_shared = F.ceil(size * MIN_PERCENT_SHARED / 100)
@@ -86,34 +89,49 @@ def _signatures(members: DataFrame) -> DataFrame:
         attach(members, users, ["local_name"]), ["set_id"], ["users", "local_name"], F.lit(1)
     )
     as_larger_or_smaller = F.array_distinct(F.array(lane_count(least_shared), lane_count(size)))
+    name = F.struct(F.col("running").alias("place"), F.xxhash64("local_name").alias("digest"))
     return (
         ranked.withColumn("lanes", F.explode(as_larger_or_smaller))
-        .where((F.col("running") <= size - least_shared + 2 * lanes + 1) & (F.col("users") > 1))
+        .where((most_shared(F.col("running")) >= least_shared) & (F.col("users") > 1))
         .groupBy("set_id", "size", "lanes", F.pmod(F.hash("local_name"), lanes))
-        .agg(F.sort_array(F.collect_list(F.xxhash64("local_name"))).alias("names"))
-        .select("*", each_name("first"))
-        .select("*", each_name("second"))
-        .where(F.col("first") < F.col("second"))
-        .select("*", each_name("third"))
-        .where(F.col("second") < F.col("third"))
+        .agg(F.collect_list(name).alias("names"))
+        .withColumn("first", F.explode("names"))
+        .withColumn("second", F.explode("names"))
+        .where(F.col("first.place") < F.col("second.place"))
+        .withColumn("third", F.explode("names"))
+        .where(F.col("second.place") < F.col("third.place"))
         .select(
             "set_id",
             "size",
-            F.xxhash64("lanes", "first_name", "second_name", "third_name").alias("signature"),
+            most_shared(F.col("third.place")).alias("most_shared"),
+            F.xxhash64("lanes", "first.digest", "second.digest", "third.digest").alias("signature"),
         )
     )
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
-    """The distinct pairs of sets that share a signature and are close enough in size."""
-    shared = signatures.groupBy("signature").agg(F.count("*").alias("copies"))
-    holders = materialize(attach(signatures, shared.where(F.col("copies") > 1), ["signature"]))
-    others = holders.withColumnsRenamed({"set_id": "set_a", "size": "size_a"})
+    """The distinct pairs of sets that share a signature early enough to be similar.
+
+    The smaller set of a pair must share more of its names than the larger, so few of its signatures
+    count. That keeps apart the many sets that have nothing but boilerplate in common.
+    """
+    size, size_a = F.col("size"), F.col("size_a")
+    can_be_smaller = _is_similar(F.col("most_shared"), 2 * size)
+    shared = (
+        signatures.groupBy("signature")
+        .agg(F.count_if(can_be_smaller).alias("copies"), F.count("*").alias("holders"))
+        .where((F.col("copies") > 0) & (F.col("holders") > 1))
+    )
+    holders = materialize(attach(signatures, shared.drop("holders"), ["signature"]))
+    larger = holders.withColumnsRenamed(
+        {"set_id": "set_a", "size": "size_a", "most_shared": "most_shared_a"}
+    )
     return (
-        _tiled_join(others, holders, "signature", "set_id")
-        .where(F.col("set_a") < F.col("set_id"))
-        .where(_enough(F.least("size", "size_a"), F.greatest("size", "size_a")))
-        .select("set_a", "set_id", (F.col("size") + F.col("size_a")).alias("both_sizes"))
+        _tiled_join(larger, holders.where(can_be_smaller), "signature", "set_id")
+        .where((size_a > size) | ((size_a == size) & (F.col("set_a") > F.col("set_id"))))
+        .withColumn("both_sizes", size + size_a)
+        .where(_is_similar(F.least("most_shared", "most_shared_a", size), F.col("both_sizes")))
+        .select("set_a", "set_id", "both_sizes")
         .distinct()
     )
 
@@ -128,13 +146,13 @@ def _verified(candidates: DataFrame, members: DataFrame) -> DataFrame:
         .join(names, ["set_id", "local_name"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_names"))
-        .where(_enough(shared, in_either))
+        .where(_is_similar(shared, F.col("both_sizes")))
         .select("set_a", "set_id", shared, (shared / in_either).alias("jaccard"))
     )
 
 
-def _enough(part: Column, whole: Column) -> Column:
-    return part * 100 >= whole * MIN_PERCENT_SHARED
+def _is_similar(shared: Column, both_sizes: Column) -> Column:
+    return shared * 100 >= (both_sizes - shared) * MIN_PERCENT_SHARED
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -20,10 +20,10 @@ from filingflow.operators.index import (
 from filingflow.operators.keyed import attach
 from filingflow.operators.mirror import (
     Downloads,
-    first_obtainable,
-    incomplete_filings,
+    choose_sources,
     loose_targets,
     packed_archives,
+    path_rejects,
 )
 from filingflow.operators.rejects import REJECT_SCHEMA, accepted, collect_rejects, rejected
 from filingflow.sources.archives import archive_members
@@ -97,20 +97,20 @@ def extract_loose_facts(items: DataFrame, downloads: Downloads, output: str) ->
 def gather_rejects(feeds: DataFrame, downloads: Downloads, output: str) -> DataFrame:
     """All that the index, fact and mirror jobs would set aside, without writing their results."""
     with cached(feed_items(feeds).drop("raw_xml")) as items:
-        fields, loose = index_fields(items), loose_targets(items)
+        fields = index_fields(items)
         vetted = facts.vet_archives(facts.indexed_urls(filing_index(fields)), downloads.archives)
         return save_rejects(
             output,
             feed_rejects(feeds),
             item_rejects(requiring_archive(fields)),
             facts.fact_rejects(vetted),
-            incomplete_filings(loose, first_obtainable(loose, downloads)),
+            path_rejects(choose_sources(loose_targets(items), downloads)),
         )
 
 
 def _pack(items: DataFrame, downloads: Downloads, output: str) -> tuple[DataFrame, DataFrame]:
     """The landed ZIPs of the loose filings, and the rejects of the incomplete ones."""
-    loose = materialize(loose_targets(items))
-    chosen = first_obtainable(loose, downloads).select("target_path", "route", "urls")
-    packed = materialize(packed_archives(chosen, downloads).drop("route"), f"{output}/archives")
-    return packed, incomplete_filings(loose, packed)
+    with cached(loose_targets(items)) as loose:
+        sources = materialize(choose_sources(loose, downloads))
+    packed = packed_archives(accepted(sources).select("target_path", "route", "urls"), downloads)
+    return materialize(packed.drop("route"), f"{output}/archives"), path_rejects(sources)

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from filingflow.operators.index import feed_rejects, item_rejects
 from filingflow.operators.mirror import (
     ENCLOSURE,
-    LOOSE,
     Downloads,
     archive_targets,
-    first_obtainable,
+    choose_sources,
+    path_rejects,
     route_items,
-    unstored_paths,
     with_archives,
 )
-from filingflow.operators.rejects import REJECT_SCHEMA, collect_rejects
+from filingflow.operators.rejects import REJECT_SCHEMA, accepted, collect_rejects
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.months import Months, month_range
-from filingflow.storage.mirror_folder import write_mirror
+from filingflow.storage.mirror_folder import is_safe_path, write_mirror
 from filingflow.storage.paths import OwnFolder, SharedPath
 from filingflow.storage.scratch import materialize
 from filingflow.storage.stored_table import StoredTable
@@ -46,63 +45,64 @@ class Mirror:
 
 @dataclass(frozen=True)
 class MirrorRun:
-    """What a run was asked for, what the mirror ``held`` before, and what the run ``stored``."""
+    """A run's ``items``, its ``plan`` for each of their paths, and the files that it ``stored``."""
 
-    routed: DataFrame
-    held: DataFrame
+    items: DataFrame
+    plan: DataFrame
     stored: DataFrame
 
     def rejects(self) -> DataFrame:
         """The items that have no path, and the paths that the mirror still lacks."""
-        in_mirror = self.held.union(self.stored.select("target_path"))
-        failed = unstored_paths(archive_targets(self.routed), in_mirror)
-        return collect_rejects(item_rejects(self.routed), failed)
+        lacking = self.plan.where(~F.col("was_held"))
+        return collect_rejects(item_rejects(route_items(self.items)), path_rejects(lacking))
 
     def outcomes(self) -> DataFrame:
         """Whether each path was ``present``, ``downloaded``, ``packed`` or ``failed``.
 
         Size and checksum are given for downloads, which can be checked against the host.
         """
-        downloaded = F.col("route") == ENCLOSURE
+        enclosed = F.col("route") == ENCLOSURE
         status = (
             F.when(F.col("was_held"), "present")
-            .when(downloaded, "downloaded")
-            .when(F.col("route") == LOOSE, "packed")
-            .otherwise("failed")
-        )
-        return (
-            archive_targets(self.routed)
-            .select("target_path")
-            .distinct()
-            .join(self.held.distinct().withColumn("was_held", F.lit(True)), "target_path", "left")
-            .join(self.stored, "target_path", "left")
-            .select(
-                "target_path",
-                status.alias("status"),
-                *(F.when(downloaded, F.col(name)).alias(name) for name in ("size_bytes", "sha256")),
-            )
+            .when(F.isnotnull("reason"), "failed")
+            .when(enclosed, "downloaded")
+            .otherwise("packed")
         )
+        downloaded = self.stored.where(enclosed).select("target_path", "size_bytes", "sha256")
+        statuses = self.plan.select("target_path", status.alias("status"))
+        return statuses.join(downloaded, "target_path", "left")
 
 
 def mirror_filings(
-    items: DataFrame, downloads: Downloads, mirror: Mirror, also_held: DataFrame | None = None
+    items: DataFrame,
+    downloads: Downloads,
+    mirror: Mirror,
+    also_held: DataFrame | None = None,
+    plan_path: str | None = None,
 ) -> MirrorRun:
     """Store the archive of every item whose path the mirror lacks, and record it in the manifest.
 
     ``also_held`` lists paths that are in the folder but not in the manifest, such as those of an
-    older tool. The items are used several times, so pass them cached or materialized. A run that
-    stops between storing and recording is made good by the next, which records the files it finds.
+    older tool. The plan is kept at ``plan_path`` or in scratch space. The items are read more than
+    once, so pass them cached or materialized. A run that stops between storing and recording is
+    made good by the next, which records the files that it finds.
     """
-    routed = route_items(items)
     held = mirror.manifest.read().select("target_path")
     if also_held is not None:
-        held = held.union(also_held.select("target_path"))
-    lacking = archive_targets(routed).join(held, "target_path", "left_anti")
+        held = held.union(also_held.select("target_path")).distinct()
+    plan = materialize(
+        choose_sources(archive_targets(route_items(items)), downloads)
+        .join(held.withColumn("was_held", F.lit(True)), "target_path", "left")
+        .fillna({"was_held": False})
+        .withColumn(
+            "reason", F.when(is_safe_path("target_path"), F.col("reason")).otherwise("unsafe_path")
+        ),
+        plan_path,
+    )
+    archives = with_archives(accepted(plan).where(~F.col("was_held")), downloads)
     with OwnFolder(items.sparkSession, mirror.path, "staging") as staging:
-        chosen = materialize(first_obtainable(lacking, downloads), f"{staging}/chosen")
-        written = write_mirror(with_archives(chosen, downloads), mirror.folder, staging)
-        stored = mirror.manifest.append(written)
-    return MirrorRun(routed, held, stored)
+        stored = mirror.manifest.append(write_mirror(archives, mirror.folder, staging))
+    return MirrorRun(items, plan, stored)
 
 
 def mirror_months(

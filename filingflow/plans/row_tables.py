@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingflow.operators.index import ITEM, item_rejects
+from filingflow.operators.index import item_rejects
 from filingflow.operators.keyed import attach
 from filingflow.operators.mirror import (
     Downloads,
     archive_targets,
-    first_obtainable,
+    choose_sources,
     route_items,
     with_archives,
 )
@@ -37,9 +37,9 @@ def build_row_tables(feeds: DataFrame, downloads: Downloads, output: str) -> Non
     items = accepted(vetted)
     _write(_as_listings(items), output, "listings")
 
-    obtainable = first_obtainable(archive_targets(route_items(items)), downloads, per="filing_id")
-    chosen = materialize(obtainable.join(items.select(*ITEM, "cik"), ITEM))
-    archives = with_archives(chosen, downloads).select("filing_id", "cik", "payload")
+    targets = archive_targets(route_items(items))
+    sources = materialize(choose_sources(targets, downloads, per="filing_id"))
+    archives = with_archives(accepted(sources), downloads).select("filing_id", "cik", "payload")
     # Elements and contexts are unnested side by side, so that one parse fills both tables.
     side_by_side = F.inline_outer(F.arrays_zip("elements", "contexts"))
     shredded = materialize(
@@ -49,9 +49,11 @@ def build_row_tables(feeds: DataFrame, downloads: Downloads, output: str) -> Non
         present = shredded.where(F.isnotnull(part))
         _write(present.select("filing_id", "cik", f"{part}.*"), output, f"xbrl_{part}")
 
-    unfetched = items.select("filing_id").subtract(chosen.select("filing_id"))
-    without_instance = shredded.select("filing_id", "reason").union(
-        unfetched.withColumn("reason", F.lit("fetch_failed"))
+    unrouted = items.select("filing_id").subtract(sources.select("filing_id"))
+    without_instance = (
+        unrouted.withColumn("reason", F.lit("missing_field"))
+        .union(sources.select("filing_id", "reason"))
+        .union(shredded.select("filing_id", "reason"))
     )
     save_rejects(
         output, item_rejects(vetted), rejected(without_instance, "archive", F.col("filing_id"))

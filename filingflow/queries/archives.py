@@ -52,7 +52,7 @@ def fact_store_load(spark: SparkSession, folder: str) -> DataFrame:
 def archive_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The reported amounts of the filings in raw bytes, after splitting those into rows."""
     inputs, tables = Inputs(spark, folder), scratch_folder(spark, "row-tables")
-    build_row_tables(inputs.to_parse("feeds"), inputs.downloads(), tables)
+    build_row_tables(inputs.to_parse("feeds"), inputs.downloads(to_parse=True), tables)
     return Inputs(spark, tables).reports()
 
 
@@ -83,8 +83,8 @@ def malformed_instance_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def run_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that the index, fact and mirror jobs set aside, with stage and reason."""
     inputs = Inputs(spark, folder)
-    output = scratch_folder(spark, "rejects")
-    return extracts.gather_rejects(inputs.to_parse("feeds"), inputs.downloads(), output)
+    downloads, output = inputs.downloads(to_parse=True), scratch_folder(spark, "rejects")
+    return extracts.gather_rejects(inputs.to_parse("feeds"), downloads, output)
 
 
 def calculation_tree_closure(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,9 +44,10 @@ class Inputs:
         """Where each item's archive belongs in a mirror."""
         return archive_targets(route_items(self.items()))
 
-    def downloads(self) -> Downloads:
-        """The landed archives and loose files."""
-        return Downloads(self.to_parse("archives"), self.table("single_files"))
+    def downloads(self, to_parse: bool = False) -> Downloads:
+        """The landed archives and loose files, to copy or ``to_parse``."""
+        read = self.to_parse if to_parse else self.table
+        return Downloads(read("archives"), self.table("single_files"))
 
     def searches(self, kind: str) -> DataFrame:
         """The searches for a company ``name``, or for ``text`` in documents."""

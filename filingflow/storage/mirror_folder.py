@@ -54,10 +54,10 @@ def write_mirror(archives: DataFrame, root: str, staging: SharedPath) -> DataFra
 def list_mirror(spark: SparkSession, root: str) -> DataFrame:
     """The files below the month folders, with size and time. Months are listed in parallel."""
     location = SharedPath(spark, root)
-    month_folders = F.lit(" ".join(location.glob("[0-9][0-9][0-9][0-9]/[0-9][0-9]")))
-    months = spark.range(1).select(F.explode(F.split(month_folders, " ")).alias("month"))
+    names = location.glob("[0-9][0-9][0-9][0-9]/[0-9][0-9]")
+    name = F.get(F.lit(names).cast("array<string>"), F.col("id").cast("int"))
     return expand_rows(
-        months.where(F.col("month") != "").repartition(task_count(spark), "month"),
+        spark.range(len(names), numPartitions=len(names) or 1).select(name.alias("month")),
         ["month"],
         _Folder(location.uri).files_below,
         "target_path string, size_bytes bigint, modified_at timestamp",

@@ -23,9 +23,14 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty folder in shared scratch space, for the length of a ``with`` block."""
+    return OwnFolder(spark, scratch_root(spark), label)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in shared scratch space that lasts as long as the application."""
-    return str(OwnFolder(spark, scratch_root(spark), label))
+    return str(work_folder(spark, label))
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from filingflow.plans.mirror import Mirror, mirror_filings
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.instances import shred_archives
 from filingflow.sources.rowwise import task_count
-from filingflow.storage.scratch import cached
+from filingflow.storage.scratch import cached, work_folder
 from filingflow.storage.stored_table import StoredTable
 from filingflow.streaming.running import start
 
@@ -54,8 +54,8 @@ def stream_new_filings(
     """
 
     def store(batch: DataFrame, token: str) -> None:
-        with cached(batch) as items:
-            run = mirror_filings(items, downloads_for(items), mirror)
+        with cached(batch) as items, work_folder(batch.sparkSession, "batch") as work:
+            run = mirror_filings(items, downloads_for(items), mirror, plan_path=f"{work}/plan")
             mirror.rejects.append(run.rejects(), token)
 
     spread = feeds.repartition(task_count(feeds.sparkSession), "feed_id")

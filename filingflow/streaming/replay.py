@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from filingflow.operators.slices import slice_number
 from filingflow.session import configured
 from filingflow.sources.tables import read_table, table_path
-from filingflow.storage.paths import OwnFolder, SharedPath
-from filingflow.storage.scratch import scratch_root
+from filingflow.storage.paths import SharedPath
+from filingflow.storage.scratch import work_folder
 from filingflow.streaming.running import read_stream
 
 # The order in which the rows of each table once arrived.
@@ -42,7 +42,7 @@ def replay(
     restarted from that checkpoint for the next.
     """
     sizing = {_PARTITIONS: str(_state_partitions(spark, folder, names))}
-    with OwnFolder(spark, scratch_root(spark), "replay") as work, configured(spark, sizing):
+    with work_folder(spark, "replay") as work, configured(spark, sizing):
         for name in names:
             rows = read_table(spark, folder, name)
             sliced = rows.withColumn("slice", slice_number(rows, F.expr(ARRIVAL[name]), batches))

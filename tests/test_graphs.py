@@ -5,6 +5,8 @@ from __future__ import annotations
 from itertools import combinations
 from random import Random
 
+from pyspark.sql import functions as F
+
 from filingflow.operators.graphs import connected_components, follow_pointers, shortest_paths
 from filingflow.operators.similarity import similar_filers
 from tests.builders import frame, table
@@ -61,3 +63,14 @@ def test_no_similar_pair_is_missed_whatever_the_sizes(spark):
         if min(len(a), len(b)) >= 5 and 5 * len(a & b) >= 3 * len(a | b)
     ]
     assert_same_rows(rows(similar_filers(table(spark, "xbrl_elements", elements))), expected)
+
+
+def test_shared_boilerplate_alone_makes_no_pairs_to_compare(spark):
+    """Comparing all of these companies with one another would take over a billion pairs."""
+    company, pos = F.floor(F.col("id") / 10), F.col("id") % 10
+    elements = spark.range(500_000).select(
+        company.cast("string").alias("cik"),
+        F.concat_ws("", F.lit("own:Name"), pos, F.when(pos >= 7, company)).alias("elem_name"),
+        F.lit("FY").alias("context_ref"),
+    )
+    assert rows(similar_filers(elements)) == []

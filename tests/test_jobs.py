@@ -240,8 +240,8 @@ def test_row_tables_carry_raw_filings_to_the_analyses(spark, feeds, downloads, t
     ]
     assert rejects_in(spark, tmp_path) == [
         ("archive", "F2", "bad_zip"),
-        ("archive", "F4", "fetch_failed"),
-        ("archive", "F6", "fetch_failed"),
+        ("archive", "F4", "missing_field"),
+        ("archive", "F6", "incomplete_archive"),
     ]
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from filingflow.operators.mirror import first_obtainable
+from filingflow.operators.mirror import choose_sources
 from filingflow.queries import archives, documents, downloads, feeds, financials, lookups
 from filingflow.queries.inputs import Inputs
 
@@ -50,7 +50,7 @@ def test_months_and_concepts_are_filtered_in_the_scan(plan):
 def test_planning_a_mirror_reads_no_archive_bytes(plan):
     def choose(spark, folder):
         inputs = Inputs(spark, folder)
-        return first_obtainable(inputs.targets(), inputs.downloads())
+        return choose_sources(inputs.targets(), inputs.downloads())
 
     assert plan(choose).count("ReadSchema: struct<url:string>") == 2
 
