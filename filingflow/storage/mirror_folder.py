@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
-from functools import cached_property
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingflow.sources.rowwise import expand_rows, task_count
 from filingflow.storage.paths import SharedPath
+from filingflow.storage.task_folder import TaskFolder
 
 # ``YYYY/MM/`` and the 255 bytes that common file systems allow in a name.
 _LONGEST_PATH = 8 + 255
@@ -33,8 +29,8 @@ def write_mirror(archives: DataFrame, root: str, staging: SharedPath) -> DataFra
     the same file system, and then renamed, so the mirror never shows a partial file. A file that
     is already there is kept and described, which makes a repeated task harmless.
     """
-    folder = _Folder(SharedPath(archives.sparkSession, root).uri)
-    drafts = _Folder(staging.uri)
+    folder = TaskFolder(SharedPath(archives.sparkSession, root))
+    drafts = TaskFolder(staging)
 
     def store(target_path: str, payload: bytes) -> Iterator[tuple]:
         if folder.holds(target_path):
@@ -59,7 +55,7 @@ def list_mirror(spark: SparkSession, root: str) -> DataFrame:
     return expand_rows(
         spark.range(len(names), numPartitions=len(names) or 1).select(name.alias("month")),
         ["month"],
-        _Folder(location.uri).files_below,
+        TaskFolder(location).files_below,
         "target_path string, size_bytes bigint, modified_at timestamp",
     )
 
@@ -69,7 +65,7 @@ def read_mirror(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's ``binaryFile`` source would skip empty files, which a check of the mirror must see.
     """
-    folder = _Folder(SharedPath(spark, root).uri)
+    folder = TaskFolder(SharedPath(spark, root))
     paths = list_mirror(spark, root).select("target_path")
     return expand_rows(
         paths.repartition(task_count(spark), "target_path"),
@@ -77,37 +73,3 @@ def read_mirror(spark: SparkSession, root: str) -> DataFrame:
         lambda target_path: [(target_path, folder.read(target_path))],
         "target_path string, payload binary",
     )
-
-
-class _Folder:
-    """A shared folder as a Python task reaches it: a mounted path, HDFS or an object store."""
-
-    def __init__(self, uri: str) -> None:
-        self._uri = re.sub(r"^s3[an]:", "s3:", uri)
-
-    @cached_property
-    def _location(self) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(self._uri)
-
-    def holds(self, name: str) -> bool:
-        files, base = self._location
-        return files.get_file_info(f"{base}/{name}").is_file
-
-    def read(self, name: str) -> bytes:
-        files, base = self._location
-        with files.open_input_file(f"{base}/{name}") as stream:
-            return stream.read()
-
-    def publish(self, name: str, payload: bytes, drafts: _Folder) -> None:
-        files, base = self._location
-        draft = f"{drafts._location[1]}/{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as stream:
-            stream.write(payload)
-        files.create_dir(posixpath.dirname(f"{base}/{name}"))
-        files.move(draft, f"{base}/{name}")
-
-    def files_below(self, name: str) -> Iterator[tuple]:
-        files, base = self._location
-        for info in files.get_file_info(fs.FileSelector(f"{base}/{name}", recursive=True)):
-            if info.is_file:
-                yield info.path.removeprefix(f"{base}/"), info.size, info.mtime
