@@ -153,15 +153,16 @@ class _PrefixIndex:
         tiles = _tiled(outsiders, "one", "row", "column").join(
             _tiled(holders, "other", "column", "row"), ["shingle", "row", "column"]
         )
-        return self._plausible(tiles.where("one.component != other.component"))
+        pairs = self._plausible(tiles.where("one.component != other.component"))
+        return pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF(*pairs.columns)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that link, with their ``similarity``.
+        """The distinct pairs that link, with their ``similarity``.
 
         Whole sets are fetched only for pairs whose prefixes meet under all orders.
         """
         meet = F.zip_with("one", "other", lambda mine, theirs: F.arrays_overlap(mine, theirs))
-        candidates = self._with_values(pairs, "prefixes").where(F.forall(meet, lambda met: met))
+        candidates = self._with_values(pairs.distinct(), "prefixes").where(F.array_min(meet))
         common = F.col("common")
         union = F.size("one") + F.size("other") - common
         return (
@@ -178,7 +179,7 @@ class _PrefixIndex:
         return with_source.join(values.toDF("target", "other"), "target")
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs that could link if their shingle were the first that they share."""
+        """The pairs that could link if their shingle were the first that they share."""
         one, other = F.col("one"), F.col("other")
         most = F.least(one["room"], other["room"])
         union = one["size"] + other["size"] - most
@@ -186,7 +187,6 @@ class _PrefixIndex:
             pairs.where(one["node"] != other["node"])
             .where(most * self._ratio.denominator >= union * self._ratio.numerator)
             .select(one["node"].alias("source"), other["node"].alias("target"))
-            .distinct()
         )
 
 

@@ -16,6 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its shingles of ``size`` words."""
     sets = []
     for some in text_slices(texts):
-        words, owners = split_words(some)
+        words, owners = split_words(pc.ascii_lower(some))
         vocabulary = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
         runs = [hashes[words.indices.to_numpy()]]
