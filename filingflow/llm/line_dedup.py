@@ -83,14 +83,18 @@ def _recurring_lines(lines: DataFrame) -> DataFrame:
 
 
 def _later_copies(suffixes: DataFrame, depths: Sequence[int], min_lines: int) -> DataFrame:
-    """Each suffix but the earliest of its interval, with the run that the interval shares."""
-    position, is_long, needed = F.col("position"), F.col("is_long"), F.col("needed")
-    members = suffixes.withColumns(
-        {
-            "needed": F.when(is_long, 1).otherwise(min_lines),
-            "interval": F.get("ranks", F.when(is_long, 0).otherwise(depths.index(min_lines))),
-        }
-    ).where(F.col("end") - position >= needed)
+    """Each suffix but the earliest of an interval, with the run that the interval shares.
+
+    The intervals are those of ``min_lines`` lines and, for long lines, those of one.
+    """
+    position, needed = F.col("position"), F.col("needed")
+    lengths = F.when(F.col("is_long"), F.lit(sorted({1, min_lines}))).otherwise(F.lit([min_lines]))
+    level = F.when(needed == 1, 0).otherwise(depths.index(min_lines))
+    members = (
+        suffixes.withColumn("needed", F.explode(lengths))
+        .where(F.col("end") - position >= needed)
+        .withColumn("interval", F.get("ranks", level))
+    )
     shared = F.min(F.when(F.col("lcp") >= needed, F.col("lcp")))
     intervals = members.groupBy("needed", "interval").agg(
         F.min(position).alias("original"),
@@ -100,7 +104,8 @@ def _later_copies(suffixes: DataFrame, depths: Sequence[int], min_lines: int) ->
     return (
         attach(members, intervals.dropna(), ["needed", "interval"])
         .where(position > F.col("original"))
-        .select("position", "n_lines", "copies")
+        .groupBy("position")
+        .agg(F.max("n_lines").alias("n_lines"), F.min("copies").alias("copies"))
     )
 
 
