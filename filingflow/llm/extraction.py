@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.llm.arrays import text_slices
-from filingflow.llm.html_tokens import FURNITURE, INLINE, LINK_TEXT, TEXT, tokenize
+from filingflow.llm.html_tokens import FURNITURE, INLINE, INSET, LINK_TEXT, PROSE, TEXT, tokenize
 from filingflow.sources.rowwise import expand_rows
 
 _OTHER_TAG = "#tag"
@@ -26,7 +26,7 @@ _OTHER_TAG = "#tag"
 # For each kind of token, the share that lies inside articles, as assumed before any page is seen.
 _PRIOR_SHARES = {
     **dict.fromkeys(INLINE, 0.98),
-    **dict.fromkeys("blockquote h1 h2 h3 h4 h5 h6 p pre".split(), 0.97),
+    **dict.fromkeys((*PROSE, INSET), 0.97),
     **dict.fromkeys("dd dl dt figcaption figure hr li ol table tbody td th tr ul".split(), 0.95),
     **dict.fromkeys(("article", "div", "header", "main", "section", _OTHER_TAG), 0.6),
     "a": 0.7,

@@ -7,7 +7,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-TEXT, LINK_TEXT, FURNITURE = "#text", "#link", "#furniture"
+TEXT, LINK_TEXT, FURNITURE, INSET = "#text", "#link", "#furniture", "#inset"
+
+# Elements that hold a block of running text.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 # Elements that flow with the text around them. All others end a block.
 INLINE = frozenset(
@@ -48,12 +51,13 @@ Token = tuple[int, str, str | None]
 
 
 def tokenize(page: str) -> Iterator[Token]:
-    """The tokens of a page. A kind is a tag's name, ``TEXT``, ``LINK_TEXT`` or ``FURNITURE``.
+    """The tokens of a page. A kind is a tag's name, or one of the four named above.
 
     Comments, scripts and styles leave nothing. An element that declares itself a menu, advert,
-    form or the like is a single ``FURNITURE`` tag, whatever it contains.
+    form or the like is a single ``FURNITURE`` tag, whatever it contains, or an ``INSET`` if it
+    directly follows running text.
     """
-    elements, position = _OpenElements(), 0
+    elements, position, amid_prose = _OpenElements(), 0, False
     for markup in _MARKUP.finditer(page):
         begin = markup.start()
         if begin > position and elements.furniture_depth is None:
@@ -63,8 +67,13 @@ def tokenize(page: str) -> Iterator[Token]:
         if name:
             name = name.lower()
             kind = elements.close(name) if closing else elements.open(name, attributes)
-            if kind:
-                yield begin, kind, (" " if name == "br" else "") if name in INLINE else None
+            if kind == FURNITURE and amid_prose:
+                kind = INSET
+            if kind and name in INLINE:
+                yield begin, kind, " " if name == "br" else ""
+            elif kind:
+                amid_prose = kind in PROSE or kind == INSET
+                yield begin, kind, None
     if position < len(page) and elements.furniture_depth is None:
         yield position, elements.text_kind(), _decoded(page[position:])
 
