@@ -48,13 +48,13 @@ def annotate(
 def one_row_each(docs: DataFrame, without: DataFrame) -> DataFrame:
     """One row for each document whose ``key`` is not listed in ``without``.
 
-    Of a document's repeated rows the least stays, so its columns must be of types that sort.
+    Of a document's repeated rows, the one whose other columns come first as text stays.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
+    others = F.struct("*").dropFields("text").cast("string")
     return (
-        docs.withColumn(key, document_key())
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
+        docs.withColumns({key: document_key(), place: others})
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
         .where(F.col(place) == 1)
         .join(without.select(F.col("key").alias(key)), key, "left_anti")
         .drop(key, place)
