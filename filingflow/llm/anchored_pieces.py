@@ -21,7 +21,7 @@ _OFFSET_BITS = np.uint64(32)
 
 
 class Pieces(NamedTuple):
-    """Where the pieces of a text ``begin`` and ``end``, their anchors' offsets in them and hashes."""
+    """The bounds of a text's pieces, and of each anchor its offset in the piece and its hash."""
 
     begins: np.ndarray
     ends: np.ndarray
@@ -31,14 +31,14 @@ class Pieces(NamedTuple):
 
 def find_pieces(text: bytes, length: int) -> Iterator[Pieces]:
     """The pieces of a text. Each of its windows of ``length`` bytes lies in exactly one."""
-    gram = 1 << max(length // 3, 1).bit_length() - 1
+    gram = 1 << (max(length // 3, 1).bit_length() - 1)
     for offset in range(0, len(text) - length + 1, _STRETCH):
         hashes = _gram_hashes(text[offset : offset + _STRETCH + length - 1], gram)
-        anchors = _least_positions(hashes, length - gram + 1)
-        begins = np.flatnonzero(np.diff(anchors, prepend=-1))
-        ends = np.append(begins[1:], len(anchors)) + length - 1
-        anchors = anchors[begins]
-        yield Pieces(begins + offset, ends + offset, anchors - begins, hashes[anchors].view(np.int64))
+        least = _least_positions(hashes, length - gram + 1)
+        begins = np.flatnonzero(np.diff(least, prepend=-1))
+        ends = np.append(begins[1:], len(least)) + length - 1
+        anchors = hashes[least[begins]].view(np.int64)
+        yield Pieces(begins + offset, ends + offset, least[begins] - begins, anchors)
 
 
 def narrower_pieces(
@@ -69,7 +69,8 @@ def shared_spans(
     """
     after = symbol_matrix([piece[lead:] for piece, lead in zip(pieces, leads)])
     before = symbol_matrix([piece[:lead][::-1] for piece, lead in zip(pieces, leads)])
-    (forward, ahead), (backward, behind) = sort_suffixes(after, groups), sort_suffixes(before, groups)
+    forward, ahead = sort_suffixes(after, groups)
+    backward, behind = sort_suffixes(before, groups)
     forward_place, backward_place = np.argsort(forward), np.argsort(backward)
     least = length - np.count_nonzero(after, axis=1)
     begins, ends = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)

@@ -36,6 +36,19 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` between consecutive ``bounds``, each as one binary value."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpack(packed: pa.ChunkedArray, kind: type[np.generic]) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that ``pack`` would make this column from."""
+    values = np.frombuffer(b"".join(packed.to_numpy()), kind)
+    return values, starts_of(pc.binary_length(packed).to_numpy()) // values.itemsize
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values."""
     mixed = values * np.uint64(0x9E3779B97F4A7C15)

@@ -79,7 +79,8 @@ def format_chats(
     rendered = F.concat(opening, "text", F.lit(template.after_text))
     in_order = Window.partitionBy("conv_id", "part").orderBy(*_TURN_ORDER)
     begin = F.col("end") - F.length("text") - len(template.after_text)
-    span = F.when(F.col("role").isin(*template.trained_roles), F.struct(begin.alias("begin"), "end"))
+    is_trained = F.col("role").isin(*template.trained_roles)
+    span = F.when(is_trained, F.struct(begin.alias("begin"), "end"))
     pieces = F.sort_array(F.collect_list(F.struct("end", rendered.alias("text"))))
     return (
         _turns(log, turns_per_part)

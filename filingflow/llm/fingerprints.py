@@ -85,14 +85,15 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         .dropDuplicates(["doc_id", "digest"])
         for change, rows in (("removed", old), ("added", new))
     ]
-    sections = _unmatched(sides[0].union(sides[1]), "digest").select(
-        "doc_id", "change", F.posexplode("sections").alias("section", "node")
+    roots = _unmatched(sides[0].union(sides[1]), "digest")
+    sections = roots.select("doc_id", "change", F.posexplode("sections").alias("section", "node"))
+    place = ["doc_id", "change", "section"]
+    paragraphs = (
+        _unmatched(sections.select(*place, "node.*"), "section")
+        .select(*place, "first", F.posexplode("paragraphs.digest").alias("offset", "digest"))
+        .withColumn("paragraph", F.col("first") + F.col("offset"))
     )
-    paragraphs = _unmatched(sections.select("*", "node.*").drop("node"), "section").select(
-        "doc_id", "change", "section", "first", F.posexplode("paragraphs.digest").alias("n", "digest")
-    )
-    paragraphs = paragraphs.withColumn("paragraph", F.col("first") + F.col("n"))
-    return _unmatched(paragraphs, "paragraph").select("doc_id", "change", "section", "paragraph")
+    return _unmatched(paragraphs, "paragraph").select(*place, "paragraph")
 
 
 def _unmatched(nodes: DataFrame, order: str) -> DataFrame:

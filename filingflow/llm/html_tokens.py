@@ -1,4 +1,4 @@
-"""A web page as a flat sequence of tags and runs of text, found in one pass however it is broken."""
+"""A web page as a flat sequence of tags and runs of text, found in one pass even if broken."""
 
 from __future__ import annotations
 
@@ -130,5 +130,5 @@ def _marks_furniture(attributes: str) -> bool:
 
 
 def _decoded(text: str) -> str:
-    """Character references resolved. Python refuses very long numbers; eight digits are too many."""
+    """Character references resolved. Numbers too long for Python are cut, and stay invalid."""
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -30,7 +30,8 @@ def near_duplicate_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -
     """Add ``n_shingles``, ``component_id`` and ``component_size``.
 
     A component is all that a document reaches by links, itself included, and its id is the
-    smallest ``doc_id`` in it. Other columns pass through, unless they have the name of an added one.
+    smallest ``doc_id`` in it. Other columns pass through, unless they have the name of an added
+    one.
     """
     return annotate(
         docs,
@@ -48,7 +49,9 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     return one_row_each(docs, _components(docs, rule).where("key != first"))
 
 
-def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> tuple[DataFrame, DataFrame]:
+def similar_pairs(
+    docs: DataFrame, rule: JaccardRule = JaccardRule()
+) -> tuple[DataFrame, DataFrame]:
     """Every link, between classes of documents with equal sets, and the members of the classes.
 
     Links have a ``class_id``, an ``other_class_id`` and their ``similarity``. Members have a
@@ -154,7 +157,8 @@ class _PrefixIndex:
             _tiled(holders, "other", "column", "row"), ["shingle", "row", "column"]
         )
         pairs = self._plausible(tiles.where("one.component != other.component"))
-        return pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF(*pairs.columns)
+        ends = pairs.columns
+        return pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs that link, with their ``similarity``.

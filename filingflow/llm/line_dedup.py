@@ -41,8 +41,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
         longest = lines.agg(F.max(F.col("end") - F.col("position"))).first()[0] or 0
         depths = doubling_depths(longest, min_lines)
         suffixes = suffix_array(lines.drop("key", "line"), depths, store)
-        copies = _later_copies(store(with_common_prefixes(suffixes, depths, store)), depths, min_lines)
-        deletions = materialize(_deletions(lines, copies))
+        suffixes = store(with_common_prefixes(suffixes, depths, store))
+        deletions = materialize(_deletions(lines, _later_copies(suffixes, depths, min_lines)))
     return annotate(docs, deletions, _after_deletion)
 
 

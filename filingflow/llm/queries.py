@@ -75,10 +75,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     is_revisit = F.col("record_type") == "revisit"
-    responses = records.where(~is_revisit).drop("record_type").withColumnRenamed("page_id", "holder")
+    responses = records.where(~is_revisit).withColumnRenamed("page_id", "holder")
     return (
         records.select("page_id", "record_type", "response")
-        .join(responses, "response", "left")
+        .join(responses.drop("record_type"), "response", "left")
         .withColumn("refers_to", F.when(is_revisit, F.col("holder")))
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     )
@@ -88,7 +88,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, by weights learnt from the pages that mark their article."""
     pages = read_corpus(spark, folder, "pages")
     extracted = extract_main_text(pages, fit_token_weights(label_by_markup(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingflow.llm.arrays import scramble, split_words, starts_of, text_slices
+from filingflow.llm.arrays import pack, scramble, split_words, starts_of, text_slices, unpack
 from filingflow.llm.documents import document_key
 
 # A task holds about this many bytes of texts at a time, and a document costs this many besides.
@@ -124,31 +124,32 @@ def _count_block(block: pa.Table, size: int, buckets: int) -> pa.Table:
     shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
     homes = ((shingles >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
     firsts = np.flatnonzero(np.diff(homes, prepend=-1))
-    packed = [
-        pa.array([part.tobytes() for part in np.split(v.astype(np.uint32), firsts)[1:]], pa.binary())
-        for v in (shingles, counts)
-    ]
-    columns = [pa.repeat(block["block"][0], len(firsts)), homes[firsts], *packed]
-    return pa.table(columns, ["block", "bucket", "shingles", "counts"])
+    bounds = np.append(firsts, len(shingles))
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], len(firsts)),
+            "bucket": homes[firsts],
+            "shingles": pack(shingles.astype(np.uint32), bounds),
+            "counts": pack(counts.astype(np.uint32), bounds),
+        }
+    )
 
 
 def _rate_bucket(bucket: pa.Table) -> pa.Table:
     """For every shingle sent, the rounded-up binary logarithm of its frequency: 0 if unique."""
-    sent = bucket["shingles"].to_pylist()
-    counts = np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.uint32)
-    _, shingle = np.unique(np.frombuffer(b"".join(sent), np.uint32), return_inverse=True)
+    sent, bounds = unpack(bucket["shingles"], np.uint32)
+    counts, _ = unpack(bucket["counts"], np.uint32)
+    _, shingle = np.unique(sent, return_inverse=True)
     rarities = np.ceil(np.log2(np.bincount(shingle, counts))).astype(np.uint8)[shingle]
-    cuts = np.cumsum([len(part) // 4 for part in sent[:-1]], dtype=np.int64)
-    replies = pa.array([part.tobytes() for part in np.split(rarities, cuts)], pa.binary())
-    return bucket.select(["block", "bucket"]).append_column("rarities", replies)
+    return bucket.select(["block", "bucket"]).append_column("rarities", pack(rarities, bounds))
 
 
 def _rank_block(block: pa.Table, replies: pa.Table, rule: JaccardRule) -> pa.Table:
     sets = shingle_hashes(block["text"].combine_chunks(), rule.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
     _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    answers = b"".join(replies.sort_by("bucket")["rarities"].to_pylist())
-    rarities = np.split(np.frombuffer(answers, np.uint8)[shingle], np.cumsum(sizes[:-1]))
+    answers, _ = unpack(replies.sort_by("bucket")["rarities"], np.uint8)
+    rarities = np.split(answers[shingle], np.cumsum(sizes[:-1]))
     skipped = sizes - [np.count_nonzero(own) for own in rarities]
     lengths = sizes + (-sizes * rule.ratio.numerator) // rule.ratio.denominator + 1
 

@@ -50,8 +50,8 @@ def sort_suffixes(
 
 def _prefix_hashes(matrix: np.ndarray, base: int) -> np.ndarray:
     """Column j holds the hash of each row's first j + 1 symbols."""
-    powers = itertools.accumulate(range(1, matrix.shape[1]), lambda p, _: p * base % _MODULUS, initial=1)
-    terms = matrix * np.fromiter(powers, np.int64)
+    powers = [pow(base, exponent, _MODULUS) for exponent in range(matrix.shape[1])]
+    terms = matrix * np.array(powers, np.int64)
     return (np.cumsum(terms, axis=1, out=terms) % _MODULUS).astype(np.int32)
 
 

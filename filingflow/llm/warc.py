@@ -145,7 +145,7 @@ def read_pages(selection: DataFrame, folder: str) -> DataFrame:
 def coalesce_ranges(
     entries: Iterable[tuple], max_gap: int, max_read: int
 ) -> Iterator[tuple[str, int, int, list[tuple]]]:
-    """Group sorted ``(file, offset, length, ...)`` into reads of ``(file, begin, end, entries)``."""
+    """Group sorted ``(file, offset, length, ...)`` into reads: ``(file, begin, end, entries)``."""
     name, begin, end, group = "", 0, 0, []
     for entry in entries:
         file, offset, length = entry[:3]

@@ -42,7 +42,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, records: Iterable[tuple]) -> DataFrame:
-    """Rows that start with ``doc_id`` and ``text``, over a few partitions, with clashing columns."""
+    """Rows that start with ``doc_id`` and ``text``, in a few partitions, with clashing columns."""
     return with_clashes(frame(spark, DOCUMENTS, records).repartition(3))
 
 

@@ -18,7 +18,11 @@ def test_maximal_conversations_equal_a_comparison_of_all_pairs(spark):
     turns = [("user", "a"), ("user", "b"), ("assistant", "a")]
     chats = dict(enumerate(random.choices(turns, k=random.randint(1, 6)) for _ in range(300)))
     # Turn numbers start and step differently from one conversation to the next.
-    log = [(n, n % 4 + i * (1 + n % 3), *t) for n, chat in chats.items() for i, t in enumerate(chat)]
+    log = [
+        (number, number % 4 + place * (1 + number % 3), *turn)
+        for number, chat in chats.items()
+        for place, turn in enumerate(chat)
+    ]
     expected = [
         (number,)
         for number, chat in chats.items()

@@ -49,7 +49,8 @@ def test_any_two_substitutions_are_seen_through_but_not_three(spark):
     texts = [" ".join("x" if n in at else word for n, word in enumerate(item)) for at in changes]
     benchmark = frame(spark, BENCHMARK, [(1, " ".join(item))])
     flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark)
-    assert rows(flagged, "doc_id", "contaminated") == [(n, len(c) < 3) for n, c in enumerate(changes)]
+    expected = [(number, len(changed) < 3) for number, changed in enumerate(changes)]
+    assert rows(flagged, "doc_id", "contaminated") == expected
 
 
 def test_masks_that_would_miss_an_overlap_are_refused():

@@ -36,7 +36,8 @@ CASES = {
     "1 < 2 &amp;&#x41;&eacute;&#99999999999; &lt;p&gt;": "1 < 2 &Aé� <p>",
     "<P>One \n\t two<BR>th<b>ree</P><p>Four": "One two three\n\nFour",
     f"<p><a href='>'>Linked</a> {A}</p>": f"Linked {A}",
-    f'<title>T</title><script>x="</p><p>"</script><p>{A}<style>p{{}}</style><!-- <p>no --><p>{B}': BOTH,
+    f'<title>T</title><script>x="</p><p>"</script><p>{A}<p>{B}': BOTH,
+    f"<p>{A}<style>p{{}}</style><!-- <p>no --><p>{B}": BOTH,
     f'<p>{A}</p><div class="ad-slot"><div>{A}</div>{A}</div><p>{B}</p>': BOTH,
     f"<p>{A}<p class=promo>Buy<p hidden>x<form><label>Mail</label></form><p>{B}": BOTH,
     f'<p>{A}</p><p>{B}</p><section id="comments"><article><p>{A * 9}</p></article></section>': BOTH,
@@ -63,7 +64,9 @@ def test_markup_and_furniture_are_left_out(spark):
     assert bag(extract_main_text(pages), "page_id", "text") == expected
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</p>", "&#1"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</p>", "&#1"]
+)
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     list(tokenize(piece * 100_000))
@@ -89,7 +92,7 @@ def test_learnt_weights_find_articles_that_no_name_gives_away(spark):
         return sum(text == expected[n] for n, text in found)
 
     assert (right(TokenWeights()), right(weights)) == (0, 20)
-    assert all((value > 0) == (kind in (TEXT, LINK_TEXT)) for kind, value in weights.scores().items())
+    assert {kind for kind, value in weights.scores().items() if value >= 0} == {TEXT, LINK_TEXT}
 
 
 def test_only_a_single_closed_article_labels_its_page(spark):

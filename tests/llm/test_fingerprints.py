@@ -44,11 +44,17 @@ def dice(text, other):
     return 2 * len(mine & theirs) / (len(mine) + len(theirs))
 
 
+def first_unequal_line(text, other):
+    shared = os.path.commonprefix([text.split("\n"), other.split("\n")])
+    return None if text == other else len(shared)
+
+
 def test_roots_equal_hashlib_and_tell_all_texts_apart(spark):
     very_long = "\n".join(f"Line {n}. And more" for n in range(30_000))
     texts = ["", " ", "\n", "a. b", "a.  b", "a.\nb", "a. b\n", "a. b ", "a\r\n\né😀", very_long]
     records = [*enumerate(texts), (None, None), (3, "a. b")]
-    printed = bag(with_fingerprints(documents(spark, records)).drop("tree"), "doc_id", "fingerprint")
+    result = with_fingerprints(documents(spark, records))
+    printed = bag(result.drop("tree"), "doc_id", "fingerprint")
     assert printed == Counter((doc_id, root(text)) for doc_id, text in records)
     assert len({fingerprint for _, fingerprint in printed}) == len(texts)
 
@@ -56,21 +62,17 @@ def test_roots_equal_hashlib_and_tell_all_texts_apart(spark):
 def test_likeness_and_first_edit_equal_a_comparison_of_the_texts(spark):
     random = Random(1)
     lines = [prose(random, 16) for _ in range(25)]
-    variants = [lines[:n] for n in range(26)] + [[*lines[:n], "New.", *lines[n:]] for n in range(26)]
+    variants = [lines[:n] for n in range(26)]
+    variants += [[*lines[:n], "New.", *lines[n:]] for n in range(26)]
     pairs = [("\n".join(lines), "\n".join(variant)) for variant in variants]
     pairs += [pair[::-1] for pair in pairs]
     trees = frame(spark, "a string, b string", pairs).withColumns(
         {"one": merkle_tree("a"), "other": merkle_tree("b")}
     )
     both = F.col("one"), F.col("other")
-    compared = trees.select("a", "b", likeness(*both).alias("near"), first_edit(*both).alias("edit"))
-    assert_same_rows(
-        rows(compared),
-        (
-            (a, b, dice(a, b), None if a == b else len(os.path.commonprefix([*map(str.splitlines, (a, b))])))
-            for a, b in pairs
-        ),
-    )
+    compared = trees.withColumns({"near": likeness(*both), "edit": first_edit(*both)})
+    expected = [(*pair, dice(*pair), first_unequal_line(*pair)) for pair in pairs]
+    assert_same_rows(rows(compared, "a", "b", "near", "edit"), expected)
 
 
 def test_edits_are_located_by_paragraph(spark):

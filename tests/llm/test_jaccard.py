@@ -57,7 +57,8 @@ def drifting_texts(seed):
 def test_components_equal_brute_force_on_random_and_odd_rows(spark, rule, monkeypatch):
     monkeypatch.setattr("filingflow.llm.jaccard._TILE", 4)
     very_long = " ".join(words(Random(0), 20_000))
-    odd = [None, "", " \t\v", "One", "oNE\r\n", "É", "é", "a\xa0b", "a b", very_long, very_long + " x"]
+    odd = [None, "", " \t\v", "One", "oNE\r\n", "É", "é", "a\xa0b", "a b"]
+    odd += [very_long, very_long + " x"]
     records = [*drifting_texts(rule.shingle_words), *enumerate(odd, 1000)]
     records += [(None, "one"), (None, "alone"), records[0], (0, "another text")]
     classes = near_duplicate_classes(documents(spark, records), rule)

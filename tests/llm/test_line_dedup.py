@@ -50,7 +50,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
         _, positions, common = zip(*rows(built, "place", "position", "lcp"))
     in_order = [suffix_at[position] for position in positions]
     assert in_order == sorted(suffix_at.values())
-    assert list(common) == [len(os.path.commonprefix(pair)) for pair in zip([[], *in_order], in_order)]
+    neighbours = zip([[], *in_order], in_order)
+    assert list(common) == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
 @pytest.mark.parametrize("min_lines", [2, 3])

@@ -59,7 +59,7 @@ def test_each_source_fills_its_quota_evenly(spark, blocks):
 
 
 def test_a_mix_that_is_flat_enough_keeps_all_odd_rows_once(spark):
-    records = [(1, "a b", None, "x")] * 2 + [(None, None, None, None), (2, "w " * 500_000, None, "y")]
+    records = [(1, "a b", None, "x")] * 2 + [(None, None), (2, "w " * 500_000, None, "y")]
     docs = documents(spark, records).withColumn("epoch", F.lit("old"))
     assert bag(mix_sources(docs, entropy=0), "doc_id", "n_tokens", "epoch") == {
         (1, 3, 0): 2,

@@ -80,8 +80,8 @@ def test_quoted_lines_go_and_lengths_follow(stages):
 
 
 def test_of_repeated_rows_one_stays(stages):
-    counts = [stages[name].where("doc_id = 4").count() for name in ("line_dedup", "near_duplicates")]
-    assert counts == [2, 1]
+    assert stages["line_dedup"].where("doc_id = 4").count() == 2
+    assert stages["near_duplicates"].where("doc_id = 4").count() == 1
 
 
 def test_small_sources_are_repeated_and_the_large_one_is_not(stages):

@@ -47,7 +47,8 @@ def test_marginals_equal_a_sum_over_all_labellings():
         weights = np.exp(paths @ evidence + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         expected.extend(weights @ paths / weights.sum())
     starts = np.concatenate([np.arange(len(chain)) == 0 for chain in chains])
-    assert chain_crf.marginals(np.concatenate(chains), transitions, starts) == pytest.approx(expected)
+    found = chain_crf.marginals(np.concatenate(chains), transitions, starts)
+    assert found == pytest.approx(expected)
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
@@ -55,7 +56,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
     sample = random.normal(size=(20, 3)), random.integers(2, size=20), np.arange(20) % 7 == 0
     point = random.normal(size=7)
     loss, slope = chain_crf.negative_log_likelihood(point, *sample)
-    nudged = [chain_crf.negative_log_likelihood(point + step, *sample)[0] for step in np.eye(7) / 1e6]
+    nearby = point + np.eye(7) / 1e6
+    nudged = [chain_crf.negative_log_likelihood(other, *sample)[0] for other in nearby]
     assert (np.array(nudged) - loss) * 1e6 == pytest.approx(slope, abs=1e-4)
 
 
@@ -78,8 +80,8 @@ def test_the_score_is_the_share_of_characters_in_good_lines(model):
 def test_odd_rows_are_scored(spark, model):
     random = Random(3)
     good, bad = prose(random, 40), junk(random, 40)
-    bad_after_a_good_start = "\n".join([good, *(junk(random, 8) for _ in range(20_000))])
-    records = [(1, good), (1, good), (None, bad), (2, None), (3, " \n"), (4, bad_after_a_good_start)]
+    good_start_only = "\n".join([good, *(junk(random, 8) for _ in range(20_000))])
+    records = [(1, good), (1, good), (None, bad), (2, None), (3, " \n"), (4, good_start_only)]
     scored = score_quality(documents(spark, records).withColumn("score", F.lit("old")), model)
     assert bag(scored, "doc_id", "predicted") == {(1, 1): 2} | {(n, 0): 1 for n in (None, 2, 3, 4)}
 
@@ -102,4 +104,5 @@ def test_held_out_documents_are_judged_rightly_and_their_labels_unseen(spark, da
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
-    assert rows(queries.quality_scores(spark, str(tmp_path)), "doc_id", "held_out", "score") == scored
+    again = queries.quality_scores(spark, str(tmp_path))
+    assert rows(again, "doc_id", "held_out", "score") == scored

@@ -66,7 +66,8 @@ def test_the_index_tiles_files_that_any_gzip_reader_opens(spark, archive):
 
 
 def test_near_ranges_are_read_together():
-    entries = [("a", 0, 10), ("a", 0, 10), ("a", 15, 10), ("a", 25, 20), ("a", 99, 50), ("b", 150, 1)]
+    entries = [("a", 0, 10), ("a", 0, 10), ("a", 15, 10), ("a", 25, 20)]
+    entries += [("a", 99, 50), ("b", 150, 1)]
     reads = [(*read[:3], len(read[3])) for read in coalesce_ranges(entries, max_gap=5, max_read=40)]
     assert reads == [("a", 0, 25, 3), ("a", 25, 45, 1), ("a", 99, 149, 1), ("b", 150, 151, 1)]
 
@@ -89,5 +90,6 @@ def test_the_summary_names_each_revisit_and_its_response(spark, tmp_path):
     for page_id, _, html in RECORDS:
         payload, original = (html or "").encode(), {9: 3, None: 3, 5: 4}.get(page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.add((page_id, len(payload), digest, "revisit" if original else "response", original))
+        kind = "revisit" if original else "response"
+        expected.add((page_id, len(payload), digest, kind, original))
     assert rows(queries.archived_pages(spark, str(tmp_path))) == in_order(expected)
