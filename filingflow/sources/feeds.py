@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingflow.functions.evaluation import once
 from filingflow.functions.text import WHITE_SPACE, non_blank, trimmed
+from filingflow.session import configured
 from filingflow.sources.months import MONTH
 from filingflow.sources.rowwise import expand_rows
 from filingflow.sources.xml_trees import DECLARED_ENCODING, parse_strictly
@@ -44,8 +45,25 @@ _ITEM_SCHEMA = f"""
 
 _ITEM = "(?s)<item>.*?</item>"
 
-# Spark cannot decode windows-1252, which differs from ISO-8859-1 only in these bytes.
-_WINDOWS_BYTES = bytes(range(0x80, 0xA0))
+# Spark ignores the case of XML names. This finds ours in another case, outside CDATA sections.
+_TAGS = "|".join(
+    [*ITEM_FIELDS.values(), *FILING_FIELDS.values(), "enclosure", "edgar:xbrlFil(?:ing|es|e)"]
+)
+_LOOKALIKE = (
+    r"(?s)(<!\[CDATA\[.*?(?:]]>|\z))"
+    rf"|(</?(?!(?:{_TAGS})[\s/>])(?=(?i:{_TAGS})[\s/>])"
+    r"""|<(?:enclosure|edgar:xbrlFile)(?:\s++[^\s=<>]++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))*?\s++"""
+    r"(?!(?:edgar:)?url)(?=(?i:(?:edgar:)?url)\s*=))(\w)"
+)
+
+# With these, ``decode`` takes every encoding that Java knows and turns invalid bytes into U+FFFD.
+_ANY_ENCODING = {
+    "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
+}
+
+# The first two bytes by which a document shows that it is in UTF-16.
+_WIDE_STARTS = {"FEFF": "UTF-16", "FFFE": "UTF-16", "003C": "UTF-16BE", "3C00": "UTF-16LE"}
 
 
 def feed_items(feeds: DataFrame) -> DataFrame:
@@ -53,15 +71,21 @@ def feed_items(feeds: DataFrame) -> DataFrame:
 
     Items are cut out of the text and parsed one by one, so a cut-off document still yields its
     complete items and a malformed item spoils no other. Such an item has ``well_formed`` false
-    and null fields. Field texts are trimmed, and blank ones are null.
+    and null fields, as has one with bytes that are invalid in the document's encoding. Names must
+    match exactly. Field texts are trimmed, and blank ones are null.
     """
     place = ["feed_id", *MONTH, "fetched_at"]
-    stretches = F.regexp_extract_all(_document_text(), F.lit(_ITEM), 0)
-    parsed = F.from_xml("raw_xml", _ITEM_SCHEMA, {"ignoreSurroundingSpaces": "false"})
-    well_formed = F.col("parsed._corrupt_record").isNull()
+    stretches = F.regexp_extract_all("text", F.lit(_ITEM), 0)
+    # Doubling the first letter of a lookalike makes it a name that the schema does not have.
+    exact = F.regexp_replace("raw_xml", _LOOKALIKE, "$1$2$3$3")
+    parsed = F.from_xml(exact, _ITEM_SCHEMA, {"ignoreSurroundingSpaces": "false"})
+    undecodable = F.col("raw_xml").contains("\ufffd") & ~F.col("is_verbatim")
+    well_formed = F.col("parsed._corrupt_record").isNull() & ~undecodable
     files = F.get("filing.`edgar:xbrlFiles`", 0)["edgar:xbrlFile"]["_edgar:url"]
     return (
-        feeds.select(*place, F.posexplode(stretches).alias("item_pos", "raw_xml"))
+        _with_text(feeds)
+        .withColumn("is_verbatim", F.col("text").cast("binary") == F.col("payload"))
+        .select(*place, "is_verbatim", F.posexplode(stretches).alias("item_pos", "raw_xml"))
         .select("*", once(parsed=parsed))
         .withColumns({"well_formed": well_formed, "item": F.when(well_formed, F.col("parsed"))})
         .withColumn("filing", F.get("item.`edgar:xbrlFiling`", 0))
@@ -85,8 +109,9 @@ def feed_documents(feeds: DataFrame) -> DataFrame:
     A good document is well-formed and has a channel directly under its root. The second test
     catches error pages that happen to be well-formed.
     """
+    counted = _with_text(feeds).withColumn("item_count", _item_count())
     return expand_rows(
-        feeds.select("feed_id", *MONTH, "fetched_at", _item_count().alias("item_count"), "payload"),
+        counted.select("feed_id", *MONTH, "fetched_at", "item_count", "payload"),
         ["payload"],
         _vet_document,
         "channel_title string, reason string",
@@ -114,26 +139,32 @@ def feed_status(months: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def feed_counts(months: DataFrame, feeds: DataFrame) -> DataFrame:
     """The number of items that each of the months lists, zero included. No XML is parsed."""
-    counts = feeds.groupBy(*MONTH).agg(F.sum(_item_count()).alias("item_count"))
+    counts = _with_text(feeds).groupBy(*MONTH).agg(F.sum(_item_count()).alias("item_count"))
     return months.select(*MONTH, "file_name").join(counts, MONTH, "left").fillna({"item_count": 0})
 
 
-def _document_text() -> Column:
-    """The payload in its declared encoding. Bytes that are invalid in it become U+FFFD."""
-    latin = F.decode("payload", "ISO-8859-1")
-    declared = F.lower(F.regexp_extract(latin, DECLARED_ENCODING, 1))
-    windows = F.translate(
-        latin, _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252", "replace")
-    )
-    return (
-        F.when(declared.isin("windows-1252", "cp1252"), windows)
-        .when(declared.isin("iso-8859-1", "latin1"), latin)
-        .otherwise(F.make_valid_utf8(F.col("payload").cast("string")))
+def _with_text(feeds: DataFrame) -> DataFrame:
+    """Add the payload as ``text`` in its declared encoding, or in UTF-8 if that is unknown."""
+    declared = F.regexp_extract(F.decode("payload", "ISO-8859-1"), DECLARED_ENCODING, 1)
+    wide = F.create_map(*(F.lit(part) for entry in _WIDE_STARTS.items() for part in entry))
+    encoding = F.coalesce(
+        wide[F.hex(F.substring("payload", 1, 2))],
+        F.when(F.array_contains(_known_encodings(feeds.sparkSession), F.lower(declared)), declared),
+        F.lit("UTF-8"),
     )
+    with configured(feeds.sparkSession, _ANY_ENCODING):
+        return feeds.withColumn("text", F.call_function("decode", "payload", encoding))
+
+
+def _known_encodings(spark: SparkSession) -> Column:
+    """The lower-cased names of the encodings that Java knows, and their common other spellings."""
+    java = spark._jvm.java
+    names = java.lang.String.join(" ", java.nio.charset.Charset.availableCharsets().keySet())
+    return F.split(F.lit(f"{names.lower()} ascii cp1252 latin1 utf8"), " ")
 
 
 def _item_count() -> Column:
-    return F.regexp_count(_document_text(), F.lit(_ITEM))
+    return F.regexp_count("text", F.lit(_ITEM))
 
 
 def _first_texts(parent: str, fields: dict[str, str]) -> list[Column]:
