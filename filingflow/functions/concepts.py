@@ -14,6 +14,16 @@ STANDARD_MARKS = ("us-gaap", "dei", "xbrll", "xbrldi")
 # The prefixes of the public accounting vocabularies.
 PUBLIC_VOCABULARIES = ("us-gaap", "ifrs-full", "srt")
 
+# Each header field takes the first element whose name contains its pattern, ignoring case.
+HEADER_PATTERNS = {
+    "doc_type": "dei:DocumentType",
+    "company_name": "dei:EntityRegistrantName",
+    "symbol": "dei:TradingSymbol",
+    "amendment_flag": "dei:AmendmentFlag",
+    "fiscal_year": "dei:DocumentFiscalYearFocus",
+    "period_end": "DocumentPeriodEndDat",
+}
+
 REVENUES = "us-gaap:Revenues"
 OPERATING_INCOME = "us-gaap:OperatingIncomeLoss"
 NET_INCOME = "us-gaap:NetIncomeLoss"

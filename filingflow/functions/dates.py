@@ -54,3 +54,8 @@ def publication_instant(text: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
+def month_code(day: Column | str) -> Column:
+    """The month of a date as the number ``yyyyMM``."""
+    return F.year(day) * 100 + F.month(day)

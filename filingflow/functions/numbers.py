@@ -33,7 +33,7 @@ def exact_number(text: Column, value: Column) -> Column:
     return F.when(size < _NEGLIGIBLE, "0").when(size < _OVERFLOWING, text).try_cast(EXACT_TYPE)
 
 
-def amount(text: Column, decimal_type: str = AMOUNT_TYPE) -> Column:
+def amount(text: Column) -> Column:
     """Trimmed text as an amount; null unless it is a number below 10^18 in absolute value."""
     size = F.abs(text.try_cast("double"))
     return (
@@ -41,7 +41,7 @@ def amount(text: Column, decimal_type: str = AMOUNT_TYPE) -> Column:
         .when(~is_number(text), None)
         .when(size < _NEGLIGIBLE, "0")
         .when((size <= AMOUNT_LIMIT) & text.try_cast(_BELOW_LIMIT_TYPE).isNotNull(), text)
-        .try_cast(decimal_type)
+        .try_cast(AMOUNT_TYPE)
     )
 
 

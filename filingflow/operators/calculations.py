@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from decimal import MAX_EMAX, MIN_EMIN, ROUND_HALF_UP, Context, Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from filingflow.functions.numbers import AMOUNT_TYPE, amount
-from filingflow.operators.keyed import attach
+from filingflow.functions.numbers import AMOUNT_LIMIT, AMOUNT_TYPE, NUMBER
+from filingflow.sources.instances import shred_archive
 from filingflow.sources.linkbases import read_sums
 from filingflow.sources.rowwise import expand_rows
 
-_FINE_AMOUNT_TYPE = "decimal(37,18)"
-_WEIGHT_TYPE = "decimal(18,10)"
+_NUMBER = re.compile(NUMBER)
 
-
-def declared_sums(archives: DataFrame) -> DataFrame:
-    """One row per total of each archive, with its direct summands and their weights as written."""
-    return expand_rows(
-        archives,
-        ["payload"],
-        lambda payload: read_sums(payload).items(),
-        "total_concept string, terms array<struct<concept: string, weight: string>>",
-    )
+# Weights may have any size and any number of places, which Spark's 38 digits cannot multiply.
+_WIDE = Context(prec=10_000, Emin=MIN_EMIN, Emax=MAX_EMAX, traps=[])
+_STORED = Context(prec=38, rounding=ROUND_HALF_UP, traps=[])
+_SIX_PLACES = Decimal("1e-6")
 
 
 def calculation_closure(archives: DataFrame) -> DataFrame:
@@ -42,52 +38,50 @@ def calculation_closure(archives: DataFrame) -> DataFrame:
     )
 
 
-def check_totals(facts: DataFrame, sums: DataFrame) -> DataFrame:
-    """Compare each reported total with the weighted sum of its direct summands.
+def check_totals(archives: DataFrame) -> DataFrame:
+    """Compare each total that an archive reports with the weighted sum of its direct summands.
 
-    ``facts`` and ``sums`` name their archive by ``url``. A total is checked in every context and
-    unit in which it and all its summands are stated; of repeated facts the first counts.
+    A total is checked in every context and unit in which it and all its summands are stated; of
+    repeated facts the first counts. Only the finished sum is rounded, and ``computed`` is null if
+    that does not fit. Linkbase and instance are read in one pass, and nothing is shuffled.
     """
-    setting = ["context_ref", "unit_ref"]
-    stated = (
-        facts.select(
-            "url",
-            F.col("elem_name").alias("concept"),
-            *setting,
-            "fact_no",
-            amount(F.col("elem_text"), _FINE_AMOUNT_TYPE).alias("amount"),
-        )
-        .dropna()
-        .groupBy("url", "concept", *setting)
-        .agg(F.min_by("amount", "fact_no").alias("amount"))
-    )
-    # A total joins its own group as a term without a weight.
-    itself = F.struct(F.col("total_concept").alias("concept"), F.lit(None).alias("weight"))
-    total = ["url", "total_concept"]
-    roles = sums.select(
-        *total, F.size("terms").alias("summands"), F.inline(F.concat("terms", F.array(itself)))
-    ).withColumns({"is_total": F.isnull("weight"), "weight": amount(F.col("weight"), _WEIGHT_TYPE)})
-    is_total = F.col("is_total")
-    return (
-        attach(stated, roles, ["url", "concept"])
-        .groupBy(*total, *setting)
-        .agg(
-            F.max(F.when(is_total, F.col("amount"))).cast(AMOUNT_TYPE).alias("reported"),
-            _weighted_sum(F.col("amount"), F.col("weight")).alias("computed"),
-            F.max(F.when(is_total, F.col("summands"))).alias("summands"),
-            F.count_if(~is_total).alias("found"),
-        )
-        .where(F.col("found") == F.col("summands"))
-        .drop("found")
-        .withColumn("consistent", F.equal_null("reported", "computed"))
+    return expand_rows(
+        archives,
+        ["payload"],
+        _checked_totals,
+        f"total_concept string, context_ref string, unit_ref string, reported {AMOUNT_TYPE}, "
+        f"computed {AMOUNT_TYPE}, summands int, consistent boolean",
     )
 
 
-def _weighted_sum(value: Column, weight: Column) -> Column:
-    """Whole parts and fractions are summed apart, so that no product outgrows 38 digits."""
-    whole = F.floor(value).cast("decimal(19,0)")
-    fraction = (value - whole).cast("decimal(18,18)")
-    return (F.sum(whole * weight) + F.sum(fraction * weight)).cast(AMOUNT_TYPE)
+def _checked_totals(payload: bytes) -> Iterator[tuple]:
+    sums = read_sums(payload)
+    concepts = {*sums, *(summand for terms in sums.values() for summand, _ in terms)}
+    amounts = _first_amounts(payload, concepts) if sums else {}
+    for (total, *setting), stated in amounts.items():
+        terms = [(weight, amounts.get((name, *setting))) for name, weight in sums.get(total, ())]
+        if terms and all(amount is not None for _, amount in terms):
+            products = (_WIDE.multiply(_WIDE.create_decimal(w), amount) for w, amount in terms)
+            # The largest go first, so that terms which cancel do so before they swamp the rest.
+            exact = reduce(_WIDE.add, sorted(products, key=Decimal.adjusted, reverse=True))
+            reported, computed = _rounded(stated), _rounded(exact)
+            yield total, *setting, reported, computed, len(terms), reported == computed
+
+
+def _first_amounts(payload: bytes, concepts: set[str]) -> dict[tuple[str, str, str], Decimal]:
+    amounts = {}
+    for piece in shred_archive(payload):
+        for _, _, name, context, unit, _, _, text, *_ in piece.elements:
+            if name in concepts and None not in (context, unit) and _NUMBER.fullmatch(text):
+                amount = _WIDE.create_decimal(text)
+                if amount.copy_abs() < int(AMOUNT_LIMIT):
+                    amounts.setdefault((name, context, unit), amount)
+    return amounts
+
+
+def _rounded(amount: Decimal) -> Decimal | None:
+    rounded = _STORED.quantize(amount, _SIX_PLACES)
+    return rounded if rounded.is_finite() else None
 
 
 def _closure(payload: bytes) -> Iterator[tuple]:

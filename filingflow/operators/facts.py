@@ -7,18 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingflow.functions.concepts import STANDARD_MARKS, is_custom
+from filingflow.functions.concepts import HEADER_PATTERNS, STANDARD_MARKS, is_custom
 from filingflow.functions.numbers import exact_number, is_number
 from filingflow.functions.text import captured, trimmed
 from filingflow.operators.contexts import with_period
-from filingflow.operators.headers import HEADER_PATTERNS, with_headers
+from filingflow.operators.headers import with_headers
+from filingflow.operators.index import ITEM
 from filingflow.operators.keyed import attach
 from filingflow.operators.rejects import accepted, rejected
 from filingflow.sources.instances import shred_archives
+from filingflow.sources.landed import with_payloads
 from filingflow.sources.months import MONTH
+from filingflow.storage.scratch import materialize
 
 VALUE_COLUMNS = ["value_kind", "value", "value_text", "value_exact"]
 
+_LISTINGS_PER_LANE = 100
+
 
 def is_custom_fact(exclude: Sequence[str] = STANDARD_MARKS) -> Column:
     """Whether an element is a fact with a company-specific name."""
@@ -71,21 +76,27 @@ def scale_values(facts: DataFrame) -> DataFrame:
 
 def instance_elements(shredded: DataFrame) -> DataFrame:
     """One row per element of the shredded instances, and a bare row for one without any."""
-    return shredded.select("*", F.inline_outer("elements")).drop("elements", "contexts")
+    return shredded.select("*", F.inline_outer("elements")).drop("elements", "contexts", "header")
 
 
 def vet_facts(shredded: DataFrame, exclude: Sequence[str] = STANDARD_MARKS) -> DataFrame:
     """The custom facts of shredded instances together with all that has to be set aside.
 
-    A row with a ``reason`` is a fact without its context or, if ``fact_no`` is null, a whole
-    archive. Having both in one table lets a job write facts and rejects from a single parse.
+    A row with a ``reason`` is a fact without its context or end tag or, if ``fact_no`` is null, a
+    whole archive. Having both in one table lets a job write facts and rejects from a single parse.
+    Facts that were salvaged from a malformed instance are ``recovered``.
     """
-    dangling = F.when(~F.col("has_context"), "no_context")
+    is_bare, is_damaged = F.col("pos").isNull(), F.col("reason").isNotNull()
+    reason = (
+        F.when(is_bare, F.col("reason"))
+        .when(~F.col("closed"), "unclosed")
+        .when(~F.col("has_context"), "no_context")
+    )
     return (
         instance_elements(shredded)
-        .where(F.col("reason").isNotNull() | is_custom_fact(exclude))
-        .withColumn("reason", F.coalesce("reason", dangling))
-        .drop("pos", "has_context", "is_nil", "context_ref")
+        .where((is_bare & is_damaged) | is_custom_fact(exclude))
+        .withColumns({"reason": reason, "recovered": is_damaged})
+        .drop("pos", "has_context", "closed", "is_nil", "context_ref")
     )
 
 
@@ -106,32 +117,49 @@ def vet_archives(
     archives: DataFrame,
     exclude: Sequence[str] = STANDARD_MARKS,
     headers: bool = True,
+    forgiving: bool = False,
 ) -> DataFrame:
-    """``vet_facts``, with ``headers``, for the archive at each distinct ``url`` of ``wanted``.
+    """``vet_facts``, with ``headers``, for the archive at the ``url`` of each ``wanted`` row.
 
-    Other columns of ``wanted`` are carried along. A URL that was never landed has the reason
-    ``fetch_failed``. It is found by a join of its own, since an outer join to the archives would
-    shuffle all their bytes even when few are wanted.
+    Other columns of ``wanted``, which should be materialized, are carried along. A URL that was
+    never landed gives no row here; ``absent_archives`` reports it.
     """
-    shredded = shred_archives(archives.select("url", "payload").join(wanted, "url"))
+    shredded = shred_archives(with_payloads(wanted, archives), forgiving=forgiving)
+    return vet_facts(with_headers(shredded) if headers else shredded, exclude)
+
+
+def absent_archives(wanted: DataFrame, archives: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rejects for wanted URLs that were never landed. No payload is read."""
     absent = wanted.join(archives.select("url"), "url", "left_anti")
-    return vet_facts(with_headers(shredded) if headers else shredded, exclude).unionByName(
-        absent.withColumn("reason", F.lit("fetch_failed")), allowMissingColumns=True
-    )
+    failed = absent.withColumn("reason", F.lit("fetch_failed"))
+    return rejected(failed, "archive", F.col("url"), keep)
 
 
 def indexed_urls(index: DataFrame) -> DataFrame:
-    """The distinct archive URLs of an index, so that a filing listed twice is parsed once."""
+    """The distinct archive URLs of an index."""
     return index.select(F.col("id").alias("url")).dropna().distinct()
 
 
-def facts_per_listing(index: DataFrame, vetted: DataFrame) -> DataFrame:
-    """The accepted facts of each archive, once for every index row that lists it."""
-    listed = index.select(F.col("id").alias("url"), "filing_id", "cik", *MONTH)
-    return attach(typed_facts(vetted), listed, ["url"]).select(
-        "filing_id",
-        "cik",
-        *MONTH,
+def listed_archives(index: DataFrame) -> DataFrame:
+    """Each archive's ``url`` with its ``listings``, so that a filing listed twice is parsed once.
+
+    The listings of an archive that has very many are dealt into several rows, by ``lane`` from 0.
+    """
+    listing = F.struct("filing_id", "cik", *MONTH).alias("listing")
+    listed = index.dropna(subset=["id"]).select(F.col("id").alias("url"), *ITEM, listing)
+    lanes = listed.groupBy("url").agg(F.ceil(F.count("*") / _LISTINGS_PER_LANE).alias("lanes"))
+    lane = F.pmod(F.xxhash64(*ITEM), F.coalesce("lanes", F.lit(1))).alias("lane")
+    return (
+        attach(listed, lanes.where(F.col("lanes") > 1), ["url"], "left")
+        .groupBy("url", lane)
+        .agg(F.collect_list("listing").alias("listings"))
+    )
+
+
+def facts_per_listing(vetted: DataFrame) -> DataFrame:
+    """The accepted facts of ``listed_archives``, repeated in place for each listing."""
+    return typed_facts(vetted).select(
+        F.inline("listings"),
         *HEADER_PATTERNS,
         "fact_no",
         "xbrl",
@@ -145,13 +173,23 @@ def facts_per_listing(index: DataFrame, vetted: DataFrame) -> DataFrame:
 
 
 def extract_facts(
-    index: DataFrame, archives: DataFrame, exclude: Sequence[str] = STANDARD_MARKS
+    index: DataFrame,
+    archives: DataFrame,
+    exclude: Sequence[str] = STANDARD_MARKS,
+    forgiving: bool = False,
 ) -> DataFrame:
-    """For each index row, the company-specific facts of its archive with header and period."""
-    return facts_per_listing(index, vet_archives(indexed_urls(index), archives, exclude))
+    """For each index row, the company-specific facts of its archive with header and period.
+
+    No fact is shuffled. With ``forgiving``, malformed instances give the facts that are whole.
+    """
+    wanted = materialize(listed_archives(index))
+    return facts_per_listing(vet_archives(wanted, archives, exclude, forgiving=forgiving))
 
 
 def recover_facts(archives: DataFrame) -> DataFrame:
-    """The raw facts that can be salvaged from instances that are not well-formed."""
+    """The raw facts that can be salvaged from instances that are not well-formed.
+
+    A fact that is not ``closed`` lacks its end tag, so its text may be cut short.
+    """
     shredded = shred_archives(archives, forgiving=True).where(F.col("reason") == "bad_xml")
     return instance_elements(shredded).dropna(subset=["fact_no"]).drop("pos", "reason")

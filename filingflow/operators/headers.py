@@ -5,24 +5,15 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingflow.functions.concepts import HEADER_PATTERNS
 from filingflow.functions.dates import iso_date
 from filingflow.functions.evaluation import once
 from filingflow.functions.text import captured, non_blank
 from filingflow.operators.keyed import attach
 
-# Each field takes the first element whose name contains its pattern, ignoring case.
-HEADER_PATTERNS = {
-    "doc_type": "dei:DocumentType",
-    "company_name": "dei:EntityRegistrantName",
-    "symbol": "dei:TradingSymbol",
-    "amendment_flag": "dei:AmendmentFlag",
-    "fiscal_year": "dei:DocumentFiscalYearFocus",
-    "period_end": "DocumentPeriodEndDat",
-}
-
 
 def filing_headers(elements: DataFrame) -> DataFrame:
     """One typed header row per filing. An empty or unreadable field is null; none fills in."""
@@ -40,14 +31,8 @@ def filing_headers(elements: DataFrame) -> DataFrame:
 
 
 def with_headers(shredded: DataFrame) -> DataFrame:
-    """Add the header fields to shredded instances, without a shuffle."""
-
-    def first_text(pattern: str) -> Column:
-        matching = F.filter("elements", lambda e: F.lower(e["elem_name"]).contains(pattern.lower()))
-        return F.get(matching, 0)["elem_text"]
-
-    texts = {name: first_text(pattern) for name, pattern in HEADER_PATTERNS.items()}
-    return _typed(shredded.withColumns(texts))
+    """Add the typed header fields to shredded instances, without a shuffle."""
+    return _typed(shredded.select("*", "header.*"))
 
 
 def attach_headers(facts: DataFrame, headers: DataFrame) -> DataFrame:

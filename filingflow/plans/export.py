@@ -6,8 +6,15 @@ An export fills ``<output>/index``, ``<output>/facts`` and, as Parquet, ``<outpu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from filingflow.operators.facts import fact_rejects, facts_per_listing, indexed_urls, vet_archives
+from filingflow.operators.facts import (
+    absent_archives,
+    fact_rejects,
+    facts_per_listing,
+    listed_archives,
+    vet_archives,
+)
 from filingflow.operators.index import filing_index, index_fields, item_rejects, requiring_archive
 from filingflow.plans.extracts import save_rejects
 from filingflow.sources.feeds import feed_items
@@ -26,15 +33,29 @@ def export_index(feeds: DataFrame, months: Months, output: str) -> DataFrame:
     return read_index(feeds.sparkSession, f"{output}/index")
 
 
-def export_facts(feeds: DataFrame, archives: DataFrame, months: Months, output: str) -> DataFrame:
-    """Write the index and the facts of every filing in it, and return the facts as read back."""
+def export_facts(
+    feeds: DataFrame, archives: DataFrame, months: Months, output: str, forgiving: bool = False
+) -> DataFrame:
+    """Write the index and the facts of every filing in it, and return the facts as read back.
+
+    A malformed instance is rejected or, with ``forgiving``, gives the facts that are whole.
+    """
     _require_new(feeds, output)
     with cached(index_fields(feed_items(feeds.where(months.covers())))) as fields:
         index = filing_index(fields)
         write_index(index, f"{output}/index")
-        with cached(vet_archives(indexed_urls(index), archives)) as vetted:
-            write_facts(facts_per_listing(index, vetted), f"{output}/facts")
-            save_rejects(output, item_rejects(requiring_archive(fields)), fact_rejects(vetted))
+        with (
+            cached(listed_archives(index)) as wanted,
+            cached(vet_archives(wanted, archives, forgiving=forgiving)) as vetted,
+        ):
+            write_facts(facts_per_listing(vetted), f"{output}/facts")
+            once = F.col("lane") == 0
+            save_rejects(
+                output,
+                item_rejects(requiring_archive(fields)),
+                absent_archives(wanted.where(once), archives),
+                fact_rejects(vetted.where(once)),
+            )
     return read_facts(feeds.sparkSession, f"{output}/facts")
 
 

@@ -72,7 +72,7 @@ def inventory_archives(archives: DataFrame, output: str) -> DataFrame:
 def extract_raw_facts(archives: DataFrame, output: str) -> DataFrame:
     """All facts of all archives as untyped rows. Bad archives and instances are set aside."""
     shredded = shred_archives(archives.select("url", "payload"))
-    vetted = materialize(facts.instance_elements(shredded).drop("pos"))
+    vetted = materialize(facts.instance_elements(shredded).drop("pos", "closed"))
     save_rejects(output, facts.fact_rejects(vetted))
     return accepted(vetted).dropna(subset=["fact_no"])
 
@@ -95,15 +95,21 @@ def extract_loose_facts(items: DataFrame, downloads: Downloads, output: str) ->
 
 
 def gather_rejects(feeds: DataFrame, downloads: Downloads, output: str) -> DataFrame:
-    """All that the index, fact and mirror jobs would set aside, without writing their results."""
+    """All that the index, fact and mirror jobs would set aside, without writing their results.
+
+    Nearly all archives are listed and few facts are rejected, so all archives are parsed where they
+    lie, and only the rejects are joined to the index.
+    """
     with cached(feed_items(feeds).drop("raw_xml")) as items:
         fields = index_fields(items)
-        vetted = facts.vet_archives(facts.indexed_urls(filing_index(fields)), downloads.archives)
+        listed = facts.indexed_urls(filing_index(fields))
+        vetted = facts.vet_facts(shred_archives(downloads.archives.select("url", "payload")))
         return save_rejects(
             output,
             feed_rejects(feeds),
             item_rejects(requiring_archive(fields)),
-            facts.fact_rejects(vetted),
+            facts.absent_archives(listed, downloads.archives),
+            facts.fact_rejects(vetted.join(listed, "url", "left_semi")),
             path_rejects(choose_sources(loose_targets(items), downloads)),
         )
 

@@ -71,15 +71,10 @@ def select_instance(
     That member is picked whatever it holds; extend ``side_files`` to pass over other endings.
     Where there is no pick, ``reason`` is ``bad_zip`` or ``no_instance``.
     """
-
-    def pick(payload: bytes) -> Iterator[Instance]:
-        instance = read_instance(payload, side_files)
-        yield instance if with_content else instance._replace(content=None)
-
     return expand_rows(
         archives,
         ["payload"],
-        pick,
+        lambda payload: [read_instance(payload, side_files, with_content)],
         "reason string, candidates int, member_name string, member_pos int, size_bytes bigint, "
         "content binary",
     )
@@ -99,22 +94,37 @@ def pack_archives(files: DataFrame) -> DataFrame:
     return expand_rows(filings, ["members"], _pack, "payload binary")
 
 
-def read_instance(payload: bytes, side_files: Sequence[str] = SIDE_FILE_ENDINGS) -> Instance:
+def read_instance(
+    payload: bytes, side_files: Sequence[str] = SIDE_FILE_ENDINGS, with_content: bool = True
+) -> Instance:
     """Pick and unpack the instance of one archive. No other member is inflated."""
     try:
         with ZipFile(io.BytesIO(payload)) as archive:
-            candidates = [
-                (position, member)
-                for position, member in enumerate(archive.infolist())
-                if not member.orig_filename.endswith(tuple(side_files))
-            ]
+            candidates = instance_candidates(archive, side_files)
             if not candidates:
                 return Instance("no_instance", candidates=0)
             position, member = candidates[0]
-            content = archive.read(member)
+            content = archive.read(member) if with_content else None
+            size = len(content) if with_content else sum(map(len, inflate(archive, member)))
     except ZIP_ERRORS:
         return Instance("bad_zip")
-    return Instance(None, len(candidates), member.orig_filename, position, len(content), content)
+    return Instance(None, len(candidates), member.orig_filename, position, size, content)
+
+
+def instance_candidates(archive: ZipFile, side_files: Sequence[str]) -> list[tuple[int, ZipInfo]]:
+    """The members that are no schema or linkbase, with their positions."""
+    return [
+        (position, member)
+        for position, member in enumerate(archive.infolist())
+        if not member.orig_filename.endswith(tuple(side_files))
+    ]
+
+
+def inflate(archive: ZipFile, member: ZipInfo) -> Iterator[bytes]:
+    """A member's bytes, a megabyte at a time. A wrong checksum raises an error with the last."""
+    with archive.open(member) as stream:
+        while chunk := stream.read(1 << 20):
+            yield chunk
 
 
 def read_member(payload: bytes, ending: str) -> bytes | None:
@@ -133,12 +143,11 @@ def _members(payload: bytes, with_content: bool) -> list[tuple]:
         with ZipFile(io.BytesIO(payload)) as archive:
             for position, member in enumerate(archive.infolist()):
                 digest, size, chunks = hashlib.sha256(), 0, []
-                with archive.open(member) as stream:
-                    while chunk := stream.read(1 << 20):
-                        digest.update(chunk)
-                        size += len(chunk)
-                        if with_content:
-                            chunks.append(chunk)
+                for chunk in inflate(archive, member):
+                    digest.update(chunk)
+                    size += len(chunk)
+                    if with_content:
+                        chunks.append(chunk)
                 content = b"".join(chunks) if with_content else None
                 name = member.orig_filename
                 rows.append((position, name, size, digest.hexdigest(), content, None))

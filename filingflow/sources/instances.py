@@ -6,31 +6,47 @@ Python. That walk only flattens it: choosing, typing and scaling facts is left t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import io
+from collections import deque
+from collections.abc import Callable, Container, Iterator, Sequence
+from functools import partial
 from itertools import count
+from typing import NamedTuple
 from xml.etree.ElementTree import Element
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
 
+from filingflow.functions.concepts import HEADER_PATTERNS
 from filingflow.functions.text import WHITE_SPACE
-from filingflow.sources.archives import SIDE_FILE_ENDINGS, read_instance
+from filingflow.sources.archives import SIDE_FILE_ENDINGS, ZIP_ERRORS, inflate, instance_candidates
 from filingflow.sources.rowwise import expand_rows
-from filingflow.sources.xml_trees import parse_forgivingly, parse_strictly
+from filingflow.sources.xml_trees import MalformedXml, parse_forgivingly, parse_in_pieces
 
-SHREDDED_SCHEMA = """
+SHREDDED_SCHEMA = f"""
     elements array<struct<
         pos: int, fact_no: int, elem_name: string, context_ref: string, unit_ref: string,
         decimals: string, is_nil: boolean, elem_text: string,
-        has_context: boolean, instant_text: string, start_text: string, end_text: string
+        has_context: boolean, instant_text: string, start_text: string, end_text: string,
+        closed: boolean
     >>,
     contexts array<struct<
         pos: int, context_id: string, instant_text: string, start_text: string, end_text: string,
         dims: array<struct<axis: string, axis_member: string>>
     >>,
-    reason string
+    reason string,
+    header struct<{", ".join(f"{field}: string" for field in HEADER_PATTERNS)}>
 """
 
-Shredded = tuple[list[tuple], list[tuple], str | None]
+
+class Shredded(NamedTuple):
+    """A record of ``SHREDDED_SCHEMA``: a whole instance, or about a megabyte of a large one."""
+
+    elements: list[tuple]
+    contexts: list[tuple]
+    reason: str | None = None
+    header: dict[str, str] | None = None
+
 
 _CONTEXT = ("context", "xbrli:context")
 _CONTEXT_OR_UNIT = frozenset({*_CONTEXT, "unit", "xbrli:unit"})
@@ -43,12 +59,17 @@ _NO_CONTEXT = (False, None, None, None)
 def shred_instances(instances: DataFrame, forgiving: bool = False) -> DataFrame:
     """Replace the XML bytes in ``content`` with ``elements``, ``contexts`` and a ``reason``.
 
+    A large instance becomes several rows, each with the raw texts of the whole one's ``header``.
     Facts, the elements with a ``contextRef``, are numbered by ``fact_no``. Each carries the period
     of the first context with its id, which spares a join of the two largest tables. A malformed
-    instance has the reason ``bad_xml``, and no elements unless ``forgiving`` is set.
+    instance has the reason ``bad_xml``, and no elements unless ``forgiving`` is set; those that
+    lack their end tag are then not ``closed``.
     """
     return expand_rows(
-        instances, ["content"], lambda content: [_shred(content or b"", forgiving)], SHREDDED_SCHEMA
+        instances,
+        ["content"],
+        lambda content: _shred(lambda: iter([content or b""]), forgiving),
+        SHREDDED_SCHEMA,
     )
 
 
@@ -56,60 +77,106 @@ def shred_archives(
     archives: DataFrame, side_files: Sequence[str] = SIDE_FILE_ENDINGS, forgiving: bool = False
 ) -> DataFrame:
     """``select_instance`` and ``shred_instances`` in one, so unpacked bytes stay in the task."""
-    return expand_rows(
-        archives,
-        ["payload"],
-        lambda payload: [shred_archive(payload, side_files, forgiving)],
-        SHREDDED_SCHEMA,
-    )
+    shred = partial(shred_archive, side_files=side_files, forgiving=forgiving)
+    return expand_rows(archives, ["payload"], shred, SHREDDED_SCHEMA)
 
 
 def shred_archive(
     payload: bytes, side_files: Sequence[str] = SIDE_FILE_ENDINGS, forgiving: bool = False
-) -> Shredded:
-    """One archive as a record of ``SHREDDED_SCHEMA``."""
-    instance = read_instance(payload, side_files)
-    return ([], [], instance.reason) if instance.reason else _shred(instance.content, forgiving)
-
-
-def _shred(content: bytes, forgiving: bool) -> Shredded:
-    root = parse_strictly(content)
-    if root is not None:
-        return *_flatten(root), None
-    if forgiving:
-        return *_flatten(parse_forgivingly(content)), "bad_xml"
-    return [], [], "bad_xml"
-
-
-def _flatten(root: Element) -> tuple[list[tuple], list[tuple]]:
-    everything = list(root.iter())
-    contexts, periods, scaffolding = [], {}, {root}
-    for element in [element for element in everything if element.tag in _CONTEXT_OR_UNIT]:
-        scaffolding.update(element.iter())
-        if element.tag in _CONTEXT:
-            dates = _period_dates(element)
-            dims = [(d.get("dimension"), _text(d)) for n in _DIMENSIONS for d in element.iter(n)]
-            contexts.append((len(contexts), element.get("id"), *dates, dims))
-            periods.setdefault(element.get("id"), (True, *dates))
-    periods.pop(None, None)
-    reported = [e for e in everything if e not in scaffolding or e.get("contextRef") is not None]
-    return list(_element_records(reported, periods)), contexts
-
-
-def _element_records(elements: Iterable[Element], periods: dict[str, tuple]) -> Iterator[tuple]:
-    fact_numbers = count()
-    for position, element in enumerate(elements):
+) -> Iterator[Shredded]:
+    """The records of one archive, at least one."""
+    try:
+        with ZipFile(io.BytesIO(payload)) as archive:
+            if candidates := instance_candidates(archive, side_files):
+                yield from _shred(partial(inflate, archive, candidates[0][1]), forgiving)
+            else:
+                yield Shredded([], [], "no_instance")
+    except ZIP_ERRORS:
+        yield Shredded([], [], "bad_zip")
+
+
+def _shred(read: Callable[[], Iterator[bytes]], forgiving: bool) -> Iterator[Shredded]:
+    """An instance of several pieces is read twice: a context or damage may be in the last."""
+    flattener, chunks, pieces = _Flattener(), read(), 0
+    try:
+        for piece in parse_in_pieces(chunks, _is_divisible):
+            flattener.survey(piece)
+            pieces += 1
+    except MalformedXml:
+        # Reading on shows whether the damage is really that of the archive.
+        deque(chunks, maxlen=0)
+        yield _salvage(b"".join(read())) if forgiving else Shredded([], [], "bad_xml")
+        return
+    again = [piece] if pieces == 1 else parse_in_pieces(read(), _is_divisible)
+    yield from map(flattener.flatten, again)
+
+
+def _salvage(content: bytes) -> Shredded:
+    root, unclosed = parse_forgivingly(content)
+    flattener = _Flattener()
+    flattener.survey(root)
+    has_facts = any(element.get("contextRef") is not None for element in root.iter())
+    salvaged = flattener.flatten(root, unclosed) if has_facts else Shredded([], [])
+    return salvaged._replace(reason="bad_xml")
+
+
+def _is_divisible(root: Element) -> bool:
+    return root.tag not in _CONTEXT_OR_UNIT and root.get("contextRef") is None
+
+
+class _Flattener:
+    """Numbers the elements and contexts of one instance across its pieces."""
+
+    def __init__(self) -> None:
+        self._periods: dict[str, tuple] = {}
+        self._header: dict[str, str] = {}
+        self._positions, self._fact_numbers, self._context_positions = count(), count(), count()
+
+    def survey(self, piece: Element) -> None:
+        """Note the periods and header fields in a piece, which the facts of all pieces need."""
+        firsts: dict[str, Element] = {}
+        for element in piece.iter():
+            firsts.setdefault(element.tag, element)
+            if element.tag in _CONTEXT and element.get("id") is not None:
+                self._periods.setdefault(element.get("id"), (True, *_period_dates(element)))
+        names = [(name.lower(), element) for name, element in firsts.items()]
+        for field in HEADER_PATTERNS.keys() - self._header.keys():
+            pattern = HEADER_PATTERNS[field].lower()
+            if matches := [element for name, element in names if pattern in name]:
+                self._header[field] = _text(matches[0])
+
+    def flatten(self, piece: Element, unclosed: Container[Element] = ()) -> Shredded:
+        """The record of the next piece."""
+        everything = list(piece.iter())
+        contexts, scaffolding = [], {piece}
+        for element in [element for element in everything if element.tag in _CONTEXT_OR_UNIT]:
+            scaffolding.update(element.iter())
+            if element.tag in _CONTEXT:
+                contexts.append(self._context_record(element))
+        elements = [
+            self._element_record(element, element not in unclosed)
+            for element in everything
+            if element not in scaffolding or element.get("contextRef") is not None
+        ]
+        return Shredded(elements, contexts, None, self._header)
+
+    def _context_record(self, context: Element) -> tuple:
+        dims = [(d.get("dimension"), _text(d)) for name in _DIMENSIONS for d in context.iter(name)]
+        return next(self._context_positions), context.get("id"), *_period_dates(context), dims
+
+    def _element_record(self, element: Element, closed: bool) -> tuple:
         context_ref = element.get("contextRef")
-        yield (
-            position,
-            None if context_ref is None else next(fact_numbers),
+        return (
+            next(self._positions),
+            None if context_ref is None else next(self._fact_numbers),
             element.tag,
             context_ref,
             element.get("unitRef"),
             element.get("decimals"),
             element.get("xsi:nil") in ("true", "1"),
             _text(element),
-            *periods.get(context_ref, _NO_CONTEXT),
+            *self._periods.get(context_ref, _NO_CONTEXT),
+            closed,
         )
 
 

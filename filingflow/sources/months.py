@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +18,15 @@ DEFAULT_MONTH = 1
 
 MONTH = ["feed_year", "feed_month"]
 
+Month = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Months:
     """An inclusive range of ``(year, month)`` pairs. A reversed range is empty."""
 
-    first: tuple[int, int]
-    last: tuple[int, int]
+    first: Month
+    last: Month
 
     def __post_init__(self) -> None:
         for _, month in (self.first, self.last):
@@ -49,7 +51,7 @@ class Months:
         """The months, counted from January of year 0."""
         return range(self.first[0] * 12 + self.first[1] - 1, self.last[0] * 12 + self.last[1])
 
-    def __iter__(self) -> Iterator[tuple[int, int]]:
+    def __iter__(self) -> Iterator[Month]:
         return ((number // 12, number % 12 + 1) for number in self.numbers)
 
     def covers(self) -> Column:
@@ -62,6 +64,12 @@ class Months:
         )
 
 
+def in_months(months: Iterable[Month]) -> Column:
+    """A filter on ``feed_year`` and ``feed_month`` for months that need not adjoin."""
+    codes = [year * 100 + month for year, month in months]
+    return (F.col("feed_year") * 100 + F.col("feed_month")).isin(codes)
+
+
 def month_range(spark: SparkSession, months: Months, base_url: str = FEED_BASE_URL) -> DataFrame:
     """One row per month, with the name and URL of its feed."""
     numbers = months.numbers

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filingflow.storage.paths import SharedPath
+
 # Output is handed back whenever about this much has built up, however much the input inflates.
 _BATCH_BYTES = 16 << 20
 _BYTES_PER_RECORD = 200
 
+# A Parquet row group is read by one task and may be this large.
+_ROW_GROUP_BYTES = 128 << 20
+
+# Parsing this many stored bytes of documents is worth a task of its own.
+_PARSED_BYTES_PER_TASK = 128 << 10
+
 
 def expand_rows(
     rows: DataFrame, inputs: Sequence[str], produce: Callable[..., Iterable[tuple]], schema: str
@@ -59,6 +68,21 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def parsing_tasks(scan: DataFrame) -> int | None:
+    """Over how many tasks to deal a table's rows so that every core takes part in parsing them.
+
+    ``None`` for a table that has a file or row group for each core, and so is parsed where it is
+    read, and for one that is too small to be worth it.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return None
+    size = sum(SharedPath(spark, unquote(file)).size() for file in files)
+    tasks = min(cores, size // _PARSED_BYTES_PER_TASK)
+    return tasks if tasks > len(files) and size < cores * _ROW_GROUP_BYTES else None
+
+
 def _rough_size(record: tuple) -> int:
     size = _BYTES_PER_RECORD
     for value in record:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingflow.sources.rowwise import parsing_tasks
 from filingflow.storage.paths import SharedPath
 
 SCHEMAS = {
@@ -12,6 +13,7 @@ SCHEMAS = {
         "payload binary"
     ),
     "archives": "url string, fetched_at timestamp, payload binary",
+    "damaged_archives": "url string, fetched_at timestamp, payload binary",
     "single_files": "url string, fetched_at timestamp, payload binary",
     "mirror_files": "target_path string, size_bytes bigint, modified_at timestamp",
     "request_log": (
@@ -39,14 +41,14 @@ SCHEMAS = {
         "date_to date, owner_mode string, max_count int"
     ),
     "searches": "search_id bigint, search_kind string, search_text string",
+    "standard_concepts": "standard_concept string, label_text string, definition string",
+    "concept_labels": "label_id bigint, cik string, concept string, label_text string",
+    "concept_reviews": (
+        "review_id bigint, cik string, concept string, reviewed_at timestamp, "
+        "standard_concept string"
+    ),
 }
 
-# A Parquet row group is read by one task and may be this large.
-_ROW_GROUP_BYTES = 128 << 20
-
-# Parsing this many stored bytes of documents is worth a task of its own.
-_PARSED_BYTES_PER_TASK = 128 << 10
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the named table lies."""
@@ -64,12 +66,8 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     A table with a row group for each core is read as it lies, and its bytes are not shuffled.
     """
     rows = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = SharedPath(spark, table_path(folder, name)).size()
-    tasks = min(cores, size // _PARSED_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(tasks, rows.columns[0])
+    tasks = parsing_tasks(rows)
+    return rows.repartition(tasks, rows.columns[0]) if tasks else rows
 
 
 def register_views(spark: SparkSession, folder: str) -> None:

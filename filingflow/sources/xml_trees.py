@@ -5,6 +5,8 @@ from __future__ import annotations
 import codecs
 import html
 import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import Element, SubElement, TreeBuilder
 from xml.parsers import expat
 
@@ -15,71 +17,142 @@ _TOKEN = re.compile(
     r"|<!\[CDATA\[(?P<cdata>.*?)(?:]]>|\Z)"
     r"|<[?!][^<>]*>?"
     r"|<(?P<closing>/?)(?P<name>[^\W\d][^\s/<>]*+)(?P<attributes>[^<>]*+)>"
+    r"|</?(?:[^\W\d][^<>]*+)?\Z"
     r"|(?P<text><|[^<]+)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s/]+))""")
+_REFERENCE = re.compile(r"&#?\w{1,32};")
 
+_READ_BY_EXPAT = ("utf-8", "utf-8-sig", "utf-16")
 
-def parse_strictly(content: bytes, allow_entities: bool = False) -> Element | None:
-    """The root of a well-formed document in its declared encoding, or ``None``.
 
-    Declared entities can expand to far more than was downloaded, so by default they count as
-    malformed. External entities are never read.
-    """
+class MalformedXml(Exception):
+    """A document is not well-formed in its declared encoding."""
+
+
+def parse_strictly(content: bytes, allow_entities: bool = False) -> Element | None:
+    """The root of a well-formed document in its declared encoding, or ``None``."""
     try:
-        try:
-            return _parse(content, allow_entities)
-        except ValueError:
-            # expat reads no multi-byte encoding other than UTF-8 and UTF-16 by itself.
-            return _parse(content.decode(_encoding(content)), allow_entities)
-    except (expat.ExpatError, LookupError, ValueError):
+        return next(parse_in_pieces(iter([content]), lambda root: False, allow_entities))
+    except MalformedXml:
         return None
 
 
-def parse_forgivingly(content: bytes) -> Element:
-    """A tree of whatever can be made out in a damaged document, under a nameless root.
+def parse_in_pieces(
+    chunks: Iterator[bytes], divisible: Callable[[Element], bool], allow_entities: bool = False
+) -> Iterator[Element]:
+    """Trees that between them hold the root's children, so that no large document is held whole.
 
-    Stray end tags are ignored and declared entities stay unexpanded. An element that is never
-    closed keeps only the text before its first child, and its children become its siblings. An
-    element whose text the end of the document cuts off is left out, as its value may be partial.
+    If the root is ``divisible``, its finished children are handed over before each further chunk.
+    Raises ``MalformedXml`` on reaching damage. Declared entities can expand to far more than was
+    downloaded, so by default they count as damage. External entities are never read.
     """
-    root = Element("")
-    path = [root]
+    head = next(chunks, b"")
+    parser = _StrictParser(_encoding(head), allow_entities)
+    parser.feed(head)
+    for chunk in chunks:
+        root = parser.root
+        if root is not None and len(root) > 1 and divisible(root):
+            piece = Element(root.tag)
+            piece.extend(root[:-1])
+            del root[:-1]
+            yield piece
+        parser.feed(chunk)
+    parser.feed(b"", final=True)
+    yield parser.root
+
+
+def parse_forgivingly(content: bytes) -> tuple[Element, set[Element]]:
+    """What can be made out in a damaged document, under a nameless root, and what was never closed.
+
+    An end tag closes the nearest open element of its name, in any case, and is ignored if there is
+    none. An element that is never closed keeps only the text before its first child, and its
+    children become its siblings. Of a repeated attribute the first counts, declared entities stay
+    unexpanded, and a tag that the end of the document cuts off is left out.
+    """
+    tree = _ForgivingTree()
     for token in _TOKEN.finditer(_decode_leniently(content)):
         if token["text"] or token["cdata"]:
-            _add_text(path[-1], token["cdata"] or html.unescape(token["text"]))
+            tree.add_text(token["cdata"] or _unescaped(token["text"]))
         elif token["closing"]:
-            depths = (n for n in range(len(path) - 1, 0, -1) if path[n].tag == token["name"])
-            if depth := next(depths, None):
-                _abandon_below(path, depth)
-                path.pop()
+            tree.close(token["name"])
         elif token["name"]:
-            attributes = {
-                name: html.unescape("".join(value))
-                for name, *value in _ATTRIBUTE.findall(token["attributes"])
-            }
-            element = SubElement(path[-1], token["name"], attributes)
-            if not token["attributes"].endswith("/"):
-                path.append(element)
-    if len(path) > 1 and len(path[-1]) == 0:
-        cut_off = path.pop()
-        path[-1].remove(cut_off)
-    _abandon_below(path, 0)
-    return root
-
-
-def _parse(content: bytes | str, allow_entities: bool) -> Element:
-    builder = TreeBuilder()
-    parser = expat.ParserCreate()
-    parser.buffer_text = True
-    parser.StartElementHandler = builder.start
-    parser.EndElementHandler = builder.end
-    parser.CharacterDataHandler = builder.data
-    if not allow_entities:
-        parser.EntityDeclHandler = _refuse_entity
-    parser.Parse(content, True)
-    return builder.close()
+            written = reversed(_ATTRIBUTE.findall(token["attributes"]))
+            tree.open(token["name"], {name: _unescaped("".join(value)) for name, *value in written})
+            if token["attributes"].endswith("/"):
+                tree.close(token["name"])
+    return tree.finish(), tree.unclosed
+
+
+class _StrictParser:
+    def __init__(self, encoding: str, allow_entities: bool) -> None:
+        self.root: Element | None = None
+        self._builder = TreeBuilder()
+        self._expat = expat.ParserCreate()
+        self._expat.buffer_text = True
+        self._expat.StartElementHandler = self._start_root
+        self._expat.EndElementHandler = self._builder.end
+        self._expat.CharacterDataHandler = self._builder.data
+        if not allow_entities:
+            self._expat.EntityDeclHandler = _refuse_entity
+        self._decoder = None
+        if encoding.lower() not in _READ_BY_EXPAT:
+            try:
+                b" ".decode(encoding, "ignore")
+            except (LookupError, ValueError) as error:
+                raise MalformedXml(f"{encoding} is no encoding of text") from error
+            self._decoder = codecs.getincrementaldecoder(encoding)()
+
+    def feed(self, chunk: bytes, final: bool = False) -> None:
+        try:
+            self._expat.Parse(self._decoder.decode(chunk, final) if self._decoder else chunk, final)
+        except (expat.ExpatError, LookupError, ValueError) as error:
+            raise MalformedXml(str(error)) from error
+
+    def _start_root(self, name: str, attributes: dict[str, str]) -> None:
+        self.root = self._builder.start(name, attributes)
+        self._expat.StartElementHandler = self._builder.start
+
+
+class _ForgivingTree:
+    def __init__(self) -> None:
+        self.unclosed: set[Element] = set()
+        self._path = [Element("")]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def add_text(self, text: str) -> None:
+        parent = self._path[-1]
+        if len(parent):
+            parent[-1].tail = (parent[-1].tail or "") + text
+        else:
+            parent.text = (parent.text or "") + text
+
+    def open(self, name: str, attributes: dict[str, str]) -> None:
+        self._depths[name.lower()].append(len(self._path))
+        self._path.append(SubElement(self._path[-1], name, attributes))
+
+    def close(self, name: str) -> None:
+        if depths := self._depths[name.lower()]:
+            self._abandon_below(depths.pop())
+            self._path.pop()
+
+    def finish(self) -> Element:
+        self._abandon_below(0)
+        return self._path[0]
+
+    def _abandon_below(self, depth: int) -> None:
+        """End each open element below ``depth`` where its first child starts."""
+        for element in self._path[depth + 1 :]:
+            self.unclosed.add(element)
+            self._depths[element.tag.lower()].pop()
+            self._path[depth].extend(list(element))
+            del element[:]
+        del self._path[depth + 1 :]
+
+
+def _unescaped(text: str) -> str:
+    return _REFERENCE.sub(lambda reference: html.unescape(reference[0]), text)
 
 
 def _refuse_entity(name: str, *details: object) -> None:
@@ -98,18 +171,3 @@ def _decode_leniently(content: bytes) -> str:
         return content.decode(_encoding(content), "replace")
     except (LookupError, ValueError):
         return content.decode("utf-8", "replace")
-
-
-def _add_text(parent: Element, text: str) -> None:
-    if len(parent):
-        parent[-1].tail = (parent[-1].tail or "") + text
-    else:
-        parent.text = (parent.text or "") + text
-
-
-def _abandon_below(path: list[Element], depth: int) -> None:
-    """End each open element below ``depth`` where its first child starts."""
-    for unclosed in path[depth + 1 :]:
-        path[depth].extend(list(unclosed))
-        del unclosed[:]
-    del path[depth + 1 :]
