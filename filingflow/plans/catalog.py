@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingflow.functions.dates import month_code
 from filingflow.operators.catalog import (
     CATALOG_KEY,
     CATALOG_VALUES,
@@ -26,7 +27,7 @@ CATALOG_SCHEMA = (
     "company string, published date, rss_link string, xbrl_link string, form_type string, "
     "rpt_period date, full_rss string, "
     "batch_seq bigint, published_at timestamp, filing_id string, listing_id bigint, "
-    "published_year int"
+    "published_month int"
 )
 
 
@@ -36,7 +37,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = CATALOG_KEY) -> None:
         self.key = key
         self.entries = StoredTable(
-            spark, f"{path}/entries", CATALOG_SCHEMA, ["published_year"], sort_by=key
+            spark, f"{path}/entries", CATALOG_SCHEMA, ["published_month"], sort_by=key
         )
         self.rejects = StoredTable(spark, f"{path}/rejects", REJECT_SCHEMA, ["stage"])
 
@@ -63,7 +64,7 @@ def rebuild_catalog(items: DataFrame, catalog: Catalog) -> None:
 def upsert_catalog(listings: DataFrame, catalog: Catalog, reset: bool = False) -> None:
     """Merge a batch of listings into the catalog, or with ``reset`` into an emptied one.
 
-    Only the years that the batch touches are rewritten. Each row remembers its batch, so batches
+    Only the months that the batch changes are rewritten. Each row remembers its batch, so batches
     can come in any order or grouping, or twice, with the same result.
     """
 
@@ -80,4 +81,4 @@ def upsert_catalog(listings: DataFrame, catalog: Catalog, reset: bool = False) -
 
 
 def _entries(vetted: DataFrame) -> DataFrame:
-    return accepted(vetted).withColumn("published_year", F.year("published"))
+    return accepted(vetted).withColumn("published_month", month_code("published"))

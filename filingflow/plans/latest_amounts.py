@@ -3,34 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from filingflow.functions.dates import month_code
 from filingflow.operators.amounts import as_latest, combine_latest
 from filingflow.storage.stored_table import StoredTable
 
 LATEST_SCHEMA = (
     "cik string, concept string, unit string, period_end date, span_days int, "
-    "amount decimal(38,6), filing_id string, filed date, first_filed date, period_year int"
+    "amount decimal(38,6), filing_id string, filed date, first_filed date, period_month int"
 )
 
 
 class LatestAmounts:
-    """A table at ``path``, divided by the year in which each period ends."""
+    """A table at ``path``, divided by the month in which each period ends."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, LATEST_SCHEMA, ["period_year"], ["concept", "cik"])
+        self.table = StoredTable(spark, path, LATEST_SCHEMA, ["period_month"], ["concept", "cik"])
 
     def read(self) -> DataFrame:
         """One row per company, concept, unit and period."""
-        return self.table.read().drop("period_year")
+        return self.table.read().drop("period_month")
 
     def merge(self, reports: DataFrame) -> None:
-        """Merge in the reported amounts of some filings, rewriting only the years they report on.
+        """Merge in the reported amounts of some filings, rewriting only the months that change.
 
         A filing that comes late never replaces a newer one, and a repeated load changes nothing.
         """
-        self.table.merge(_by_year(as_latest(reports)), lambda rows: _by_year(combine_latest(rows)))
+        self.table.merge(_monthly(as_latest(reports)), lambda rows: _monthly(combine_latest(rows)))
 
 
-def _by_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("period_year", F.year("period_end"))
+def _monthly(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period_month", month_code("period_end"))

@@ -24,6 +24,7 @@ def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     catalog = Catalog(spark, scratch_folder(spark, "catalog"))
     for load in slices(Inputs(spark, folder).table("listings"), F.col("batch_seq"), LOADS):
         upsert_catalog(load, catalog)
+        catalog.entries.expire()
     return catalog.read()
 
 

@@ -20,11 +20,12 @@ def reported_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of most recent amounts, after all filings have been merged into it."""
-    table = LatestAmounts(spark, scratch_folder(spark, "latest-amounts"))
+    latest = LatestAmounts(spark, scratch_folder(spark, "latest-amounts"))
     reports = materialize(Inputs(spark, folder).reports())
     for load in slices(reports, F.unix_date("filed"), LOADS):
-        table.merge(load)
-    return table.read()
+        latest.merge(load)
+        latest.table.expire()
+    return latest.read()
 
 
 def restated_amounts(spark: SparkSession, folder: str) -> DataFrame:

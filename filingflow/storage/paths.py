@@ -69,17 +69,22 @@ class SharedPath:
 class OwnFolder(SharedPath):
     """A new folder with a random name: the only kind of path that this library ever removes.
 
-    It goes when its ``with`` block ends, or else when the application does.
+    It goes when its ``with`` block ends or, unless it is ``lasting``, when the application does.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, label: str, lasting: bool = False) -> None:
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
-        self._files.deleteOnExit(self._path)
+        if not lasting:
+            self._files.deleteOnExit(self._path)
 
     def __enter__(self) -> OwnFolder:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._files.delete(self._path, True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._path)
+
+    def remove(self, subfolder: str = "") -> None:
+        """Delete this folder, or one that was made inside it."""
+        self._files.delete((self / subfolder)._path, True)

@@ -1,32 +1,43 @@
 """A partitioned Parquet table whose changes are all-or-nothing.
 
 Overwriting Parquet in place loses rows when a job stops halfway. Here every write goes to a new
-folder, ``data/load=<id>``, and counts only once a small file under ``commits`` lists it. Nothing
-is deleted, so a DataFrame keeps the rows it was read with. A table has one writer at a time.
+folder, ``data/load=<id>``, and counts only once a small file under ``commits`` lists it. A
+DataFrame keeps the rows it was read with until ``expire`` is called. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingflow.storage.paths import SharedPath
+from filingflow.session import configured
+from filingflow.storage.paths import OwnFolder, SharedPath
+from filingflow.storage.scratch import cached
 
 Partition = tuple[int | str, ...]
 
+# A file takes about as long to create however small it is, so small partitions use all cores too.
+_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
+# Up to a few hundred folders are listed faster directly than by a Spark job.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """The loads that make up each partition, and the token of the last write that had one."""
+    """Each partition's loads and what it was made from, and the last token that a write had."""
 
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
     token: str | None = None
+    origins: dict[str, str] = field(default_factory=dict)
 
     def repeats(self, token: str | None) -> bool:
         return token is not None and token == self.token
@@ -54,6 +65,8 @@ class StoredTable:
         self._sort_by = list(sort_by)
         self._data = SharedPath(spark, f"{path}/data")
         self._commits = SharedPath(spark, f"{path}/commits")
+        self._seen = _Commit()
+        self._written: dict[OwnFolder, set[str]] = {}
 
     def read(self) -> DataFrame:
         """The rows as of the last finished write."""
@@ -64,10 +77,29 @@ class StoredTable:
         loads = self._current().loads
         return [partition for partition in partitions if self._folder(partition) not in loads]
 
+    def outdated(self, origins: Mapping[Partition, str]) -> list[Partition]:
+        """Those of the partitions that were written, but from something else than is given."""
+        current = self._current()
+        return sorted(
+            partition
+            for partition, origin in origins.items()
+            if self._folder(partition) in current.loads
+            and current.origins.get(self._folder(partition)) != origin
+        )
+
+    def checksums(
+        self, rows: DataFrame, including: Iterable[Partition] = ()
+    ) -> dict[Partition, str]:
+        """For each partition, a text that tells its share of the rows from any other."""
+        # A hash skips nulls, so where they stand is hashed as well.
+        row = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+        sums = rows.groupBy(*self._partition_by).agg(F.sum(row).cast("string")).collect()
+        return dict.fromkeys(including, "") | {tuple(found[:-1]): found[-1] for found in sums}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         current = self._current()
-        self._commit(current, self._write(self._clustered(rows)))
+        self._commit(current, self._write(rows))
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add rows and return them as stored. Repeating the last ``token`` adds nothing.
@@ -75,24 +107,32 @@ class StoredTable:
         The rows are computed even then, since a replayed micro-batch must still update its state.
         """
         current = self._current()
-        added = self._write(self._clustered(rows))
+        added = self._write(rows)
         if not added or current.repeats(token):
             return self._scan({})
         grown = {folder: current.loads.get(folder, []) + new for folder, new in added.items()}
         self._commit(current, current.loads | grown, token)
         return self._scan(added)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Make the rows the content of the given partitions and leave all others alone."""
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Partition] | Mapping[Partition, str]
+    ) -> None:
+        """Make the rows the content of the given partitions and leave all others alone.
+
+        A mapping also gives each partition's origin, which ``outdated`` later compares with.
+        """
         current = self._current()
-        emptied = {self._folder(partition): [] for partition in partitions}
-        self._commit(current, current.loads | emptied | self._write(self._clustered(rows)))
+        named = partitions if isinstance(partitions, Mapping) else dict.fromkeys(partitions, "")
+        origins = {self._folder(partition): origin for partition, origin in named.items()}
+        loads = current.loads | dict.fromkeys(origins, []) | self._write(rows)
+        self._commit(current, loads, origins=origins)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str | None = None
     ) -> None:
-        """Rewrite the partitions that the rows touch as ``combine`` of stored and new rows.
+        """Replace stored rows with ``combine`` of stored and new ones.
 
+        Only the partitions that the rows touch are read, and only those that change are written.
         Rows that ``combine`` reduces to one must lie in the same partition. The partition columns
         are read first, so cache rows that are costly to compute. ``token`` is as for ``append``.
         """
@@ -100,14 +140,33 @@ class StoredTable:
         touched = map(self._folder, rows.select(self._partition_by).distinct().collect())
         if current.repeats(token):
             return
-        stored = self._scan({folder: current.loads.get(folder, []) for folder in touched})
-        merged = combine(stored.union(rows.select(self._columns)))
-        self._commit(current, current.loads | self._write(merged), token)
+        held = {folder: current.loads[folder] for folder in touched if current.loads.get(folder)}
+        rows = rows.select(self._columns)
+        written = self._write_changes(held, rows, combine) if held else self._write(combine(rows))
+        if written:
+            self._commit(current, current.loads | written, token)
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few large ones."""
         self.overwrite(self.read())
 
+    def expire(self, keep: int = 1) -> None:
+        """Remove the data that this object wrote and none of the last ``keep`` versions uses.
+
+        What other runs wrote is never removed; ``unused_folders`` lists it.
+        """
+        newest = self._current().number
+        versions = map(self._read_commit, range(max(1, newest - keep + 1), newest + 1))
+        used = {path for version in versions for path in self._paths(version.loads)}
+        for load, folders in list(self._written.items()):
+            location = str(load)
+            for folder in [folder for folder in folders if f"{location}/{folder}" not in used]:
+                load.remove(folder)
+                folders.remove(folder)
+            if not folders:
+                load.remove()
+                del self._written[load]
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for a retention policy to dispose of."""
         used = set(self._paths(self._current().loads))
@@ -129,29 +188,61 @@ class StoredTable:
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
         reader = self._spark.read.schema(f"{self._schema}, load string")
-        return reader.option("basePath", str(self._data)).parquet(*paths).select(self._columns)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into files of a good size, a large one over many tasks."""
-        return rows.hint("rebalance", *self._partition_by)
+        with configured(self._spark, _LISTING):
+            return reader.option("basePath", str(self._data)).parquet(*paths).select(self._columns)
+
+    def _write_changes(
+        self, held: dict[str, list[str]], rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> dict[str, list[str]]:
+        stored = self._scan(held)
+        with cached(combine(stored.union(rows)).select(self._columns)) as merged:
+            before = self.checksums(stored)
+            changed = [p for p, after in self.checksums(merged).items() if after != before.get(p)]
+            names = ["/".join(map(str, partition)) for partition in changed]
+            is_changed = F.concat_ws("/", *self._partition_by).isin(names)
+            return self._write(merged.where(is_changed)) if changed else {}
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        load = uuid.uuid4().hex
-        target = self._data / f"load={load}"
-        (
-            rows.select(self._columns)
-            .sortWithinPartitions(*self._partition_by, *self._sort_by)
-            .write.partitionBy(*self._partition_by)
-            .parquet(str(target))
-        )
-        return {folder: [load] for folder in target.glob(self._any_partition())}
+        """Gather each partition into sorted files of a good size, a large one over many tasks."""
+        load = OwnFolder(self._spark, str(self._data), "load=v", lasting=True)
+        with configured(rows.sparkSession, _WRITING):
+            (
+                rows.select(self._columns)
+                .hint("rebalance", *self._partition_by)
+                .sortWithinPartitions(*self._partition_by, *self._sort_by)
+                .write.partitionBy(*self._partition_by)
+                .parquet(str(load), mode="append")
+            )
+        folders = self._written[load] = set(load.glob(self._any_partition()))
+        return dict.fromkeys(sorted(folders), [str(load).rpartition("=")[2]])
+
+    def _commit_file(self, number: int) -> SharedPath:
+        return self._commits / f"{number:012d}.json"
+
+    def _read_commit(self, number: int) -> _Commit:
+        return _Commit(**json.loads(self._commit_file(number).read_text()))
 
     def _current(self) -> _Commit:
-        names = self._commits.glob("*.json")
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text()))
-
-    def _commit(self, base: _Commit, loads: dict[str, list[str]], token: str | None = None) -> None:
-        commit = _Commit(base.number + 1, loads, token or base.token)
-        (self._commits / f"{commit.number:012d}.json").publish_text(json.dumps(asdict(commit)))
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_absent(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        seen, reach = self._seen.number, 1
+        while not is_absent(seen + reach):
+            reach *= 2
+        if newer := bisect.bisect_left(range(seen + 1, seen + reach), True, key=is_absent):
+            self._seen = self._read_commit(seen + newer)
+        return self._seen
+
+    def _commit(
+        self,
+        base: _Commit,
+        loads: dict[str, list[str]],
+        token: str | None = None,
+        origins: dict[str, str] | None = None,
+    ) -> None:
+        origins = base.origins | (origins or {})
+        commit = _Commit(base.number + 1, loads, token or base.token, origins)
+        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
+        self._seen = commit

@@ -63,10 +63,22 @@ def stream_new_filings(
 
 
 def stream_catalog(
-    listings: DataFrame, catalog: Catalog, checkpoint: str, every: str | None = None
+    listings: DataFrame,
+    catalog: Catalog,
+    checkpoint: str,
+    every: str | None = None,
+    kept_versions: int = 100,
 ) -> StreamingQuery:
-    """Merge each batch of listings into the catalog. Merging a batch twice changes nothing."""
-    return start(listings, lambda batch, _: upsert_catalog(batch, catalog), checkpoint, every)
+    """Merge each batch of listings into the catalog. Merging a batch twice changes nothing.
+
+    What this run wrote is removed once ``kept_versions`` newer versions of the catalog lack it.
+    """
+
+    def store(batch: DataFrame, _: str) -> None:
+        upsert_catalog(batch, catalog)
+        catalog.entries.expire(kept_versions)
+
+    return start(listings, store, checkpoint, every)
 
 
 def stream_facts(

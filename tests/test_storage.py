@@ -43,6 +43,18 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, stored):
     assert rows(before, "name", "version") == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_only_what_this_run_wrote_and_superseded_expires(spark, stored, tmp_path):
+    later_run = StoredTable(spark, str(tmp_path / "a table"), SCHEMA, ["year"])
+    for version in (2, 3, 4):
+        later_run.merge(frame(spark, SCHEMA, [("a", version, 2018), ("d", 1, 2020)]), newest)
+    before = rows(stored.read())
+    for keep, unused in ((3, 3), (2, 2), (1, 1)):
+        later_run.expire(keep)
+        assert len(stored.unused_folders()) == unused
+    stored.expire()
+    assert stored.unused_folders() == [] and rows(stored.read()) == before
+
+
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, stored, monkeypatch):
     before, batch = rows(stored.read()), frame(spark, SCHEMA, [("a", 2, 2018)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
