@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.operators.facts import fact_rejects, vet_archives, typed_facts
+from filingflow.operators.facts import fact_rejects, typed_facts, vet_archives
 from filingflow.operators.index import ITEM, item_key, requiring_archive
 from filingflow.operators.keyed import first_per_key
 from filingflow.operators.rejects import REJECT_SCHEMA, accepted, collect_rejects, rejected
-from filingflow.sources.months import MONTH, Months
-from filingflow.storage.scratch import cached
+from filingflow.sources.months import MONTH, Month, Months, in_months
+from filingflow.storage.scratch import cached, materialize
 from filingflow.storage.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -21,18 +20,19 @@ logger = logging.getLogger(__name__)
 FACT_SCHEMA = (
     "url string, fact_no int, cik string, feed_year int, feed_month int, concept string, "
     "context_start date, context_end date, unit_ref string, decimals string, "
-    "value_exact decimal(38,10), value_text string"
+    "value_exact decimal(38,10), value_text string, recovered boolean"
 )
 
+_FILER_AND_MONTH = ["cik", *MONTH]
+
 
 class FactStore:
     """The tables ``facts`` and ``rejects`` under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.facts = StoredTable(spark, f"{path}/facts", FACT_SCHEMA, MONTH, ["url", "fact_no"])
-        self.rejects = StoredTable(
-            spark, f"{path}/rejects", f"{REJECT_SCHEMA}, feed_year int, feed_month int", MONTH
-        )
+        reject_schema = f"{REJECT_SCHEMA}, cik string, feed_year int, feed_month int"
+        self.rejects = StoredTable(spark, f"{path}/rejects", reject_schema, MONTH)
 
     def load(
         self,
@@ -41,35 +41,91 @@ class FactStore:
         months: Months,
         reload: bool = False,
         months_per_step: int | None = None,
-    ) -> list[tuple[int, int]]:
-        """Load those of the months that are unfinished, or all with ``reload``; return which.
+        forgiving: bool = False,
+    ) -> list[Month]:
+        """Load those of the months that are due, or all with ``reload``, and return which.
+
+        ``fields`` are the ``index_fields`` of all landed feeds, because an archive belongs to the
+        month that lists it first. The store remembers which items and archives each month was
+        loaded from. A month is due if it was never loaded, or if late feeds or archives have
+        changed those. Stored months that have changed are replaced in the first step, even outside
+        ``months``, so an archive that moves to an earlier month is never there twice.
 
-        ``fields`` are the ``index_fields`` of all feeds up to the last of the months, because an
-        archive belongs to the month that lists it first. A stop loses at most the current step.
-        Each step scans the archives once, so few large steps are cheaper than many small ones.
-        If a late feed document moves an archive to an earlier month, reload both months.
+        A stop loses at most the current step, and a step reads only the files with its archives.
+        A malformed instance is rejected or, with ``forgiving``, gives the facts that are whole.
         """
-        due = list(months) if reload else self.facts.missing(months)
-        step = months_per_step or len(due) or 1
-        for start in range(0, len(due), step):
-            self._load_step(fields, archives, due[start : start + step])
-        return due
+        work = materialize(_work_list(fields, archives))
+        origins = self.facts.checksums(work, months)
+        changed = self.facts.outdated(origins)
+        asked = list(months) if reload else self.facts.missing(months)
+        others = [month for month in asked if month not in changed]
+        size = months_per_step or len(others) or 1
+        steps = [changed + others[:size]]
+        steps += [others[start : start + size] for start in range(size, len(others), size)]
+        for step in filter(None, steps):
+            step_origins = {month: origins[month] for month in step}
+            self._load_step(work.where(in_months(step)), archives, step_origins, forgiving)
+            logger.info("loaded %d months, up to %d-%02d", len(step), *max(step))
+        return sorted(changed + others)
+
+    def repair(self, archives: DataFrame) -> None:
+        """Reopen the archives that were rejected as malformed, and add the facts that are whole.
+
+        Those facts are marked ``recovered``. The archive's reject gives way to those of its facts
+        that lack a context or an end tag; it stays if nothing could be salvaged. No other archive
+        is parsed, and a repair that is repeated or resumed adds nothing twice.
+        """
+        stored = self.rejects.read()
+        is_malformed = (F.col("stage") == "archive") & (F.col("reason") == "bad_xml")
+        wanted = materialize(_archives_of(stored.where(is_malformed)))
+        months = [tuple(month) for month in wanted.select(MONTH).distinct().collect()]
+        if not months:
+            return
+        repaired = self.facts.read().where(in_months(months) & F.col("recovered")).select("url")
+        with cached(_vetted(wanted, archives, forgiving=True)) as vetted:
+            self.facts.append(_stored_facts(vetted).join(repaired.distinct(), "url", "left_anti"))
+            reopened = vetted.select(F.col("url").alias("record_key")).distinct()
+            kept = stored.where(in_months(months)).join(reopened, "record_key", "left_anti")
+            rejects = collect_rejects(kept, fact_rejects(vetted, keep=_FILER_AND_MONTH))
+            self.rejects.replace(rejects, months)
 
     def _load_step(
-        self, fields: DataFrame, archives: DataFrame, months: Sequence[tuple[int, int]]
+        self, work: DataFrame, archives: DataFrame, origins: dict[Month, str], forgiving: bool
     ) -> None:
-        codes = [year * 100 + month for year, month in months]
-        in_step = (F.col("feed_year") * 100 + F.col("feed_month")).isin(codes)
-        items = requiring_archive(fields)
-        listed = accepted(items).select(F.col("guid").alias("url"), "cik", *MONTH, *ITEM)
-        owned = first_per_key(listed, ["url"], [*MONTH, *ITEM]).where(in_step).drop(*ITEM)
-        with cached(vet_archives(owned, archives, exclude=(), headers=False)) as vetted:
-            rejects = collect_rejects(
-                rejected(items.where(in_step), "item", item_key(), MONTH),
-                fact_rejects(vetted, keep=MONTH),
-            )
-            self.rejects.replace(rejects, months)
+        with cached(_vetted(_archives_of(accepted(work)), archives, forgiving)) as vetted:
+            unusable = work.where(F.isnotnull("reason")).drop("fetched_at")
+            rejects = collect_rejects(unusable, fact_rejects(vetted, keep=_FILER_AND_MONTH))
+            self.rejects.replace(rejects, origins)
             # Facts go last, since a month counts as finished once it has its facts.
-            facts = typed_facts(vetted).withColumnRenamed("elem_name", "concept")
-            self.facts.replace(facts, months)
-        logger.info("loaded %d months, up to %d-%02d", len(months), *months[-1])
+            self.facts.replace(_stored_facts(vetted), origins)
+
+
+def _work_list(fields: DataFrame, archives: DataFrame) -> DataFrame:
+    """Each month's archives and unusable items. Rows with a ``reason`` are its rejects."""
+    items = requiring_archive(fields)
+    listed = accepted(items).select(F.col("guid").alias("url"), *_FILER_AND_MONTH, *ITEM)
+    owned = (
+        first_per_key(listed, ["url"], [*MONTH, *ITEM])
+        .join(archives.select("url", "fetched_at"), "url", "left")
+        .select(
+            F.lit("archive").alias("stage"),
+            F.col("url").alias("record_key"),
+            F.when(F.isnull("fetched_at"), "fetch_failed").alias("reason"),
+            *_FILER_AND_MONTH,
+            "fetched_at",
+        )
+    )
+    unusable = rejected(items, "item", item_key(), _FILER_AND_MONTH)
+    return owned.unionByName(unusable, allowMissingColumns=True)
+
+
+def _archives_of(records: DataFrame) -> DataFrame:
+    return records.select(F.col("record_key").alias("url"), *_FILER_AND_MONTH)
+
+
+def _vetted(wanted: DataFrame, archives: DataFrame, forgiving: bool) -> DataFrame:
+    return vet_archives(wanted, archives, exclude=(), headers=False, forgiving=forgiving)
+
+
+def _stored_facts(vetted: DataFrame) -> DataFrame:
+    return typed_facts(vetted).withColumnRenamed("elem_name", "concept")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from filingflow.operators import calculations, facts
 from filingflow.operators.index import filing_index, index_fields
 from filingflow.plans import extracts
+from filingflow.plans.archive_store import UNLISTED, ArchiveStore
 from filingflow.plans.export import export_facts
 from filingflow.plans.fact_store import FactStore
 from filingflow.plans.row_tables import build_row_tables
 from filingflow.queries.inputs import REPORTING_YEARS, Inputs
 from filingflow.sources.archives import select_instance
-from filingflow.sources.instances import shred_archives
-from filingflow.sources.months import Months, landed_months
+from filingflow.sources.months import MONTH, Months, landed_months
 from filingflow.storage.scratch import materialize, scratch_folder
 
 
@@ -22,16 +22,14 @@ def custom_facts_export(spark: SparkSession, folder: str) -> DataFrame:
     """The company-specific facts of the reporting years, delivered as CSV and read back."""
     inputs = Inputs(spark, folder)
     output = f"{scratch_folder(spark, 'export')}/delivery"
-    return export_facts(
-        inputs.to_parse("feeds"), inputs.to_parse("archives"), REPORTING_YEARS, output
-    )
+    return export_facts(inputs.to_parse("feeds"), inputs.table("archives"), REPORTING_YEARS, output)
 
 
 def extract_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The company-specific facts of all years, with filing, company, unit and unscaled value."""
     inputs = Inputs(spark, folder)
     index = materialize(filing_index(index_fields(inputs.items())))
-    return facts.extract_facts(index, inputs.to_parse("archives"))
+    return facts.extract_facts(index, inputs.table("archives"))
 
 
 def fact_store_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,20 +37,48 @@ def fact_store_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = FactStore(spark, scratch_folder(spark, "fact-store"))
     fields = materialize(index_fields(inputs.items()))
-    archives = inputs.to_parse("archives")
+    archives = inputs.table("archives")
     months = list(landed_months(inputs.table("feeds")))
     if months:
         first, middle, last = months[0], months[len(months) // 2], months[-1]
         store.load(fields, archives, Months(first, middle))
         store.load(fields, archives, Months(first, last))
         store.load(fields, archives, Months(last, last), reload=True)
+    return store.facts.read().drop("recovered")
+
+
+def fact_store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact store after the facts that are whole were salvaged from its malformed instances."""
+    inputs = Inputs(spark, folder)
+    store = FactStore(spark, scratch_folder(spark, "fact-store"))
+    fields, archives = materialize(index_fields(inputs.items())), inputs.table("archives")
+    store.load(fields, archives, landed_months(inputs.table("feeds")))
+    store.repair(archives)
     return store.facts.read()
 
 
+def archives_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives as stored under each month that lists them, after the last month's reload."""
+    inputs = Inputs(spark, folder)
+    store = ArchiveStore(spark, scratch_folder(spark, "archives"))
+    archives = inputs.table("archives")
+    items = materialize(inputs.items().select(*MONTH, "guid", "enclosure_urls"))
+    last = max(store.load(items, archives))
+    if last != UNLISTED:
+        store.load(items, archives, reload=Months(last, last))
+    return store.read().select(
+        "url",
+        *MONTH,
+        "fetched_at",
+        F.length("payload").cast("long").alias("size_bytes"),
+        F.sha2("payload", 256).alias("sha256"),
+    )
+
+
 def archive_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The reported amounts of the filings in raw bytes, after splitting those into rows."""
     inputs, tables = Inputs(spark, folder), scratch_folder(spark, "row-tables")
-    build_row_tables(inputs.to_parse("feeds"), inputs.downloads(to_parse=True), tables)
+    build_row_tables(inputs.to_parse("feeds"), inputs.downloads(), tables)
     return Inputs(spark, tables).reports()
 
 
@@ -80,10 +106,16 @@ def malformed_instance_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return facts.recover_facts(Inputs(spark, folder).to_parse("archives").select("url", "payload"))
 
 
+def damaged_instance_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts salvaged from the archives that were set apart on suspicion of damage."""
+    suspects = Inputs(spark, folder).to_parse("damaged_archives")
+    return facts.recover_facts(suspects.select("url", "payload"))
+
+
 def run_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that the index, fact and mirror jobs set aside, with stage and reason."""
     inputs = Inputs(spark, folder)
-    downloads, output = inputs.downloads(to_parse=True), scratch_folder(spark, "rejects")
+    downloads, output = inputs.downloads(), scratch_folder(spark, "rejects")
     return extracts.gather_rejects(inputs.to_parse("feeds"), downloads, output)
 
 
@@ -96,6 +128,4 @@ def calculation_tree_closure(spark: SparkSession, folder: str) -> DataFrame:
 def calculation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each filing's totals equal the weighted sums that it declares for them."""
     archives = Inputs(spark, folder).to_parse("archives").select("url", "payload")
-    return calculations.check_totals(
-        facts.instance_elements(shred_archives(archives)), calculations.declared_sums(archives)
-    )
+    return calculations.check_totals(archives)

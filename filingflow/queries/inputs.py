@@ -44,10 +44,9 @@ class Inputs:
         """Where each item's archive belongs in a mirror."""
         return archive_targets(route_items(self.items()))
 
-    def downloads(self, to_parse: bool = False) -> Downloads:
-        """The landed archives and loose files, to copy or ``to_parse``."""
-        read = self.to_parse if to_parse else self.table
-        return Downloads(read("archives"), self.table("single_files"))
+    def downloads(self) -> Downloads:
+        """The landed archives and loose files."""
+        return Downloads(self.table("archives"), self.table("single_files"))
 
     def searches(self, kind: str) -> DataFrame:
         """The searches for a company ``name``, or for ``text`` in documents."""
@@ -76,3 +75,8 @@ class Inputs:
     def quarters(self) -> DataFrame:
         """The revenue of each company and quarter."""
         return quarterly_revenues(latest_amounts(self.reports()))
+
+    def concept_evidence(self) -> tuple[DataFrame, ...]:
+        """The elements, labels, reviews and standard concepts that concepts are mapped by."""
+        names = "xbrl_elements", "concept_labels", "concept_reviews", "standard_concepts"
+        return tuple(map(self.table, names))

@@ -24,6 +24,7 @@ NUMBERS = [
     *["+7", ".5", "12.", "1e3", "2500000", "0.01"],
 ]
 ODD_VALUES = [None, "", " ", "1,000", "NaN", "½", "1f", "9" * 31, "1e18", "0.0000005", "-1.5E-11"]
+ODD_WEIGHTS = ["-1.0", " .5 ", "heavy", "1e9", "0.333333333333", "1e40"]
 CONCEPTS = [
     *["us-gaap:Revenues"] * 6,
     *["us-gaap:Assets", "us-gaap:Liabilities", "us-gaap:StockholdersEquity"] * 2,
@@ -224,7 +225,7 @@ class _Maker(Random):
     def archives(self) -> Iterator[dict]:
         for number in range(42):
             arcs = [
-                (*self.choices("ABCDE", k=2), self.rarely("1", "-1.0", " .5 ", "heavy"))
+                (*self.choices("ABCDE", k=2), self.choice(["1", "1", "1", *ODD_WEIGHTS]))
                 for _ in range(self.randrange(9))
             ]
             members = [("a.xsd", b"<schema/>"), ("a.xml", self.instance())]
@@ -236,6 +237,27 @@ class _Maker(Random):
             payload = odd[number] if number < len(odd) else whole
             yield builders.served(builders.archive_url(number), payload, hours=number)
 
+    def damaged_archives(self) -> Iterator[dict]:
+        for number in range(12):
+            whole = self.instance()
+            payload = builders.zipped(("a.xml", whole[: self.randrange(len(whole))]))
+            yield builders.served(builders.archive_url(number), payload)
+
+    def standard_concepts(self) -> Iterator[tuple]:
+        yield "us-gaap:Backlog", "Backlog", "Orders that are not yet filled."
+        yield "us-gaap:TradeIns", None, None
+        yield "us-gaap:", " ", ""
+
+    def concept_labels(self) -> Iterator[tuple]:
+        for label_id in range(60):
+            label = self.choice([None, " ", "Open orders", "BACKLOG (note 3)", "Trade-ins"])
+            yield label_id, self.choice(CIKS), self.choice(CONCEPTS), label
+
+    def concept_reviews(self) -> Iterator[tuple]:
+        for review_id in range(30):
+            judged = self.choice([None, "us-gaap:Backlog", "us-gaap:Unknown"])
+            yield review_id, self.choice(CIKS), self.choice(CONCEPTS), at(), judged
+
     def single_files(self) -> Iterator[dict]:
         for number in range(8):
             yield builders.served(f"{HOST}/{number}.xml", self.instance())

@@ -9,7 +9,7 @@ import zipfile
 from collections import Counter
 from collections.abc import Iterator
 from datetime import UTC, date, datetime, timedelta
-from decimal import ROUND_HALF_UP, Context, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 from functools import cache, cached_property
 from math import prod
 from types import SimpleNamespace as Record
@@ -215,7 +215,8 @@ def read_item(feed: Record, position: int, raw_xml: str) -> Record:
 
     item.filing_id = item.accessionNumber or item.guid or item.link
     item.indexed = all((item.companyName, item.formType, item.filingDate, item.cikNumber))
-    item.source = next(iter(urls("enclosure", "url")), None)
+    item.enclosures = urls("enclosure", "url")
+    item.source = next(iter(item.enclosures), None)
     item.route = "enclosure" if item.source else "loose"
     listed = urls("edgar:xbrlFile", "edgar:url")
     item.files = [url for url in listed if url[-4:] in (".xml", ".xsd")]
@@ -235,6 +236,7 @@ class BruteForce:
 
         self.feeds = sorted((Record(**row) for row in read("feeds")), key=lambda f: f.feed_id)
         self.archives = {row["url"]: row["payload"] for row in read("archives")}
+        self.landed_at = {row["url"]: row["fetched_at"] for row in read("archives")}
         self.single_files = {row["url"]: row["payload"] for row in read("single_files")}
         self.held = {row["target_path"]: row["size_bytes"] for row in read("mirror_files")}
         for feed in self.feeds:
@@ -335,6 +337,12 @@ class BruteForce:
                         *(f.unit, f.decimals, f.values[3], f.values[2]),
                     )
 
+    def archives_by_month(self) -> Iterator[tuple]:
+        for url, payload in self.archives.items():
+            months = {i.feed.month for i in self.items if url == i.guid or url in i.enclosures}
+            for month in months or [(None, None)]:
+                yield url, *month, self.landed_at[url].replace(tzinfo=UTC), *described(payload)
+
     def archive_member_inventory(self) -> Iterator[tuple]:
         members = [
             (url, position, name, *described(content))
@@ -403,7 +411,10 @@ class BruteForce:
                 summands = arcs.get(total, {}).items()
                 terms = [(weight, amounts.get((name, *setting))) for name, weight in summands]
                 if terms and all(amount is not None for _, amount in terms):
-                    reported, computed = to_places(stated, 6), to_places(sum(map(prod, terms)), 6)
+                    with localcontext(WIDE):
+                        exact = sum(map(prod, terms))
+                    reported = to_places(stated, 6)
+                    computed = to_places(exact, 6) if abs(exact) < 10**32 else None
                     yield url, total, *setting, reported, computed, len(terms), reported == computed
 
     def mirror_targets(self) -> Iterator[tuple]:

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filingflow.sources.tables import SCHEMAS, table_path
 
@@ -59,6 +61,11 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str
     assert_same_rows(rows(actual), rows(expected))
 
 
+def assert_has_columns(result: pa.Table, columns: str) -> None:
+    """The result has exactly these names and types, written as in a ``CREATE TABLE``."""
+    assert _layout(result) == _layout(to_arrow_schema(StructType.fromDDL(columns)).empty_table())
+
+
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9)

@@ -7,8 +7,20 @@ import re
 import pytest
 
 from filingflow.operators.mirror import choose_sources
+from filingflow.operators.rejects import collect_rejects
 from filingflow.queries import archives, documents, downloads, feeds, financials, lookups
 from filingflow.queries.inputs import Inputs
+from filingflow.session import configured
+from filingflow.sources import landed
+from filingflow.sources.tables import read_table
+from tests.builders import frame, served, write_table
+from tests.comparing import rows
+
+
+@pytest.fixture(autouse=True)
+def without_automatic_broadcasts(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture
@@ -20,12 +32,58 @@ def plan(spark, awkward_folder, capsys):
     return explain
 
 
+def shuffled_columns(explained):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@pytest.fixture
+def scattered(spark, tmp_path):
+    """A landed table with each of three URLs in a file of its own."""
+    for url in "abc":
+        write_table(tmp_path / "a folder" / url, "archives", [served(url, url.encode())])
+    return read_table(spark, str(tmp_path / "a folder/*"), "archives")
+
+
+def test_extraction_shuffles_neither_archives_nor_facts(plan):
+    assert shuffled_columns(plan(archives.extract_facts)) == set()
+
+
+def test_gathering_rejects_shuffles_no_archive(plan, monkeypatch):
+    monkeypatch.setattr("filingflow.plans.extracts.save_rejects", lambda _, *s: collect_rejects(*s))
+    assert not {"payload", "elements", "elem_text"} & shuffled_columns(plan(archives.run_rejects))
+
+
+def test_a_table_of_one_row_group_is_dealt_out_once_and_only_its_wanted_rows(plan, monkeypatch):
+    monkeypatch.setattr("filingflow.sources.rowwise._PARSED_BYTES_PER_TASK", 1)
+    assert plan(archives.archive_instance_choice).count(") Exchange") == 1
+    steps = re.findall(r"\) (Exchange|BroadcastHashJoin|MapInArrow)", plan(archives.extract_facts))
+    assert steps == ["BroadcastHashJoin", "Exchange", "MapInArrow"]
+
+
+def test_payloads_are_read_only_from_the_files_that_hold_them(spark, scattered, tmp_path):
+    found = landed.with_payloads(frame(spark, "url string", [("a",), ("absent",)]), scattered)
+    (tmp_path / "a folder/b/archives.parquet").write_bytes(b"reading this would fail")
+    assert rows(found) == [("a", b"a")]
+    assert rows(landed.with_payloads(frame(spark, "url string", []), scattered)) == []
+
+
+def test_beyond_the_broadcast_limit_unwanted_payloads_go_before_the_shuffle(
+    spark, scattered, plan, monkeypatch
+):
+    monkeypatch.setattr(landed, "BROADCAST_BYTES", 0)
+    found = landed.with_payloads(frame(spark, "url string", [("a",)]), scattered.union(scattered))
+    assert rows(found) == [("a", b"a")] * 2
+    assert re.search(r"(?s)Exchange \(\d+\).*BroadcastHashJoin LeftSemi", plan(lambda *_: found))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         feeds.filing_index,
         archives.archive_instance_choice,
         archives.calculation_tree_closure,
+        archives.calculation_check,
         documents.html_document_text,
         documents.document_sections,
         documents.document_table_cells,

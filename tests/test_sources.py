@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filingflow.operators.facts import instance_elements, recover_facts
+from filingflow.queries.archives import damaged_instance_recovery, malformed_instance_recovery
 from filingflow.sources.archives import (
     SIDE_FILE_ENDINGS,
     archive_members,
@@ -21,9 +24,11 @@ from filingflow.sources.instances import shred_archive, shred_archives, shred_in
 from filingflow.sources.linkbases import read_sums
 from filingflow.sources.months import Months, landed_months, month_range
 from filingflow.sources.rowwise import expand_rows
-from filingflow.sources.tables import register_views
+from filingflow.sources.tables import read_table, register_views
+from tests import brute_force
 from tests.builders import (
     archive,
+    archive_url,
     fact,
     feed,
     feed_bytes,
@@ -45,8 +50,8 @@ FACTS = [
 
 
 def facts_of(content: bytes, forgiving: bool = False) -> list[tuple]:
-    elements, _, _ = shred_archive(zipped(("a.xml", content)), forgiving=forgiving)
-    return [element[1:] for element in elements if element[1] is not None]
+    pieces = shred_archive(zipped(("a.xml", content)), forgiving=forgiving)
+    return [element[1:] for piece in pieces for element in piece.elements if element[1] is not None]
 
 
 @pytest.mark.parametrize(
@@ -84,7 +89,8 @@ def test_no_feeds_make_no_months(spark):
 
 
 def test_feeds_are_read_in_their_declared_encoding(spark):
-    names = {"UTF-8": "Ωmega “€”", "windows-1252": "Café “€”", "ISO-8859-1": "Café"}
+    names = {"UTF-8": "Ωmega “€” \ufffd", "windows-1252": "Café “€”", "ISO-8859-1": "Café"}
+    names |= {"ISO-8859-15": "€URO", "UTF-16": "Ω😀", "UTF-16BE": "Ω", "Shift_JIS": "株式会社"}
     feeds = [
         feed(number, payload=feed_bytes(item(1, companyName=name), encoding=encoding))
         for number, (encoding, name) in enumerate(names.items())
@@ -93,6 +99,22 @@ def test_feeds_are_read_in_their_declared_encoding(spark):
     assert rows(items, "feed_id", "company_name") == list(enumerate(names.values()))
 
 
+def test_an_item_with_invalid_bytes_is_not_well_formed(spark):
+    whole = feed_bytes(item(1, title="?"), item(2))
+    invalid = whole.replace(b">?<", b">\x81<")
+    declared = [invalid.replace(b"UTF-8", name) for name in (b"UTF-8", b"windows-1252", b"no-such")]
+    feeds = table(spark, "feeds", [feed(n, payload=payload) for n, payload in enumerate(declared)])
+    assert rows(feed_items(feeds), "item_pos", "well_formed") == [(0, False)] * 3 + [(1, True)] * 3
+
+
+def test_names_in_another_case_are_other_names(spark):
+    lookalikes = '<TITLE>up</TITLE><Enclosure url="a"/><enclosure type="x" URL="b"/><guiD/>'
+    written = item(1, description='<![CDATA[<TITLE> URL="c">]]>')
+    items = feed_items(table(spark, "feeds", [feed(1, written.replace(">", f">{lookalikes}", 1))]))
+    expected = "Filing 1", archive_url(1), [archive_url(1)], '<TITLE> URL="c">'
+    assert rows(items, "title", "guid", "enclosure_urls", "summary") == [expected]
+
+
 def test_a_folder_of_snapshots_is_read_as_feeds(spark, tmp_path):
     for snapshot, count in (("monday", 1), ("tuesday", 2)):
         (tmp_path / snapshot).mkdir()
@@ -179,7 +201,7 @@ def test_instances_are_read_in_their_declared_encoding(encoding):
     ids=["empty", "cut", "two roots", "unknown encoding", "entity"],
 )
 def test_a_malformed_instance_is_set_aside(content):
-    assert shred_archive(zipped(("a.xml", content))) == ([], [], "bad_xml")
+    assert list(shred_archive(zipped(("a.xml", content)))) == [([], [], "bad_xml", None)]
 
 
 @settings(database=None, deadline=None, max_examples=500)
@@ -188,7 +210,7 @@ def test_damaged_bytes_never_raise(damage):
     payload = bytearray(zipped(("a_cal.xml", linkbase(("A", "B", "1"))), ("a.xml", b"<x/>")))
     for position, value in damage.items():
         payload[position % len(payload)] = value
-    assert shred_archive(bytes(payload))[2] in (None, "bad_zip", "no_instance", "bad_xml")
+    assert next(shred_archive(bytes(payload))).reason in (None, "bad_zip", "no_instance", "bad_xml")
     assert read_sums(bytes(payload)) in ({}, {"acme:A": [("acme:B", "1")]})
 
 
@@ -197,7 +219,52 @@ def test_a_cut_at_any_byte_recovers_exactly_the_complete_facts():
     ends = [whole.index(written.encode()) + len(written) for written in FACTS]
     for cut in range(len(whole)):
         complete = sum(end <= cut for end in ends)
-        assert facts_of(whole[:cut], forgiving=True) == facts_of(whole)[:complete]
+        salvaged = facts_of(whole[:cut], forgiving=True)
+        assert salvaged[:complete] == facts_of(whole)[:complete]
+        assert [closed for *_, closed in salvaged[complete:]] in ([], [False])
+
+
+@pytest.mark.parametrize(
+    ("written", "text", "closed"),
+    [
+        ('<acme:A contextRef="FY">1</ACME:A>', "1", True),
+        ('<acme:A contextRef="FY">1</acme:Typo>', "1", False),
+        ('<acme:A contextRef=FY contextRef="END">1</acme:A>', "1", True),
+        ('<acme:A contextRef="FY">1 < 2 &copy &amp; 3</acme:A>', "1 < 2 &copy & 3", True),
+        ('<acme:A contextRef="FY"><p>one<br> two</acme:A>', "one two", True),
+    ],
+)
+def test_a_damaged_fact_spoils_no_other(written, text, closed):
+    damaged, *others = facts_of(instance(written, *FACTS), forgiving=True)
+    assert (damaged[2], damaged[6], damaged[-1]) == ("FY", text, closed)
+    assert [other[1:] for other in others] == [sound[1:] for sound in facts_of(instance(*FACTS))]
+
+
+def test_a_large_instance_comes_in_pieces_that_know_what_its_end_holds():
+    late = '<context id="LATE"><period><instant>2019-01-01</instant></period></context>'
+    many = (fact("acme:A", f"{number:0200d}", "LATE") for number in range(15_000))
+    content = instance(*many, late, fact("dei:DocumentType", "10-K"))
+    pieces = list(shred_archive(zipped(("a.xml", content))))
+    assert len(pieces) > 3 and all(piece.header == {"doc_type": "10-K"} for piece in pieces)
+    assert [context[0] for piece in pieces for context in piece.contexts] == [0, 1, 2]
+    found = [(row[0], int(row[6]), row[8]) for row in facts_of(content)[:-1]]
+    assert found == [(number, number, "2019-01-01") for number in range(15_000)]
+    assert [piece.reason for piece in shred_archive(zipped(("a.xml", content[:-1])))] == ["bad_xml"]
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [(malformed_instance_recovery, "archives"), (damaged_instance_recovery, "damaged_archives")],
+    ids=["archives", "damaged_archives"],
+)
+def test_every_start_tag_of_a_fact_in_the_samples_is_salvaged(spark, data_root, query, name):
+    folder, expected = str(data_root / "sf0.01"), []
+    for url, payload in rows(read_table(spark, folder, name), "url", "payload"):
+        if brute_force.read_instance(brute_force.unzip(payload)).problem == "bad_xml":
+            content = re.sub(rb"(?s)<!--.*?(-->|\Z)", b"", read_instance(payload).content)
+            names = re.findall(rb"<([^\s<>]+)[^<>]*\scontextRef=[^<>]*>", content)
+            expected += [(url, number, name.decode()) for number, name in enumerate(names)]
+    assert expected and rows(query(spark, folder), "url", "fact_no", "elem_name") == expected
 
 
 def test_recovery_forgives_tags_ampersands_and_entities(spark):
