@@ -12,6 +12,7 @@ from filingflow.operators.index import ITEM
 from filingflow.operators.keyed import attach, first_per_key
 from filingflow.operators.rejects import accepted, rejected
 from filingflow.sources.archives import pack_archives
+from filingflow.sources.landed import with_payloads
 from filingflow.sources.months import MONTH
 
 ENCLOSURE = "enclosure"
@@ -117,17 +118,19 @@ def path_rejects(vetted: DataFrame) -> DataFrame:
 
 
 def with_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
-    """Accepted sources with their ``payload``: the enclosure unchanged, or a new ZIP if loose."""
-    landed = downloads.archives.select(F.col("url").alias("source_url"), "payload")
-    enclosed = chosen.drop("urls").join(landed, "source_url")
-    return enclosed.unionByName(packed_archives(chosen, downloads))
+    """Accepted sources with their ``payload``: the enclosure unchanged, or a new ZIP if loose.
+
+    Only the landed files that hold those bytes are read. Pass ``chosen`` materialized.
+    """
+    enclosed = chosen.where(F.col("route") == ENCLOSURE).withColumn("url", F.col("source_url"))
+    copied = with_payloads(enclosed.drop("urls"), downloads.archives).drop("url")
+    return copied.unionByName(packed_archives(chosen, downloads))
 
 
 def packed_archives(chosen: DataFrame, downloads: Downloads) -> DataFrame:
     """The chosen loose targets, each with a new ZIP of its files as ``payload``."""
     files = loose_files(chosen)
-    # An outer join would shuffle the bytes of all landed files, wanted or not.
-    filled = files.join(downloads.single_files.select("url", "payload"), "url")
+    filled = with_payloads(files.dropna(subset=["url"]), downloads.single_files)
     empty = files.where(F.col("url").isNull())
     return pack_archives(filled.unionByName(empty, allowMissingColumns=True).drop("url"))
 

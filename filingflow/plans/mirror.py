@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from filingflow.operators.mirror import (
     with_archives,
 )
 from filingflow.operators.rejects import REJECT_SCHEMA, accepted, collect_rejects
+from filingflow.plans.download import HOST_POLICY, download_filings, landed_downloads, mirror_urls
 from filingflow.sources.feeds import feed_items
+from filingflow.sources.fetch import FetchPolicy
 from filingflow.sources.months import Months, month_range
 from filingflow.storage.mirror_folder import is_safe_path, write_mirror
 from filingflow.storage.paths import OwnFolder, SharedPath
@@ -42,6 +45,13 @@ class Mirror:
         )
         self.rejects = StoredTable(spark, f"{path}/rejects", REJECT_SCHEMA, ["stage"])
 
+    def held(self, unrecorded: DataFrame | None = None) -> DataFrame:
+        """Each ``target_path`` that is in the manifest or among the ``unrecorded`` ones."""
+        paths = self.manifest.read().select("target_path")
+        if unrecorded is None:
+            return paths
+        return paths.union(unrecorded.select("target_path")).distinct()
+
 
 @dataclass(frozen=True)
 class MirrorRun:
@@ -87,9 +97,7 @@ def mirror_filings(
     once, so pass them cached or materialized. A run that stops between storing and recording is
     made good by the next, which records the files that it finds.
     """
-    held = mirror.manifest.read().select("target_path")
-    if also_held is not None:
-        held = held.union(also_held.select("target_path")).distinct()
+    held = mirror.held(also_held)
     plan = materialize(
         choose_sources(archive_targets(route_items(items)), downloads)
         .join(held.withColumn("was_held", F.lit(True)), "target_path", "left")
@@ -107,18 +115,39 @@ def mirror_filings(
 
 def mirror_months(
     feeds: DataFrame,
-    downloads: Downloads,
+    downloads: Downloads | Callable[[DataFrame], Downloads],
     mirror: Mirror,
     months: Months = Months.single(),
     also_held: DataFrame | None = None,
 ) -> MirrorRun:
-    """Bring the mirror up to date for the months. ``mirror.rejects`` then reports on this run."""
+    """Bring the mirror up to date for the months. ``mirror.rejects`` then reports on this run.
+
+    ``downloads`` are landed tables, or a function that lands what the items given to it need.
+    """
     spark = feeds.sparkSession
     for year, month in months:
         SharedPath(spark, f"{mirror.folder}/{year:04d}/{month:02d}").make_folder()
     documents = feeds.where(months.covers())
     items = materialize(feed_items(documents).drop("raw_xml"))
-    run = mirror_filings(items, downloads, mirror, also_held)
+    landed = downloads if isinstance(downloads, Downloads) else downloads(items)
+    run = mirror_filings(items, landed, mirror, also_held)
     failed_feeds = feed_rejects(documents, month_range(spark, months))
     mirror.rejects.overwrite(collect_rejects(failed_feeds, run.rejects()))
     return run
+
+
+def mirror_from_host(
+    feeds: DataFrame,
+    landing: str,
+    mirror: Mirror,
+    months: Months = Months.single(),
+    policy: FetchPolicy = HOST_POLICY,
+    also_held: DataFrame | None = None,
+) -> MirrorRun:
+    """``mirror_months``, asking the host only for what neither the mirror nor ``landing`` has."""
+
+    def download_missing(items: DataFrame) -> Downloads:
+        download_filings(mirror_urls(items, mirror.held(also_held)), landing, policy)
+        return landed_downloads(feeds.sparkSession, landing)
+
+    return mirror_months(feeds, download_missing, mirror, months, also_held)

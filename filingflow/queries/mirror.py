@@ -46,7 +46,8 @@ def mirror_single_month(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     target = Mirror(spark, scratch_folder(spark, "mirror"))
     mirror_months(inputs.table("feeds"), inputs.downloads(), target)
-    return archive_members(read_mirror(spark, target.folder)).drop("content", "reason")
+    stored = read_mirror(target.manifest.read(), target.folder)
+    return archive_members(stored).drop("content", "reason")
 
 
 def mirror_audit(spark: SparkSession, folder: str) -> DataFrame:

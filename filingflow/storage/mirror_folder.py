@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.sources.rowwise import expand_rows, task_count
@@ -47,29 +47,27 @@ def write_mirror(archives: DataFrame, root: str, staging: SharedPath) -> DataFra
     )
 
 
-def list_mirror(spark: SparkSession, root: str) -> DataFrame:
-    """The files below the month folders, with size and time. Months are listed in parallel."""
-    location = SharedPath(spark, root)
-    names = location.glob("[0-9][0-9][0-9][0-9]/[0-9][0-9]")
-    name = F.get(F.lit(names).cast("array<string>"), F.col("id").cast("int"))
-    return expand_rows(
-        spark.range(len(names), numPartitions=len(names) or 1).select(name.alias("month")),
-        ["month"],
-        TaskFolder(location).files_below,
-        "target_path string, size_bytes bigint, modified_at timestamp",
-    )
+def find_in_mirror(paths: DataFrame, root: str) -> DataFrame:
+    """Those of the ``target_path`` that are in the folder, with ``size_bytes`` and ``modified_at``.
 
+    Each path is looked up on its own, since a month's listing could not be shared among tasks.
+    """
+    folder = TaskFolder(SharedPath(paths.sparkSession, root))
+    schema = "target_path string, size_bytes bigint, modified_at timestamp"
+    return expand_rows(_spread(paths), ["target_path"], folder.describe, schema)
 
-def read_mirror(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored file as ``target_path`` and ``payload``.
 
-    Spark's ``binaryFile`` source would skip empty files, which a check of the mirror must see.
-    """
-    folder = TaskFolder(SharedPath(spark, root))
-    paths = list_mirror(spark, root).select("target_path")
+def read_mirror(paths: DataFrame, root: str) -> DataFrame:
+    """The stored file at each ``target_path``, such as those of a manifest, as ``payload``."""
+    folder = TaskFolder(SharedPath(paths.sparkSession, root))
     return expand_rows(
-        paths.repartition(task_count(spark), "target_path"),
+        _spread(paths),
         ["target_path"],
         lambda target_path: [(target_path, folder.read(target_path))],
         "target_path string, payload binary",
     )
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    safe = paths.select("target_path").where(is_safe_path("target_path"))
+    return safe.repartition(task_count(paths.sparkSession), "target_path").distinct()

@@ -49,9 +49,9 @@ class TaskFolder:
         files.create_dir(posixpath.dirname(f"{base}/{name}"))
         files.move(draft, f"{base}/{name}")
 
-    def files_below(self, name: str) -> Iterator[tuple]:
-        """The relative path, size and time of every file below a subfolder."""
+    def describe(self, name: str) -> Iterator[tuple]:
+        """A file's name, size and time; nothing if there is no such file."""
         files, base = self._location
-        for info in files.get_file_info(fs.FileSelector(f"{base}/{name}", recursive=True)):
-            if info.is_file:
-                yield info.path.removeprefix(f"{base}/"), info.size, info.mtime
+        info = files.get_file_info(f"{base}/{name}")
+        if info.is_file:
+            yield name, info.size, info.mtime

@@ -21,12 +21,12 @@ class FakeHost(BaseHandler):
     """Gives each URL's replies in turn, repeating the last, and logs every request to a file.
 
     A reply is the bytes to serve, an HTTP error code, a URL to redirect to, or one of the mishaps
-    ``silence``, ``trickle`` and ``cut``.
+    ``silence``, ``trickle`` and ``cut``. A pair is a reply with the headers to send.
     """
 
     handler_order = 1
 
-    def __init__(self, log: Path, replies: Mapping[str, Sequence[bytes | int | str]]) -> None:
+    def __init__(self, log: Path, replies: Mapping[str, Sequence[object]]) -> None:
         self._log = log
         self._replies = replies
         log.touch()
@@ -45,6 +45,10 @@ class FakeHost(BaseHandler):
             raise URLError("unreachable")
         reply = self._replies[url][min(earlier, len(self._replies[url]) - 1)]
         body, headers, code = io.BytesIO(), Message(), 200
+        if isinstance(reply, tuple):
+            reply, sent = reply
+            for name, value in sent.items():
+                headers[name] = value
         match reply:
             case bytes():
                 body = io.BytesIO(reply)

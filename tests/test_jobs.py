@@ -10,19 +10,23 @@ from pathlib import Path
 
 import pytest
 
+from filingflow.operators.calculations import check_totals
 from filingflow.operators.index import index_fields
 from filingflow.operators.mirror import Downloads
 from filingflow.plans import extracts
+from filingflow.plans.archive_store import UNLISTED, ArchiveStore
 from filingflow.plans.catalog import Catalog, rebuild_catalog, upsert_catalog
 from filingflow.plans.export import export_facts, export_index
 from filingflow.plans.fact_store import FactStore
 from filingflow.plans.latest_amounts import LATEST_SCHEMA, LatestAmounts
 from filingflow.plans.mirror import Mirror, mirror_months
 from filingflow.plans.row_tables import build_row_tables
+from filingflow.queries.archives import archive_amounts
 from filingflow.queries.inputs import Inputs
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.months import Months
-from filingflow.storage.mirror_folder import list_mirror
+from filingflow.storage.mirror_folder import find_in_mirror
+from tests.brute_force import BruteForce, read_instance
 from tests.builders import (
     HOST,
     archive,
@@ -32,9 +36,11 @@ from tests.builders import (
     frame,
     instance,
     item,
+    linkbase,
     listing,
     served,
     table,
+    zipped,
 )
 from tests.comparing import rows
 
@@ -137,6 +143,106 @@ def test_fact_store_resumes_and_reloads_without_doubling(spark, feeds, downloads
     ]
 
 
+def test_fact_store_follows_late_feeds_and_archives(spark, tmp_path):
+    february, late_january = feed(1, item(1), item(2), month=2), feed(2, item(1), item(3))
+    landed = [archive(number, fact("acme:A")) for number in (1, 2, 3)]
+    store = FactStore(spark, str(tmp_path))
+
+    def load(feeds, archives, months):
+        fields = index_fields(feed_items(table(spark, "feeds", feeds)))
+        return store.load(fields, table(spark, "archives", archives), months)
+
+    assert len(load([february], landed[:2], FIRST_QUARTER)) == 3
+    assert load([february, late_january], landed[:2], JANUARY) == [(2018, 1), (2018, 2)]
+    assert rows(store.rejects.read(), "record_key", "reason") == [(archive_url(3), "fetch_failed")]
+    assert load([february, late_january], landed, FIRST_QUARTER) == [(2018, 1)]
+    owners = [(archive_url(1), 1), (archive_url(2), 2), (archive_url(3), 1)]
+    assert rows(store.facts.read(), "url", "feed_month") == owners
+    assert rows(store.rejects.read()) == []
+
+
+@pytest.fixture
+def with_damage(spark):
+    """A feed and its archives, two of them with deliberately damaged instances."""
+    whole = instance(fact("acme:Whole"), fact("acme:Lost", context="no"), fact("acme:Cut", "987"))
+    cut = whole[: whole.index(b"87")]
+    damaged = [served(archive_url(n), zipped(("a.xml", text))) for n, text in ((2, cut), (3, b"<"))]
+    archives = table(spark, "archives", [archive(1, fact("acme:Sound")), *damaged])
+    return table(spark, "feeds", [feed(1, *map(item, (1, 2, 3, 4)))]), archives
+
+
+def test_a_stopped_and_repeated_repair_equals_a_forgiving_load(spark, with_damage, tmp_path):
+    fields, archives = index_fields(feed_items(with_damage[0])), with_damage[1]
+    interrupted, store, forgiving = (FactStore(spark, str(tmp_path / name)) for name in "aab")
+    interrupted.load(fields, archives, JANUARY)
+    sound_files = set(store.facts.read().inputFiles())
+    interrupted.rejects.replace = stop
+    with pytest.raises(Stopped):
+        interrupted.repair(archives)
+    store.repair(archives)
+    store.repair(archives)
+
+    assert sound_files < set(store.facts.read().inputFiles())
+    facts = rows(store.facts.read(), "concept", "recovered")
+    assert facts == [("acme:Sound", False), ("acme:Whole", True)]
+    assert rows(store.rejects.read(), "record_key", "reason") == [
+        (f"{archive_url(2)}#1", "no_context"),
+        (f"{archive_url(2)}#2", "unclosed"),
+        (archive_url(3), "bad_xml"),
+        (archive_url(4), "fetch_failed"),
+    ]
+    forgiving.load(fields, archives, JANUARY, forgiving=True)
+    assert rows(forgiving.facts.read()) == rows(store.facts.read())
+    assert rows(forgiving.rejects.read()) == rows(store.rejects.read())
+
+
+def test_a_forgiving_export_adds_the_facts_that_are_whole(with_damage, tmp_path):
+    facts = export_facts(*with_damage, JANUARY, str(tmp_path / "delivery"), forgiving=True)
+    assert rows(facts, "xbrl") == [("acme:sound",), ("acme:whole",)]
+
+
+def test_an_archive_with_very_many_listings_is_rejected_once(spark, downloads, tmp_path):
+    feeds = table(spark, "feeds", [feed(1, *[item(1), item(2), item(9)] * 250)])
+    assert export_facts(feeds, downloads.archives, JANUARY, str(tmp_path / "out")).count() == 250
+    reasons = [reason for *_, reason in rejects_in(spark, tmp_path / "out")]
+    assert reasons == ["bad_zip", "fetch_failed", "no_context"]
+
+
+def test_shelved_archives_move_when_a_late_feed_lands(spark, feeds, downloads, tmp_path):
+    store, items = ArchiveStore(spark, str(tmp_path)), feed_items(feeds)
+    assert store.load(items.where(JANUARY.covers()), downloads.archives) == [UNLISTED, (2018, 1)]
+    assert rows(store.read().where("feed_month IS NULL"), "url") == [(archive_url(5),)]
+    january_files = {name for name in store.read().inputFiles() if "feed_month=1" in name}
+
+    assert store.load(items, downloads.archives) == [UNLISTED, (2018, 2)]
+    assert store.load(items, downloads.archives, reload=Months.single(2018, 2)) == [(2018, 2)]
+    assert january_files < set(store.read().inputFiles())
+    assert rows(store.read().groupBy("feed_month").count()) == [(1, 2), (2, 2)]
+    for path in tmp_path.rglob("feed_month=2/*.parquet"):
+        path.write_bytes(b"reading January must not touch this")
+    landed = rows(downloads.archives, "url", "payload")
+    assert rows(store.read(JANUARY), "url", "payload") == landed[:2]
+
+
+def test_weighted_sums_are_exact_or_null(spark):
+    cases = [
+        ("100000000", "2", Decimal(200000005)),
+        ("0.333333333333", "3000000000", Decimal("1000000004.999")),
+        ("1e9", "2", Decimal(2000000005)),
+        ("1e-999999999999", "2", Decimal(5)),
+        ("1e40", "2", None),
+    ]
+    archives = []
+    for weight, amount, _ in cases:
+        amounts = {"acme:T": "5", "acme:A": amount, "acme:B": "5"}
+        stated = (fact(name, text, unitRef="usd") for name, text in amounts.items())
+        sums = linkbase(("T", "A", weight), ("T", "B", "1"))
+        archives.append(served(weight, zipped(("a.xml", instance(*stated)), ("a_cal.xml", sums))))
+    checked = check_totals(table(spark, "archives", archives))
+    expected = sorted((weight, total, total == 5) for weight, _, total in cases)
+    assert rows(checked, "url", "computed", "consistent") == expected
+
+
 def test_mirror_stores_reports_and_adds_nothing_twice(spark, feeds, downloads, tmp_path):
     mirror = Mirror(spark, str(tmp_path / "a mirror"))
     first = mirror_months(feeds, downloads, mirror, FIRST_QUARTER)
@@ -155,7 +261,7 @@ def test_mirror_stores_reports_and_adds_nothing_twice(spark, feeds, downloads, t
     with zipfile.ZipFile(f"{mirror.folder}/2018/01/0000000007-3-index-xbrl.zip") as packed:
         members = [(member.filename, member.compress_type) for member in packed.infolist()]
     assert members == [("b.xsd", zipfile.ZIP_DEFLATED), ("b.xml", zipfile.ZIP_DEFLATED)]
-    sizes = rows(list_mirror(spark, mirror.folder), "target_path", "size_bytes")
+    sizes = rows(find_in_mirror(first.plan, mirror.folder), "target_path", "size_bytes")
     assert rows(mirror.manifest.read(), "target_path", "size_bytes") == sizes
 
     second = mirror_months(feeds, downloads, mirror, FIRST_QUARTER)
@@ -217,6 +323,21 @@ def test_catalog_merges_replays_resets_and_rebuilds(spark, feeds, tmp_path):
     assert merged(after_rebuild) == [("ACME & SONS", day, "4")]
 
 
+def test_a_merge_rewrites_only_the_month_that_it_changes(spark, tmp_path):
+    catalog = Catalog(spark, str(tmp_path))
+    march = "Thu, 01 Mar 2018 09:00:00 EST"
+    listings = [listing(1), listing(2, pub_date=march)]
+
+    def files_after(batch):
+        upsert_catalog(table(spark, "listings", batch), catalog)
+        return {path.parent for path in tmp_path.rglob("*.parquet")}
+
+    first = files_after(listings)
+    assert files_after(listings) == first
+    added = files_after([*listings, listing(3, pub_date=march, batch_seq=2)]) - first
+    assert [folder.name for folder in added] == ["published_month=201803"]
+
+
 def test_a_late_older_filing_never_replaces_a_newer_amount(spark, tmp_path):
     latest = LatestAmounts(spark, str(tmp_path))
     figure = "7", "us-gaap:Assets", "usd", date(2017, 12, 31), 0
@@ -245,6 +366,18 @@ def test_row_tables_carry_raw_filings_to_the_analyses(spark, feeds, downloads, t
     ]
 
 
+def test_amounts_of_the_sample_archives_are_facts_of_their_instances(spark, sample_folder):
+    tables = BruteForce(sample_folder)
+    stated = {
+        (listed.filing_id, found.name, found.values[3])
+        for listed in tables.obtainable.values()
+        for found in read_instance(tables.members(listed)).facts
+    }
+    amounts = rows(archive_amounts(spark, sample_folder), "filing_id", "concept", "amount")
+    assert len(amounts) > len(stated) / 3
+    assert {amount for amount in amounts if amount[2] % 1 == 0} <= stated
+
+
 @pytest.mark.parametrize("job", [extracts.inventory_archives, extracts.extract_raw_facts])
 def test_unreadable_archives_are_reported(spark, downloads, tmp_path, job):
     job(downloads.archives, str(tmp_path))
