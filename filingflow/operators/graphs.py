@@ -69,29 +69,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, changing = materialize_and_test(rewired, F.col("changed"))
         links = links.select(node, least.alias("lower"))
     return links.toDF("node", "component")
-
-
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every ``source`` with each other ``target`` that it reaches, and the shortest ``depth``.
-
-    With all paths up to some length known, those of exactly that length are extended by all known
-    ones, which doubles the length in each pass.
-    """
-    apart = F.col("source") != F.col("target")
-    paths = materialize(
-        edges.where(apart).select("source", "target", F.lit(1).alias("depth")).distinct()
-    )
-    known, unfinished = 1, True
-    while unfinished:
-        frontier = paths.where(F.col("depth") == known).drop("depth").toDF("source", "via")
-        extended = frontier.join(paths.withColumnRenamed("source", "via"), "via").select(
-            "source", "target", F.col("depth") + known
-        )
-        shortest = (
-            paths.union(extended.where(apart))
-            .groupBy("source", "target")
-            .agg(F.min("depth").alias("depth"))
-        )
-        known *= 2
-        paths, unfinished = materialize_and_test(shortest, F.col("depth") == known)
-    return paths

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from filingflow.functions import markup
 from filingflow.functions.text import terms
-from filingflow.operators.graphs import connected_components, shortest_paths
+from filingflow.operators.graphs import connected_components
 from filingflow.operators.keyed import attach
+from filingflow.operators.reach import reach
 from filingflow.storage.scratch import materialize
 
 
@@ -40,37 +41,20 @@ def company_families(names: DataFrame) -> DataFrame:
 def document_reach(documents: DataFrame) -> DataFrame:
     """How many other documents each one links to, directly and through chains of any length.
 
-    The search runs on URLs, weighted by their number of documents, so copies under one URL do not
-    multiply the links. Paths are kept only from URLs that something links to.
+    A link refers to every document under its URL, and is dead if there is none.
     """
     found = markup.links(markup.without_hidden_parts("html"))
-    pages = materialize(documents.select("filing_id", "url", found.alias("links")))
-    copies = pages.groupBy(F.col("url").alias("target")).agg(F.count("*").alias("copies"))
-    written = pages.select("filing_id", "url", F.explode("links").alias("target"))
-    links = materialize(attach(written, copies, ["target"], "left"))
-    live = links.dropna(subset=["copies"])
-
-    edges = live.select(F.col("url").alias("source"), "target")
-    linked_to = live.select(F.col("target").alias("source")).distinct()
-    paths = shortest_paths(attach(edges, linked_to, ["source"], "left_semi"))
-    indirect = (
-        live.select("filing_id", "url", F.col("target").alias("source"))
-        .join(attach(paths, copies, ["target"]), "source")
-        .select("filing_id", "url", "target", "copies", F.col("depth") + 1)
-    )
-
-    others = F.col("copies") - (F.col("target") == F.col("url")).cast("int")
-    reach = (
-        links.withColumn("depth", F.lit(1))
-        .union(indirect)
-        .groupBy(*links.columns)
-        .agg(F.min("depth").alias("depth"))
-        .groupBy("filing_id")
+    written = documents.select("filing_id", "url", F.explode_outer(found).alias("target"))
+    copies = documents.groupBy(F.col("url").alias("target")).agg(F.count("*").alias("copies"))
+    target, is_live = F.col("target"), F.isnotnull("copies")
+    pages = materialize(
+        attach(written, copies, ["target"], "left")
+        .groupBy("filing_id", "url")
         .agg(
-            F.sum(F.when(F.col("depth") == 1, others)).alias("direct_refs"),
-            F.count_if(F.isnull("copies")).alias("dead_links"),
-            F.sum(others).alias("reachable"),
-            F.max(F.when(others > 0, F.col("depth"))).alias("max_depth"),
+            F.collect_list(F.when(is_live, target)).alias("links"),
+            F.sum(F.col("copies") - (target == F.col("url")).cast("int")).alias("direct_refs"),
+            F.count(F.when(~is_live, target)).alias("dead_links"),
         )
     )
-    return pages.select("filing_id").join(reach, "filing_id", "left").fillna(0)
+    reached = reach(pages.select("filing_id", "url", "links"))
+    return pages.drop("url", "links").join(reached, "filing_id", "left").fillna(0)

@@ -7,8 +7,10 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from filingflow.operators.graphs import connected_components, follow_pointers, shortest_paths
+from filingflow.operators import reach
+from filingflow.operators.graphs import connected_components, follow_pointers
 from filingflow.operators.similarity import similar_filers
+from filingflow.storage.scratch import materialize
 from tests.builders import frame, table
 from tests.comparing import assert_same_rows, rows
 
@@ -31,16 +33,39 @@ def test_components_span_long_chains_and_hubs(spark):
     assert rows(connected_components(edges)) == expected
 
 
-def test_shortest_paths_on_a_ring_with_a_shortcut(spark):
-    size = 20
-    edges = [(node, (node + 1) % size) for node in range(size)] + [(0, 10)]
-    expected = [
-        (a, b, min((b - a) % size, -a % size + 1 + (b - 10) % size))
-        for a in range(size)
-        for b in range(size)
-        if a != b
-    ]
-    assert rows(shortest_paths(frame(spark, EDGES, edges))) == expected
+def pages_of(spark, links, urls=None):
+    """A document for each key, under a URL of the same name unless ``urls`` gives another."""
+    urls = urls or {}
+    records = [(f"{n}", f"{urls.get(n, n)}", list(map(str, to))) for n, to in links.items()]
+    return frame(spark, "filing_id string, url string, links array<string>", records)
+
+
+def test_reach_along_a_long_chain_and_around_a_large_cycle(spark):
+    chain = {n: [n + 1] * (n < 2000) for n in range(2001)}
+    cycle = {n: [3000 + (n + 1) % 1500] for n in range(3000, 4500)}
+    expected = [(f"{n}", 2000 - n, 2000 - n) for n in range(2000)]
+    expected += [(f"{n}", 1499, 1499) for n in cycle]
+    assert_same_rows(rows(reach.reach(pages_of(spark, chain | cycle))), expected)
+
+
+def test_reach_by_joins_equals_reach_in_memory(spark):
+    random = Random(1)
+    hub = dict.fromkeys(range(100, 300), [99]) | {99: range(300, 500)}
+    tangle = {n: random.sample(range(20), random.choice([0, 3, 4])) for n in range(30)}
+    copies = {n: n - 20 for n in range(20, 30)}
+    pages = pages_of(spark, hub | dict.fromkeys(range(300, 500), []) | tangle, copies)
+    by_joins = rows(reach.reach(pages, most_per_task=1))
+    assert ("100", 201, 2) in by_joins
+    assert by_joins == rows(reach.reach(pages))
+
+
+def test_no_task_gets_the_whole_of_a_hub(spark):
+    name = F.col("id").cast("string").alias("filing_id")
+    links = materialize(reach.in_lanes(spark.range(40_000).select(name, F.lit("hub").alias("url"))))
+    blocks = [("hub", block, -1) for block in range(10)]
+    news = frame(spark, "url string, block bigint, bits bigint", blocks)
+    per_task = rows(reach.passed_back(news, links).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 400_000 > 3 * max(per_task)[0]
 
 
 def test_no_similar_pair_is_missed_whatever_the_sizes(spark):
