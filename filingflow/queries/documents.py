@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filingflow.operators import documents, wording
+from filingflow.operators.tie_out import tie_out
 from filingflow.queries.inputs import Inputs
 
 
@@ -24,6 +25,11 @@ def document_table_cells(spark: SparkSession, folder: str) -> DataFrame:
     return documents.table_cells(Inputs(spark, folder).to_parse("filing_docs"))
 
 
+def document_amount_tie_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure printed in a document's tables, and the tagged amount that backs it, if any."""
+    return tie_out(document_table_cells(spark, folder), Inputs(spark, folder).reports())
+
+
 def document_text_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents for each full-text search."""
     inputs = Inputs(spark, folder)

@@ -4,6 +4,7 @@ DuckDB has no table of HTML entities, so these statements know only the commones
 """
 
 from filingflow.queries.expressions_sql import words
+from filingflow.queries.financials_sql import REPORTED_AMOUNTS
 from filingflow.queries.inputs_sql import CURRENT_FILINGS
 
 TAG = "<[A-Za-z/!?][^>]*>"
@@ -161,3 +162,25 @@ SELECT filing_id, cik, previous_filing_id, coalesce(product, 0) / (norm * old_no
 FROM pairs LEFT JOIN shared USING (filing_id)
 WHERE previous_filing_id IS NOT NULL
 """
+
+DOCUMENT_AMOUNT_TIE_OUT = f"""
+WITH figures AS (SELECT * EXCLUDE (cell_text) FROM ({DOCUMENT_TABLE_CELLS}) WHERE amount <> 0),
+reports AS (SELECT filing_id, concept, period_end, abs(amount) AS size FROM ({REPORTED_AMOUNTS})),
+ties AS (
+    SELECT filing_id, table_no, row_no, cell_no, scale_factor, concept, period_end,
+           count(*) OVER (PARTITION BY filing_id, table_no, row_no, cell_no, scale_factor) AS found
+    FROM (SELECT *, unnest([1, 1000, 1000000]) AS scale_factor FROM figures)
+    JOIN reports USING (filing_id)
+    WHERE size = abs(amount) * scale_factor
+    QUALIFY row_number() OVER (
+        PARTITION BY filing_id, table_no, row_no, cell_no
+        ORDER BY scale_factor, period_end DESC, concept
+    ) = 1
+)
+SELECT figures.*,
+       CASE WHEN found > 0 THEN 'tied'
+            WHEN filing_id IN (SELECT filing_id FROM reports) THEN 'unmatched'
+            ELSE 'no_facts' END AS status,
+       scale_factor, coalesce(found, 0) AS matches, concept, period_end
+FROM figures LEFT JOIN ties USING (filing_id, table_no, row_no, cell_no)
+"""

@@ -73,6 +73,7 @@ STATEMENTS = {
     documents.html_document_text: documents_sql.HTML_DOCUMENT_TEXT,
     documents.document_sections: documents_sql.DOCUMENT_SECTIONS,
     documents.document_table_cells: documents_sql.DOCUMENT_TABLE_CELLS,
+    documents.document_amount_tie_out: documents_sql.DOCUMENT_AMOUNT_TIE_OUT,
     documents.document_text_search: documents_sql.DOCUMENT_TEXT_SEARCH,
     documents.annual_report_text_change: documents_sql.ANNUAL_REPORT_TEXT_CHANGE,
     downloads.download_outcomes: downloads_sql.DOWNLOAD_OUTCOMES,
