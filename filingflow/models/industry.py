@@ -43,9 +43,10 @@ def classify_industries(
             F.lit(None).cast("double").alias("confidence"),
         )
 
+    names = training.select(F.explode("concepts")).distinct().count()
     stages = [
         StringIndexer(inputCol="industry", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="concepts", outputCol="features", binary=True),
+        CountVectorizer(inputCol="concepts", outputCol="features", binary=True, vocabSize=names),
         NaiveBayes(),
     ]
     industries, vocabulary, classifier = Pipeline(stages=stages).fit(training).stages

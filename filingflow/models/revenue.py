@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,34 +18,25 @@ HISTORY = 5
 # A quarter more than this far, in logarithms, from its neighbours' median is taken for a slip.
 _PLAUSIBLE_SWING = math.log(4)
 
-# Fewer examples than this say less than the rule "last year's quarter, grown like the latest".
-_FEWEST_EXAMPLES = 30
-_DEFAULT_WEIGHTS = (1.0, 0.0, 0.0, 1.0, -1.0)
+# The weights of "last year's quarter, grown like the latest", then the constant term. The fit is
+# drawn towards them as strongly as by a few examples, so with none it is that rule.
+_DEFAULT_WEIGHTS = np.array([1.0, 0.0, 0.0, 1.0, -1.0, 0.0])
+_PULL = 0.05
+
+# An example that the model misses by this much, in logarithms, counts half; a slip, hardly.
+_TOLERATED_ERROR = 0.25
+_REWEIGHTINGS = 3
 
 
 def forecast_revenue(quarters: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast every quarter that follows five adjoining ones, all six with positive revenue.
 
     The model is linear in logarithms taken relative to the median of the five, so that it learns
-    growth and seasons from companies of any size. A quarter reported in the wrong scale is read as
-    that median, and is not learned from.
+    growth and seasons from companies of any size. An earlier quarter that was reported in the wrong
+    scale is read as that median.
     """
     examples = materialize(_examples(quarters, cutoff))
-    training = training_rows(examples).where(
-        F.forall("swings", _is_plausible) & _is_plausible(F.col("label"))
-    )
-    intercept, weights = 0.0, _DEFAULT_WEIGHTS
-    if training.count() >= _FEWEST_EXAMPLES:
-        vectors = training.withColumn("features", array_to_vector(F.col("swings")))
-        model = LinearRegression(regParam=1e-4, solver="normal").fit(vectors)
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-
-    swings = (F.col("swings")[back] for back in range(HISTORY))
-    expected = sum(
-        weight * F.when(_is_plausible(swing), swing).otherwise(0.0)
-        for weight, swing in zip(weights, swings)
-    )
-    forecast = F.exp(F.col("level") + intercept + expected).alias("forecast")
+    forecast = F.exp(F.col("level") + _expected(_fit(training_rows(examples)))).alias("forecast")
     return examples.select("cik", "period_end", "data_split", "revenue", "year_ago", forecast)
 
 
@@ -60,8 +50,29 @@ def median_errors(forecasts: DataFrame) -> dict[str, float | None]:
     return held_out_rows(forecasts).agg(*errors).first().asDict()
 
 
-def _is_plausible(swing: Column) -> Column:
-    return F.abs(swing) <= _PLAUSIBLE_SWING
+def _fit(training: DataFrame) -> np.ndarray:
+    """Ridge regression under Cauchy's loss, by reweighting. A round is one aggregate."""
+    size, weights = len(_DEFAULT_WEIGHTS), _DEFAULT_WEIGHTS
+    terms = [*(f"inputs[{index}]" for index in range(size)), "label"]
+    sums = ", ".join(f"sum(trust * {one} * {other})" for one in terms[:size] for other in terms)
+    for _ in range(_REWEIGHTINGS):
+        error = (F.col("label") - _expected(weights)) / _TOLERATED_ERROR
+        trusted = training.withColumn("trust", 1 / (1 + error * error))
+        totals = trusted.selectExpr(f"array({sums})").first()[0]
+        moments = np.array([total or 0.0 for total in totals]).reshape(size, size + 1)
+        weights = np.linalg.solve(
+            moments[:, :-1] + _PULL * np.eye(size), moments[:, -1] + _PULL * _DEFAULT_WEIGHTS
+        )
+    return weights
+
+
+def _expected(weights: np.ndarray) -> Column:
+    return sum(weight * F.col("inputs")[index] for index, weight in enumerate(weights.tolist()))
+
+
+def _swing(revenue: Column) -> Column:
+    swing = F.log(revenue) - F.col("level")
+    return F.when(F.abs(swing) <= _PLAUSIBLE_SWING, swing).otherwise(0.0)
 
 
 def _examples(quarters: DataFrame, cutoff: date) -> DataFrame:
@@ -79,7 +90,7 @@ def _examples(quarters: DataFrame, cutoff: date) -> DataFrame:
             "revenue",
             F.col("earlier")[3].alias("year_ago"),
             level,
-            F.transform("earlier", lambda revenue: F.log(revenue) - level).alias("swings"),
+            F.array_append(F.transform("earlier", _swing), 1.0).alias("inputs"),
             (F.log("revenue") - level).alias("label"),
         )
     )

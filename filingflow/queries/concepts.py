@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingflow.models.concept_mapping import map_concepts
 from filingflow.operators import concepts, similarity
-from filingflow.operators.concept_mapping import map_concepts
 from filingflow.queries.inputs import Inputs
 
 
@@ -47,6 +47,5 @@ def similar_filers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_concept_mapping(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company-specific concept with the standard concept that is closest in meaning."""
-    inputs = Inputs(spark, folder)
-    return map_concepts(inputs.elements(), inputs.contexts())
+    """Each company's own concepts with the standard one that means the same, and a status."""
+    return map_concepts(*Inputs(spark, folder).concept_evidence())

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingflow.models import amendments, industry, profiles, revenue
+from filingflow.models import amendments, concept_mapping, industry, profiles, revenue
 from filingflow.queries.inputs import Inputs
 
 logger = logging.getLogger(__name__)
@@ -38,3 +38,18 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     forecasts = revenue.forecast_revenue(Inputs(spark, folder).quarters())
     logger.info("median relative errors on held-out quarters: %s", revenue.median_errors(forecasts))
     return forecasts
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every model trained anew and measured on the rows that it was not shown."""
+    errors = revenue.median_errors(revenue_forecast(spark, folder))
+    evidence = Inputs(spark, folder).concept_evidence()
+    agreement = concept_mapping.held_out_agreement(*evidence).collect()
+    scores = [
+        ("industry", "accuracy", industry.accuracy(industry_classifier(spark, folder))),
+        ("amendment_risk", "auc", amendments.area_under_curve(amendment_risk_model(spark, folder))),
+        ("revenue", "median_error", errors["forecast"]),
+        ("revenue", "median_error_of_year_ago", errors["year_ago"]),
+        *(("concept_mapping", f"agreement_if_{row.status}", row.agree) for row in agreement),
+    ]
+    return spark.createDataFrame(scores, "model string, measure string, value double").dropna()

@@ -13,11 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingflow.models import amendments, industry, profiles, revenue
-from filingflow.operators.concept_mapping import map_concepts
-from filingflow.operators.contexts import filing_contexts
+from filingflow.models.concept_mapping import held_out_agreement, map_concepts
 from filingflow.queries import concepts, concepts_sql, models, models_sql
 from filingflow.queries.inputs import Inputs
-from tests.builders import frame, table
+from tests.builders import at, frame, table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql
 
 QUARTERS = "cik string, period_end date, revenue decimal(38,6)"
@@ -146,35 +145,56 @@ def test_quantiles_are_amounts_within_one_percent_of_their_place(spark, large_fo
             assert value in map(float, amounts[first - 1 : last])
 
 
-def test_concepts_map_by_meaning_among_those_reported_alike(spark):
-    standard = ["us-gaap:HostingCosts", "us-gaap:FuelCosts", "us-gaap:RoyaltiesPayable"]
+def test_unreviewed_concepts_are_mapped_as_their_paraphrases_were(spark):
+    subjects, measures = ("Fuel", "Rental", "Patent"), ("Debt", "Income", "Share")
+    standard = [(f"us-gaap:{a}{b}", f"{a} {b}") for a in subjects for b in measures]
+    reviewed = [
+        ("Owed for diesel", "us-gaap:FuelDebt"),
+        ("Gains on lettings", "us-gaap:RentalIncome"),
+        ("Owed for inventions", "us-gaap:PatentDebt"),
+        ("Gains on inventions", "us-gaap:PatentIncome"),
+        ("Diesel in percent", "us-gaap:FuelShare"),
+        ("Lettings in percent", "us-gaap:RentalShare"),
+        ("Mood of staff", None),
+    ] * 3
     expected = {
-        ("acme:CloudHostingExpense", "FY", "USD"): "us-gaap:HostingCosts",
-        ("acme:RoyaltyOwed", "FY", "usd"): "us-gaap:RoyaltiesPayable",
-        ("acme:FuelUsed", "FY", "barrels"): None,
-        ("acme:FuelInStock", "END", "usd"): None,
-        ("acme:Mood", "dangling", None): None,
-        ("acme:", "FY", "usd"): None,
+        "Owed for lettings": ("us-gaap:RentalDebt", "confident"),
+        "GAINS ON DIESEL": ("us-gaap:FuelIncome", "confident"),
+        "Staff mood": (None, "no_match"),
+        None: (None, "no_match"),
     }
-    facts = [*expected, *((name, "FY", "usd") for name in standard)]
-    elements = table(spark, "xbrl_elements", [("F", n, "7", *f) for n, f in enumerate(facts)] * 2)
-    periods = [("F", 0, "FY", None, "2017-01-01", "2017-12-31"), ("F", 1, "END", "2017-12-31")]
-    mapped = map_concepts(elements, filing_contexts(table(spark, "xbrl_contexts", periods)))
-    assert rows(mapped, "custom_concept", "standard_concept", "facts") == sorted(
-        (name, target, 1) for (name, *_), target in expected.items()
+    texts = [text for text, _ in reviewed] + list(expected)
+    overruled = 99, "00", "acme:Own", at(days=-1), "us-gaap:RentalDebt"
+    reviews = [(n, f"{n:02d}", "acme:own", at(), judged) for n, (_, judged) in enumerate(reviewed)]
+    facts = [("F", n, f"{n:02d}", "acme:Own", "FY") for n in range(len(texts))]
+    labels = [(n, f"{n:02d}", "ACME:Own", text) for n, text in enumerate(texts)]
+    mapped = map_concepts(
+        table(spark, "xbrl_elements", facts * 2),
+        table(spark, "concept_labels", labels),
+        table(spark, "concept_reviews", [*reviews, overruled]),
+        table(spark, "standard_concepts", standard),
     )
+    outcomes = [(judged, "reviewed") for _, judged in reviewed] + list(expected.values())
+    assert rows(mapped, "cik", "standard_concept", "status", "facts") == [
+        (f"{n:02d}", *outcome, 1) for n, outcome in enumerate(outcomes)
+    ]
 
 
-def test_standard_concepts_in_disguise_are_recognised(spark, data_root):
-    inputs = Inputs(spark, str(data_root / "sf0.01"))
-    disguised = F.regexp_replace("elem_name", "^us-gaap:(.*)", "hidden:Adjusted$1Total")
-    held_back = F.col("pos") % 4 == 0
-    elements = inputs.elements().withColumn(
-        "elem_name", F.when(held_back, disguised).otherwise(F.col("elem_name"))
-    )
-    mapped = map_concepts(elements, inputs.contexts()).where("custom_concept LIKE 'hidden:%'")
-    right = [
-        custom == f"hidden:Adjusted{str(standard).partition(':')[2]}Total"
-        for custom, standard in rows(mapped, "custom_concept", "standard_concept")
-    ]
-    assert len(right) > 30 and np.mean(right) >= 0.9
+def test_matches_and_refusals_agree_with_reviews_that_the_model_never_saw(spark, large_folder):
+    agreement = rows(held_out_agreement(*Inputs(spark, large_folder).concept_evidence()))
+    (_, sure, right), (_, _, guessed_right), (_, refused, rightly_refused) = agreement
+    assert sure > 300 and right >= 0.85 > guessed_right
+    assert refused > 100 and rightly_refused >= 0.8
+
+
+def test_odd_labels_and_reviews_leave_one_row_per_concept(spark, awkward_folder):
+    mapped = rows(concepts.custom_concept_mapping(spark, awkward_folder), "cik", "custom_concept")
+    assert len({(cik, name.lower()) for cik, name in mapped}) == len(mapped) > 10
+
+
+def test_slips_of_scale_hardly_move_the_forecasts(spark):
+    days = [date(2010, 3, 31) + timedelta(days=91 * step) for step in range(6)]
+    history = [(f"{n}", day, Decimal(100)) for n in range(20) for day in days[:-1]]
+    history += [(f"{n}", days[-1], Decimal(100_000 if n < 2 else 110)) for n in range(20)]
+    forecasts = rows(revenue.forecast_revenue(frame(spark, QUARTERS, history)), "forecast")
+    assert [forecast for (forecast,) in forecasts] == pytest.approx([110] * 20, rel=0.01)
