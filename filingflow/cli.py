@@ -14,8 +14,9 @@ from filingflow.functions.forms import ANNUAL_REPORT
 from filingflow.operators.lookups import DEFAULT_DOCUMENT_COUNT, DEFAULT_FILING_COUNT
 from filingflow.plans.download import HOST_POLICY
 from filingflow.queries import named_queries
-from filingflow.session import build_session
+from filingflow.session import build_session, tune
 from filingflow.sources.months import DEFAULT_MONTH, DEFAULT_YEAR, FEED_BASE_URL, Months
+from filingflow.streaming.arrivals import USUAL_DISORDER
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -25,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("filingflow").setLevel(logging.INFO)
-    answer = options.command(SparkSession.getActiveSession() or build_session(), options)
+    answer = options.command(tune(SparkSession.getActiveSession() or build_session()), options)
     if answer is None:
         return
     if options.output:
@@ -60,16 +61,18 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add(commands.index, _months, _raw_input, _job_output)
-    add(commands.facts, _months, _raw_input, _job_output)
+    add(commands.facts, _months, _raw_input, _job_output, _forgiving)
     add(commands.rows, _months, _raw_input, _job_output)
 
     mirror = add(commands.mirror, _months, _raw_input, _job_output)
     mirror.add_argument("--adopt", action="store_true", help="also skip files not in the manifest")
 
-    store = add(commands.store, _months, _tables, _job_output)
+    store = add(commands.store, _months, _tables, _job_output, _forgiving)
     store.add_argument("--reload", action="store_true", help="load finished months again")
     store.add_argument("--months-per-step", type=int, help="save progress this often")
 
+    add(commands.shelve, _tables, _job_output)
+
     catalog = add(commands.catalog, _tables, _job_output)
     catalog.add_argument("--rebuild", action="store_true", help="start anew from the raw feeds")
     catalog.add_argument("--from-batch", type=int, help="merge only this batch and later ones")
@@ -90,6 +93,9 @@ def _parser() -> ArgumentParser:
     stream = add(commands.stream, _tables, _job_output)
     stream.add_argument("job", choices=commands.STREAMING_JOBS)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, default=16 << 30, help="input per micro-batch")
+    stream.add_argument("--disorder", default=USUAL_DISORDER, help="arrivals: expected delay")
+    stream.add_argument("--settle", action="store_true", help="arrivals: no more rows will come")
     return parser
 
 
@@ -109,12 +115,18 @@ def _raw_input(parser: ArgumentParser) -> None:
     source.add_argument("--tables", help="folder of input tables")
     source.add_argument("--download-to", help="ask the live host, and land its replies here")
     parser.add_argument("--base-url", default=FEED_BASE_URL, help="where the monthly feeds are")
+    parser.add_argument("--feed-files", help="take the feeds from this folder of XML files instead")
+    parser.add_argument("--timeout", type=float, default=HOST_POLICY.timeout, help="seconds a try")
     parser.add_argument("--user-agent", default=HOST_POLICY.user_agent, help="name and contact")
     parser.add_argument(
         "--requests-per-second", type=float, default=HOST_POLICY.requests_per_second
     )
 
 
+def _forgiving(parser: ArgumentParser) -> None:
+    parser.add_argument("--forgiving", action="store_true", help="salvage malformed instances")
+
+
 def _company(parser: ArgumentParser) -> None:
     parser.add_argument("cik", type=lambda cik: cik.zfill(10))
     parser.add_argument("--form", default=ANNUAL_REPORT, help="the start of the form type")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +14,29 @@ from filingflow.operators.catalog import PER_FILING_KEY
 from filingflow.operators.documents import html_documents
 from filingflow.operators.facts import indexed_urls
 from filingflow.operators.index import filing_index, index_fields
-from filingflow.operators.mirror import Downloads
+from filingflow.operators.mirror import Downloads, archive_targets, route_items
 from filingflow.plans import download
+from filingflow.plans.archive_store import ArchiveStore
 from filingflow.plans.catalog import Catalog, rebuild_catalog, upsert_catalog
 from filingflow.plans.export import export_facts, export_index
 from filingflow.plans.fact_store import FactStore
-from filingflow.plans.mirror import Mirror, mirror_months
+from filingflow.plans.mirror import Mirror, mirror_from_host, mirror_months
 from filingflow.plans.row_tables import build_row_tables
 from filingflow.queries import named_queries
 from filingflow.queries.inputs import Inputs
+from filingflow.sources.feed_files import read_feed_files
 from filingflow.sources.feeds import feed_items
 from filingflow.sources.fetch import FetchPolicy
 from filingflow.sources.tables import SCHEMAS, table_path
-from filingflow.storage.mirror_folder import list_mirror
+from filingflow.storage.mirror_folder import find_in_mirror
 from filingflow.storage.scratch import materialize
 from filingflow.streaming import alerts, arrivals, counters, ingest
-from filingflow.streaming.running import read_stream
+from filingflow.streaming.running import read_landed, read_stream
 
 STREAMING_JOBS = ("mirror", "catalog", "facts", "counts", "health", "alerts", "arrivals")
 
+_ARRIVING = ("listings", "filing_docs")
+
 
 def index(spark: SparkSession, options: Namespace) -> None:
     """Write the filing index of some months as CSV."""
@@ -41,23 +46,22 @@ def index(spark: SparkSession, options: Namespace) -> None:
 def facts(spark: SparkSession, options: Namespace) -> None:
     """Write the index and all company-specific facts of some months as CSV."""
     feeds = _feeds(spark, options)
-    if options.tables:
-        archives = Inputs(spark, options.tables).to_parse("archives")
-    else:
-        urls = indexed_urls(filing_index(index_fields(feed_items(feeds))))
-        archives = _downloads(spark, options, urls).archives
-    export_facts(feeds, archives, options.months, options.output)
+    urls = indexed_urls(filing_index(index_fields(feed_items(feeds))))
+    archives = _downloads(spark, options, urls).archives
+    export_facts(feeds, archives, options.months, options.output, options.forgiving)
 
 
 def mirror(spark: SparkSession, options: Namespace) -> None:
     """Add the archives of some months that a mirror lacks."""
-    feeds, target = _feeds(spark, options), Mirror(spark, options.output)
-    held, adopted = target.manifest.read().select("target_path"), None
+    feeds, target, months = _feeds(spark, options), Mirror(spark, options.output), options.months
+    adopted = None
     if options.adopt:
-        adopted = materialize(list_mirror(spark, target.folder).select("target_path"))
-        held = held.union(adopted)
-    downloads = _downloads(spark, options, download.mirror_urls(feed_items(feeds), held))
-    mirror_months(feeds, downloads, target, options.months, adopted)
+        paths = archive_targets(route_items(feed_items(feeds)))
+        adopted = materialize(find_in_mirror(paths, target.folder))
+    if options.tables:
+        mirror_months(feeds, Inputs(spark, options.tables).downloads(), target, months, adopted)
+    else:
+        mirror_from_host(feeds, options.download_to, target, months, _policy(options), adopted)
 
 
 def rows(spark: SparkSession, options: Namespace) -> None:
@@ -68,15 +72,24 @@ def rows(spark: SparkSession, options: Namespace) -> None:
 
 
 def store(spark: SparkSession, options: Namespace) -> None:
-    """Load all facts of some months into the fact store, skipping finished months."""
-    inputs = Inputs(spark, options.tables)
-    FactStore(spark, options.output).load(
+    """Load all facts of some months into the fact store, skipping months that are up to date."""
+    inputs, target = Inputs(spark, options.tables), FactStore(spark, options.output)
+    target.load(
         materialize(index_fields(inputs.items())),
-        inputs.to_parse("archives"),
+        inputs.table("archives"),
         options.months,
         options.reload,
         options.months_per_step,
+        options.forgiving,
     )
+    if options.forgiving:
+        target.repair(inputs.table("archives"))
+
+
+def shelve(spark: SparkSession, options: Namespace) -> None:
+    """Keep the landed archives in a table that is divided by the month of their feed."""
+    inputs = Inputs(spark, options.tables)
+    ArchiveStore(spark, options.output).load(inputs.items(), inputs.table("archives"))
 
 
 def catalog(spark: SparkSession, options: Namespace) -> None:
@@ -133,7 +146,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     inputs, output = Inputs(spark, options.tables), options.output
 
     def landing(name: str) -> DataFrame:
-        return read_stream(spark, table_path(options.tables, name), name)
+        return read_stream(spark, table_path(options.tables, name), name, options.batch_bytes)
+
+    def landed(name: str) -> DataFrame:
+        return read_landed(spark, table_path(options.tables, name), name)
 
     match options.job:
         case "mirror":
@@ -155,12 +171,19 @@ def stream(spark: SparkSession, options: Namespace) -> None:
             job = partial(alerts.stream_alerts, landing("listings"), inputs.table("lookups"))
             target = alerts.alert_table(spark, output)
         case _:
-            job = partial(arrivals.stream_arrivals, landing("listings"), landing("filing_docs"))
+            streams = map(landing, _ARRIVING)
+            job = partial(arrivals.stream_arrivals, *streams, disorder=options.disorder)
             target = arrivals.arrival_table(spark, output)
-    job(target, f"{output}/checkpoint", options.every).awaitTermination()
+    running = job(target, f"{output}/checkpoint", options.every)
+    running.awaitTermination()
+    if options.job == "arrivals":
+        up_to = None if options.settle else arrivals.final_watermark(running)
+        arrivals.reconcile_arrivals(*map(landed, _ARRIVING), target, up_to)
 
 
 def _feeds(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.feed_files:
+        return read_feed_files(spark, options.feed_files).where(options.months.covers())
     if options.tables:
         return Inputs(spark, options.tables).to_parse("feeds").where(options.months.covers())
     return download.download_feeds(
@@ -171,13 +194,16 @@ def _feeds(spark: SparkSession, options: Namespace) -> DataFrame:
 def _downloads(spark: SparkSession, options: Namespace, urls: DataFrame) -> Downloads:
     if options.tables:
         return Inputs(spark, options.tables).downloads()
-    fetched = download.download_filings(urls, options.download_to, _policy(options))
-    return download.as_downloads(fetched)
+    download.download_filings(urls, options.download_to, _policy(options))
+    return download.landed_downloads(spark, options.download_to)
 
 
 def _policy(options: Namespace) -> FetchPolicy:
-    return FetchPolicy(
-        user_agent=options.user_agent, requests_per_second=options.requests_per_second
+    return replace(
+        download.HOST_POLICY,
+        timeout=options.timeout,
+        user_agent=options.user_agent,
+        requests_per_second=options.requests_per_second,
     )
 
 

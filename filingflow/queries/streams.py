@@ -68,5 +68,5 @@ def stream_document_arrival(spark: SparkSession, folder: str) -> DataFrame:
     table = arrivals.arrival_table(spark, scratch_folder(spark, "arrivals"))
     streams = ["listings", "filing_docs"]
     replay(spark, folder, streams, partial(arrivals.stream_arrivals, table=table))
-    arrivals.settle_arrivals(*map(Inputs(spark, folder).table, streams), table)
+    arrivals.reconcile_arrivals(*map(Inputs(spark, folder).table, streams), table)
     return table.read().drop("year")

@@ -42,7 +42,11 @@ def build_session(
     builder = SparkSession.builder.appName("filingflow")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere those of ``SETTINGS`` that it has not set itself."""
     for name, value in SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingflow.functions.dates import utc_date
 from filingflow.functions.forms import is_annual
+from filingflow.operators.keyed import latest_per_key
+from filingflow.storage.scratch import cached
 from filingflow.storage.stored_table import StoredTable
 from filingflow.streaming.running import start
 
 # A document counts as arrived if it is fetched this long before or after its listing.
 GRACE = "INTERVAL 24 HOURS"
 
+USUAL_DISORDER = "1 hour"
+
 # A streaming join splits no hot key by itself, so a filing's listings are dealt to this many tasks.
 _SALTS = 8
 
 
 def arrival_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table that ``stream_arrivals`` and ``settle_arrivals`` append to."""
+    """The table that ``stream_arrivals`` appends to and ``reconcile_arrivals`` corrects."""
     schema = (
         "listing_id bigint, filing_id string, arrived boolean, url string, wait_seconds bigint, "
         "year int"
@@ -58,12 +64,12 @@ def stream_arrivals(
     table: StoredTable,
     checkpoint: str,
     every: str | None = None,
-    disorder: str = "1 hour",
+    disorder: str = USUAL_DISORDER,
 ) -> StreamingQuery:
     """Append each listing's outcome: when its document comes, or once it can no longer come.
 
-    Each stream may be out of order by ``disorder``. The state holds only the rows that still wait,
-    and never a document's text.
+    The state holds only the rows that still wait, and never a document's text. A row that is out of
+    order by more than ``disorder`` finds its partner gone; ``reconcile_arrivals`` makes that good.
     """
     outcomes = match_arrivals(
         listings.withWatermark("received_at", disorder),
@@ -72,10 +78,23 @@ def stream_arrivals(
     return start(outcomes, table.append, checkpoint, every)
 
 
-def settle_arrivals(listings: DataFrame, documents: DataFrame, table: StoredTable) -> None:
-    """Once both streams have ended for good, append the outcomes of the listings that still wait.
+def reconcile_arrivals(
+    listings: DataFrame, documents: DataFrame, table: StoredTable, up_to: datetime | None = None
+) -> None:
+    """Give the right outcome to the listings that the stream missed or wrongly gave up on.
 
-    No later row will move the watermark past them. The inputs are the landed tables.
+    The inputs are the landed tables, and the stream must be at rest. If it will run again, pass its
+    watermark as ``up_to``, so that the listings it still holds are left to it. Once both streams
+    have ended for good, pass nothing, which also settles those.
     """
-    waiting = listings.join(table.read(), "listing_id", "left_anti")
-    table.append(match_arrivals(waiting, documents))
+    if up_to is not None:
+        listings = listings.where(F.col("received_at") + F.expr(GRACE) < F.lit(up_to))
+    outcomes = match_arrivals(listings, documents)
+    with cached(outcomes.join(table.read(), ["listing_id", "arrived"], "left_anti")) as corrections:
+        table.merge(corrections, lambda rows: latest_per_key(rows, ["listing_id"], ["arrived"]))
+
+
+def final_watermark(query: StreamingQuery) -> datetime:
+    """The time before which a stream that has stopped takes no more rows."""
+    times = query.lastProgress.eventTime if query.lastProgress else {}
+    return datetime.fromisoformat(times.get("watermark", "1970-01-01T00:00:00Z"))

@@ -23,6 +23,11 @@ def read_stream(
     return reader.parquet(landing)
 
 
+def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """All that ``read_stream`` would read of ``landing`` so far, as a table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(landing, recursiveFileLookup=True)
+
+
 def start(
     rows: DataFrame,
     store: Callable[[DataFrame, str], object],

@@ -6,12 +6,13 @@ import pytest
 
 from filingflow.cli import main, parse_arguments
 from filingflow.operators.catalog import PER_FILING_KEY
+from filingflow.plans.archive_store import ArchiveStore
 from filingflow.plans.catalog import Catalog
 from filingflow.plans.fact_store import FactStore
 from filingflow.plans.mirror import Mirror
 from filingflow.sources.months import Months
 from filingflow.storage.csv_files import read_facts, read_index
-from tests.builders import archive, document, fact, feed, item, listing, write_table
+from tests.builders import archive, document, fact, feed, feed_bytes, item, listing, write_table
 from tests.comparing import rows
 
 
@@ -70,6 +71,24 @@ def test_mirror_adopts_the_files_of_another_tool(spark, run, tmp_path):
     assert left_behind.read_bytes() == b"old"
 
 
+def test_the_time_for_a_download_can_be_set(spark, monkeypatch):
+    def refuse(spark, months, landing, policy, base_url):
+        raise TimeoutError(policy.timeout)
+
+    monkeypatch.setattr("filingflow.plans.download.download_feeds", refuse)
+    with pytest.raises(TimeoutError, match="600"):
+        main(["index", "--download-to", "in", "--output", "out", "--timeout", "600"])
+
+
+def test_feeds_can_come_from_files(spark, run, tmp_path):
+    (tmp_path / "xbrlrss-2013-01.xml").write_bytes(feed_bytes(item(1), item(2), item(3)))
+    assert read_index(spark, f"{run('index', '--feed-files', str(tmp_path))}/index").count() == 3
+
+
+def test_shelve(spark, run):
+    assert rows(ArchiveStore(spark, run("shelve")).read(), "feed_year") == [(2013,), (2018,)]
+
+
 def test_store(spark, run):
     assert rows(FactStore(spark, run("store")).facts.read(), "concept") == [("acme:Old",)]
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from filingflow.cli import main
 from filingflow.operators.catalog import PER_FILING_KEY
 from filingflow.operators.mirror import Downloads
 from filingflow.plans.catalog import Catalog
@@ -167,6 +168,22 @@ def test_waiting_listings_survive_and_each_gets_one_outcome(spark, rehearsal):
     assert rows(outcomes.read(), "listing_id", "arrived", "wait_seconds") == decided
     landed = table(spark, "listings", listings), table(spark, "filing_docs", documents)
     for _ in range(2):
-        arrivals.settle_arrivals(*landed, outcomes)
+        arrivals.reconcile_arrivals(*landed, outcomes)
     settled = [*decided, (100, False, None)]
     assert rows(outcomes.read(), "listing_id", "arrived", "wait_seconds") == settled
+
+
+def test_rows_that_are_hours_out_of_order_get_the_right_outcome(spark, rehearsal, tmp_path):
+    def land_and_run(number, listings, documents, *options):
+        for name, records in (("listings", listings), ("filing_docs", documents)):
+            write_table(tmp_path / f"{name}.parquet/{number}", name, records)
+        folders = "--tables", str(tmp_path), "--output", rehearsal.output
+        main(["stream", "arrivals", *folders, *options])
+        return rows(arrivals.arrival_table(spark, rehearsal.output).read(), "listing_id", "arrived")
+
+    ahead = document("F9", "moves the watermark", fetched_at=at(hours=30))
+    assert land_and_run(0, [listing(1), listing(30)], [ahead]) == [(1, False)]
+    late = [document(f"F{n}", "late", fetched_at=at(hours=7)) for n in (1, 2, 27)]
+    assert land_and_run(1, [listing(2), listing(27)], late)[:2] == [(1, True), (2, True)]
+    settled = land_and_run(2, [], [], "--settle")
+    assert settled == [(1, True), (2, True), (27, True), (30, False)]
