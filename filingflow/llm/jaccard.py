@@ -133,32 +133,42 @@ class _PrefixIndex:
         holders = self.postings.select("shingle", F.struct("node", "size", "room").alias("one"))
         most_typical = F.min(F.struct(F.col("one.size") - F.col("one.room"), "one"))["one"]
         pivots = holders.groupBy("shingle").agg(most_typical.alias("other"))
-        return self._plausible(attach(holders, pivots, ["shingle"]))
+        return (
+            attach(holders, pivots, ["shingle"])
+            .where(self._could_link() & (F.col("one.node") != F.col("other.node")))
+            .select(F.col("one.node").alias("source"), F.col("other.node").alias("target"))
+        )
 
     def pairs_across(self, postings: DataFrame) -> DataFrame:
-        """All holders of a shingle that differ in ``component``, in pairs.
+        """The holders of a shingle that differ in ``component`` and could link, in pairs.
 
-        One of each pair lies outside the shingle's largest component, so that component is never
-        joined with itself. A shingle with many holders is spread over a grid of tiles.
+        One of each pair lies outside the shingle's largest component, so that component never
+        meets itself. Holders of equal size and room are one kind, and the test is made between
+        kinds, so a large family of texts that are not alike enough is dismissed at once. Kinds that
+        pass meet in a grid of tiles.
         """
-        parts = postings.groupBy("shingle", "component").count()
-        disputed = (
-            parts.groupBy("shingle")
-            .agg(
-                F.max(F.struct("count", "component"))["component"].alias("largest"),
-                F.ceil((F.sum("count") - F.max("count")) / _TILE).alias("rows"),
-                F.ceil(F.sum("count") / _TILE).alias("columns"),
-            )
-            .where(F.col("rows") > 0)
+        holders = self._store(_disputed(postings))
+        kinds = holders.groupBy("kind").agg(F.ceil(F.count("*") / _TILE).alias("lanes"))
+        bundles = (
+            attach(holders, kinds, ["kind"])
+            .groupBy("kind", F.pmod(F.xxhash64("node"), F.col("lanes")))
+            .agg(F.collect_list(F.struct("node", "component")))
         )
-        holders = self._store(attach(postings, disputed, ["shingle"]))
-        outsiders = holders.where(F.col("component") != F.col("largest"))
-        tiles = _tiled(outsiders, "one", "row", "column").join(
-            _tiled(holders, "other", "column", "row"), ["shingle", "row", "column"]
+        meet = (F.col("one.shingle") == F.col("other.shingle")) & self._could_link()
+        ends = "mine.node", "theirs.node"
+        return (
+            kinds.where("kind.outside")
+            .toDF("one", "rows")
+            .join(kinds.toDF("other", "columns"), meet)
+            .withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+            .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+            .join(bundles.toDF("one", "row", "mine"), ["one", "row"])
+            .join(bundles.toDF("other", "column", "theirs"), ["other", "column"])
+            .withColumn("mine", F.explode("mine"))
+            .withColumn("theirs", F.explode("theirs"))
+            .where(F.col("mine.component") != F.col("theirs.component"))
+            .select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
         )
-        pairs = self._plausible(tiles.where("one.component != other.component"))
-        ends = pairs.columns
-        return pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs that link, with their ``similarity``.
@@ -182,27 +192,23 @@ class _PrefixIndex:
         with_source = pairs.join(values.toDF("source", "one"), "source")
         return with_source.join(values.toDF("target", "other"), "target")
 
-    def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that could link if their shingle were the first that they share."""
-        one, other = F.col("one"), F.col("other")
-        most = F.least(one["room"], other["room"])
-        union = one["size"] + other["size"] - most
-        return (
-            pairs.where(one["node"] != other["node"])
-            .where(most * self._ratio.denominator >= union * self._ratio.numerator)
-            .select(one["node"].alias("source"), other["node"].alias("target"))
-        )
-
-
-def _tiled(holders: DataFrame, name: str, own: str, across: str) -> DataFrame:
-    """Each holder in one row (or column) of its shingle's grid, and in every tile along it."""
-
-    def extent(axis: str) -> Column:
-        return F.col(f"{axis}s")
-
-    return holders.select(
-        "shingle",
-        F.struct("node", "size", "room", "component").alias(name),
-        F.pmod(F.xxhash64("node"), extent(own)).alias(own),
-        F.explode(F.sequence(F.lit(0), extent(across) - 1)).alias(across),
+    def _could_link(self) -> Column:
+        """Whether ``one`` and ``other`` could link if this were the first shingle they share."""
+        most = F.least("one.room", "other.room")
+        union = F.col("one.size") + F.col("other.size") - most
+        return most * self._ratio.denominator >= union * self._ratio.numerator
+
+
+def _disputed(postings: DataFrame) -> DataFrame:
+    """The holders of the shingles that are held in several components, each with its ``kind``."""
+    largest = F.max(F.struct("count", "component"))["component"]
+    shingles = (
+        postings.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(largest.alias("largest"), F.count("*").alias("components"))
+        .where(F.col("components") > 1)
     )
+    outside = (F.col("component") != F.col("largest")).alias("outside")
+    kind = F.struct("shingle", "size", "room", outside).alias("kind")
+    return attach(postings, shingles, ["shingle"]).select(kind, "node", "component")

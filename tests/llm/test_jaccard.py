@@ -8,6 +8,7 @@ from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from filingflow.llm import queries
 from filingflow.llm.jaccard import near_duplicate_classes, similar_pairs
@@ -55,7 +56,7 @@ def drifting_texts(seed):
 
 @pytest.mark.parametrize("rule", [JaccardRule(3, 0.9), JaccardRule()], ids=str)
 def test_components_equal_brute_force_on_random_and_odd_rows(spark, rule, monkeypatch):
-    monkeypatch.setattr("filingflow.llm.jaccard._TILE", 4)
+    monkeypatch.setattr("filingflow.llm.jaccard._TILE", 2)
     very_long = " ".join(words(Random(0), 20_000))
     odd = [None, "", " \t\v", "One", "oNE\r\n", "É", "é", "a\xa0b", "a b"]
     odd += [very_long, very_long + " x"]
@@ -79,6 +80,16 @@ def test_every_link_is_found_also_at_the_exact_threshold(spark):
     assert rows(members) == sorted((n, ids[0]) for ids in classes.values() for n in ids)
 
 
+def test_a_large_family_of_texts_is_not_compared_in_pairs(spark):
+    """Half of the family is one group, and the rest just fails to link: nearly a billion pairs."""
+    stem, number = " ".join(words(Random(3), 20)), F.col("id")
+    ending = F.when(number % 2 == 0, " a{}").otherwise(" a{} b{} c{}")
+    text = F.concat(F.lit(stem), F.replace(ending, F.lit("{}"), number.cast("string")))
+    docs = spark.range(40_000).select(number.alias("doc_id"), text.alias("text"))
+    classes = near_duplicate_classes(docs, JaccardRule(5, 0.82))
+    assert rows(classes.groupBy("component_size").count()) == [(1, 20_000), (20_000, 20_000)]
+
+
 def test_prefixes_do_not_depend_on_the_blocks_and_differ_by_order(spark):
     docs = documents(spark, [*drifting_texts(2), (900, None)])
     one_block, many_blocks = (
