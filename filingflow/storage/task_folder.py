@@ -34,6 +34,13 @@ class TaskFolder:
         with files.open_input_file(f"{base}/{name}") as stream:
             return stream.read()
 
+    def stream(self, name: str) -> Iterator[bytes]:
+        """The whole file, a few megabytes at a time."""
+        files, base = self._location
+        with files.open_input_file(f"{base}/{name}") as stream:
+            while chunk := stream.read(8 << 20):
+                yield chunk
+
     def read_range(self, name: str, offset: int, length: int) -> bytes:
         """Part of a file, fetched with a single request."""
         files, base = self._location
