@@ -26,10 +26,11 @@ from filingflow.llm.warc_records import (
     decode_record,
     encode_record,
     payload_digest,
+    split_members,
     target_uri,
 )
 from filingflow.operators.keyed import attach
-from filingflow.sources.rowwise import task_count
+from filingflow.sources.rowwise import expand_rows, task_count
 from filingflow.storage.paths import OwnFolder, SharedPath
 from filingflow.storage.scratch import materialize
 from filingflow.storage.task_folder import TaskFolder
@@ -92,6 +93,27 @@ def write_warc(
         return materialize(ordered.mapInArrow(write, _INDEX), f"{folder}/index")
 
 
+def index_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of ``*.warc.gz`` files that a crawler left in ``records``.
+
+    Each file is streamed once, by one task. Records of all types are indexed, with a null
+    ``page_id``. Fails if the folder already has an index, or if a file is damaged.
+    """
+    location = SharedPath(spark, f"{folder}/records")
+    files, names = TaskFolder(location), location.glob("*.warc.gz")
+
+    def entries(name: str) -> Iterator[tuple]:
+        offset = 0
+        for member in split_members(files.stream(name)):
+            record_id, record_type, url, digest, refers_to, _ = decode_record(member)
+            yield None, url, name, offset, len(member), record_id, record_type, digest, refers_to
+            offset += len(member)
+
+    listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    spread = listed.repartition(task_count(spark), "name")
+    return materialize(expand_rows(spread, ["name"], entries, _INDEX), f"{folder}/index")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of an archive, one row per record."""
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -100,7 +122,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(
     selection: DataFrame, folder: str, max_gap: int = 64 << 10, max_read: int = 4 << 20
 ) -> DataFrame:
-    """Fetch and check the records of the selected index rows; a revisit's ``payload`` is null.
+    """Fetch and check the records of the selected index rows. Responses have a ``payload``.
 
     The rows are sorted by file and offset. Records at most ``max_gap`` bytes apart are fetched in
     one request, of up to ``max_read`` bytes. A row selected twice is returned twice. A damaged

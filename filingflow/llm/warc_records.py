@@ -6,22 +6,26 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP = 16 + zlib.MAX_WBITS
+_INFLATED_AT_ONCE = 16 << 10
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
 class Record(NamedTuple):
-    """A response with its payload, or a revisit that names the response with the same one."""
+    """Only a response has a payload. A revisit names the response that has the same one."""
 
     record_id: str
     record_type: str
-    target_uri: str
-    payload_digest: str
+    target_uri: str | None
+    payload_digest: str | None
     refers_to_record: str | None
     payload: bytes | None
 
@@ -55,22 +59,41 @@ def encode_record(record: Record, payload_bytes: int, date: str, level: int) ->
 
 
 def decode_record(member: bytes) -> Record:
-    """Parse a compressed record. Raises an error unless a response has the payload it claims."""
+    """Parse a compressed record. Raises an error if a response lacks the payload that it claims."""
     head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
+    version, *lines = head.decode(errors="replace").split("\r\n")
     if not version.startswith("WARC/"):
         raise ValueError("not a WARC record")
-    fields = {name.lower(): value.strip() for name, value in (f.split(":", 1) for f in lines)}
-    digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
+    fields = {name.lower(): value.strip() for name, _, value in (f.partition(":") for f in lines)}
+    algorithm, _, claimed = fields.get("warc-payload-digest", "").partition(":")
+    digest, payload = claimed if algorithm == "sha1" else None, None
     if fields["warc-type"] == "response":
         payload = rest[: int(fields["content-length"])].partition(_BLANK_LINE)[2]
-        if payload_digest(payload) != digest:
+        digest = payload_digest(payload)
+        if algorithm == "sha1" and digest != claimed:
             raise ValueError(f"the payload of {fields['warc-record-id']} is damaged")
     return Record(
         fields["warc-record-id"],
         fields["warc-type"],
-        fields["warc-target-uri"],
+        fields.get("warc-target-uri"),
         digest,
         fields.get("warc-refers-to"),
         payload,
     )
+
+
+def split_members(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The gzip members of a file that arrives in chunks. Raises an error if the last is cut off."""
+    inflater, member = zlib.decompressobj(_GZIP), bytearray()
+    for chunk in chunks:
+        for start in range(0, len(chunk), _INFLATED_AT_ONCE):
+            data = chunk[start : start + _INFLATED_AT_ONCE]
+            while data:
+                inflater.decompress(data)
+                member += data[: len(data) - len(inflater.unused_data)]
+                data = inflater.unused_data
+                if inflater.eof:
+                    yield bytes(member)
+                    inflater, member = zlib.decompressobj(_GZIP), bytearray()
+    if member:
+        raise EOFError("the file ends inside a record")

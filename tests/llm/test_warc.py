@@ -5,13 +5,21 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import shutil
 from random import Random
 
 import pytest
 from pyspark.errors import PythonException
 
 from filingflow.llm import queries
-from filingflow.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_warc
+from filingflow.llm.warc import (
+    coalesce_ranges,
+    index_warc,
+    read_index,
+    read_pages,
+    read_records,
+    write_warc,
+)
 from tests.builders import frame
 from tests.comparing import in_order, rows
 from tests.llm.corpus import PAGES, prose, with_clashes
@@ -65,6 +73,15 @@ def test_the_index_tiles_files_that_any_gzip_reader_opens(spark, archive):
     assert ends == {path.name: path.stat().st_size for path in (archive / "records").iterdir()}
 
 
+def test_files_without_an_index_get_the_same_one(spark, archive, tmp_path):
+    shutil.copytree(archive / "records", tmp_path / "records")
+    about = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <x>\r\nContent-Length: 0"
+    (tmp_path / "records/crawler.warc.gz").write_bytes(gzip.compress(about + b"\r\n" * 4))
+    rebuilt = rows(index_warc(spark, str(tmp_path)).drop("page_id", "url"))
+    assert rebuilt[0][3:] == ("<x>", "warcinfo", None, None)
+    assert rebuilt[1:] == rows(read_index(spark, str(archive)).drop("page_id", "url"))
+
+
 def test_near_ranges_are_read_together():
     entries = [("a", 0, 10), ("a", 0, 10), ("a", 15, 10), ("a", 25, 20)]
     entries += [("a", 99, 50), ("b", 150, 1)]
