@@ -25,8 +25,7 @@ from pyspark.sql.types import StructType
 from filingflow.llm.arrays import pack, scramble, split_words, starts_of, text_slices, unpack
 from filingflow.llm.documents import document_key
 
-# A task holds about this many bytes of texts at a time, and a document costs this many besides.
-_BLOCK_BYTES = 8 << 20
+# What a document weighs in its block, apart from its text.
 _DOCUMENT_BYTES = 200
 _HALF = np.uint64(32)
 _RANKED = (
@@ -41,15 +40,19 @@ class JaccardRule:
 
     A shingle is ``shingle_words`` consecutive words, or all words of a shorter text. Words are
     split at ASCII white space, with A to Z in lower case. Shingles are compared by 64-bit hashes.
-    The number of ``orders`` changes only how many candidates have to be verified.
+
+    The rest changes no result. More ``orders`` leave fewer candidates to verify. A task holds about
+    ``block_bytes`` of texts at a time, and needs some twenty times that in memory.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     orders: int = 3
+    block_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.orders < 1 or not 0 < self.threshold <= 1:
+        counts = self.shingle_words, self.orders, self.block_bytes
+        if min(counts) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"{self} is out of range")
 
     @property
@@ -75,7 +78,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def ranked_sets(docs: DataFrame, rule: JaccardRule, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+def ranked_sets(docs: DataFrame, rule: JaccardRule) -> DataFrame:
     """A row per document: its ``key``, a unique ``node`` number and ``n_shingles``.
 
     Two sets that link share a shingle in their prefixes under every order. Shingles that no other
@@ -85,7 +88,7 @@ def ranked_sets(docs: DataFrame, rule: JaccardRule, block_bytes: int = _BLOCK_BY
     """
     texts = docs.select(document_key().alias("key"), "text")
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _DOCUMENT_BYTES
-    count = math.ceil((texts.agg(F.sum(weight)).first()[0] or 1) / block_bytes)
+    count = math.ceil((texts.agg(F.sum(weight)).first()[0] or 1) / rule.block_bytes)
     blocks = (
         texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count)))
         .repartition("block")

@@ -54,7 +54,7 @@ def drifting_texts(seed):
     return list(enumerate(map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("rule", [JaccardRule(3, 0.9), JaccardRule()], ids=str)
+@pytest.mark.parametrize("rule", [JaccardRule(3, 0.9), JaccardRule()], ids=["strict", "usual"])
 def test_components_equal_brute_force_on_random_and_odd_rows(spark, rule, monkeypatch):
     monkeypatch.setattr("filingflow.llm.jaccard._TILE", 2)
     very_long = " ".join(words(Random(0), 20_000))
@@ -93,8 +93,8 @@ def test_a_large_family_of_texts_is_not_compared_in_pairs(spark):
 def test_prefixes_do_not_depend_on_the_blocks_and_differ_by_order(spark):
     docs = documents(spark, [*drifting_texts(2), (900, None)])
     one_block, many_blocks = (
-        rows(ranked_sets(docs, JaccardRule(), size).select("key.doc_id", "skipped", "prefixes"))
-        for size in (1 << 30, 500)
+        rows(ranked_sets(docs, rule).select("key.doc_id", "skipped", "prefixes"))
+        for rule in (JaccardRule(), JaccardRule(block_bytes=500))
     )
     assert one_block == many_blocks
     assert any(set(prefixes[0]) != set(prefixes[1]) for *_, prefixes in one_block if prefixes)
