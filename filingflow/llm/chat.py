@@ -23,6 +23,7 @@ from filingflow.storage.scratch import materialize
 
 TURNS_PER_PART = 1024
 
+_PART = ["conv_id", "part"]
 _TURN_ORDER = ("turn", "role", "content")
 
 
@@ -45,11 +46,11 @@ def maximal_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART)
     """
     with stored_steps(log.sparkSession, "chat") as store:
         turns = store(_turns(log, turns_per_part).drop("text").distinct())
-        turns = store(accumulate(turns, "conv_id", "part", _TURN_ORDER, {"place": F.lit(1)}))
+        turns = store(accumulate(turns, *_PART, _TURN_ORDER, {"place": F.lit(1)}))
         term = wide_hash("place", "content")
         terms = {"high": term["high"], "low": term["low"]}
         prefixes = store(
-            accumulate(turns, "conv_id", "part", ["place"], terms, F.bit_xor, _xor).select(
+            accumulate(turns, *_PART, ["place"], terms, F.bit_xor, _xor).select(
                 "conv_id",
                 "place",
                 F.struct(*terms).alias("prefix"),
@@ -77,17 +78,18 @@ def format_chats(
     """
     opening = F.concat(F.lit(template.before_role), "role", F.lit(template.before_text))
     rendered = F.concat(opening, "text", F.lit(template.after_text))
-    in_order = Window.partitionBy("conv_id", "part").orderBy(*_TURN_ORDER)
+    in_order = Window.partitionBy(_PART).orderBy(*_TURN_ORDER)
     begin = F.col("end") - F.length("text") - len(template.after_text)
     is_trained = F.col("role").isin(*template.trained_roles)
     span = F.when(is_trained, F.struct(begin.alias("begin"), "end"))
     pieces = F.sort_array(F.collect_list(F.struct("end", rendered.alias("text"))))
+    turns, maximal = _turns(log, turns_per_part), maximal_conversations(log, turns_per_part)
     return (
-        _turns(log, turns_per_part)
-        .join(maximal_conversations(log, turns_per_part), "conv_id", "left_semi")
+        turns.repartition(*_PART)
+        .join(turns.select(_PART).distinct().join(maximal, "conv_id"), _PART)
         .distinct()
         .withColumn("end", F.sum(F.length(rendered)).over(in_order))
-        .groupBy("conv_id", "part")
+        .groupBy(_PART)
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(pieces["text"], "").alias("text"),
