@@ -14,12 +14,12 @@ _SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, about a megabyte each, with nulls read as empty."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    """Consecutive slices of whole texts, about a megabyte each. No text may be null."""
+    sizes = pc.binary_length(texts).to_numpy()
     slice_of = starts_of(sizes)[:-1] // _SLICE_BYTES
     bounds = [*np.flatnonzero(np.diff(slice_of, prepend=-1)), len(texts)]
     for first, stop in itertools.pairwise(bounds):
-        yield texts[first:stop].fill_null("")
+        yield texts[first:stop]
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

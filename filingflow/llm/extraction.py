@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.llm.arrays import text_slices
+from filingflow.llm.columns import or_empty
 from filingflow.llm.html_tokens import FURNITURE, INLINE, INSET, LINK_TEXT, PROSE, TEXT, tokenize
 from filingflow.sources.rowwise import expand_rows
 
-_OTHER_TAG = "#tag"
+# Two more kinds: any uncommon tag, and the words before or after a page's ``article`` elements.
+_OTHER_TAG, _STRAY_TEXT = "#tag", "#stray"
+
+WORD_KINDS = frozenset((TEXT, LINK_TEXT, _STRAY_TEXT))
 
 # For each kind of token, the share that lies inside articles, as assumed before any page is seen.
 _PRIOR_SHARES = {
@@ -31,6 +35,7 @@ _PRIOR_SHARES = {
     **dict.fromkeys(("article", "div", "header", "main", "section", _OTHER_TAG), 0.6),
     "a": 0.7,
     FURNITURE: 0.7,
+    _STRAY_TEXT: 0.05,
     LINK_TEXT: 0.3,
     TEXT: 0.9,
 }
@@ -54,7 +59,7 @@ class TokenWeights:
     def scores(self) -> dict[str, float]:
         """What a word or tag of each kind adds to a run."""
         return {
-            kind: share if kind in (TEXT, LINK_TEXT) else -_TAG_COST * (1 - share)
+            kind: share if kind in WORD_KINDS else -_TAG_COST * (1 - share)
             for kind, share in self.shares.items()
         }
 
@@ -115,7 +120,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights())
             for some in text_slices(batch):
                 yield pa.array([_main_text(page, scores) for page in some.to_pylist()], pa.string())
 
-    return pages.withColumn("text", main_texts("html"))
+    return pages.withColumn("text", main_texts(or_empty("html")))
 
 
 def best_run(scores: Iterable[float]) -> tuple[int, int]:
@@ -130,17 +135,22 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
     return bounds
 
 
-def _measured(kind: str, text: str | None) -> tuple[str, int]:
-    """The kind under which a token is weighed, and how many words or tags it is."""
-    if kind in (TEXT, LINK_TEXT):
-        return kind, max(len(text.split()), len(text.strip()) // _CHARACTERS_PER_WORD)
-    return kind if kind in _PRIOR_SHARES else _OTHER_TAG, 1
+def _measured(page: str) -> Iterator[tuple[int, str, str | None, int]]:
+    """Each token with the kind under which it is weighed, and how many words or tags it is."""
+    tokens = list(tokenize(page))
+    marks = [position for position, kind, _ in tokens if kind == "article"]
+    first, last = (marks[0], marks[-1]) if len(marks) > 1 else (0, len(page))
+    for position, kind, text in tokens:
+        if kind in (TEXT, LINK_TEXT):
+            words = max(len(text.split()), len(text.strip()) // _CHARACTERS_PER_WORD)
+            yield position, kind if first <= position <= last else _STRAY_TEXT, text, words
+        else:
+            yield position, kind if kind in _PRIOR_SHARES else _OTHER_TAG, text, 1
 
 
 def _count_tokens(page: str, begin: int, end: int) -> list[tuple[str, int, int]]:
     inside, total = Counter(), Counter()
-    for position, *token in tokenize(page):
-        kind, count = _measured(*token)
+    for position, kind, _, count in _measured(page):
         total[kind] += count
         inside[kind] += count * (begin <= position < end)
     return [(kind, inside[kind], count) for kind, count in total.items()]
@@ -148,8 +158,7 @@ def _count_tokens(page: str, begin: int, end: int) -> list[tuple[str, int, int]]
 
 def _main_text(page: str, scores: Mapping[str, float]) -> str:
     texts, values = [], []
-    for _, kind, text in tokenize(page):
-        kind, count = _measured(kind, text)
+    for _, kind, text, count in _measured(page):
         texts.append(text)
         values.append(scores[kind] * count)
     begin, end = best_run(values)

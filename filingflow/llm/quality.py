@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from filingflow.llm import chain_crf
 from filingflow.llm.arrays import starts_of, text_slices
+from filingflow.llm.columns import or_empty
 from filingflow.llm.documents import document_key, with_fields
 from filingflow.llm.line_features import FEATURE_COUNT, describe_lines, first_lines, with_neighbours
 
@@ -51,7 +52,7 @@ def fit_line_model(
     """Fit the model to ``labels`` of whole documents: ``doc_id`` and ``quality``, 1 for good.
 
     At most ``sample_size`` labelled documents are used, picked by a hash of their id; the features
-    of their lines are all that reaches the driver. Lines inherit their document's label. The
+    of their lines are all that is collected. Lines inherit their document's label. The
     documents are laid end to end, so that the chains hold changes between good and bad.
 
     Labels with a null are ignored, and of conflicting ones the bad one counts. Without any
@@ -67,7 +68,7 @@ def fit_line_model(
     )
     measure = F.arrow_udf(_flat_features, "array<double>")
     examples = (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .distinct()
         .select(F.xxhash64(document_key()).alias("draw"), "good", measure("text").alias("features"))
@@ -98,7 +99,7 @@ def score_quality(docs: DataFrame, model: LineModel, threshold: float = 0.3) ->
         for texts in batches:
             yield from map(judge, text_slices(texts))
 
-    return with_fields(docs, verdicts("text"))
+    return with_fields(docs, verdicts(or_empty("text")))
 
 
 def _fit(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, penalty: float) -> LineModel:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingflow.llm.arrays import pack, scramble, split_words, starts_of, text_slices, unpack
+from filingflow.llm.columns import or_empty
 from filingflow.llm.documents import document_key
 
 # What a document weighs in its block, apart from its text.
@@ -86,8 +87,8 @@ def ranked_sets(docs: DataFrame, rule: JaccardRule) -> DataFrame:
     only counted as ``skipped``. If nothing remains, the document can link with nothing. Otherwise
     its row also has all its ``shingles`` and a ``digest`` of them. Store the result before use.
     """
-    texts = docs.select(document_key().alias("key"), "text")
-    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _DOCUMENT_BYTES
+    texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
+    weight = F.octet_length("text").cast("long") + _DOCUMENT_BYTES
     count = math.ceil((texts.agg(F.sum(weight)).first()[0] or 1) / rule.block_bytes)
     blocks = (
         texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count)))

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from filingflow.llm import queries
 from filingflow.llm.extraction import (
+    WORD_KINDS,
     TokenWeights,
     best_run,
     extract_main_text,
     fit_token_weights,
     label_by_markup,
 )
-from filingflow.llm.html_tokens import LINK_TEXT, TEXT, tokenize
+from filingflow.llm.html_tokens import tokenize
 from filingflow.llm.tables import read_corpus
 from tests.builders import frame
 from tests.comparing import rows
@@ -41,6 +42,7 @@ CASES = {
     f'<p>{A}</p><div class="ad-slot"><div>{A}</div>{A}</div><p>{B}</p>': BOTH,
     f"<p>{A}<p class=promo>Buy<p hidden>x<form><label>Mail</label></form><p>{B}": BOTH,
     f'<p>{A}</p><p>{B}</p><section id="comments"><article><p>{A * 9}</p></article></section>': BOTH,
+    f"<p>{A}</p><article><p>{A}<p>{B}</article><div><p>{B * 9}</p></div>": BOTH,
     f"<header>Site</header><article><header><h1>{A}</h1></header><p>{B}</p></article>": BOTH,
     f'<body class="nav-open"><div class="has-sidebar"><p>{A}<p>{B}</div><aside>{A * 9}': BOTH,
     f"<form><main><ul><li>{A}<li class='share'>x<li>{B}</ul></main></form>": BOTH,
@@ -92,7 +94,7 @@ def test_learnt_weights_find_articles_that_no_name_gives_away(spark):
         return sum(text == expected[n] for n, text in found)
 
     assert (right(TokenWeights()), right(weights)) == (0, 20)
-    assert {kind for kind, value in weights.scores().items() if value >= 0} == {TEXT, LINK_TEXT}
+    assert {kind for kind, value in weights.scores().items() if value >= 0} == WORD_KINDS
 
 
 def test_only_a_single_closed_article_labels_its_page(spark):
