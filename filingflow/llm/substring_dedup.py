@@ -163,12 +163,15 @@ def _sorted_spans(pieces: DataFrame, length: int, sorts: int, store: Store) -> D
         .groupBy(F.pmod("anchor", F.lit(sorts)))
         .applyInArrow(compare, "piece_id binary, from bigint, to bigint")
     )
-    at = F.col("at")
+    bounds = F.struct(
+        F.transform("begins", lambda at: at + F.col("from")).alias("begin"),
+        F.transform("begins", lambda at: at + F.col("to")).alias("end"),
+    )
+    # In periodic text a piece begins every few bytes, so its spans are merged before they are rows.
     return (
         pieces.select("key", "piece_id", "begins")
         .join(shared, "piece_id")
-        .withColumn("at", F.explode("begins"))
-        .select("key", (at + F.col("from")).alias("begin"), (at + F.col("to")).alias("end"))
+        .select("key", F.inline(let(bounds, _merged)))
     )
 
 
