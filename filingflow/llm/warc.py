@@ -58,13 +58,13 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     ``page_id`` (null last, ties by ``url``) is a response and the others revisit it. Null html is
     empty, a null URL is written as ``about:blank``, and other columns are ignored. Repeated rows
-    are one record. Fails if the folder already has an index.
+    are one record. Fails if the folder already holds an archive.
 
     Files are closed at about ``file_bytes`` and appear whole or not at all. A task sorts its pages
     and names files by its partition, so a retry writes the same files again.
     """
     spark = pages.sparkSession
-    if SharedPath(spark, f"{folder}/index").exists():
+    if any(SharedPath(spark, f"{folder}/{part}").exists() for part in ("records", "index")):
         raise FileExistsError(f"{folder} already holds an archive")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = or_empty("html").cast("binary")
