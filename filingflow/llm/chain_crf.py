@@ -87,13 +87,13 @@ def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
-    rounds: int = 100,
+    most_steps: int = 100,
     tolerance: float = 1e-6,
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a strictly convex objective."""
     value, slope = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
-    for _ in range(rounds):
+    for _ in range(most_steps):
         move = -_inverse_curvature_times(slope, history)
         new_value, new_slope = objective(point + move)
         while not new_value <= value + 1e-4 * slope @ move:

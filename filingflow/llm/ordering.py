@@ -25,7 +25,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 def previous_number(rows: DataFrame, name: str) -> Column:
     """For stored ``numbered`` rows, the number of the row before; null for the first.
 
-    One number per partition passes through the driver.
+    One number per partition is collected.
     """
     number = F.col(name)
     ends = rows.groupBy(F.shiftright(number, _ROW_BITS)).agg(F.max(number).alias("last")).collect()

@@ -9,6 +9,7 @@ from filingflow.llm.chat import format_chats
 from filingflow.llm.columns import or_empty
 from filingflow.llm.decontamination import flag_contamination
 from filingflow.llm.extraction import extract_main_text, fit_token_weights, label_by_markup
+from filingflow.llm.fingerprints import with_fingerprints
 from filingflow.llm.jaccard import near_duplicate_classes
 from filingflow.llm.line_dedup import remove_repeated_lines
 from filingflow.llm.mixing import mix_sources
@@ -51,6 +52,12 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contamination(docs, benchmark).select("doc_id", "contaminated", "item_ids")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's Merkle tree and its root, to compare a later version of the corpus with."""
+    trees = with_fingerprints(read_corpus(spark, folder, "documents"))
+    return trees.select("doc_id", "fingerprint", "tree")
+
+
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations that no other one continues, rendered for training."""
     return format_chats(read_corpus(spark, folder, "conversations"))

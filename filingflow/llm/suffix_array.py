@@ -30,9 +30,9 @@ def doubling_depths(longest: int, passing: int) -> list[int]:
 def suffix_array(symbols: DataFrame, depths: Sequence[int], store: Store) -> DataFrame:
     """Add each suffix's ``place`` in sorted order, and its ``ranks`` by prefixes of each depth.
 
-    This is prefix doubling (Manber and Myers, 1993): a round ranks the distinct pairs of a prefix's
+    This is prefix doubling (Manber and Myers, 1993): a pass ranks the distinct pairs of a prefix's
     rank and that of the prefix after it. Equal pairs are merged before they are sorted, so a run
-    that many sequences share is no hot spot. A sequence leaves the rounds once the depth covers
+    that many sequences share is no hot spot. A sequence drops out once the depth covers
     it, and its shorter list of ranks then sorts ahead of the suffixes that continue it.
     """
     along = Window.partitionBy("end").orderBy("position")

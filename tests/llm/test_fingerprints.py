@@ -10,6 +10,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from filingflow.llm.__main__ import main
 from filingflow.llm.fingerprints import (
     first_edit,
     likeness,
@@ -17,6 +18,7 @@ from filingflow.llm.fingerprints import (
     merkle_tree,
     with_fingerprints,
 )
+from filingflow.llm.tables import read_corpus
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpus import bag, documents, prose
@@ -93,3 +95,10 @@ def test_edits_are_located_by_paragraph(spark):
         (4, "added", 0),
     ]
     assert locate_edits(*(version.limit(0) for version in versions)).isEmpty()
+
+
+def test_the_command_line_fingerprints_the_sample_documents(spark, sample_folder, tmp_path):
+    main(["document_fingerprints", "--tables", sample_folder, "--output", str(tmp_path / "trees")])
+    written = rows(spark.read.parquet(str(tmp_path / "trees")), "doc_id", "fingerprint")
+    texts = rows(read_corpus(spark, sample_folder, "documents"), "doc_id", "text")
+    assert written == [(doc_id, root(text)) for doc_id, text in texts]
