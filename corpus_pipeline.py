@@ -7,6 +7,8 @@ last adds its own; any other column of ``docs`` is left out. No documents in giv
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from filingflow.llm.mixing import mix_sources
 from filingflow.llm.quality import fit_line_model, score_quality
 from filingflow.llm.queries import is_held_out
 from filingflow.llm.tables import DOCUMENT_COLUMNS, read_corpus
-from filingflow.storage.scratch import materialize
+from filingflow.session import build_session
+from filingflow.storage.paths import OwnFolder, SharedPath
+from filingflow.storage.scratch import materialize, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,8 +85,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass ``documents`` through all stages, each written as Parquet and read by the next."""
+    """Pass ``documents`` through all stages, each written as Parquet and read by the next.
+
+    The tables lie in scratch space, and each goes as soon as the next is complete.
+    """
+    docs, previous = read_corpus(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = work_folder(spark, name)
+        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/documents")
+        if previous:
+            previous.remove()
+        previous = folder
+    return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """``run``, but keep each stage's table at ``<output>/<stage>`` and skip those that are there.
+
+    A table gets its name only when it is complete, so a stopped run can simply be started again.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        finished = SharedPath(spark, f"{output}/{name}")
+        if not finished.exists():
+            with OwnFolder(spark, output, "unfinished") as folder:
+                stage(spark, docs, sf_dir).write.parquet(str(folder / name))
+                (folder / name).move_to(finished)
+        docs = spark.read.parquet(str(finished))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    options = parser.parse_args()
+    run_into(build_session(), options.tables, options.output)
