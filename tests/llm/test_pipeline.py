@@ -116,3 +116,20 @@ def test_empty_tables_give_no_rows(spark, empty_folder, query):
 def test_later_stages_pass_rows_that_are_null_or_blank(spark, empty_folder, name, stage):
     docs = frame(spark, DOCUMENTS, [(None,), (1, None), (2, ""), (3, ""), (4, " \n")])
     assert rows(stage(spark, docs, empty_folder), *DOCUMENT_COLUMNS) == rows(docs)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    frame(spark, DOCUMENTS, [(1, "a"), (2, "b")]).write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def keep_first(spark, docs, folder):
+        calls.append(docs.count())
+        return docs.where("doc_id = 1" if len(calls) != 2 else "raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", keep_first), ("two", keep_first)])
+    arguments = spark, str(tmp_path), str(tmp_path / "output")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(*arguments)
+    assert rows(corpus_pipeline.run_into(*arguments), "doc_id") == [(1,)]
+    assert calls == [2, 1, 1]
+    assert sorted(path.name for path in (tmp_path / "output").iterdir()) == ["one", "two"]
