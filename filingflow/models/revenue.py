@@ -51,7 +51,7 @@ def median_errors(forecasts: DataFrame) -> dict[str, float | None]:
 
 
 def _fit(training: DataFrame) -> np.ndarray:
-    """Ridge regression under Cauchy's loss, by reweighting. A round is one aggregate."""
+    """Ridge regression under Cauchy's loss, by reweighting. A pass is one aggregate."""
     size, weights = len(_DEFAULT_WEIGHTS), _DEFAULT_WEIGHTS
     terms = [*(f"inputs[{index}]" for index in range(size)), "label"]
     sums = ", ".join(f"sum(trust * {one} * {other})" for one in terms[:size] for other in terms)

@@ -100,7 +100,7 @@ def _shred(read: Callable[[], Iterator[bytes]], forgiving: bool) -> Iterator[Shr
     flattener, chunks, pieces = _Flattener(), read(), 0
     try:
         for piece in parse_in_pieces(chunks, _is_divisible):
-            flattener.survey(piece)
+            flattener.look_ahead(piece)
             pieces += 1
     except MalformedXml:
         # Reading on shows whether the damage is really that of the archive.
@@ -114,7 +114,7 @@ def _shred(read: Callable[[], Iterator[bytes]], forgiving: bool) -> Iterator[Shr
 def _salvage(content: bytes) -> Shredded:
     root, unclosed = parse_forgivingly(content)
     flattener = _Flattener()
-    flattener.survey(root)
+    flattener.look_ahead(root)
     has_facts = any(element.get("contextRef") is not None for element in root.iter())
     salvaged = flattener.flatten(root, unclosed) if has_facts else Shredded([], [])
     return salvaged._replace(reason="bad_xml")
@@ -132,7 +132,7 @@ class _Flattener:
         self._header: dict[str, str] = {}
         self._positions, self._fact_numbers, self._context_positions = count(), count(), count()
 
-    def survey(self, piece: Element) -> None:
+    def look_ahead(self, piece: Element) -> None:
         """Note the periods and header fields in a piece, which the facts of all pieces need."""
         firsts: dict[str, Element] = {}
         for element in piece.iter():
