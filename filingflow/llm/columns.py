@@ -30,6 +30,15 @@ def wide_hash(*values: Column | str) -> Column:
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
 
 
+def nullable(value: Column) -> Column:
+    """The value, declared as one that may be null, as every stored one is.
+
+    Spark casts a struct whose fields differ in this from those it is joined to, and then shuffles
+    rows again that were already partitioned by it.
+    """
+    return F.when(F.lit(False), None).otherwise(value)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once.
 

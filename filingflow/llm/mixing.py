@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingflow.llm.columns import word_count
+from filingflow.llm.columns import nullable, word_count
 from filingflow.llm.documents import document_key, unused_name
 from filingflow.llm.ordering import accumulate
 from filingflow.llm.steps import stored_steps
@@ -93,7 +93,8 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), document_key())
     counted = word_count("text") if tokens is None else F.greatest(tokens, F.lit(0))
     n_tokens = counted.cast("long") + 1
-    home = F.struct(F.struct("source").alias("origin"), F.pmod(draw, F.lit(blocks)).alias("block"))
+    origin = nullable(F.struct("source")).alias("origin")
+    home = F.struct(origin, F.pmod(draw, F.lit(blocks)).alias("block"))
     with stored_steps(docs.sparkSession, "mixing") as store:
         sized = docs.groupBy(home.alias("home")).agg(F.sum(n_tokens).alias("tokens"))
         sized = store(sized.select("home.*", "tokens"))
@@ -133,7 +134,7 @@ def _furthest(holds: Callable[[float], bool], start: float, goal: float) -> floa
 def _quotas(blocks: DataFrame, budget: int | None, entropy: float, max_epochs: float) -> DataFrame:
     """Each source's ``size``, ``weight`` and ``quota`` of tokens.
 
-    The driver sees only the distinct sizes. However many sources there are, n tokens allow fewer
+    Only the distinct sizes are collected. However many sources there are, n tokens allow fewer
     than the square root of 2n of those.
     """
     sources = blocks.groupBy("origin").agg(F.sum("tokens").alias("size"))
