@@ -11,7 +11,7 @@ from filingflow.operators.facts import fact_rejects, typed_facts, vet_archives
 from filingflow.operators.index import ITEM, item_key, requiring_archive
 from filingflow.operators.keyed import first_per_key
 from filingflow.operators.rejects import REJECT_SCHEMA, accepted, collect_rejects, rejected
-from filingflow.sources.months import MONTH, Month, Months, in_months
+from filingflow.sources.months import MONTH, Month, Months, in_months, landed_months
 from filingflow.storage.scratch import cached, materialize
 from filingflow.storage.stored_table import StoredTable
 
@@ -55,7 +55,7 @@ class FactStore:
         A malformed instance is rejected or, with ``forgiving``, gives the facts that are whole.
         """
         work = materialize(_work_list(fields, archives))
-        origins = self.facts.checksums(work, months)
+        origins = self.facts.checksums(work, [*months, *landed_months(fields)])
         changed = self.facts.outdated(origins)
         asked = list(months) if reload else self.facts.missing(months)
         others = [month for month in asked if month not in changed]

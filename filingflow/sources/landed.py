@@ -42,7 +42,8 @@ def with_payloads(wanted: DataFrame, landed: DataFrame) -> DataFrame:
 
 def _in_files_of(wanted: DataFrame, landed: DataFrame) -> DataFrame:
     """``landed`` without the files that hold no wanted URL, as a scan of the URLs alone shows."""
-    if len(landed.inputFiles()) < 2:
+    file_count = len(landed.inputFiles())
+    if file_count < 2:
         return landed
     try:
         file = landed.metadataColumn("_metadata")["file_path"]
@@ -51,4 +52,4 @@ def _in_files_of(wanted: DataFrame, landed: DataFrame) -> DataFrame:
         return landed
     located = landed.select("url", file.alias("file")).join(wanted.select("url").distinct(), "url")
     needed = [row.file for row in located.select("file").distinct().collect()]
-    return landed.where(file.isin(needed))
+    return landed if len(needed) == file_count else landed.where(file.isin(needed))

@@ -213,8 +213,12 @@ class StoredTable:
                 .write.partitionBy(*self._partition_by)
                 .parquet(str(load), mode="append")
             )
-        folders = self._written[load] = set(load.glob(self._any_partition()))
-        return dict.fromkeys(sorted(folders), [str(load).rpartition("=")[2]])
+        folders = load.glob(self._any_partition())
+        if folders:
+            self._written[load] = set(folders)
+        else:
+            load.remove()
+        return dict.fromkeys(folders, [str(load).rpartition("=")[2]])
 
     def _commit_file(self, number: int) -> SharedPath:
         return self._commits / f"{number:012d}.json"

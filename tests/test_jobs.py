@@ -144,19 +144,20 @@ def test_fact_store_resumes_and_reloads_without_doubling(spark, feeds, downloads
 
 
 def test_fact_store_follows_late_feeds_and_archives(spark, tmp_path):
-    february, late_january = feed(1, item(1), item(2), month=2), feed(2, item(1), item(3))
-    landed = [archive(number, fact("acme:A")) for number in (1, 2, 3)]
+    punctual = [feed(1, item(1), item(2), month=2), feed(2, item(4), month=3)]
+    with_january = [*punctual, feed(3, item(1), item(3), item(4))]
+    landed = [archive(number, fact("acme:A")) for number in (1, 2, 4, 3)]
     store = FactStore(spark, str(tmp_path))
 
     def load(feeds, archives, months):
         fields = index_fields(feed_items(table(spark, "feeds", feeds)))
         return store.load(fields, table(spark, "archives", archives), months)
 
-    assert len(load([february], landed[:2], FIRST_QUARTER)) == 3
-    assert load([february, late_january], landed[:2], JANUARY) == [(2018, 1), (2018, 2)]
+    assert len(load(punctual, landed[:3], FIRST_QUARTER)) == 3
+    assert load(with_january, landed[:3], JANUARY) == list(FIRST_QUARTER)
     assert rows(store.rejects.read(), "record_key", "reason") == [(archive_url(3), "fetch_failed")]
-    assert load([february, late_january], landed, FIRST_QUARTER) == [(2018, 1)]
-    owners = [(archive_url(1), 1), (archive_url(2), 2), (archive_url(3), 1)]
+    assert load(with_january, landed, FIRST_QUARTER) == [(2018, 1)]
+    owners = [(archive_url(number), 2 if number == 2 else 1) for number in (1, 2, 3, 4)]
     assert rows(store.facts.read(), "url", "feed_month") == owners
     assert rows(store.rejects.read()) == []
 
