@@ -13,7 +13,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,9 +91,8 @@ class StoredTable:
         self, rows: DataFrame, including: Iterable[Partition] = ()
     ) -> dict[Partition, str]:
         """For each partition, a text that tells its share of the rows from any other."""
-        # A hash skips nulls, so where they stand is hashed as well.
-        row = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
-        sums = rows.groupBy(*self._partition_by).agg(F.sum(row).cast("string")).collect()
+        total = F.sum(_row_hash(rows.columns)).cast("string")
+        sums = rows.groupBy(*self._partition_by).agg(total).collect()
         return dict.fromkeys(including, "") | {tuple(found[:-1]): found[-1] for found in sums}
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -196,11 +195,11 @@ class StoredTable:
     ) -> dict[str, list[str]]:
         stored = self._scan(held)
         with cached(combine(stored.union(rows)).select(self._columns)) as merged:
-            before = self.checksums(stored)
-            changed = [p for p, after in self.checksums(merged).items() if after != before.get(p)]
-            names = ["/".join(map(str, partition)) for partition in changed]
-            is_changed = F.concat_ws("/", *self._partition_by).isin(names)
-            return self._write(merged.where(is_changed)) if changed else {}
+            name, row = F.concat_ws("/", *self._partition_by), _row_hash(self._columns)
+            signed = merged.select(name, row).union(stored.select(name, -row)).toDF("name", "row")
+            balances = signed.groupBy("name").sum("row").collect()
+            changed = [partition for partition, balance in balances if balance]
+            return self._write(merged.where(name.isin(changed))) if changed else {}
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Gather each partition into sorted files of a good size, a large one over many tasks."""
@@ -250,3 +249,8 @@ class StoredTable:
         commit = _Commit(base.number + 1, loads, token or base.token, origins)
         self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
         self._seen = commit
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    """Wide enough to be summed. A hash skips nulls, so where they stand is hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
