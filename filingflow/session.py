@@ -47,12 +47,16 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session that was built elsewhere those of ``SETTINGS`` that it has not set itself."""
-    for name, value in SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in missing_settings(spark).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def missing_settings(spark: SparkSession) -> dict[str, str]:
+    """Those of ``SETTINGS`` that the session leaves at Spark's default."""
+    return {name: value for name, value in SETTINGS.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""

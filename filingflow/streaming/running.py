@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from filingflow.session import configured, missing_settings
 from filingflow.sources.tables import SCHEMAS
 
 
@@ -45,10 +46,12 @@ def start(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         store(batch, f"{checkpoint}#{batch_id}")
 
-    return (
+    writer = (
         rows.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    # A stream keeps the settings that it starts with, so the caller's session stays as it is.
+    with configured(rows.sparkSession, missing_settings(rows.sparkSession)):
+        return writer.start()
