@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.functions.dates import iso_date
-from filingflow.operators.keyed import attach
 
 _DATES = {"_instant": "instant_text", "context_start": "start_text", "_end": "end_text"}
 
@@ -41,10 +40,13 @@ def filing_contexts(contexts: DataFrame) -> DataFrame:
 
 
 def resolve_contexts(facts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Join facts to ``filing_contexts`` rows. A dangling fact gets the reason ``no_context``."""
+    """Join facts to ``filing_contexts`` rows. A dangling fact gets the reason ``no_context``.
+
+    No key has more facts than one instance, so the join can keep the contexts' partitioning.
+    """
     known = contexts.withColumnRenamed("context_id", "context_ref").withColumn("_found", F.lit(1))
     return (
-        attach(facts, known, ["filing_id", "context_ref"], "left")
+        facts.join(known, ["filing_id", "context_ref"], "left")
         .withColumn("reason", F.when(F.col("_found").isNull(), "no_context"))
         .drop("_found")
     )

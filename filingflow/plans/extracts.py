@@ -53,7 +53,9 @@ def extract_custom_facts(elements: DataFrame, contexts: DataFrame, output: str)
     """The typed and scaled custom facts of element rows. Those without a context are set aside."""
     needed = elements.drop("cik", "unit_ref", "is_nil")
     periods = filing_contexts(contexts).select("filing_id", "context_id", "period_date")
-    vetted = materialize(resolve_contexts(facts.custom_facts(needed.distinct()), periods))
+    # Repeats are copies, so one partitioning serves both to drop them and to join.
+    custom = facts.custom_facts(needed).repartition("filing_id", "context_ref").distinct()
+    vetted = materialize(resolve_contexts(custom, periods))
     save_rejects(output, rejected(vetted, "fact", F.concat_ws("#", "filing_id", "pos")))
     return facts.scale_values(facts.classify_values(accepted(vetted))).select(
         "filing_id", "pos", "xbrl", "period_date", *facts.VALUE_COLUMNS
