@@ -25,6 +25,10 @@ from filingflow.storage.scratch import materialize
 # The holders of one shingle meet in tiles of about this many on each side.
 _TILE = 512
 
+# A component with at least one in this many of a shingle's holders is a side of its own. All the
+# smaller ones together are one more side.
+_SIDES, _MIXED = 64, -1
+
 
 def near_duplicate_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``component_size``.
@@ -142,10 +146,9 @@ class _PrefixIndex:
     def pairs_across(self, postings: DataFrame) -> DataFrame:
         """The holders of a shingle that differ in ``component`` and could link, in pairs.
 
-        One of each pair lies outside the shingle's largest component, so that component never
-        meets itself. Holders of equal size and room are one kind, and the test is made between
-        kinds, so a large family of texts that are not alike enough is dismissed at once. Kinds that
-        pass meet in a grid of tiles.
+        Holders of equal size, room and side are one kind, and the test is made between kinds. So a
+        large component never meets itself, and a large family of texts that are not alike enough is
+        dismissed at once. Kinds that pass meet in a grid of tiles.
         """
         holders = self._store(_disputed(postings))
         kinds = holders.groupBy("kind").agg(F.ceil(F.count("*") / _TILE).alias("lanes"))
@@ -154,11 +157,12 @@ class _PrefixIndex:
             .groupBy("kind", F.pmod(F.xxhash64("node"), F.col("lanes")))
             .agg(F.collect_list(F.struct("node", "component")))
         )
-        meet = (F.col("one.shingle") == F.col("other.shingle")) & self._could_link()
+        one, other = F.col("one"), F.col("other")
+        apart = (one["side"] != other["side"]) | (one["side"] == _MIXED)
+        meet = (one["shingle"] == other["shingle"]) & (one <= other) & apart & self._could_link()
         ends = "mine.node", "theirs.node"
         return (
-            kinds.where("kind.outside")
-            .toDF("one", "rows")
+            kinds.toDF("one", "rows")
             .join(kinds.toDF("other", "columns"), meet)
             .withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
             .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
@@ -201,14 +205,10 @@ class _PrefixIndex:
 
 def _disputed(postings: DataFrame) -> DataFrame:
     """The holders of the shingles that are held in several components, each with its ``kind``."""
-    largest = F.max(F.struct("count", "component"))["component"]
-    shingles = (
-        postings.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(largest.alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
-    )
-    outside = (F.col("component") != F.col("largest")).alias("outside")
-    kind = F.struct("shingle", "size", "room", outside).alias("kind")
-    return attach(postings, shingles, ["shingle"]).select(kind, "node", "component")
+    parts = postings.groupBy("shingle", "component").count()
+    totals = parts.groupBy("shingle").agg(F.sum("count").alias("total"))
+    count, total = F.col("count"), F.col("total")
+    side = F.when(count * _SIDES >= total, F.col("component")).otherwise(_MIXED)
+    sides = attach(parts, totals, ["shingle"]).where(count < total).withColumn("side", side)
+    kind = F.struct("shingle", "size", "room", "side").alias("kind")
+    return attach(postings, sides, ["shingle", "component"]).select(kind, "node", "component")

@@ -57,6 +57,7 @@ def drifting_texts(seed):
 @pytest.mark.parametrize("rule", [JaccardRule(3, 0.9), JaccardRule()], ids=["strict", "usual"])
 def test_components_equal_brute_force_on_random_and_odd_rows(spark, rule, monkeypatch):
     monkeypatch.setattr("filingflow.llm.jaccard._TILE", 2)
+    monkeypatch.setattr("filingflow.llm.jaccard._SIDES", 4)
     very_long = " ".join(words(Random(0), 20_000))
     odd = [None, "", " \t\v", "One", "oNE\r\n", "É", "é", "a\xa0b", "a b"]
     odd += [very_long, very_long + " x"]
@@ -67,7 +68,8 @@ def test_components_equal_brute_force_on_random_and_odd_rows(spark, rule, monkey
     assert found == Counter(brute_force(records, rule))
 
 
-def test_every_link_is_found_also_at_the_exact_threshold(spark):
+def test_every_link_is_found_also_at_the_exact_threshold(spark, monkeypatch):
+    monkeypatch.setattr("filingflow.llm.jaccard._SIDES", 8)
     rule = JaccardRule(2, 0.7)
     records = [*drifting_texts(1), (500, " ".join("abcdefgh")), (501, " ".join("abcdefghijk"))]
     classes = {}
