@@ -39,10 +39,11 @@ def annotate(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add the ``columns`` made from each document's row of ``findings``, null if it has none."""
-    found = unused_name(docs, "found")
-    packed = findings.select(F.struct(*findings.columns).alias(found))
-    joined = docs.join(packed, document_key() == F.col(found)["key"], "left")
-    return joined.withColumns(dict(columns(F.col(found)))).drop(found)
+    key, found = unused_name(docs, "key"), unused_name(docs, "found")
+    packed = findings.select(F.col("key").alias(key), F.struct(*findings.columns).alias(found))
+    # With the key made before the join, a caller that drops the texts does not shuffle them.
+    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
 
 
 def one_row_each(docs: DataFrame, without: DataFrame) -> DataFrame:
