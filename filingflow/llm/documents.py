@@ -13,10 +13,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingflow.llm.columns import nullable
+
 
 def document_key() -> Column:
     """The key of the document in a row with ``doc_id`` and ``text``."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.col("doc_id"), nullable(F.xxhash64("text")).alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
