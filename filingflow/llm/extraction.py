@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingflow.functions.evaluation import once
 from filingflow.llm.arrays import text_slices
 from filingflow.llm.columns import or_empty
 from filingflow.llm.html_tokens import FURNITURE, INLINE, INSET, LINK_TEXT, PROSE, TEXT, tokenize
@@ -69,15 +70,12 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
     Rows have the ``html``, and the ``begin`` and ``end`` of the element's inside in code points.
     """
-    opening, closing = F.lit(r"(?i)<article[\s>]"), F.lit(r"(?i)</article\s*>")
+    before, inside, after = (F.get("pieces", index) for index in range(3))
+    begin = F.length(before) + 1
     return (
-        pages.where(F.regexp_count("html", opening) == 1)
-        .select(
-            "html",
-            F.instr("html", F.regexp_substr("html", opening)).alias("begin"),
-            (F.instr("html", F.regexp_substr("html", closing)) - 1).alias("end"),
-        )
-        .where(F.col("begin") < F.col("end"))
+        pages.select("html", once(pieces=F.split("html", r"<(?=/?(?i:article)[\s>])")))
+        .where((F.size("pieces") == 3) & ~inside.startswith("/") & after.startswith("/"))
+        .select("html", begin.alias("begin"), (begin + F.length(inside)).alias("end"))
     )
 
 
