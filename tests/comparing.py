@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filingflow.sources.tables import SCHEMAS, table_path
-
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All rows, or the given columns of them, as sorted tuples."""
@@ -45,11 +43,9 @@ def assert_same_rows(actual: list[tuple], expected: Iterable[tuple]) -> None:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL on the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).to_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
@@ -73,4 +69,10 @@ def _agree(got: object, wanted: object) -> bool:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    if pa.types.is_list(kind):
+        return f"list<{_type_name(kind.value_type)}>"
+    return str(kind).partition("[")[0]

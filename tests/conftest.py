@@ -19,6 +19,8 @@ SETTINGS = {
     # Far from UTC, to show that no result depends on the session's zone.
     "spark.sql.session.timeZone": "Pacific/Auckland",
     "spark.driver.memory": "4g",
+    # Tests of recovery take a stage's input away more often than a cluster would.
+    "spark.stage.maxConsecutiveAttempts": "50",
     # Tests run each plan once, so the JVM's optimising compiler would never pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
