@@ -33,6 +33,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _NEVER_FURNITURE = frozenset(("html", "body", "main"))
 
+# Elements in which an article is a teaser for another page.
+_TEASER_HOLDERS = ("aside", "dialog", "footer", "nav", "template")
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|title|textarea|iframe|noscript)(?![\w-]).*?(?:</\1\s*>|\Z)
@@ -55,7 +58,8 @@ def tokenize(page: str) -> Iterator[Token]:
 
     Comments, scripts and styles leave nothing. An element that declares itself a menu, advert,
     form or the like is a single ``FURNITURE`` tag, whatever it contains, or an ``INSET`` if it
-    directly follows running text.
+    directly follows running text. One that turns out to wrap the page's ``main`` element, or the
+    headline of its first article, is opened from there on.
     """
     elements, position, amid_prose = _OpenElements(), 0, False
     for markup in _MARKUP.finditer(page):
@@ -85,6 +89,7 @@ class _OpenElements:
         self.furniture_depth: int | None = None
         self._stack: list[str] = []
         self._counts: Counter[str] = Counter()
+        self._article_seen = False
 
     def text_kind(self) -> str:
         return LINK_TEXT if self._counts["a"] else TEXT
@@ -97,10 +102,13 @@ class _OpenElements:
         if name == "main":
             self.furniture_depth = None
         kind = name if self.furniture_depth is None else None
+        if name == "h1" and self._is_in_wrapped_article():
+            kind, self.furniture_depth = "article", None
         if name in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return kind
         if kind and self._is_furniture(name, attributes):
             kind, self.furniture_depth = FURNITURE, len(self._stack)
+        self._article_seen |= kind in ("article", "h1")
         self._stack.append(name)
         self._counts[name] += 1
         return kind
@@ -115,6 +123,11 @@ class _OpenElements:
             self.furniture_depth = None
         return name if depth is None or len(self._stack) < depth else None
 
+    def _is_in_wrapped_article(self) -> bool:
+        if self._article_seen or not self._counts["article"]:
+            return False
+        return not any(self._counts[holder] for holder in _TEASER_HOLDERS)
+
     def _is_furniture(self, name: str, attributes: str) -> bool:
         if name in _FURNITURE_TAGS and not (name == "header" and self._counts["article"]):
             return True

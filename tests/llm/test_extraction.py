@@ -46,6 +46,12 @@ CASES = {
     f"<header>Site</header><article><header><h1>{A}</h1></header><p>{B}</p></article>": BOTH,
     f'<body class="nav-open"><div class="has-sidebar"><p>{A}<p>{B}</div><aside>{A * 9}': BOTH,
     f"<form><main><ul><li>{A}<li class='share'>x<li>{B}</ul></main></form>": BOTH,
+    f'<div class="sidebar-left"><nav>x</nav><article><h1>{A}</h1><p>{B}</article>x</div>': BOTH,
+    f'<article class="post comments-open"><header><h1>{A}</h1></header><p>{B}</article>': BOTH,
+    f"<form><p>Sign in<article><h1>{A}</h1><p>{B}</article><div>{B * 9}</div></form>": BOTH,
+    f"<article><p>{A}<div class=promo><h1>Buy</h1>{A}</div><p>{B}</article>": BOTH,
+    f"<p>{A}<p>{B}<aside><article><h1>{A}</h1><p>{A * 9}</article></aside>": BOTH,
+    f"<h1>{A}</h1><p>{B}<div id=related><article><h1>{A}</h1><p>{A * 9}</article></div>": BOTH,
     f"<div><nav>unclosed</div><svg/><p>{A}<p>{B}<a href=": BOTH,
     f"<p>{A}</p>" * 50_000: "\n\n".join([A] * 50_000),
 }
