@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from filingflow.storage.scratch import materialize
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -51,35 +53,25 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``running``, the sum of ``weight`` up to each row, and ``total``, its sum over the key.
 
-    With a weight of one, these are the row's number and the size of its group.
+    With a weight of one, these are the row's number and the size of its group. Only the first and
+    last key of a block can go on in another, so at most two rows per block are broadcast.
     """
-    within = _within_block(key, order)
-    at_end = F.col("_at_end")
-    across = _across_blocks(key, order, at_end)
-    start, here, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
-    whole_block = within.rowsBetween(start, end)
-    earlier_blocks = F.sum("running").over(across.rowsBetween(start, here)) - F.col("running")
+    blocks = materialize(_in_blocks(rows, key, order))
+    carried = F.broadcast(_sums_of_other_blocks(blocks, key, weight))
+    same_key = [F.col(name).eqNullSafe(F.col("_part")[name]) for name in (*key, "_block")]
+    within, start = _within_block(key, order), Window.unboundedPreceding
+    so_far = F.sum(weight).over(within.rowsBetween(start, Window.currentRow))
+    in_block = F.sum(weight).over(within.rowsBetween(start, Window.unboundedFollowing))
     return (
-        _in_blocks(rows, key, order)
-        .withColumns(
-            {
-                "running": F.sum(weight).over(within.rowsBetween(start, here)),
-                "_at_end": F.lead("_block").over(within).isNull(),
-            }
-        )
-        .withColumns(
-            {
-                "_offset": F.when(at_end, earlier_blocks),
-                "total": F.when(at_end, F.sum("running").over(across.rowsBetween(start, end))),
-            }
-        )
+        blocks.withColumns({"running": so_far, "total": in_block})
+        .join(carried, same_key, "left")
         .withColumns(
             {
-                "running": F.col("running") + F.max("_offset").over(whole_block),
-                "total": F.max("total").over(whole_block),
+                "running": F.col("running") + F.coalesce("_before", F.lit(0)),
+                "total": F.coalesce("_overall", "total"),
             }
         )
-        .drop("_block", "_at_end", "_offset")
+        .drop("_block", *carried.columns)
     )
 
 
@@ -101,6 +93,23 @@ def _in_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return rows.repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id())
 
 
+def _sums_of_other_blocks(blocks: DataFrame, key: Sequence[str], weight: Column) -> DataFrame:
+    """For each ``_part`` of a key in several blocks, the sum ``_before`` it and ``_overall``."""
+    parts = Window.partitionBy(*key)
+    earlier = parts.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocks.groupBy(*key, "_block")
+        .agg(F.sum(weight).alias("_sum"))
+        .select(
+            F.struct(*key, "_block").alias("_part"),
+            F.sum("_sum").over(earlier).alias("_before"),
+            F.sum("_sum").over(parts).alias("_overall"),
+            F.count("*").over(parts).alias("_parts"),
+        )
+        .where(F.col("_parts") > 1)
+    )
+
+
 def _within_block(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key, "_block").orderBy(*order)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -78,6 +79,12 @@ def test_running_totals_equal_those_of_a_plain_window(skewed, key):
     assert largest_task(result) < ROWS / 4
 
 
+def test_running_totals_shuffle_stored_blocks_once(skewed, capsys):
+    with_running_total(skewed, ["key"], ["order"], F.lit(1)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("value#" in columns for columns in shuffled) == 1
+
+
 def test_value_ranks_equal_those_of_a_plain_window(skewed):
     below = F.rank().over(Window.partitionBy("key").orderBy("value")) - 1
     expected = skewed.dropna(subset=["value"]).select("key", "value", below).distinct()
