@@ -148,8 +148,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     def landing(name: str) -> DataFrame:
         return read_stream(spark, table_path(options.tables, name), name, options.batch_bytes)
 
-    def landed(name: str) -> DataFrame:
-        return read_landed(spark, table_path(options.tables, name), name)
+    def landed() -> list[DataFrame]:
+        return [read_landed(spark, table_path(options.tables, name), name) for name in _ARRIVING]
 
     match options.job:
         case "mirror":
@@ -172,13 +172,15 @@ def stream(spark: SparkSession, options: Namespace) -> None:
             target = alerts.alert_table(spark, output)
         case _:
             streams = map(landing, _ARRIVING)
-            job = partial(arrivals.stream_arrivals, *streams, disorder=options.disorder)
+            job = partial(
+                arrivals.stream_arrivals, *streams, disorder=options.disorder, landed=landed
+            )
             target = arrivals.arrival_table(spark, output)
     running = job(target, f"{output}/checkpoint", options.every)
     running.awaitTermination()
     if options.job == "arrivals":
         up_to = None if options.settle else arrivals.final_watermark(running)
-        arrivals.reconcile_arrivals(*map(landed, _ARRIVING), target, up_to)
+        arrivals.reconcile_arrivals(*landed(), target, up_to)
 
 
 def _feeds(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,17 +67,31 @@ def stream_arrivals(
     checkpoint: str,
     every: str | None = None,
     disorder: str = USUAL_DISORDER,
+    landed: Callable[[], Sequence[DataFrame]] | None = None,
+    reconcile_seconds: float = 3600,
 ) -> StreamingQuery:
     """Append each listing's outcome: when its document comes, or once it can no longer come.
 
     The state holds only the rows that still wait, and never a document's text. A row that is out of
     order by more than ``disorder`` finds its partner gone; ``reconcile_arrivals`` makes that good.
+    Given ``landed``, a function that reads both inputs as tables, the stream does so itself after a
+    batch, at most once in ``reconcile_seconds``.
     """
     outcomes = match_arrivals(
         listings.withWatermark("received_at", disorder),
         documents.withWatermark("fetched_at", disorder),
     )
-    return start(outcomes, table.append, checkpoint, every)
+    running, due = None, time.monotonic() + reconcile_seconds
+
+    def store(batch: DataFrame, token: str) -> None:
+        nonlocal due
+        table.append(batch, token)
+        if landed and running and time.monotonic() >= due:
+            reconcile_arrivals(*landed(), table, final_watermark(running))
+            due = time.monotonic() + reconcile_seconds
+
+    running = start(outcomes, store, checkpoint, every)
+    return running
 
 
 def reconcile_arrivals(
@@ -83,7 +99,7 @@ def reconcile_arrivals(
 ) -> None:
     """Give the right outcome to the listings that the stream missed or wrongly gave up on.
 
-    The inputs are the landed tables, and the stream must be at rest. If it will run again, pass its
+    The inputs are the landed tables, and the stream must not be writing. If it goes on, pass its
     watermark as ``up_to``, so that the listings it still holds are left to it. Once both streams
     have ended for good, pass nothing, which also settles those.
     """
@@ -95,6 +111,6 @@ def reconcile_arrivals(
 
 
 def final_watermark(query: StreamingQuery) -> datetime:
-    """The time before which a stream that has stopped takes no more rows."""
+    """The time before which a stream takes no more rows, as of its last finished batch."""
     times = query.lastProgress.eventTime if query.lastProgress else {}
     return datetime.fromisoformat(times.get("watermark", "1970-01-01T00:00:00Z"))

@@ -17,7 +17,7 @@ from filingflow.plans.catalog import Catalog
 from filingflow.plans.mirror import Mirror
 from filingflow.session import configured
 from filingflow.streaming import alerts, arrivals, counters, ingest
-from filingflow.streaming.running import read_stream
+from filingflow.streaming.running import read_landed, read_stream
 from tests.builders import (
     HOST,
     archive,
@@ -173,6 +173,38 @@ def test_waiting_listings_survive_and_each_gets_one_outcome(spark, rehearsal):
     assert rows(outcomes.read(), "listing_id", "arrived", "wait_seconds") == settled
 
 
+def test_a_stream_that_keeps_running_makes_late_rows_good(spark, tmp_path):
+    names = "listings", "filing_docs"
+    outcomes = arrivals.arrival_table(spark, str(tmp_path / "outcomes"))
+
+    def land(number, name, *records):
+        write_table(tmp_path / "draft", name, records)
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / "draft").rename(tmp_path / name / str(number))
+
+    def both(read):
+        return [read(spark, str(tmp_path / name), name) for name in names]
+
+    land(0, "listings", listing(1), listing(30))
+    land(0, "filing_docs", document("F9", "moves the watermark", fetched_at=at(hours=30)))
+    running = arrivals.stream_arrivals(
+        *both(read_stream),
+        outcomes,
+        str(tmp_path / "checkpoint"),
+        every="100 milliseconds",
+        landed=partial(both, read_landed),
+        reconcile_seconds=0,
+    )
+    try:
+        running.processAllAvailable()
+        assert rows(outcomes.read(), "listing_id", "arrived") == [(1, False)]
+        land(1, "filing_docs", document("F1", "a day out of order", fetched_at=at(hours=6)))
+        running.processAllAvailable()
+        assert rows(outcomes.read(), "listing_id", "arrived") == [(1, True)]
+    finally:
+        running.stop()
+
+
 def test_rows_that_are_hours_out_of_order_get_the_right_outcome(spark, rehearsal, tmp_path):
     def land_and_run(number, listings, documents, *options):
         for name, records in (("listings", listings), ("filing_docs", documents)):
