@@ -6,15 +6,12 @@ A tag runs from ``<`` followed by a letter, ``/``, ``!`` or ``?`` to the next ``
 
 from __future__ import annotations
 
-import html
-import html.entities
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from filingflow.functions.entities import decode_entities
 
 _TAG_BODY = "[A-Za-z/!?][^>]*+"
 # What is left when no ``>`` follows. Taking it in one match keeps the search from being quadratic.
@@ -26,7 +23,6 @@ _HIDDEN = (
 )
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _ATTRIBUTE = rf"(?i)href\s*=\s*({_QUOTED})|[^\s=/]++(?:\s*=\s*(?:{_QUOTED}|\S*+))?"
-_ENTITY = re.compile(r"&(?:#[0-9]{1,32}|#[xX][0-9A-Fa-f]{1,32}|([A-Za-z][A-Za-z0-9]*));")
 
 
 def _up_to(tag_start: str) -> str:
@@ -34,20 +30,6 @@ def _up_to(tag_start: str) -> str:
     return f"(?:[^<]++|<(?![A-Za-z/!?])|<(?!{tag_start})[^>]*+>)*+"
 
 
-def _entity_text(entity: re.Match[str]) -> str:
-    if entity[1] is None:
-        return html.unescape(entity[0])
-    return html.entities.html5.get(f"{entity[1]};", entity[0])
-
-
-@F.arrow_udf(StringType())
-def decode_entities(texts: pa.Array) -> pa.Array:
-    """Decode named, decimal and hex entities once. Unknown names stay as they are written."""
-    return pa.array(
-        [text and _ENTITY.sub(_entity_text, text) for text in texts.to_pylist()], pa.string()
-    )
-
-
 def without_hidden_parts(document: Column | str) -> Column:
     """Replace comments, scripts and styles with a space. An unclosed one runs to the end."""
     return F.regexp_replace(document, _HIDDEN, " ")

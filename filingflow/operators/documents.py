@@ -77,7 +77,8 @@ def table_cells(documents: DataFrame) -> DataFrame:
         documents.select("filing_id", _split_at(marked, "table").alias("table_no", "table"))
         .select("filing_id", "table_no", _split_at(F.col("table"), "tr").alias("row_no", "row"))
         .select("filing_id", "table_no", "row_no", F.posexplode(cells).alias("cell_no", "cell"))
-        .withColumns({"cell_no": F.col("cell_no") + 1, "cell_text": markup.visible_text("cell")})
+        .withColumn("cell_no", F.col("cell_no") + 1)
+        .select("*", once(cell_text=markup.visible_text("cell")))
         .withColumn("amount", _printed_amount("cell_text"))
         .drop("cell")
     )
