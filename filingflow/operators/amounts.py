@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,18 +38,23 @@ def reported_amounts(elements: DataFrame, contexts: DataFrame, filings: DataFram
 
     ``contexts`` are rows of ``filing_contexts``. ``span_days`` is 0 for an instant and counts both
     ends of a duration. If a filing states an amount twice, the first statement counts.
+
+    Facts are shuffled once, by filing, so no key has more of them than one instance.
     """
-    periods = contexts.where((F.col("period_kind") != "other") & (F.col("dim_count") == 0)).select(
-        "filing_id",
-        F.col("context_id").alias("context_ref"),
+    period = F.struct(
         F.col("context_end").alias("period_end"),
         F.when(F.col("period_kind") == "instant", 0)
         .otherwise(F.datediff("context_end", "period_date") + 1)
         .alias("span_days"),
     )
+    periods = (
+        contexts.where((F.col("period_kind") != "other") & (F.col("dim_count") == 0))
+        .groupBy("filing_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("context_id", period))).alias("periods"))
+    )
     about_filing = ["cik", "form_type", "filed"]
     # The filing's columns come in with its contexts, so the facts go through one join, not two.
-    listed_periods = attach(periods, filings.select("filing_id", *about_filing), ["filing_id"])
+    listed_periods = periods.join(filings.select("filing_id", *about_filing), "filing_id")
     facts = numeric_facts(elements).select(
         "filing_id",
         "context_ref",
@@ -57,7 +64,10 @@ def reported_amounts(elements: DataFrame, contexts: DataFrame, filings: DataFram
         "amount",
     )
     return (
-        attach(facts, listed_periods, ["filing_id", "context_ref"])
+        facts.join(listed_periods, "filing_id")
+        .withColumn("period", F.try_element_at("periods", "context_ref"))
+        .where(F.col("period").isNotNull())
+        .select("*", "period.*")
         .groupBy("filing_id", *MEASURE, *about_filing)
         .agg(F.min_by("amount", "pos").alias("amount"))
         .select("filing_id", *MEASURE, "amount", *about_filing)
@@ -75,15 +85,18 @@ def as_latest(reports: DataFrame) -> DataFrame:
     return reports.select(*FIGURE, "amount", "filing_id", "filed", first_filed)
 
 
-def combine_latest(rows: DataFrame) -> DataFrame:
-    """Reduce ``latest_amounts`` rows to one per figure, whatever their order or repeats."""
+def combine_latest(rows: DataFrame, key: Sequence[str] = FIGURE) -> DataFrame:
+    """Reduce ``latest_amounts`` rows to one per figure, whatever their order or repeats.
+
+    ``key`` holds the columns of a figure in any order, and may add some that follow from them.
+    """
     return (
-        rows.groupBy(*FIGURE)
+        rows.groupBy(*key)
         .agg(
             F.max(F.struct(*FILING_ORDER, "amount")).alias("last"),
             F.min("first_filed").alias("first_filed"),
         )
-        .select(*FIGURE, "last.amount", "last.filing_id", "last.filed", "first_filed")
+        .select(*key, "last.amount", "last.filing_id", "last.filed", "first_filed")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingflow.functions.dates import month_code
@@ -13,6 +15,9 @@ LATEST_SCHEMA = (
     "amount decimal(38,6), filing_id string, filed date, first_filed date, period_month int"
 )
 
+# A figure's columns, led by those that order the table's files, so that one sort serves both.
+_KEY = ["period_month", "concept", "cik", "unit", "period_end", "span_days"]
+
 
 class LatestAmounts:
     """A table at ``path``, divided by the month in which each period ends."""
@@ -29,8 +34,5 @@ class LatestAmounts:
 
         A filing that comes late never replaces a newer one, and a repeated load changes nothing.
         """
-        self.table.merge(_monthly(as_latest(reports)), lambda rows: _monthly(combine_latest(rows)))
-
-
-def _monthly(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("period_month", month_code("period_end"))
+        rows = as_latest(reports).withColumn("period_month", month_code("period_end"))
+        self.table.merge(rows, partial(combine_latest, key=_KEY), in_ranges=True)
