document_amount_tie_out: drop unwanted facts before shuffling

Symptom: Tying out 0.07 GB of input shuffled 340 MB.
Evidence: All facts were shuffled by filing (150 MB), even for filings without a document, and 3.4 million tagged amounts were shuffled again (130 MB) to meet 66,431 printed figures.
Fix: Parse the figures first and narrow the reports to them. Spark's fixed-size Bloom filter drops other filings at the scan, and sizes are merge-joined where the reports already lie, so only matches move again. No table is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 946 -> 552 s, shuffle 3.76 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.58 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1177 -> 1120 MB; at 6 GB of input CPU 3712 -> 2144 s, shuffle 22.76 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 3.48 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 1009 -> 949 MB; with hot keys, at 1 GB of input CPU 837 -> 567 s, shuffle 3.19 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.60 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 841 -> 851 MB.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.functions.numbers import AMOUNT_TYPE
 from filingflow.operators.keyed import attach
+from filingflow.session import configured
 from filingflow.storage.scratch import materialize
 
 # Tables print their figures in units, thousands or millions.
@@ -15,6 +18,14 @@ SCALES = (1, 1000, 1_000_000)
 # A printed figure has at most 18 whole digits, which leaves room to scale it without rounding.
 _FIGURE_TYPE = "decimal(24,6)"
 
+_NARROWING = {
+    # Rows that are already divided by filing are joined on filing and size where they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Spark's Bloom filter of the wanted filings has a fixed size, so it suits tables of any size.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": str(sys.maxsize),
+}
+
 
 def tie_out(cells: DataFrame, reports: DataFrame) -> DataFrame:
     """Whether each printed figure other than zero is ``tied`` to an amount that its filing reports.
@@ -23,16 +34,13 @@ def tie_out(cells: DataFrame, reports: DataFrame) -> DataFrame:
     with the latest period, then the first concept, is named. Without a match, the ``status`` is
     ``no_facts`` if the filing reports nothing at all, and else ``unmatched``.
     """
-    figures = cells.where(F.col("amount") != 0).drop("cell_text")
-    preferred = F.min(F.struct(-F.unix_date("period_end"), "concept", "period_end")).alias("fact")
-    tagged = materialize(
-        reports.groupBy("filing_id", F.abs("amount").alias("size")).agg(
-            F.count("*").alias("matches"), preferred
-        )
-    )
+    numbers = materialize(cells.dropna(subset=["amount"]).drop("cell_text"))
+    # Zeros go only now, because Spark builds a Bloom filter only from a scan that is filtered.
+    figures = numbers.where(F.col("amount") != 0)
     size = F.abs("amount").cast(_FIGURE_TYPE) * F.col("scale_factor")
     scaled = figures.withColumn("scale_factor", F.explode(F.lit(list(SCALES))))
     scaled = scaled.withColumn("size", size.cast(AMOUNT_TYPE))
+    tagged = _tagged_sizes(reports, figures.select("filing_id"), scaled.select("filing_id", "size"))
     match = F.when(F.isnotnull("matches"), F.struct("scale_factor", "matches", "fact"))
     best = (
         attach(scaled, tagged, ["filing_id", "size"], "left")
@@ -49,3 +57,21 @@ def tie_out(cells: DataFrame, reports: DataFrame) -> DataFrame:
         "match.fact.concept",
         "match.fact.period_end",
     )
+
+
+def _tagged_sizes(reports: DataFrame, filings: DataFrame, printed: DataFrame) -> DataFrame:
+    """Each ``size`` that one of the ``filings`` reports, with its ``matches`` and best ``fact``.
+
+    A size that is not ``printed`` keeps only its filing, to show that the filing reports something.
+    Both joins merge with the order that the grouping leaves, so the reports are sorted only once.
+    """
+    preferred = F.min(F.struct(-F.unix_date("period_end"), "concept", "period_end")).alias("fact")
+    is_printed = F.struct("filing_id", "size").isin(printed.hint("merge"))
+    tagged = (
+        reports.groupBy("filing_id", F.abs("amount").alias("size"))
+        .agg(F.count("*").alias("matches"), preferred)
+        .join(filings.hint("merge"), "filing_id", "left_semi")
+        .select("filing_id", F.when(is_printed, F.struct("size", "matches", "fact")).alias("found"))
+    )
+    with configured(reports.sparkSession, _NARROWING):
+        return materialize(tagged).select("filing_id", "found.*")

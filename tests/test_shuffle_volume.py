@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 
 from filingflow.operators.amounts import latest_amounts, reported_amounts
+from filingflow.operators.tie_out import tie_out
 from filingflow.plans.latest_amounts import LatestAmounts
 from filingflow.session import configured
 from filingflow.storage.scratch import materialize
@@ -62,6 +63,17 @@ def test_facts_are_shuffled_once_to_become_reported_amounts(spark, reports):
     assert FACTS <= shuffled_rows(spark, reports.collect) < 1.2 * FACTS
 
 
+@pytest.mark.parametrize("documents", [FILINGS, FILINGS // 4])
+def test_a_tie_out_shuffles_facts_once_and_only_those_of_its_filings(spark, reports, documents):
+    cells = spark.range(documents).selectExpr(
+        "string(id) AS filing_id", f"CAST(id + {FILINGS} AS decimal(38,6)) AS amount"
+    )
+    found = []
+    shuffled = shuffled_rows(spark, lambda: found.extend(tie_out(cells, reports).collect()))
+    assert [figure.status for figure in found] == ["tied"] * documents
+    assert shuffled < 1.3 * FACTS * documents / FILINGS
+
+
 def test_a_merge_of_amounts_shuffles_stored_and_new_rows_once(spark, reports, tmp_path):
     reports, latest = materialize(reports), LatestAmounts(spark, str(tmp_path))
     latest.merge(reports.where("int(filing_id) < 10"))
