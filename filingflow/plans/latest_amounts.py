@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingflow.functions.dates import month_code
 from filingflow.operators.amounts import as_latest, combine_latest
-from filingflow.storage.stored_table import StoredTable
+from filingflow.storage.stored_table import RANGE, StoredTable
 
 LATEST_SCHEMA = (
     "cik string, concept string, unit string, period_end date, span_days int, "
@@ -35,4 +35,4 @@ class LatestAmounts:
         A filing that comes late never replaces a newer one, and a repeated load changes nothing.
         """
         rows = as_latest(reports).withColumn("period_month", month_code("period_end"))
-        self.table.merge(rows, partial(combine_latest, key=_KEY), in_ranges=True)
+        self.table.merge(rows, partial(combine_latest, key=[*_KEY, RANGE]), in_ranges=True)

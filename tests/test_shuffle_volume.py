@@ -1,10 +1,11 @@
-"""How often the jobs on amounts shuffle their rows, as Spark's stages count them."""
+"""How often the jobs on amounts read and shuffle their rows, as Spark's stages count them."""
 
 from __future__ import annotations
 
-from uuid import uuid4
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from filingflow.operators.amounts import latest_amounts, reported_amounts
 from filingflow.operators.tie_out import tie_out
@@ -12,6 +13,7 @@ from filingflow.plans.latest_amounts import LatestAmounts
 from filingflow.session import configured
 from filingflow.storage.scratch import materialize
 from tests.comparing import rows
+from tests.counters import read_rows, shuffled_rows
 
 FILINGS, FACTS = 20, 4000
 
@@ -45,20 +47,6 @@ def reports(spark):
         yield reported_amounts(*map(materialize, (elements, contexts, filings)))
 
 
-def shuffled_rows(spark, action):
-    context, tag = spark.sparkContext, uuid4().hex
-    context.addJobTag(tag)
-    try:
-        action()
-    finally:
-        context.removeJobTag(tag)
-    core = context._jsc.sc()
-    core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-
-
 def test_facts_are_shuffled_once_to_become_reported_amounts(spark, reports):
     assert FACTS <= shuffled_rows(spark, reports.collect) < 1.2 * FACTS
 
@@ -80,3 +68,18 @@ def test_a_merge_of_amounts_shuffles_stored_and_new_rows_once(spark, reports, tm
     shuffled = shuffled_rows(spark, lambda: latest.merge(reports.where("int(filing_id) >= 10")))
     assert FACTS <= shuffled < 1.2 * FACTS
     assert rows(latest.read()) == rows(latest_amounts(reports))
+
+
+def test_a_merge_of_amounts_reads_rows_only_to_count_and_to_merge_them(spark, reports, tmp_path):
+    reports, latest = materialize(reports), LatestAmounts(spark, str(tmp_path))
+    latest.merge(reports.where("int(filing_id) < 10"))
+    load = materialize(reports.where("int(filing_id) >= 10"))
+    assert read_rows(spark, lambda: latest.merge(load)) < 2.2 * FACTS
+    assert rows(latest.read()) == rows(latest_amounts(reports))
+
+
+def test_a_merge_of_amounts_shares_a_crowded_month_among_all_cores(spark, reports, tmp_path):
+    latest = LatestAmounts(spark, str(tmp_path))
+    latest.merge(reports.withColumn("period_end", F.lit(date(2017, 12, 31))))
+    files = latest.read().groupBy(F.input_file_name()).count().collect()
+    assert max(file["count"] for file in files) < 2 * FACTS / spark.sparkContext.defaultParallelism
