@@ -25,7 +25,7 @@ from filingflow.sources.fetch import FetchPolicy
 from filingflow.sources.months import Months, month_range
 from filingflow.storage.mirror_folder import is_safe_path, write_mirror
 from filingflow.storage.paths import OwnFolder, SharedPath
-from filingflow.storage.scratch import materialize
+from filingflow.storage.scratch import materialize, materialize_by
 from filingflow.storage.stored_table import StoredTable
 
 MANIFEST_SCHEMA = (
@@ -33,6 +33,9 @@ MANIFEST_SCHEMA = (
     "sha256 string, feed_year int"
 )
 
+# Copying, packing and reporting each need other paths of a plan, and a rerun needs few of them.
+_PLAN_FOLDERS = ["was_held", "route", "reason"]
+
 
 class Mirror:
     """Under ``path``: the folder ``archives``, and the tables ``manifest`` and ``rejects``."""
@@ -98,13 +101,14 @@ def mirror_filings(
     made good by the next, which records the files that it finds.
     """
     held = mirror.held(also_held)
-    plan = materialize(
+    plan = materialize_by(
         choose_sources(archive_targets(route_items(items)), downloads)
         .join(held.withColumn("was_held", F.lit(True)), "target_path", "left")
         .fillna({"was_held": False})
         .withColumn(
             "reason", F.when(is_safe_path("target_path"), F.col("reason")).otherwise("unsafe_path")
         ),
+        _PLAN_FOLDERS,
         plan_path,
     )
     archives = with_archives(accepted(plan).where(~F.col("was_held")), downloads)
