document_amount_tie_out: sort the reports only once

Symptom: On large inputs, the tasks that match figures to reports sorted the reports twice.
Evidence: The final plan shows that the join on filings keeps only their order by filing, so the search for printed sizes sorted them again.
Fix: Search for printed sizes before grouping, so that one sort serves that search, the grouping and the join on filings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 946 -> 552 s, shuffle 3.76 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.58 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1177 -> 1120 MB; at 6 GB of input CPU 3712 -> 2144 s, shuffle 22.76 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 3.48 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 1009 -> 949 MB; with hot keys, at 1 GB of input CPU 837 -> 567 s, shuffle 3.19 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.60 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 841 -> 851 MB.

@@ -63,15 +63,18 @@ def _tagged_sizes(reports: DataFrame, filings: DataFrame, printed: DataFrame) ->
     """Each ``size`` that one of the ``filings`` reports, with its ``matches`` and best ``fact``.
 
     A size that is not ``printed`` keeps only its filing, to show that the filing reports something.
-    Both joins merge with the order that the grouping leaves, so the reports are sorted only once.
+    One sort of the reports serves the search for printed sizes, the grouping and the last join.
     """
     preferred = F.min(F.struct(-F.unix_date("period_end"), "concept", "period_end")).alias("fact")
     is_printed = F.struct("filing_id", "size").isin(printed.hint("merge"))
+    found = F.when(F.col("printed"), F.struct("size", "matches", "fact"))
     tagged = (
-        reports.groupBy("filing_id", F.abs("amount").alias("size"))
-        .agg(F.count("*").alias("matches"), preferred)
+        reports.withColumn("size", F.abs("amount"))
+        .withColumn("printed", is_printed)
+        .groupBy("filing_id", "size")
+        .agg(F.count("*").alias("matches"), preferred, F.bool_or("printed").alias("printed"))
         .join(filings.hint("merge"), "filing_id", "left_semi")
-        .select("filing_id", F.when(is_printed, F.struct("size", "matches", "fact")).alias("found"))
+        .select("filing_id", found.alias("found"))
     )
     with configured(reports.sparkSession, _NARROWING):
         return materialize(tagged).select("filing_id", "found.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -62,6 +63,16 @@ def test_a_tie_out_shuffles_facts_once_and_only_those_of_its_filings(spark, repo
     assert shuffled < 1.3 * FACTS * documents / FILINGS
 
 
+def test_a_tie_out_sorts_reports_and_figures_by_size_once_each(spark, reports, monkeypatch, capsys):
+    def explained(step):
+        step.explain()
+        return materialize(step)
+
+    monkeypatch.setattr("filingflow.operators.tie_out.materialize", explained)
+    tie_out(spark.sql("SELECT '1' AS filing_id, CAST(1 AS decimal(38,6)) AS amount"), reports)
+    assert len(re.findall(r"Sort \[filing_id[^,\]]*,", capsys.readouterr().out)) == 2
+
+
 def test_a_merge_of_amounts_shuffles_stored_and_new_rows_once(spark, reports, tmp_path):
     reports, latest = materialize(reports), LatestAmounts(spark, str(tmp_path))
     latest.merge(reports.where("int(filing_id) < 10"))
